@@ -6,9 +6,12 @@
 from __future__ import annotations
 
 from importlib import resources
+from importlib.resources.abc import Traversable
 
+SQL_FOLDER = resources.files(__name__) / "sql"
 
-def plain_sql(name: str) -> str:
-    """The plain SQL for the query ``name``, over views named after the input tables."""
-    folder = resources.files(__package__) / "sql"
-    return f"{(folder / 'shared_definitions.sql').read_text()}\nSELECT * FROM (\n{(folder / f'{name}.sql').read_text()})"
+
+def plain_sql(name: str, folder: Traversable = SQL_FOLDER) -> str:
+    """The statement in ``<name>.sql`` with the shared definitions, over views named after the input tables."""
+    shared, statement = SQL_FOLDER / "shared_definitions.sql", folder / f"{name}.sql"
+    return f"{shared.read_text()}SELECT * FROM (\n{statement.read_text()})"
