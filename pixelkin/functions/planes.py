@@ -89,7 +89,8 @@ def medians(coefficients: Column | str) -> Column:
 
 def threshold_bits(coefficients: Column | str) -> Column:
     """Hash bits: 1 for each coefficient strictly above the lower median, last coefficient first."""
-    return let(
-        medians(coefficients)["lower"],
-        lambda median: F.transform(F.reverse(coefficients), lambda value: (value > median).cast("int")),
-    )
+
+    def compare(values: Column) -> Column:
+        return let(medians(values)["lower"], lambda median: F.transform(values, lambda value: value > median))
+
+    return let(F.reverse(coefficients), compare).cast("array<int>")

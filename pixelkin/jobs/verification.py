@@ -39,6 +39,10 @@ class Verification:
     def passed(self) -> bool:
         return set(self.counts) <= {"match"}
 
+    def require_passed(self) -> None:
+        if not self.passed:
+            raise VerificationError(f"Not every file matches its expected hash: {self.counts}")
+
 
 def store_expected_hashes(
     spark: SparkSession, folder: str, expected: str, pattern: str | None = None, hasher: Hasher = FAST_FILE
@@ -67,8 +71,8 @@ def verify_folder(
     hashed = hash_files(read_folder(spark, folder, pattern), hasher)
     files = materialize(compare_with_expected(hashed, expected_hashes), "verified")
     verification = Verification(files, count_statuses(files))
-    if strict and not verification.passed:
-        raise VerificationError(f"Not every file in {folder} matches: {verification.counts}")
+    if strict:
+        verification.require_passed()
     return verification
 
 

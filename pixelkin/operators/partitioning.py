@@ -21,11 +21,11 @@ def with_partition_no(rows: DataFrame) -> DataFrame:
 def profile_spread(names: DataFrame, partitions: int = DEFAULT_PARTITIONS, column: str = "img_names") -> DataFrame:
     """Rows and different names in each partition of :func:`spread_by_name`, empty ones included.
 
-    Rows are counted per name before they are spread, so a hot name is measured without being
-    sent to a single task.
+    Rows are counted per name and then placed by the rule that Spark partitions by, so a hot name is
+    measured without being sent to a single task.
     """
     per_name = names.groupBy(column).agg(F.count("*").alias("repeats"))
-    placed = with_partition_no(spread_by_name(per_name, partitions, column))
+    placed = per_name.withColumn("partition_no", F.pmod(F.hash(column), F.lit(partitions)))
     counts = placed.groupBy("partition_no").agg(F.sum("repeats").alias("rows"), F.count(column).alias("names"))
     numbers = names.sparkSession.range(partitions, numPartitions=1).selectExpr("int(id) AS partition_no")
     return numbers.join(counts, "partition_no", "left").selectExpr(

@@ -58,7 +58,9 @@ def read_csv_exports(spark: SparkSession, path: str | list[str], indexed: bool =
              WHEN hash IS NULL THEN 'bad_hash'
              WHEN NOT text RLIKE r',("?)\[[01\s]*+\]\1\r?\n?\z' THEN 'bad_ending'
         END AS fault"""
-    checked = raw.withColumn("hash", bit_text_to_hash("hash_value")).selectExpr("*", fault)
+    # Lines are cut at LF alone, which keeps line breaks in names intact but leaves the CR of a CRLF behind.
+    records = raw.where(r"text IS NULL OR text RLIKE r'\S'")
+    checked = records.withColumn("hash", bit_text_to_hash(F.rtrim("hash_value", F.lit("\r")))).selectExpr("*", fault)
     return checked.selectExpr(
         "source_file",
         "try_cast(row_index AS BIGINT) AS row_index",

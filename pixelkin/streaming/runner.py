@@ -18,7 +18,8 @@ from pixelkin.sources.tables import SCHEMAS
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with rows of one of the input tables, as they appear at any depth below ``inbox``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    # By default Spark silently skips a file that is a week older than the newest, as a copied one may be.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)

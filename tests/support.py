@@ -6,9 +6,11 @@ import math
 import random
 import struct
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pixelkin.filesystem import Location
 from pixelkin.functions.batches import IMAGE_MODES, IMAGE_TYPE
 from pixelkin.sources.tables import SCHEMAS
 
@@ -88,6 +91,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Stopped(Exception):
+    """Stands in for the death of the application."""
+
+
+@contextmanager
+def stop_before_commit(table: str, version: int) -> Iterator[None]:
+    """Stop when that version's rows are written but not yet committed."""
+    create = Location.create
+
+    def create_or_stop(location: Location, content: bytes) -> None:
+        if str(location).endswith(f"/{table}/_commits/{version:010d}.json"):
+            raise Stopped
+        create(location, content)
+
+    with mock.patch.object(Location, "create", create_or_stop):
+        yield
+
+
 def noise(height: int, width: int, channels: int = 3, seed: int = 0) -> np.ndarray:
     return np.random.default_rng([height, width, seed]).integers(0, 256, (height, width, channels), np.uint8)
 
