@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,6 +13,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant(value: list, spark_type: str) -> str:
+    """SQL for a lookup table. Spark folds it into one literal, where constructors would make a node per element."""
+    return f"from_json('{json.dumps(value, separators=(',', ':'))}', '{spark_type}')"
+
+
 def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even if an array lambda in ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

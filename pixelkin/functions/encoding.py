@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pixelkin.functions.columns import as_column, let
+from pixelkin.functions.columns import as_column, constant, let
 
 HASH_BITS = 256
 WORD_COUNT = 4
@@ -23,6 +23,9 @@ GRID_SIDE = 16
 BITS_PER_LINE = 37
 BIT_TEXT_PATTERN = r"\[[01](?:\s++[01]){255}+\]"
 
+_BYTE_BITS = constant([list(map(int, f"{value:08b}")) for value in range(256)], "array<array<int>>")
+_BYTE_TEXTS = constant([" ".join(f"{value:08b}") for value in range(256)], "array<string>")
+
 
 def normalize_hash(text: Column | str) -> Column:
     """Trim spaces and lower the case. Null unless exactly 64 ASCII hex digits are left."""
@@ -49,19 +52,30 @@ def hash_distance(hash_a: Column | str, hash_b: Column | str) -> Column:
     return count_ones([a.bitwiseXOR(b) for a, b in pairs])
 
 
-def _binary_digits(hash: Column | str) -> Column:
-    words = [F.conv(F.substring(hash, 16 * word + 1, 16), 16, 2) for word in range(WORD_COUNT)]
-    return F.concat(*(F.lpad(word, 64, "0") for word in words))
-
-
 def _digits_to_hash(digits: Column) -> Column:
     words = [F.conv(F.substring(digits, 64 * word + 1, 64), 2, 16) for word in range(WORD_COUNT)]
     return F.lower(F.concat(*(F.lpad(word, 16, "0") for word in words)))
 
 
+def _look_up_bytes(word: Column, table: str) -> list[Column]:
+    """The entries of a 256-row table for a word's bytes, most significant first."""
+    entries = F.expr(table)
+    return [F.get(entries, F.shiftright(word, shift).bitwiseAND(255).cast("int")) for shift in range(56, -1, -8)]
+
+
+def hash_to_grid(hash: Column | str) -> Column:
+    """16 rows of 16 zeros and ones."""
+
+    def rows(word: Column) -> Column:
+        halves = _look_up_bytes(word, _BYTE_BITS)
+        return F.when(word.isNotNull(), F.array(*map(F.concat, halves[::2], halves[1::2])))
+
+    return F.flatten(F.transform(F.array(*hash_words(hash)), rows))
+
+
 def hash_to_bits(hash: Column | str) -> Column:
     """An array of 256 zeros and ones."""
-    return F.split(_binary_digits(hash), "").cast("array<int>")
+    return F.flatten(hash_to_grid(hash))
 
 
 def bits_to_hash(bits: Column | str) -> Column:
@@ -71,22 +85,24 @@ def bits_to_hash(bits: Column | str) -> Column:
 
 def bits_to_grid(bits: Column | str) -> Column:
     """A bit array as 16 rows of 16, or null unless it has 256 elements."""
-    starts = F.sequence(F.lit(1), F.lit(HASH_BITS), F.lit(GRID_SIDE))
-
-    def cut(flat: Column) -> Column:
-        return F.when(F.size(flat) == HASH_BITS, F.transform(starts, lambda start: F.slice(flat, start, GRID_SIDE)))
-
-    return let(bits, cut)
+    return let(bits_to_hash(bits), hash_to_grid)
 
 
 def hash_to_bit_text(hash: Column | str) -> Column:
     """The bracketed text that exports use: 7 lines and 519 characters."""
-    spaced = F.array_join(F.split(_binary_digits(hash), ""), " ")
-    wrapped = F.regexp_replace(spaced, f"(.{{{2 * BITS_PER_LINE - 1}}}) ", "$1\n ")
-    return F.concat(F.lit("["), wrapped, F.lit("]"))
+    words = F.transform(F.array(*hash_words(hash)), lambda word: F.concat_ws(" ", *_look_up_bytes(word, _BYTE_TEXTS)))
+    starts = F.expr(f"sequence(1, {2 * HASH_BITS}, {2 * BITS_PER_LINE})")
+    # Cutting bytes takes constant time, whereas cutting a string counts its characters from the start.
+    lines = let(
+        F.array_join(words, " ").cast("binary"),
+        lambda spaced: F.transform(starts, lambda start: F.substring(spaced, start, 2 * BITS_PER_LINE - 1)),
+    )
+    text = F.concat(F.lit("["), F.array_join(lines.cast("array<string>"), "\n "), F.lit("]"))
+    return F.when(as_column(hash).isNotNull(), text)
 
 
 def bit_text_to_hash(text: Column | str) -> Column:
     """Read bit text, however it is wrapped. Null unless it holds exactly 256 separated bits."""
     well_formed = as_column(text).rlike(rf"\A{BIT_TEXT_PATTERN}\z")
-    return F.when(well_formed, let(F.regexp_replace(text, "[^01]+", ""), _digits_to_hash))
+    digits = F.regexp_replace(F.replace(text, F.lit(" ")), "[^01]+", "")
+    return F.when(well_formed, let(digits, _digits_to_hash))

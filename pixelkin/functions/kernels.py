@@ -23,8 +23,8 @@ FIXED_DIVISOR = 36
 # Unscaled DCT-II basis for frequencies 1 to 16. Frequency 0 only carries overall brightness.
 _COSINES = np.cos(np.outer(np.arange(1, FREQUENCIES + 1), np.arange(1, 2 * GRID, 2)) * np.pi / (2 * GRID))
 
-_RESAMPLE_BLOCK = 32
-_LONGEST_CACHED_SIDE = 4096
+_RESAMPLE_BLOCK = 16
+_LONGEST_CACHED_SIDE = 800
 
 
 def luma_thousandths(pixels: np.ndarray) -> np.ndarray:
@@ -54,25 +54,26 @@ def _bicubic_blocks(size: int, target: int) -> list[tuple[slice, np.ndarray]]:
     return blocks
 
 
-_cached_bicubic_blocks = lru_cache(maxsize=512)(_bicubic_blocks)
+_cached_bicubic_blocks = lru_cache(maxsize=2048)(_bicubic_blocks)
 
 
 def _shrink_rows(values: np.ndarray, target: int) -> np.ndarray:
     size = len(values)
     blocks = (_cached_bicubic_blocks if size <= _LONGEST_CACHED_SIDE else _bicubic_blocks)(size, target)
-    flat = values.reshape(size, -1)
-    shrunk = [weights @ flat[inputs].astype(np.float64, copy=False) for inputs, weights in blocks]
-    return np.concatenate(shrunk).reshape(target, *values.shape[1:])
+    return np.concatenate([weights @ values[inputs].astype(np.float64, copy=False) for inputs, weights in blocks])
 
 
 def thumbnail(picture: np.ndarray, max_side: int) -> np.ndarray:
-    longest = max(picture.shape[:2])
+    height, width, channels = picture.shape
+    longest = max(height, width)
     if longest <= max_side:
         return picture
-    for side in picture.shape[:2]:
-        picture = _shrink_rows(picture, max(1, (2 * side * max_side + longest) // (2 * longest))).swapaxes(0, 1)
+    new_height, new_width = (max(1, (2 * side * max_side + longest) // (2 * longest)) for side in (height, width))
+    lower = _shrink_rows(picture.swapaxes(1, 2).reshape(height, -1), new_height)
+    smaller = _shrink_rows(lower.reshape(-1, width).T, new_width)
     # The tiny excess makes exact halves round up whatever the order of summation.
-    return np.clip(picture + (0.5 + 1e-9), 0, 255).astype(np.uint8, order="C")
+    levels = np.clip(smaller + (0.5 + 1e-9), 0, 255).astype(np.uint8)
+    return levels.reshape(new_width, new_height, channels).swapaxes(0, 1)
 
 
 def square_if_tall(picture: np.ndarray, side: int) -> np.ndarray:

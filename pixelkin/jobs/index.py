@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pixelkin.functions.encoding import words_to_hash
 from pixelkin.operators.duplicates import COPY_RADIUS
 from pixelkin.operators.masks import choose_masks
-from pixelkin.operators.records import PICTURE
+from pixelkin.operators.records import PICTURE, PICTURE_KEY
 from pixelkin.operators.search import closest
-from pixelkin.operators.similarity import WORDS, first_postings, join_postings, post
+from pixelkin.operators.similarity import WORDS, MaskJoin, Postings, first_postings
 from pixelkin.operators.skew import join_lookup
-from pixelkin.runtime import materialize, task_count
+from pixelkin.runtime import materialize
 from pixelkin.sources.stored import StoredTable
 
 
@@ -38,9 +38,8 @@ class HashIndex:
             "radius": radius,
             "masks": [f"{mask:064x}" for mask in choose_masks(radius, expected_hashes, expected_batch)],
         }
-        self.radius = radius
         self.table = StoredTable(spark, folder, settings=settings)
-        self._masks = [int(mask, 16) for mask in settings["masks"]]
+        self._join = MaskJoin([int(mask, 16) for mask in settings["masks"]], radius, ["profile"])
 
     def hashes(self) -> DataFrame:
         """The indexed ``(profile, hash)`` rows."""
@@ -49,10 +48,10 @@ class HashIndex:
     def add(self, records: DataFrame) -> int:
         """Append the postings of the hashes that are not indexed yet, and return how many those were."""
         new, exists = records.select(*PICTURE).distinct(), self.table.exists()
-        new = materialize(new.join(self.hashes(), PICTURE, "left_anti") if exists else new, "new-hashes")
+        new = materialize(new.join(self.hashes(), PICTURE_KEY, "left_anti") if exists else new, "new-hashes")
         count = new.count()
         if count or not exists:
-            self.table.add(self._post(new, count))
+            self.table.add(self._join.post(new, count).rows)
         return count
 
     def look_up(self, records: DataFrame) -> DataFrame:
@@ -61,12 +60,7 @@ class HashIndex:
         The answer is that of the index as it stands now, even if it is computed after later additions.
         """
         asked = materialize(records.select(*PICTURE).distinct(), "asked")
-        stored, count = self.table.read(), asked.count()
-        indexed = stored.count() // len(self._masks)
-        pairs = join_postings(self._post(asked, count), stored, self._masks, self.radius, ["profile"], count, indexed)
+        pairs = self._join.pairs(self._join.post(asked, asked.count()), Postings.stored(self.table.read()))
         best = closest(pairs, ["profile"], "hash_b").selectExpr(*PICTURE, "hash_b AS match_hash", "distance")
-        status = F.expr("CASE WHEN distance IS NULL THEN 'new' WHEN distance = 0 THEN 'known' ELSE 'near' END")
-        return join_lookup(records, best, PICTURE, "left").withColumn("status", status)
-
-    def _post(self, hashes: DataFrame, count: int) -> DataFrame:
-        return post(hashes, self._masks, ["profile"], task_count(hashes.sparkSession, count * len(self._masks)))
+        status = F.expr("CASE WHEN distance IS NULL THEN 'new' WHEN distance = 0 THEN 'known' ELSE 'near' END AS status")
+        return join_lookup(records, best, PICTURE_KEY, "left").select(*records.columns, "match_hash", "distance", status)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pixelkin.functions.hashing import STANDARD, Hasher
 from pixelkin.operators.graph import connected_components
 from pixelkin.operators.hashing import hash_images
-from pixelkin.operators.records import PICTURE, earliest, hash_counts, sound_deliveries, sound_records
+from pixelkin.operators.records import PICTURE, PICTURE_KEY, earliest, hash_counts, sound_deliveries, sound_records
 from pixelkin.operators.similarity import both_ways, near_pairs
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
@@ -30,7 +30,7 @@ def number_nodes(hashes: DataFrame) -> DataFrame:
 def equal_hash_groups(log: DataFrame) -> DataFrame:
     """Each hash recorded for at least two paths, with its counts and its first record."""
     records = sound_records(log, "img_path", "feed", "hashed_at")
-    groups = records.groupBy(*PICTURE).agg(
+    groups = records.groupBy(*PICTURE_KEY).agg(
         F.count("*").alias("records"),
         F.count_distinct("img_path").alias("paths"),
         F.count_distinct("feed").alias("feeds"),
@@ -47,7 +47,7 @@ def feed_overlap(log: DataFrame) -> DataFrame:
     Pictures that lie in the same set of feeds are counted together before the set is expanded. No
     set is larger than the number of feeds, and each pair that it yields is a row of the result.
     """
-    holdings = sound_deliveries(log).where("feed IS NOT NULL").groupBy(*PICTURE)
+    holdings = sound_deliveries(log).where("feed IS NOT NULL").groupBy(*PICTURE_KEY)
     feed_sets = holdings.agg(F.expr("sort_array(collect_set(feed)) AS feeds")).groupBy("feeds").count()
     feed_sets = materialize(feed_sets, "feed-sets").selectExpr("*", "posexplode(feeds) AS (place, feed_a)")
     sizes = feed_sets.groupBy("feed_a").agg(F.sum("count").alias("pictures_a"))
@@ -69,11 +69,11 @@ def close_hash_pairs(log: DataFrame, radius: int = COPY_RADIUS) -> DataFrame:
 def first_copies(log: DataFrame, radius: int = COPY_RADIUS) -> DataFrame:
     """For each record, the earliest record within ``radius`` bits of it, which may be itself."""
     records = materialize(sound_records(log, "hashed_at", "feed"), "records")
-    firsts = materialize(records.groupBy(*PICTURE).agg(earliest("feed").alias("first")), "hashes")
-    neighbours = both_ways(near_pairs(firsts, radius, ["profile"])).select("profile", "hash_a", "first_b", "distance")
+    firsts = materialize(records.groupBy(*PICTURE_KEY).agg(earliest("feed").alias("first")), "hashes")
+    neighbours = both_ways(near_pairs(firsts, radius, ["profile"])).select("hash_a", "profile", "first_b", "distance")
     offers = firsts.withColumn("distance", F.lit(0)).union(neighbours).select(*PICTURE, "first.*", "distance")
-    origins = offers.groupBy(*PICTURE).agg(earliest("feed", "distance").alias("first"))
-    return join_lookup(records.select("record_id", *PICTURE), origins, PICTURE).selectExpr(
+    origins = offers.groupBy(*PICTURE_KEY).agg(earliest("feed", "distance").alias("first"))
+    return join_lookup(records.select("record_id", *PICTURE), origins, PICTURE_KEY).selectExpr(
         "record_id",
         "first.record_id AS first_record_id",
         "first.feed AS first_feed",

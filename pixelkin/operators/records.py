@@ -18,6 +18,10 @@ from pixelkin.runtime import materialize
 
 # What identifies a picture in the log. Hashes of different profiles are never comparable.
 PICTURE = ["profile", "hash"]
+
+# The same columns as keys. Spark sorts by a prefix of the first key, so the telling one leads.
+PICTURE_KEY = ["hash", "profile"]
+
 TIME_ORDER = ["hashed_at", "record_id"]
 
 _HASH_FAULTS = {

@@ -14,7 +14,7 @@ from pixelkin.functions.batches import hash_bytes
 from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS, number_nodes
 from pixelkin.operators.graph import hops_from_sources
 from pixelkin.operators.ordering import with_previous
-from pixelkin.operators.records import PICTURE, TIME_ORDER, hash_counts, sound_deliveries, usable_entries
+from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, hash_counts, sound_deliveries, usable_entries
 from pixelkin.operators.similarity import both_ways, near_join, near_pairs
 from pixelkin.operators.skew import ROWS_PER_PIECE, join_lookup
 from pixelkin.runtime import materialize, ship_package, task_count
@@ -28,7 +28,7 @@ def match_entries(records: DataFrame, entries: DataFrame, radius: int = EDIT_RAD
     hashes = materialize(records.select(*PICTURE).distinct(), "hashes")
     hits = near_join(hashes, entries, radius, ["profile"])
     hits = hits.selectExpr("profile", "hash_a AS hash", "entry_id_b AS entry_id", "distance")
-    return join_lookup(records, materialize(hits, "hits"), PICTURE)
+    return join_lookup(records, materialize(hits, "hits"), PICTURE_KEY)
 
 
 def watchlist_matches(log: DataFrame, watchlist: DataFrame, radius: int = EDIT_RADIUS) -> DataFrame:
@@ -50,7 +50,7 @@ def watchlist_reach(log: DataFrame, watchlist: DataFrame, radius: int = COPY_RAD
 
 def closest(pairs: DataFrame, by: Sequence[str], *ties: str) -> DataFrame:
     """For each ``hash_a`` of a similarity join, as ``hash``, its least ``distance``; ``ties`` break ties."""
-    best = pairs.groupBy(*by, F.col("hash_a").alias("hash")).agg(F.min(F.struct("distance", *ties)).alias("best"))
+    best = pairs.groupBy(F.col("hash_a").alias("hash"), *by).agg(F.min(F.struct("distance", *ties)).alias("best"))
     return best.select(*by, "hash", "best.*")
 
 
@@ -58,7 +58,7 @@ def nearest_other_hashes(hashes: DataFrame, radius: int = 40, miss_rate: float =
     """Each different ``(profile, hash)`` with its closest other one within ``radius`` bits, if any is found."""
     hashes = materialize(hashes.select(*PICTURE), "hashes")
     pairs = both_ways(near_pairs(hashes, radius, ["profile"], miss_rate))
-    found = hashes.join(closest(pairs, ["profile"], "hash_b"), PICTURE, "left")
+    found = hashes.join(closest(pairs, ["profile"], "hash_b"), PICTURE_KEY, "left")
     return found.selectExpr(*PICTURE, "hash_b AS neighbour_hash", "distance")
 
 
@@ -145,14 +145,14 @@ def earlier_copies(
 
     def look_back(rows: DataFrame, is_sighting: str) -> DataFrame:
         sighting = F.expr(f"if({is_sighting}, struct(hashed_at, record_id, is_new), NULL)")
-        found = with_previous(rows, PICTURE, TIME_ORDER, sighting, "earlier", rows_per_piece)
+        found = with_previous(rows, PICTURE_KEY, TIME_ORDER, sighting, "earlier", rows_per_piece)
         in_time = f"earlier.hashed_at >= hashed_at - INTERVAL {hours} HOURS"
         return found.withColumn("earlier", F.expr(f"if({in_time}, earlier, NULL)"))
 
     records = records.select(*PICTURE, *TIME_ORDER, "is_new", F.lit(0).alias("distance"))
     exact = materialize(look_back(records, "true"), "repeats")
     askers = exact.where("earlier IS NULL").selectExpr("profile", "hash AS hash_a", *TIME_ORDER, "is_new")
-    questions = links.join(askers, ["profile", "hash_a"]).withColumnRenamed("hash_b", "hash").select(records.columns)
+    questions = links.join(askers, ["hash_a", "profile"]).withColumnRenamed("hash_b", "hash").select(records.columns)
     near = look_back(materialize(records.union(questions), "timeline"), "distance = 0").where("distance > 0")
     found = exact.unionByName(near).where("earlier IS NOT NULL AND (is_new OR earlier.is_new)")
     return found.selectExpr(

@@ -11,54 +11,44 @@ than long computations, since the inputs are counted and sampled. Results have t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelkin.functions.columns import constant
 from pixelkin.functions.encoding import WORD_COUNT, hash_words
 from pixelkin.operators.masks import choose_masks
-from pixelkin.operators.skew import hot_keys, split_hot_keys
+from pixelkin.operators.skew import hot_keys_in_sample, split_hot_keys
 from pixelkin.runtime import task_count
 
 WORDS = [f"w{index}" for index in range(WORD_COUNT)]
 
-# A side with at most this many postings, of under 100 bytes each, is broadcast instead of shuffled.
+# A side with at most this many postings, of around 100 bytes each, is broadcast instead of shuffled.
 MAX_BROADCAST_POSTINGS = 200_000
 
 # Larger buckets are cut into tiles, so that no task compares more than this many rows squared per bucket.
 TILE_SIDE = 8_192
 
-_POSTING_COLUMNS = ("bucket", *WORDS)
+# A bucket has the mask's number above this bit, and a digest below it.
 _MASK_NO_SHIFT = 50
 
+# Tests of more masks than this would make the join's generated loop too long for the JVM to compile.
+_COMPILED_MASKS = 24
 
-def _mask_table(masks: Sequence[int]) -> str:
-    """The masks as a SQL constant of type ``array<struct<no, m0, m1, m2, m3>>``."""
 
-    def row(number: int, mask: int) -> str:
-        packed = mask.to_bytes(8 * WORD_COUNT, "big")
-        words = [int.from_bytes(packed[8 * i : 8 * i + 8], "big", signed=True) for i in range(WORD_COUNT)]
-        return f'{{"no":{number},' + ",".join(f'"m{i}":{word}' for i, word in enumerate(words)) + "}"
+@dataclass(frozen=True)
+class Postings:
+    """One side of a join: its ``rows``, their ``count``, and a cheap way to ``sample`` a fraction of them."""
 
-    fields = ", ".join(f"m{i} bigint" for i in range(WORD_COUNT))
-    return f"from_json('[{','.join(map(row, range(len(masks)), masks))}]', 'array<struct<no bigint, {fields}>>')"
+    rows: DataFrame
+    count: int
+    sample: Callable[[float], DataFrame]
 
-
-def post(hashes: DataFrame, masks: Sequence[int], by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
-    """One row per hash and mask, with ``hash`` replaced by its words and a ``bucket`` added.
-
-    The bucket is a single ``bigint``, which Spark sorts and compares fastest: the mask's number,
-    followed by a digest of the masked bits and the ``by`` columns. ``partitions`` spreads the
-    hashes before they are multiplied.
-    """
-    rows = hashes.withColumns(dict(zip(WORDS, hash_words("hash")))).drop("hash")
-    spread = rows.repartition(partitions, *WORDS) if partitions else rows
-    digest = f"xxhash64({', '.join(f'{word} & m{i}' for i, word in enumerate(WORDS))})"
-    if by:
-        digest += f" ^ xxhash64({', '.join(by)})"
-    bucket = f"shiftleft(no, {_MASK_NO_SHIFT}) | shiftrightunsigned({digest}, {64 - _MASK_NO_SHIFT}) AS bucket"
-    return spread.selectExpr("*", f"inline({_mask_table(masks)})").selectExpr(bucket, *rows.columns)
+    @classmethod
+    def stored(cls, rows: DataFrame) -> Postings:
+        return cls(rows, rows.count(), lambda fraction: rows.sample(fraction, seed=0))
 
 
 def first_postings(postings: DataFrame) -> DataFrame:
@@ -66,103 +56,132 @@ def first_postings(postings: DataFrame) -> DataFrame:
     return postings.where(f"bucket < {1 << _MASK_NO_SHIFT}")
 
 
-def _co_partition(
-    left: DataFrame, right: DataFrame, left_rows: int, right_rows: int, partitions: int, tile_side: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Shuffle both sides by bucket, hot buckets cut into tiles. Also returns the join keys."""
-    keys, salt = ["bucket"], F.xxhash64(*WORDS)
-    hot_left = hot_keys(left, ["bucket"], tile_side) if left_rows > tile_side else None
-    if right is left:
-        hot_right = hot_left
-    else:
-        hot_right = hot_keys(right, ["bucket"], tile_side) if right_rows > tile_side else None
-    if hot_left is not None:
-        left, right = split_hot_keys(left, right, ["bucket"], hot_left, salt, "_tile_row")
-        keys.append("_tile_row")
-    if hot_right is not None:
-        right, left = split_hot_keys(right, left, ["bucket"], hot_right, salt, "_tile_column")
-        keys.append("_tile_column")
-    # Spark does not see how far posting multiplies rows, and might broadcast a side that is too large.
-    return left.repartition(partitions, *keys).hint("merge"), right.repartition(partitions, *keys), keys
-
-
-def join_postings(
-    left: DataFrame,
-    right: DataFrame,
-    masks: Sequence[int],
-    radius: int,
-    by: Sequence[str],
-    left_rows: int,
-    right_rows: int,
-    *,
-    ordered: bool = False,
-    tile_side: int = TILE_SIDE,
-    max_broadcast: int = MAX_BROADCAST_POSTINGS,
-) -> DataFrame:
-    """Pair up the postings of ``left_rows`` and ``right_rows`` hashes. ``ordered`` keeps ``hash_a < hash_b``."""
-    carried = [
-        f"{column}_{side}"
-        for side, postings in (("a", left), ("b", right))
-        for column in postings.columns
-        if column not in (*_POSTING_COLUMNS, *by)
-    ]
-    keys = ["bucket"]
-    if min(left_rows, right_rows) * len(masks) > max_broadcast:
-        partitions = task_count(left.sparkSession, max(left_rows, right_rows) * len(masks))
-        left, right, keys = _co_partition(left, right, left_rows, right_rows, partitions, tile_side)
-    elif right_rows <= left_rows:
-        right = F.broadcast(right)
-    else:
-        left = F.broadcast(left)
-
-    def suffixed(postings: DataFrame, side: str) -> DataFrame:
-        return postings.toDF(*(name if name in (*keys, *by) else f"{name}_{side}" for name in postings.columns))
-
-    def unsigned(side: str) -> str:
-        return f"array({', '.join(f'{word}_{side} ^ shiftleft(1L, 63)' for word in WORDS)})"
-
-    def as_hex(side: str) -> str:
-        digits = ", ".join(f"lpad(hex({word}_{side}), 16, '0')" for word in WORDS)
-        return f"lower(concat({digits})) AS hash_{side}"
-
-    distance = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in WORDS)
-    close = f"{distance} <= {radius}" + (f" AND {unsigned('a')} < {unsigned('b')}" if ordered else "")
-    flips = ", ".join(f"{word}_a ^ {word}_b AS flips{i}" for i, word in enumerate(WORDS))
-    agrees = " AND ".join(f"(flips{i} & mask.m{i}) = 0" for i in range(WORD_COUNT))
-    earlier_masks = f"slice({_mask_table(masks)}, 1, int(shiftrightunsigned(bucket, {_MASK_NO_SHIFT})))"
-    return (
-        suffixed(left, "a")
-        .join(suffixed(right.drop(*by), "b"), keys)
-        .where(close)
-        # The generator keeps the interpreted lambda below out of the join's compiled inner loop.
-        .selectExpr("*", f"inline(array(struct({flips})))")
-        .where(f"NOT exists({earlier_masks}, mask -> {agrees})")
-        .selectExpr(*by, as_hex("a"), as_hex("b"), f"{distance} AS distance", *carried)
-    )
+def _signed_words(mask: int) -> list[int]:
+    packed = mask.to_bytes(8 * WORD_COUNT, "big")
+    return [int.from_bytes(packed[8 * index : 8 * index + 8], "big", signed=True) for index in range(WORD_COUNT)]
+
+
+def _agree_on(mask_words: Sequence[str]) -> str:
+    """SQL: whether a pair has no flipped bit inside a mask."""
+    return f"({' | '.join(f'(flipped_{word} & {mask})' for word, mask in zip(WORDS, mask_words))}) = 0"
+
+
+def _a_before_b() -> str:
+    """SQL: ``hash_a < hash_b``. Flipping the sign bit makes signed words compare as unsigned ones."""
+    cases = (f"WHEN {w}_a != {w}_b THEN ({w}_a ^ shiftleft(1L, 63)) < ({w}_b ^ shiftleft(1L, 63))" for w in WORDS)
+    return f"CASE {' '.join(cases)} ELSE false END"
+
+
+def _as_hex(side: str) -> str:
+    digits = ", ".join(f"lpad(hex({word}_{side}), 16, '0')" for word in WORDS)
+    return f"lower(concat({digits})) AS hash_{side}"
+
+
+@dataclass(frozen=True)
+class MaskJoin:
+    """A join of hashes that have equal ``by`` columns, agree on one of ``masks`` and lie within ``radius`` bits."""
+
+    masks: Sequence[int]
+    radius: int
+    by: Sequence[str] = ()
+    tile_side: int = TILE_SIDE
+    max_broadcast: int = MAX_BROADCAST_POSTINGS
+
+    def post(self, hashes: DataFrame, rows: int) -> Postings:
+        """A row for each of that many hashes and each mask, with a ``bucket`` and the words in place of ``hash``."""
+        words = {name: F.zeroifnull(word) for name, word in zip(WORDS, hash_words("hash"))}
+        parsed, count = hashes.where("hash IS NOT NULL").withColumns(words).drop("hash"), rows * len(self.masks)
+        spread = parsed if rows <= self.tile_side else parsed.repartition(task_count(hashes.sparkSession, count), *WORDS)
+
+        def sample(fraction: float) -> DataFrame:
+            return self._to_buckets(hashes.sample(fraction, seed=0).withColumns(words))
+
+        return Postings(self._to_buckets(spread), count, sample)
+
+    def pairs(self, left: Postings, right: Postings, ordered: bool = False) -> DataFrame:
+        """Each close pair once. ``ordered`` keeps only those with ``hash_a < hash_b``."""
+        sides, keys = self._bring_together(left, right)
+        side_a, side_b = (
+            rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))
+            for rows, side in zip(sides, "ab")
+        )
+        distance = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in WORDS)
+        close = side_a.join(side_b, keys).where(f"{distance} <= {self.radius} AND {_a_before_b() if ordered else True}")
+        carried = [name for name in close.columns if name not in keys and name[:-2] not in (*WORDS, *self.by)]
+        # Reading the same columns from both sides lets a self-join shuffle its postings only once.
+        shared = [f"coalesce({name}_a, {name}_b) AS {name}" for name in self.by]
+        once = self._at_first_shared_mask(close)
+        return once.selectExpr(*shared, _as_hex("a"), _as_hex("b"), f"{distance} AS distance", *carried)
+
+    def _mask_table(self, first: int = 0) -> str:
+        rows = [{"no": no, **dict(zip(WORDS, _signed_words(mask)))} for no, mask in enumerate(self.masks)]
+        return constant(rows[first:], f"array<struct<no bigint, {', '.join(f'{word} bigint' for word in WORDS)}>>")
+
+    def _to_buckets(self, parsed: DataFrame) -> DataFrame:
+        """The bucket is a single ``bigint``, the join key that Spark sorts and compares fastest."""
+        digest = f"xxhash64({', '.join(f'{word} & _mask.{word}' for word in WORDS)})"
+        if self.by:
+            digest += f" ^ xxhash64({', '.join(self.by)})"
+        bucket = f"shiftleft(nvl(_mask.no, 0), {_MASK_NO_SHIFT}) | shiftrightunsigned({digest}, {64 - _MASK_NO_SHIFT})"
+        masked = parsed.selectExpr("*", f"explode({self._mask_table()}) AS _mask")
+        return masked.selectExpr(f"{bucket} AS bucket", *parsed.columns)
+
+    def _bring_together(self, left: Postings, right: Postings) -> tuple[list[DataFrame], list[str]]:
+        """Broadcast a small side, or shuffle both with hot buckets cut into tiles. Also returns the join keys."""
+        a, b, keys = left.rows, right.rows, ["bucket"]
+        if min(left.count, right.count) <= self.max_broadcast:
+            return [a, F.broadcast(b)] if right.count <= left.count else [F.broadcast(a), b], keys
+
+        hot_a = self._hot_buckets(left)
+        hot_b = hot_a if right is left else self._hot_buckets(right)
+        if hot_a is not None:
+            a, b = split_hot_keys(a, b, ["bucket"], hot_a, F.xxhash64(*WORDS), "_tile_row")
+            keys.append("_tile_row")
+        if hot_b is not None:
+            b, a = split_hot_keys(b, a, ["bucket"], hot_b, F.xxhash64(*WORDS), "_tile_column")
+            keys.append("_tile_column")
+        tasks = task_count(a.sparkSession, max(left.count, right.count))
+        # Spark does not see how far posting multiplies rows, and might broadcast a side that is too large.
+        return [a.repartition(tasks, *keys).hint("merge"), b.repartition(tasks, *keys)], keys
+
+    def _hot_buckets(self, side: Postings) -> DataFrame | None:
+        could_be_hot = side.count > self.tile_side * len(self.masks)
+        return hot_keys_in_sample(side.sample, ["bucket"], self.tile_side) if could_be_hot else None
+
+    def _at_first_shared_mask(self, close: DataFrame) -> DataFrame:
+        # Made by a generator, these columns keep the tests below from being merged into the join condition.
+        flips = ", ".join(f"{word}_a ^ {word}_b AS flipped_{word}" for word in WORDS)
+        pairs = close.selectExpr("*", f"inline(array(struct(shiftright(bucket, {_MASK_NO_SHIFT}) AS mask_no, {flips})))")
+        cases = " ".join(
+            f"WHEN {_agree_on([f'{word}L' for word in _signed_words(mask)])} THEN {no}L"
+            for no, mask in enumerate(self.masks[:_COMPILED_MASKS])
+        )
+        if len(self.masks) <= _COMPILED_MASKS:
+            return pairs.where(f"CASE {cases} ELSE -1 END = mask_no")
+        shared_earlier = f"mask.no < mask_no AND {_agree_on([f'mask.{word}' for word in WORDS])}"
+        survivors = pairs.where(f"CASE {cases} ELSE mask_no END = mask_no")
+        later_masks = f"exists({self._mask_table(_COMPILED_MASKS)}, mask -> {shared_earlier})"
+        return survivors.selectExpr("*", f"explode(array({later_masks})) AS repeated").where("NOT repeated")
 
 
 def near_pairs(hashes: DataFrame, radius: int, by: Sequence[str] = (), miss_rate: float = 0.0, **limits) -> DataFrame:
     """Every pair of different hashes with equal ``by`` columns within ``radius`` bits, smaller hash first.
 
-    Exact unless a ``miss_rate`` is allowed. ``limits`` go to :func:`join_postings`.
+    Exact unless a ``miss_rate`` is allowed. ``limits`` are those of :class:`MaskJoin`.
     """
     rows = hashes.count()
-    masks = choose_masks(radius, rows, rows, miss_rate)
-    postings = post(hashes, masks, by, task_count(hashes.sparkSession, rows * len(masks)))
-    return join_postings(postings, postings, masks, radius, by, rows, rows, ordered=True, **limits)
+    join = MaskJoin(choose_masks(radius, rows, rows, miss_rate), radius, by, **limits)
+    postings = join.post(hashes, rows)
+    return join.pairs(postings, postings, ordered=True)
 
 
 def near_join(
     left: DataFrame, right: DataFrame, radius: int, by: Sequence[str] = (), miss_rate: float = 0.0, **limits
 ) -> DataFrame:
     """Every ``left`` row (``_a``) with every ``right`` row (``_b``) within ``radius`` bits, 0 included."""
-    sizes = left.count(), right.count()
-    masks = choose_masks(radius, *sizes, miss_rate)
-    left, right = (
-        post(side, masks, by, task_count(side.sparkSession, rows * len(masks)) if rows > TILE_SIDE else None)
-        for side, rows in zip((left, right), sizes)
-    )
-    return join_postings(left, right, masks, radius, by, *sizes, **limits)
+    left_rows, right_rows = left.count(), right.count()
+    join = MaskJoin(choose_masks(radius, left_rows, right_rows, miss_rate), radius, by, **limits)
+    return join.pairs(join.post(left, left_rows), join.post(right, right_rows))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ every row is joined whatever it shows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,16 @@ _SAMPLES_PER_PIECE = 40
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame | None:
     """``(_key, _pieces)`` for each key with more than about ``rows_per_piece`` rows; None without any."""
+    return hot_keys_in_sample(lambda fraction: rows.sample(fraction, seed=0), keys, rows_per_piece)
+
+
+def hot_keys_in_sample(draw: Callable[[float], DataFrame], keys: Sequence[str], rows_per_piece: int) -> DataFrame | None:
+    """As :func:`hot_keys`, for rows of which ``draw`` gives a fraction more cheaply than by computing them all."""
     fraction = min(1.0, _SAMPLES_PER_PIECE / rows_per_piece)
-    sampled = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("_key"))
+    sampled = draw(fraction).groupBy(F.xxhash64(*keys).alias("_key"))
     pieces = sampled.agg(F.expr(f"int(ceil(count(*) / {fraction * rows_per_piece})) AS _pieces")).where("_pieces > 1")
     hottest = pieces.orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS).toArrow()
-    return rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
+    return pieces.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
 
 
 def with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -30,8 +30,7 @@ def hash_bit_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's hash as 16 rows of 16 bits."""
-    grid = encoding.bits_to_grid(encoding.hash_to_bits("hash"))
-    return _hash_of_each_record(spark, data_dir).select("record_id", grid.alias("grid"))
+    return _hash_of_each_record(spark, data_dir).select("record_id", encoding.hash_to_grid("hash").alias("grid"))
 
 
 def hash_hex_words(spark: SparkSession, data_dir: str) -> DataFrame:

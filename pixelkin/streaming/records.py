@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pixelkin.operators.alerts import join_spans, sighting_spans
 from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS
-from pixelkin.operators.records import PICTURE, TIME_ORDER, earliest, sound_deliveries, usable_entries
+from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, earliest, sound_deliveries, usable_entries
 from pixelkin.operators.search import best_earlier_copies, earlier_copies, match_entries
 from pixelkin.operators.similarity import both_ways, near_join
 from pixelkin.operators.versions import keep_latest
@@ -41,11 +41,11 @@ class SightingRegister:
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        newest = partial(keep_latest, keys=PICTURE, order=["sightings"])
+        newest = partial(keep_latest, keys=PICTURE_KEY, order=["sightings"])
         self.table = StoredTable(spark, f"{output}/register", merge=newest)
 
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
-        per_picture = _new_records(log).groupBy(*PICTURE)
+        per_picture = _new_records(log).groupBy(*PICTURE_KEY)
         totals = per_picture.agg(
             earliest().alias("first"), F.max("hashed_at").alias("last_seen_at"), F.count("*").alias("sightings")
         )
@@ -150,7 +150,7 @@ class RecentCopies:
         nearby = new.withColumn("is_new", F.lit(True))
         if self._history.exists():
             nearby = nearby.union(_around(self._history.read(), new, "hashed_at", self._hours).selectExpr("*", "false"))
-        hashes = materialize(nearby.groupBy(*PICTURE).agg(F.max("is_new").alias("is_new")), "hashes")
+        hashes = materialize(nearby.groupBy(*PICTURE_KEY).agg(F.max("is_new").alias("is_new")), "hashes")
         pairs = near_join(hashes, hashes.where("is_new"), self._radius, ["profile"])
         links = both_ways(pairs.where("NOT is_new_a OR hash_a < hash_b"))
         add_once(self.table, earlier_copies(nearby, links, self._hours), batch_id)

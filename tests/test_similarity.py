@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from pixelkin.operators.masks import choose_masks, covering_masks
 from pixelkin.operators.search import top_matches
-from pixelkin.operators.similarity import both_ways, join_postings, near_join, near_pairs, post
+from pixelkin.operators.similarity import MaskJoin, both_ways, near_join, near_pairs
 from tests.brute_force import distance
 from tests.support import assert_same_rows, flip, frame, physical_plan, random_hash
 
@@ -73,10 +73,10 @@ def test_pairs(spark, rows, radius, strategy):
 
 
 def test_pairs_with_the_masks_of_a_huge_table(spark, rows):
-    masks = choose_masks(31, 10**9, 10**9)
-    postings = post(frame(spark, rows, SCHEMA), masks, ["profile"])
-    found = join_postings(postings, postings, masks, 31, ["profile"], len(rows), len(rows), ordered=True)
-    assert_same_rows(found, all_pairs(rows, 31))
+    join = MaskJoin(choose_masks(31, 10**9, 10**9), 31, ["profile"])
+    postings = join.post(frame(spark, rows, SCHEMA), len(rows))
+    assert len(join.masks) > 100
+    assert_same_rows(join.pairs(postings, postings, ordered=True), all_pairs(rows, 31))
 
 
 @pytest.mark.parametrize("strategy", STRATEGIES)
