@@ -72,7 +72,7 @@ def _sized_structs(arrays: Sequence[np.ndarray | None], leading: dict, trailing:
 
 
 def _bytes(arrays: Sequence[np.ndarray | None]) -> pa.Array:
-    return _each(arrays, np.ndarray.tobytes, pa.binary())
+    return _each(arrays, lambda array: np.ascontiguousarray(array).tobytes(), pa.binary())
 
 
 def _doubles(arrays: Sequence[np.ndarray | None]) -> pa.Array:

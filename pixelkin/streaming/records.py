@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelkin.operators.alerts import join_spans, sighting_spans
-from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS
+from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS, number_nodes
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, earliest, sound_deliveries, usable_entries
 from pixelkin.operators.search import best_earlier_copies, earlier_copies, match_entries
 from pixelkin.operators.similarity import both_ways, near_join
@@ -150,8 +150,8 @@ class RecentCopies:
         nearby = new.withColumn("is_new", F.lit(True))
         if self._history.exists():
             nearby = nearby.union(_around(self._history.read(), new, "hashed_at", self._hours).selectExpr("*", "false"))
-        hashes = materialize(nearby.groupBy(*PICTURE_KEY).agg(F.max("is_new").alias("is_new")), "hashes")
+        hashes = number_nodes(nearby.groupBy(*PICTURE_KEY).agg(F.max("is_new").alias("is_new")))
         pairs = near_join(hashes, hashes.where("is_new"), self._radius, ["profile"])
-        links = both_ways(pairs.where("NOT is_new_a OR hash_a < hash_b"))
+        links = both_ways(pairs.where("NOT is_new_a OR node_a < node_b"))
         add_once(self.table, earlier_copies(nearby, links, self._hours), batch_id)
         add_once(self._history, new, batch_id)
