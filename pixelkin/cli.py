@@ -1,4 +1,4 @@
-"""The command line: ``python -m pixelkin <command>``, or the same arguments after ``spark-submit``."""
+"""The command line, ``python -m pixelkin <command>``. Spark's own configuration decides where it runs."""
 
 from __future__ import annotations
 
@@ -43,19 +43,21 @@ def _export_csv(spark: SparkSession, options: Options) -> None:
 def _export_listing(spark: SparkSession, options: Options) -> None:
     """Write a "hash,name" text record for the named files, or for all files, of a folder."""
     folders.write_listing(spark, options.folder, options.output, options.names or None, _hasher(options))
-    _report(folders.text_listing(spark, options.output), count_statuses(folders.unreadable_files(spark, options.output).read()))
+    unreadable = folders.unreadable_files(spark, options.output).read()
+    _report(folders.text_listing(spark, options.output), count_statuses(unreadable))
 
 
 def _hash_paths(spark: SparkSession, options: Options) -> None:
     """Hash the files named in the img_names column of a Parquet table, and export them as CSV."""
-    names, partitions = spark.read.parquet(options.table), options.spread or DEFAULT_PARTITIONS
-    rows = folders.hash_path_table(names, options.folder, _hasher(options), bool(options.spread), partitions, options.output)
+    names, hasher = spark.read.parquet(options.table), _hasher(options)
+    rows = folders.hash_path_table(names, options.folder, hasher, options.spread, options.partitions, options.output)
     _report(folders.csv_export(spark, options.output), count_statuses(rows))
 
 
 def _hash_folder(spark: SparkSession, options: Options) -> None:
     """Hash a folder's files into a Parquet table."""
-    rows = folders.hash_folder(spark, options.folder, options.output, options.pattern, _hasher(options), options.on_error)
+    hasher = _hasher(options)
+    rows = folders.hash_folder(spark, options.folder, options.output, options.pattern, hasher, options.on_error)
     _report(StoredTable(spark, f"{options.output}/hashes"), count_statuses(rows))
 
 
@@ -68,7 +70,8 @@ def _decode(spark: SparkSession, options: Options) -> None:
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Hash a Parquet image table in several commits, carrying on from any earlier run."""
-    job = Backfill(spark.read.parquet(options.table), options.output, _hasher(options), options.commits, options.split_by)
+    images = spark.read.parquet(options.table)
+    job = Backfill(images, options.output, _hasher(options), options.commits, options.split_by)
     _report(job.table, {"commits": job.run()})
 
 
@@ -94,9 +97,8 @@ def _verify(spark: SparkSession, options: Options) -> None:
 
 def _sample_check(spark: SparkSession, options: Options) -> None:
     """Hash and verify random samples of a folder, timing each sample size."""
-    rows = verification.run_sample_checks(
-        spark, options.folder, options.expected, options.output, options.sizes, options.seed, options.pattern
-    )
+    paths = options.folder, options.expected, options.output
+    rows = verification.run_sample_checks(spark, *paths, options.sizes, options.seed, options.pattern, options.tasks)
     _report(StoredTable(spark, f"{options.output}/samples").replace(rows))
 
 
@@ -152,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("export-listing", _export_listing, "folder output", profile="fast")
     option("names", nargs="*", help="paths relative to the folder")
     option = command("hash-paths", _hash_paths, "table folder output", profile="fast")
-    option("--spread", type=int, nargs="?", const=DEFAULT_PARTITIONS, help="partition the export by name")
+    option("--spread", action="store_true", help="partition the export by name")
+    option("--partitions", type=int, default=DEFAULT_PARTITIONS)
     option = command("hash-folder", _hash_folder, "folder output", pattern=None, profile="standard")
     option("--on-error", choices=("keep", "drop", "fail"), default="keep")
     command("decode", _decode, "folder output", pattern=None)
@@ -166,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("sample-check", _sample_check, "folder expected output", pattern="*.jpg")
     option("--sizes", type=int, nargs="+", default=verification.SAMPLE_SIZES)
     option("--seed", type=int, default=0)
+    option("--tasks", type=int, help="hash each sample in this many tasks")
     option = command("import-csv", _import_csv, "path output")
     option("--no-index", action="store_true", help="records have no leading row index, as from export-csv")
     command("import-listings", _import_listings, "path output")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,3 +53,8 @@ class Location:
         self._fs.mkdirs(self._path)
         if temporary:
             self._fs.deleteOnExit(self._path)
+
+
+def write_report(spark: SparkSession, folder: str, name: str, figures: dict) -> None:
+    """Save a run's few figures as ``<folder>/<name>-<time>.json``, beside those of earlier runs."""
+    Location(spark, f"{folder}/{name}-{time.time_ns()}.json").create(json.dumps(figures).encode())

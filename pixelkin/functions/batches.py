@@ -95,7 +95,7 @@ class Output(NamedTuple):
     pack: Callable[[Sequence], pa.Array]
 
 
-def _plain(arrow_type: pa.DataType) -> Output:
+def plain_output(arrow_type: pa.DataType) -> Output:
     return Output(from_arrow_type(arrow_type), partial(pa.array, type=arrow_type))
 
 
@@ -103,12 +103,9 @@ IMAGE = Output(IMAGE_TYPE, _images)
 RGB = Output("struct<height:int,width:int,rgb:binary>", lambda rows: _sized_structs(rows, {}, {"rgb": _bytes(rows)}))
 PLANE = Output(PLANE_TYPE, lambda rows: _sized_structs(rows, {}, {"luma": _doubles(rows)}))
 DOUBLES = Output("array<double>", _doubles)
-DOUBLE = _plain(pa.float64())
-TEXT = _plain(pa.string())
-TEXTS = _plain(pa.list_(pa.string()))
-PLANE_SUMMARY = _plain(
-    pa.struct({"min": pa.float64(), "max": pa.float64(), "sum": pa.float64(), "top_row": pa.list_(pa.float64())})
-)
+DOUBLE = plain_output(pa.float64())
+TEXT = plain_output(pa.string())
+TEXTS = plain_output(pa.list_(pa.string()))
 
 
 def map_values(

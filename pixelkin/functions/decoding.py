@@ -22,6 +22,9 @@ from pixelkin.runtime import once_per_application, scratch_path
 
 DECODE_FUNCTION = "decode_image"
 
+# Settings are copied to a cloned session just as functions are, and reading one does not start a metastore.
+_REGISTERED = "pixelkin.decoder.registered"
+
 
 @once_per_application
 def _decoder(spark: SparkSession) -> JavaObject:
@@ -39,9 +42,10 @@ def _decoder(spark: SparkSession) -> JavaObject:
 
 def register_decoder(spark: SparkSession) -> None:
     """Give the session the SQL function ``decode_image(content)``."""
-    if not spark.catalog.functionExists(DECODE_FUNCTION):
+    if spark.conf.get(_REGISTERED, None) is None:
         image_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(IMAGE_TYPE)
         spark._jsparkSession.udf().register(DECODE_FUNCTION, _decoder(spark), image_type)
+        spark.conf.set(_REGISTERED, "true")
 
 
 def decode_image(content: Column | str, spark: SparkSession | None = None) -> Column:

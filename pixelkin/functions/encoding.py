@@ -17,7 +17,6 @@ from pixelkin.functions.columns import as_column, constant, let
 
 HASH_BITS = 256
 WORD_COUNT = 4
-GRID_SIDE = 16
 
 # Bit text is "[0 1 1 ...]", wrapped after 37 bits with a newline and a space.
 BITS_PER_LINE = 37

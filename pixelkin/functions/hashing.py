@@ -16,6 +16,9 @@ from pixelkin.functions.images import DEFAULT_MAX_SIDE
 PROFILES = ("standard", "fast")
 BASELINES = ("average", "difference")
 
+# Whether left and right are swapped, and the clockwise quarter turns after that. The first changes nothing.
+ORIENTATIONS = [(mirrored, turns) for mirrored in (False, True) for turns in range(4)]
+
 
 def require_profile(profile: str, choices: Sequence[str] = PROFILES + BASELINES) -> str:
     if profile not in choices:
@@ -110,6 +113,17 @@ def image_hashes(image: Column | str, hashers: Sequence[Hasher]) -> Column:
     return map_values("image_hashes", image, pictures, partial(hash_picture, hashers=tuple(hashers)), TEXTS)
 
 
+def reoriented_hashes(image: Column | str) -> Column:
+    """The standard hashes of the picture in each of the ``ORIENTATIONS``, from one brightness plane."""
+
+    def compute(picture: np.ndarray) -> list[str]:
+        plane = kernels.luma(_capped(picture, STANDARD))
+        moved = (np.rot90(np.fliplr(plane) if mirrored else plane, -turns) for mirrored, turns in ORIENTATIONS)
+        return [kernels.to_hex(kernels.above_median(kernels.standard_coefficients(view.copy()))) for view in moved]
+
+    return map_values("reoriented_hashes", image, pictures, compute, TEXTS)
+
+
 def plane_hash(plane: Column | str, profile: str = "standard") -> Column:
     """The 256-bit hash of a brightness plane, which is neither rounded nor resized. Null if invalid."""
     require_profile(profile, PROFILES)

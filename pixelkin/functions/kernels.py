@@ -21,7 +21,7 @@ FIXED_TAPS = np.arange(-3, 3)
 FIXED_DIVISOR = 36
 
 # Unscaled DCT-II basis for frequencies 1 to 16. Frequency 0 only carries overall brightness.
-_COSINES = np.cos(np.outer(np.arange(1, FREQUENCIES + 1), np.arange(1, 2 * GRID, 2)) * np.pi / (2 * GRID))
+COSINES = np.cos(np.outer(np.arange(1, FREQUENCIES + 1), np.arange(1, 2 * GRID, 2)) * np.pi / (2 * GRID))
 
 _RESAMPLE_BLOCK = 16
 _LONGEST_CACHED_SIDE = 800
@@ -76,17 +76,25 @@ def thumbnail(picture: np.ndarray, max_side: int) -> np.ndarray:
     return levels.reshape(new_width, new_height, channels).swapaxes(0, 1)
 
 
+def bilinear_taps(size: int, target: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The two (index, weight) taps of each output along an axis. Weights are whole and add up to ``2 * target``."""
+    unit = 2 * target
+    before, part = np.divmod(np.clip(np.arange(1, unit, 2) * size - target, 0, (size - 1) * unit), unit)
+    part = part.astype(np.int32 if 256 * unit * unit < 2**31 else np.int64)
+    return [(before, unit - part), (np.minimum(before + 1, size - 1), part)]
+
+
 def square_if_tall(picture: np.ndarray, side: int) -> np.ndarray:
-    if len(picture) <= side:
+    height, width, channels = picture.shape
+    if height <= side:
         return picture
-    unit = 2 * side
-    exact = np.int32 if 256 * unit * unit < 2**31 else np.int64
-    for size in picture.shape[:2]:
-        # Positions are whole multiples of 1 / unit, so both passes stay in integers.
-        before, part = np.divmod(np.clip(np.arange(1, unit, 2) * size - side, 0, (size - 1) * unit), unit)
-        part = part.astype(exact)[:, None, None]
-        picture = (picture[before] * (unit - part) + picture[np.minimum(before + 1, size - 1)] * part).swapaxes(0, 1)
-    return ((picture + unit * side) // (unit * unit)).astype(np.uint8, order="C")
+    values = picture
+    for size in (height, width):
+        (before, near), (after, far) = bilinear_taps(size, side)
+        values = values.reshape(size, -1)
+        values = (values[before] * near[:, None] + values[after] * far[:, None]).T
+    levels = ((values + 2 * side * side) // (4 * side * side)).astype(np.uint8)
+    return np.stack(levels.reshape(channels, side, side), axis=2)
 
 
 def _cell_centres(size: int) -> np.ndarray:
@@ -125,14 +133,14 @@ def _settle(coefficients: np.ndarray) -> np.ndarray:
 
 
 def cosine_coefficients(grid: np.ndarray) -> np.ndarray:
-    return _settle(_COSINES @ grid @ _COSINES.T)
+    return _settle(COSINES @ grid @ COSINES.T)
 
 
 @lru_cache(maxsize=512)
 def _axis_projection(size: int) -> np.ndarray:
     """Blur, decimation and cosine transform along one axis, folded into one ``16 x size`` matrix."""
     projection = np.zeros((FREQUENCIES, size))
-    for cosines, start, end in zip(_COSINES.T, *_blur_spans(_cell_centres(size), size)):
+    for cosines, start, end in zip(COSINES.T, *_blur_spans(_cell_centres(size), size)):
         projection[:, start:end] += cosines[:, None] / (end - start)
     return projection
 

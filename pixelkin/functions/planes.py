@@ -8,11 +8,12 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelkin.functions import kernels
-from pixelkin.functions.batches import DOUBLES, PLANE, PLANE_SUMMARY, map_values, planes
+from pixelkin.functions.batches import DOUBLES, PLANE, map_values, plain_output, planes
 from pixelkin.functions.columns import as_column, let
 from pixelkin.functions.hashing import PROFILES, require_profile
 
@@ -38,7 +39,8 @@ def summarize_plane(plane: Column | str) -> Column:
     def summarize(values: np.ndarray) -> tuple:
         return values.min(), values.max(), values.sum(), values[0].copy()
 
-    return map_values("summarize_plane", plane, planes, summarize, PLANE_SUMMARY)
+    summary = pa.struct({**dict.fromkeys(("min", "max", "sum"), pa.float64()), "top_row": pa.list_(pa.float64())})
+    return map_values("summarize_plane", plane, planes, summarize, plain_output(summary))
 
 
 def blur_window(side: Column | str) -> Column:

@@ -50,8 +50,8 @@ def export_folder_csv(
     fail_on_unreadable: bool = False,
 ) -> DataFrame:
     """Export the hashes of the matching files as CSV. Returns ``(img_names, status, hash_value)`` for all of them."""
-    hashed = hash_files(read_folder(spark, folder, pattern), hasher.full_size(), "fail" if fail_on_unreadable else "keep")
-    hashed = _set_aside_unreadable(hashed, output)
+    files, on_error = read_folder(spark, folder, pattern), "fail" if fail_on_unreadable else "keep"
+    hashed = _set_aside_unreadable(hash_files(files, hasher.full_size(), on_error), output)
     csv_export(spark, output, hasher).replace(as_csv_records(hashed))
     return hashed.select(F.col("img_path").alias("img_names"), "status", hash_to_bit_text("hash").alias("hash_value"))
 

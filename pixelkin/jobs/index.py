@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixelkin.functions.encoding import words_to_hash
+from pixelkin.operators.crowds import nearest_among
 from pixelkin.operators.duplicates import COPY_RADIUS
 from pixelkin.operators.masks import choose_masks
 from pixelkin.operators.records import PICTURE, PICTURE_KEY
-from pixelkin.operators.search import closest
-from pixelkin.operators.similarity import WORDS, MaskJoin, Postings, first_postings
+from pixelkin.operators.similarity import WORDS, MaskJoin, first_postings
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
 from pixelkin.sources.stored import StoredTable
@@ -51,7 +50,8 @@ class HashIndex:
         new = materialize(new.join(self.hashes(), PICTURE_KEY, "left_anti") if exists else new, "new-hashes")
         count = new.count()
         if count or not exists:
-            self.table.add(self._join.post(new, count).rows)
+            # Sorted files let a read of one mask's postings skip the pages of all the others.
+            self.table.add(self._join.post(new, count).rows.sortWithinPartitions("bucket"))
         return count
 
     def look_up(self, records: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ class HashIndex:
         The answer is that of the index as it stands now, even if it is computed after later additions.
         """
         asked = materialize(records.select(*PICTURE).distinct(), "asked")
-        pairs = self._join.pairs(self._join.post(asked, asked.count()), Postings.stored(self.table.read()))
-        best = closest(pairs, ["profile"], "hash_b").selectExpr(*PICTURE, "hash_b AS match_hash", "distance")
-        status = F.expr("CASE WHEN distance IS NULL THEN 'new' WHEN distance = 0 THEN 'known' ELSE 'near' END AS status")
-        return join_lookup(records, best, PICTURE_KEY, "left").select(*records.columns, "match_hash", "distance", status)
+        best = nearest_among(asked, self._join.stored(self.table.read()), ["hash"])
+        status = "CASE WHEN distance IS NULL THEN 'new' WHEN distance = 0 THEN 'known' ELSE 'near' END AS status"
+        answered = join_lookup(records, best, PICTURE_KEY, "left")
+        return answered.selectExpr(*records.columns, "hash_b AS match_hash", "distance", status)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelkin.filesystem import write_report
 from pixelkin.operators.duplicates import EDIT_RADIUS
 from pixelkin.operators.hashing import check_images
 from pixelkin.operators.records import check_records, check_watchlist
@@ -19,7 +20,7 @@ from pixelkin.sources.stored import StoredTable
 
 @dataclass(frozen=True)
 class Validation:
-    """Every row with its ``status``, and the number of rows with each status."""
+    """Every row with its ``status``, and the number of rows with each status, which is also saved as JSON."""
 
     rows: DataFrame
     counts: dict[str, int]
@@ -29,12 +30,18 @@ def quarantine(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/quarantine")
 
 
+def _count(checked: DataFrame, output: str) -> Validation:
+    counts = count_statuses(checked)
+    write_report(checked.sparkSession, output, "counts", counts)
+    return Validation(checked, counts)
+
+
 def validate_images(images: DataFrame, output: str) -> Validation:
-    """Check an image table's schema and rows, and quarantine the rows that cannot be hashed."""
-    checked = check_images(images)
-    rejects = quarantine(images.sparkSession, output).replace(checked.where("status != 'ok'").drop("pixels")).read()
-    counts = count_statuses(rejects)
-    return Validation(checked, {"ok": images.count() - sum(counts.values()), **counts})
+    """Check an image table's schema and rows in one scan, and quarantine the rows that cannot be hashed."""
+    only_bad_pixels = check_images(images).withColumn("image", F.expr("if(status = 'ok', NULL, image)"))
+    checked = materialize(only_bad_pixels, "checked")
+    quarantine(images.sparkSession, output).replace(checked.where("status != 'ok'").drop("pixels"))
+    return _count(checked.drop("image"), output)
 
 
 def clean_hash_log(log: DataFrame, output: str) -> Validation:
@@ -44,7 +51,7 @@ def clean_hash_log(log: DataFrame, output: str) -> Validation:
     checked = materialize(check_records(once), "checked")
     StoredTable(spark, f"{output}/records").replace(checked.where("status = 'ok'").drop("status", "hash_value"))
     quarantine(spark, output).replace(checked.where("status != 'ok'").drop("hash"))
-    return Validation(checked, count_statuses(checked))
+    return _count(checked, output)
 
 
 def screen_hash_log(log: DataFrame, watchlist: DataFrame, output: str, radius: int = EDIT_RADIUS) -> DataFrame:

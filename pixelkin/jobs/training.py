@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import time
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from pixelkin.filesystem import Location
+from pixelkin.filesystem import write_report
 from pixelkin.operators import learning
 from pixelkin.operators.hashing import hash_images
 from pixelkin.runtime import materialize
@@ -32,7 +31,7 @@ def _new_run_folder(output: str) -> str:
 def _finish(run_folder: str, predictions: DataFrame, is_right: str) -> TrainingRun:
     predictions = materialize(predictions, "predictions")
     report = predictions.selectExpr(f"count({is_right}) AS test_rows", f"avg(int({is_right})) AS test_accuracy").first()
-    Location(predictions.sparkSession, f"{run_folder}/report.json").create(json.dumps(report.asDict()).encode())
+    write_report(predictions.sparkSession, run_folder, "accuracy", report.asDict())
     return TrainingRun(f"{run_folder}/model", predictions, report.test_accuracy)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -11,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelkin.filesystem import Location
+from pixelkin.filesystem import write_report
 from pixelkin.functions.encoding import bit_text_to_hash, hash_to_bit_text
 from pixelkin.functions.hashing import FAST_FILE, Hasher
 from pixelkin.operators.hashing import hash_files
@@ -84,11 +83,13 @@ def run_sample_checks(
     sample_sizes: Sequence[int] = SAMPLE_SIZES,
     seed: int = 0,
     pattern: str | None = "*.jpg",
+    tasks: int | None = None,
 ) -> DataFrame:
     """For each sample size, draw that many files, hash them, and check them against ``expected``.
 
     The folder is listed once and only drawn files are opened. Each size runs by itself, and its
-    seconds are saved in ``<output>/timings-<time>.json``. Raises if any hash does not match.
+    seconds are saved in ``<output>/timings-<time>.json``; vary ``tasks`` to see how they scale with
+    cores. Raises if any hash does not match.
     """
     expected_hashes, hasher = read_expected_hashes(spark, expected)
     paths = list_files(spark, folder, pattern).select("img_path")
@@ -96,11 +97,11 @@ def run_sample_checks(
     for size in dict.fromkeys(sample_sizes):
         started = time.perf_counter()
         drawn = sample_exact(paths, size, f"{seed}/{size}", population=population)
-        files = read_files(drawn, folder, task_count(spark, size, FILES_PER_TASK))
+        files = read_files(drawn, folder, tasks or task_count(spark, size, FILES_PER_TASK))
         hashed = hash_files(files, hasher).selectExpr(f"{size} AS sample_size", "draw_no", "img_path", "hash")
         samples.append(materialize(hashed, "sample"))
         seconds[size] = time.perf_counter() - started
-    Location(spark, f"{output}/timings-{time.time_ns()}.json").create(json.dumps(seconds).encode())
+    write_report(spark, output, "timings", seconds)
 
     checked = reduce(DataFrame.union, samples).join(expected_hashes, "img_path", "left")
     checked = materialize(checked.withColumn("verified", F.expr("hash <=> expected_hash")), "checked")

@@ -7,6 +7,7 @@ of at most 257 distances before anything is ranked or accumulated.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from pixelkin.functions.encoding import HASH_BITS, hash_distance
 from pixelkin.functions.hashing import FAST, STANDARD, Hasher, image_hashes
 from pixelkin.functions.images import DEFAULT_MAX_SIDE, EDITS, edit_image, is_valid_image
 from pixelkin.operators.bits import consensus
-from pixelkin.operators.duplicates import EDIT_RADIUS, assign_clusters, number_nodes
+from pixelkin.operators.crowds import linking_edges, number_nodes, with_components
+from pixelkin.operators.duplicates import EDIT_RADIUS
 from pixelkin.operators.hashing import hash_images, hash_images_with_each
-from pixelkin.operators.similarity import near_pairs
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
 
@@ -154,7 +155,7 @@ def family_spread(images: DataFrame, labels: DataFrame) -> DataFrame:
 def cluster_accuracy(images: DataFrame, labels: DataFrame, limits: Sequence[int] = (0, 7, 15, 31)) -> DataFrame:
     """Cluster the pictures at each distance limit and score the clusters against the labelled families.
 
-    One search at the widest limit feeds one graph that has a layer per limit. Pairs of pictures are
+    All limits are clustered at once, in one graph that has a layer for each. Pairs of pictures are
     counted from group sizes and never listed.
     """
     hashed = hash_images(images.select("image_id", "image"), on_error="drop")
@@ -162,11 +163,14 @@ def cluster_accuracy(images: DataFrame, labels: DataFrame, limits: Sequence[int]
     copies = materialize(labelled.groupBy("hash", "family_id").agg(F.count("*").alias("images")), "copies")
     hashes = number_nodes(copies.select("hash").distinct())
 
+    def layer_edges(layer: int, limit: int) -> DataFrame:
+        ends = [f"{end} * {len(limits)} + {layer} AS {end}" for end in ("node_a", "node_b")]
+        return linking_edges(hashes, limit).selectExpr(*ends)
+
     layers = F.posexplode(F.lit(list(limits))).alias("layer", "max_distance")
-    links = near_pairs(hashes, max(limits)).select("*", layers).where("distance <= max_distance")
-    edges = links.selectExpr(*(f"{end} * {len(limits)} + layer AS {end}" for end in ("node_a", "node_b")))
+    edges = reduce(DataFrame.union, (layer_edges(layer, limit) for layer, limit in enumerate(limits)))
     nodes = hashes.select("*", layers).selectExpr("hash", "max_distance", f"node * {len(limits)} + layer AS node")
-    cells = assign_clusters(nodes, edges).join(copies, "hash").groupBy("max_distance", "component", "family_id")
+    cells = with_components(nodes, edges).join(copies, "hash").groupBy("max_distance", "component", "family_id")
     cells = cells.agg(F.expr("sum(if(family_id IS NULL, 0, images)) AS labelled"))
 
     # Level 1 groups are clusters, level 2 groups are families, and level 0 groups are where they meet.

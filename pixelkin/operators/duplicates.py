@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelkin.functions.hashing import STANDARD, Hasher
-from pixelkin.operators.graph import connected_components
+from pixelkin.functions.hashing import STANDARD, Hasher, reoriented_hashes
+from pixelkin.functions.images import is_valid_image
+from pixelkin.operators.crowds import least_neighbours, linking_edges, number_nodes, with_components
 from pixelkin.operators.hashing import hash_images
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, earliest, hash_counts, sound_deliveries, sound_records
-from pixelkin.operators.similarity import both_ways, near_pairs
+from pixelkin.operators.similarity import both_ways, near_join, near_pairs
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
 
@@ -22,11 +23,6 @@ COPY_RADIUS = 15
 EDIT_RADIUS = 31
 
 
-def number_nodes(hashes: DataFrame) -> DataFrame:
-    """Store the rows with a unique ``node`` number, so that graphs carry 8 bytes per hash."""
-    return materialize(hashes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-
 def equal_hash_groups(log: DataFrame) -> DataFrame:
     """Each hash recorded for at least two paths, with its counts and its first record."""
     records = sound_records(log, "img_path", "feed", "hashed_at")
@@ -69,29 +65,21 @@ def close_hash_pairs(log: DataFrame, radius: int = COPY_RADIUS) -> DataFrame:
 def first_copies(log: DataFrame, radius: int = COPY_RADIUS) -> DataFrame:
     """For each record, the earliest record within ``radius`` bits of it, which may be itself."""
     records = materialize(sound_records(log, "hashed_at", "feed"), "records")
-    firsts = materialize(records.groupBy(*PICTURE_KEY).agg(earliest("feed").alias("first")), "hashes")
-    neighbours = both_ways(near_pairs(firsts, radius, ["profile"])).select("hash_a", "profile", "first_b", "distance")
-    offers = firsts.withColumn("distance", F.lit(0)).union(neighbours).select(*PICTURE, "first.*", "distance")
-    origins = offers.groupBy(*PICTURE_KEY).agg(earliest("feed", "distance").alias("first"))
+    firsts = number_nodes(records.groupBy(*PICTURE_KEY).agg(earliest("feed").alias("first")))
+    origins = firsts.drop("first").join(least_neighbours(firsts, firsts, "first", radius, ["profile"]), "node")
     return join_lookup(records.select("record_id", *PICTURE), origins, PICTURE_KEY).selectExpr(
         "record_id",
         "first.record_id AS first_record_id",
         "first.feed AS first_feed",
-        "first.distance",
+        "distance",
         "first.record_id = record_id AS is_first",
     )
 
 
-def assign_clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to rows with a unique ``node``. A node without edges is a component of its own."""
-    joined = nodes.join(connected_components(edges), "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
-
-
 def hash_clusters(log: DataFrame, radius: int = COPY_RADIUS) -> DataFrame:
     """Each hash with the cluster that steps of up to ``radius`` bits join it to, named by its smallest hash."""
     nodes = number_nodes(hash_counts(log))
-    members = materialize(assign_clusters(nodes, near_pairs(nodes, radius, ["profile"])).drop("node"), "members")
+    members = materialize(with_components(nodes, linking_edges(nodes, radius, ["profile"])).drop("node"), "members")
     clusters = members.groupBy("component").agg(
         F.min("hash").alias("cluster_hash"),
         F.count("*").alias("cluster_hashes"),
@@ -118,3 +106,20 @@ def close_image_pairs(images: DataFrame, radius: int = EDIT_RADIUS) -> DataFrame
     groups = hashed.groupBy("hash").agg(F.min("image_id").alias("image"), F.count("*").alias("copies"))
     pairs = near_pairs(materialize(groups, "hashes"), radius)
     return both_ways(pairs.select("image_a", "image_b", "distance", "copies_a", "copies_b")).where("image_a < image_b")
+
+
+def reoriented_image_pairs(images: DataFrame, radius: int = EDIT_RADIUS) -> DataFrame:
+    """Pairs of look-alike groups that match within ``radius`` bits only once ``image_a`` is mirrored or turned.
+
+    Such copies have unrelated hashes, so :func:`close_image_pairs` cannot see them. Each pair comes
+    with its best orientation.
+    """
+    hashed = images.where(is_valid_image("image")).select("image_id", reoriented_hashes("image").alias("hashes"))
+    firsts = hashed.groupBy(F.expr("hashes[0] AS hash")).agg(F.expr("min(struct(image_id AS image, hashes)) AS first"))
+    groups = materialize(firsts.select("hash", "first.*"), "hashes")
+    views = groups.selectExpr("image", "posexplode(hashes) AS (view, hash)")
+    pairs = near_join(views, groups.drop("hashes"), radius).where("image_a < image_b").groupBy("image_a", "image_b")
+    best = pairs.agg(F.expr("min(struct(distance, view_a)) AS best"), F.min("view_a").alias("first_view"))
+    return best.where("first_view > 0").selectExpr(
+        "image_a", "image_b", "best.view_a >= 4 AS mirrored", "best.view_a % 4 AS quarter_turns", "best.distance"
+    )

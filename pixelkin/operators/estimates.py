@@ -62,7 +62,7 @@ def distance_distribution(hashes: DataFrame, sampled_pairs: int = 1_000_000) ->
     drawn = drawn.select("profile", "lot", *(word.alias(name) for word, name in zip(hash_words("hash"), WORDS)))
 
     distance = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in WORDS)
-    pairs = drawn.alias("a").join(drawn.alias("b"), ["profile", "lot"]).selectExpr("profile", f"{distance} AS threshold")
+    pairs = drawn.alias("a").join(drawn.alias("b"), ["profile", "lot"]).withColumn("threshold", F.expr(distance))
     counts = pairs.where("threshold > 0").groupBy("profile", "threshold").count()
     thresholds = sizes.selectExpr("profile", f"explode(sequence(0, {HASH_BITS})) AS threshold", "hashes")
     within = "sum(nvl(count, 0)) OVER (PARTITION BY profile ORDER BY threshold)"

@@ -1,4 +1,4 @@
-"""Following chains of links between hashes.
+"""Connected components of large graphs.
 
 Edges are undirected and given as two ``bigint`` columns, ``node_a`` and ``node_b``.
 """
@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelkin.operators.similarity import both_ways
 from pixelkin.operators.skew import join_lookup
-from pixelkin.runtime import materialize, ship_package, task_count
+from pixelkin.runtime import materialize, ship_package
 
 EDGES_PER_TASK = 2_000_000
 
@@ -45,103 +44,38 @@ def _smallest_members(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+def _as_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Replace each task's share of the edges by stars with the same connections, one row per node."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_smallest_members, _chunks(batches, edges_per_task))
 
-    return edges.select("node_a", "node_b").mapInArrow(contract, "node bigint, root bigint")
+    return edges.select("node_a", "node_b").mapInArrow(shrink, "node bigint, root bigint")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, component)`` for every node with an edge. A component is named by its smallest node.
 
-    Tasks contract the edges where they are produced, so dense clusters shrink before any shuffle.
+    Tasks turn edges into stars where they are produced, so clusters shrink before any shuffle.
     A node that turns up under several roots links those roots, which gives a much smaller graph to
     solve the same way. Long chains do not add steps, as they would with label propagation.
     """
     ship_package(edges.sparkSession)
     levels = []
     while True:
-        stars = _contract(edges, edges_per_task).withColumn("component", F.min("root").over(Window.partitionBy("node")))
-        levels.append(materialize(stars, "stars"))
+        # A retried task may pick other roots, so the stars are stored before anything is shuffled by them.
+        stars = materialize(_as_stars(edges, edges_per_task), "stars")
+        smallest_root = F.min("root").over(Window.partitionBy("node"))
+        levels.append(materialize(stars.withColumn("component", smallest_root), "level"))
         edges = levels[-1].where("root != component").selectExpr("root AS node_a", "component AS node_b")
         remaining = edges.count()
         if remaining <= edges_per_task:
             break
         edges = edges.distinct().repartitionByRange(math.ceil(remaining / edges_per_task), "node_a", "node_b")
 
-    solved = _contract(edges.distinct().repartition(1), edges_per_task).toDF("node", "component")
+    solved = _as_stars(edges.distinct().repartition(1), edges_per_task).toDF("node", "component")
     for stars in reversed(levels):
         merged = materialize(solved.toDF("component", "merged"), "components")
         members = join_lookup(stars.where("root = component").drop("root"), merged, ["component"], "left")
         solved = members.selectExpr("node", "nvl(merged, component) AS component").distinct()
     return solved
-
-
-def _search_in_task(links: pa.Table, starts: pa.Table) -> pa.Table:
-    """Breadth-first search through some whole components."""
-    ends = [links["node_a"].to_numpy(), links["node_b"].to_numpy()]
-    nodes = np.unique(np.concatenate([*ends, starts["node"].to_numpy()]))
-    tails, heads = (np.searchsorted(nodes, np.concatenate(pair)) for pair in (ends, ends[::-1]))
-    heads = heads[np.argsort(tails)]
-    degree = np.bincount(tails, minlength=len(nodes))
-    last_link = np.cumsum(degree)
-
-    hops, source = np.zeros(len(nodes), np.int32), np.full(len(nodes), np.iinfo(np.int64).max)
-    reached, offered, hop = np.searchsorted(nodes, starts["node"].to_numpy()), starts["source"].to_numpy(), 1
-    while len(reached):
-        hops[reached] = hop
-        np.minimum.at(source, reached, offered)
-        frontier = np.unique(reached)
-        fanout = degree[frontier]
-        onward = heads[np.repeat(last_link[frontier] - np.cumsum(fanout), fanout) + np.arange(fanout.sum())]
-        fresh = hops[onward] == 0
-        reached, offered, hop = onward[fresh], np.repeat(source[frontier], fanout)[fresh], hop + 1
-    return pa.table({"node": nodes, "hops": hops, "source": source}).filter(hops > 0)
-
-
-def _search_by_joins(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Breadth-first search with one distributed join per hop, for components that no task could hold."""
-    links = both_ways(materialize(edges.select("node_a", "node_b"), "links")).toDF("node", "next")
-    levels, offers = [], starts
-    while True:
-        level = offers.groupBy("node").agg(F.lit(len(levels) + 1).alias("hops"), F.min("source").alias("source"))
-        # Links go both ways, so a step can only lead back into the last two levels.
-        for earlier in levels[-2:]:
-            level = level.join(earlier, "node", "left_anti")
-        levels.append(materialize(level, "level"))
-        if levels[-1].isEmpty():
-            files = [file for level in levels for file in level.inputFiles()]
-            return edges.sparkSession.read.schema(level.schema).parquet(*files)
-        offers = join_lookup(links, levels[-1], ["node"]).selectExpr("next AS node", "source")
-
-
-def hops_from_sources(edges: DataFrame, starts: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``(node, hops, source)`` for every node that can be reached from ``starts``.
-
-    ``starts`` has ``(node, source)`` rows, which count as hop 1. ``source`` is the smallest one that
-    reaches the node in the least number of hops. Components of up to ``edges_per_task`` edges are
-    searched side by side in one pass, however long their chains; larger ones hop by hop.
-    """
-    edges = materialize(edges.select("node_a", "node_b"), "edges")
-    components = materialize(connected_components(edges, edges_per_task), "components")
-    starts = starts.groupBy("node").agg(F.min("source").alias("source")).join(components, "node", "left")
-    starts = materialize(starts.withColumn("component", F.coalesce("component", "node")), "starts")
-
-    wanted = join_lookup(components, starts.select("component").distinct(), ["component"])
-    edges = materialize(join_lookup(edges, wanted.withColumnRenamed("node", "node_a"), ["node_a"]), "edges")
-    edge_count, in_large = edges.count(), None
-    if edge_count > edges_per_task:
-        large = materialize(edges.groupBy("component").count().where(F.col("count") > edges_per_task), "large")
-        if not large.isEmpty():
-            in_large = _search_by_joins(*(side.join(large, "component", "left_semi") for side in (edges, starts)))
-            edges, starts = (side.join(large, "component", "left_anti") for side in (edges, starts))
-
-    tasks = task_count(edges.sparkSession, edge_count, edges_per_task)
-    share = F.expr(f"pmod(xxhash64(component), {4 * tasks})")
-    edges, starts = (side.withColumn("share", share).repartition(tasks, "share") for side in (edges, starts))
-    shares = edges.groupBy("share").cogroup(starts.groupBy("share"))
-    in_small = shares.applyInArrow(_search_in_task, "node bigint, hops int, source bigint")
-    return in_small if in_large is None else in_small.unionByName(in_large)

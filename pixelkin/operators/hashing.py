@@ -13,6 +13,7 @@ from pixelkin.functions.columns import computed_once
 from pixelkin.functions.decoding import decode_image
 from pixelkin.functions.hashing import FAST_FILE, STANDARD, Hasher, image_hash, image_hashes
 from pixelkin.functions.images import image_status, is_valid_image, mean_level
+from pixelkin.functions.legacy import legacy_fast_hash, legacy_standard_hash
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
 from pixelkin.sources.folders import read_files
@@ -93,6 +94,23 @@ def hash_files(files: DataFrame, hasher: Hasher = STANDARD, on_error: OnError =
     return hash_images(described, hasher)
 
 
+def hash_files_as_legacy(files: DataFrame) -> DataFrame:
+    """A row per file and profile with the hash of :mod:`pixelkin.functions.legacy`, and how far to trust it.
+
+    ``status`` is ``stable`` if no bit is doubtful, else ``doubtful``, ``unsupported`` or ``unreadable``.
+    """
+    hashed = decode_files(files).select(
+        "img_path",
+        F.expr("image IS NOT NULL AS readable"),
+        legacy_fast_hash("image").alias("fast"),
+        legacy_standard_hash("image").alias("standard"),
+    )
+    status = """CASE WHEN NOT readable THEN 'unreadable' WHEN result IS NULL THEN 'unsupported'
+                     WHEN result.doubtful_bits > 0 THEN 'doubtful' ELSE 'stable' END AS status"""
+    per_profile = hashed.unpivot(["img_path", "readable"], ["fast", "standard"], "profile", "result")
+    return per_profile.selectExpr("img_path", "profile", status, "result.*")
+
+
 def hash_named_files(names: DataFrame, folder: str, hasher: Hasher = FAST_FILE, column: str = "img_names") -> DataFrame:
     """Add ``status`` (``ok``, ``unreadable`` or ``missing``) and ``hash`` to a table of file names.
 

@@ -21,10 +21,10 @@ from pixelkin.operators.accuracy import (
     with_every_threshold,
 )
 from pixelkin.operators.bits import count_bits
-from pixelkin.operators.duplicates import COPY_RADIUS
+from pixelkin.operators.crowds import least_neighbours, nearest_neighbours, number_nodes
+from pixelkin.operators.duplicates import EDIT_RADIUS
 from pixelkin.operators.hashing import hash_images_with_each
-from pixelkin.operators.search import closest
-from pixelkin.operators.similarity import WORDS, near_join
+from pixelkin.operators.similarity import WORDS
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
 
@@ -138,18 +138,20 @@ def score_pairs(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.selectExpr("label_id", "is_same", "probability", "probability >= 0.5 AS predicted")
 
 
-def fit_family_prototypes(members: DataFrame, cover: int = COPY_RADIUS) -> DataFrame:
+def fit_family_prototypes(members: DataFrame, cover: int = EDIT_RADIUS) -> DataFrame:
     """Condense ``(family_id, hash)`` training rows to ``(hash, family_id, support)`` prototypes.
 
     A family's consensus stands in for all its members within ``cover`` bits, which thins out the
-    crowded families; members farther out stand for themselves. A hash claimed by several families
-    goes to the one with the most members behind it.
+    crowded families; members farther out stand for themselves. A prototype within ``cover`` bits of
+    a better supported one of another family is taken for a wrong label and left out.
     """
     spread = distances_to_consensus(members)
     stand_ins = spread.groupBy(F.expr(f"if(distance <= {cover}, consensus_hash, hash) AS hash"), "family_id").count()
-    return stand_ins.groupBy("hash").agg(
-        F.expr("min_by(family_id, struct(-count, family_id)) AS family_id"), F.max("count").alias("support")
-    )
+    claims = number_nodes(stand_ins.groupBy("hash").agg(F.expr("min(struct(-count AS weakness, family_id)) AS claim")))
+    strongest = least_neighbours(claims, claims, "claim", cover).withColumnRenamed("claim", "rival")
+    overruled = "rival.family_id != claim.family_id AND rival.weakness < claim.weakness"
+    upheld = claims.join(strongest, "node").where(f"NOT ({overruled})")
+    return upheld.selectExpr("hash", "claim.family_id", "-claim.weakness AS support")
 
 
 def predict_families(
@@ -161,7 +163,7 @@ def predict_families(
     """
     hashes = materialize(hashed.select("hash").distinct(), "hashes")
     ranked = prototypes.selectExpr("hash", "-support AS weakness", "family_id")
-    nearest = closest(near_join(hashes, ranked, radius, miss_rate=miss_rate), [], "weakness_b", "family_id_b")
+    nearest = nearest_neighbours(hashes, ranked, ["weakness", "family_id"], radius, miss_rate=miss_rate)
     likeliest = ranked.selectExpr("min_by(family_id, struct(weakness, family_id))").first()[0]
     prediction = F.coalesce("family_id_b", F.lit(likeliest)).alias("predicted_family")
     return join_lookup(hashed, nearest, ["hash"], "left").select(*hashed.columns, prediction)

@@ -21,6 +21,9 @@ from pixelkin.functions.encoding import HASH_BITS
 # Shuffling and sorting a row costs about as much as this many comparisons inside a join.
 _COMPARISONS_PER_SHUFFLED_ROW = 60
 
+# Below this many comparisons, about a second's work, missing pairs would save nothing worth having.
+_CHEAP_SEARCH = 50_000_000
+
 _MAX_ERRORS_PER_PART = 7
 _BAND_WIDTHS = range(4, 65)
 
@@ -99,4 +102,5 @@ def choose_masks(radius: int, left_rows: int, right_rows: int, miss_rate: float
     def cost(option: _Option) -> float:
         return option.masks * (shuffling + left_rows * right_rows / 2**option.width)
 
-    return min(_options(radius, miss_rate), key=cost).build()
+    exact = min(_options(radius, 0), key=cost)
+    return (exact if cost(exact) <= _CHEAP_SEARCH else min(_options(radius, miss_rate), key=cost)).build()

@@ -77,12 +77,9 @@ def earliest(*columns: str) -> Column:
 
 
 def hash_changes(log: DataFrame, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
-    """Each record whose hash differs from the one before it for the same path and profile.
-
-    A redelivery sorts next to its original and has the same hash, so it never makes a change.
-    """
+    """Each record whose hash differs from the one before it for the same path and profile."""
     history = ["img_path", "profile"]
-    records = sound_deliveries(log).select(*history, *TIME_ORDER, "hash")
+    records = materialize(sound_records(log, "img_path", "hashed_at"), "records")
     steps = with_previous(records, history, TIME_ORDER, F.struct("record_id", "hash"), "previous", rows_per_piece)
     changes = steps.where("hash != previous.hash").select(
         *history,

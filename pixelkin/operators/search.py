@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelkin.functions.batches import hash_bytes
-from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS, number_nodes
-from pixelkin.operators.graph import hops_from_sources
+from pixelkin.operators.crowds import nearest_neighbours
+from pixelkin.operators.duplicates import EDIT_RADIUS
 from pixelkin.operators.ordering import with_previous
-from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, hash_counts, sound_deliveries, usable_entries
-from pixelkin.operators.similarity import both_ways, near_join, near_pairs
+from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, sound_deliveries, usable_entries
+from pixelkin.operators.similarity import near_join
 from pixelkin.operators.skew import ROWS_PER_PIECE, join_lookup
 from pixelkin.runtime import materialize, ship_package, task_count
 
@@ -39,33 +38,18 @@ def watchlist_matches(log: DataFrame, watchlist: DataFrame, radius: int = EDIT_R
     return matches.select("entry_id", "record_id", "img_path", "distance").distinct()
 
 
-def watchlist_reach(log: DataFrame, watchlist: DataFrame, radius: int = COPY_RADIUS) -> DataFrame:
-    """Every recorded hash that steps of up to ``radius`` bits lead to from a watched hash."""
-    nodes = number_nodes(hash_counts(log))
-    hits = near_join(nodes, usable_entries(watchlist), radius, ["profile"])
-    starts = hits.selectExpr("node_a AS node", "entry_id_b AS source")
-    reached = hops_from_sources(near_pairs(nodes, radius, ["profile"]), starts)
-    return nodes.join(reached, "node").selectExpr(*PICTURE, "hops", "source AS entry_id", "records")
-
-
-def closest(pairs: DataFrame, by: Sequence[str], *ties: str) -> DataFrame:
-    """For each ``hash_a`` of a similarity join, as ``hash``, its least ``distance``; ``ties`` break ties."""
-    best = pairs.groupBy(F.col("hash_a").alias("hash"), *by).agg(F.min(F.struct("distance", *ties)).alias("best"))
-    return best.select(*by, "hash", "best.*")
-
-
 def nearest_other_hashes(hashes: DataFrame, radius: int = 40, miss_rate: float = 0.05) -> DataFrame:
     """Each different ``(profile, hash)`` with its closest other one within ``radius`` bits, if any is found."""
     hashes = materialize(hashes.select(*PICTURE), "hashes")
-    pairs = both_ways(near_pairs(hashes, radius, ["profile"], miss_rate))
-    found = hashes.join(closest(pairs, ["profile"], "hash_b"), PICTURE_KEY, "left")
+    nearest = nearest_neighbours(hashes, hashes, ["hash"], radius, ["profile"], miss_rate, least_distance=1)
+    found = hashes.join(nearest, PICTURE_KEY, "left")
     return found.selectExpr(*PICTURE, "hash_b AS neighbour_hash", "distance")
 
 
 def screen_against_probes(hashed: DataFrame, probes: DataFrame, radius: int = EDIT_RADIUS) -> DataFrame:
     """Label ``(image_id, hash)`` rows ``invalid``, ``clear`` or ``match``, with the closest ``probe_id``."""
     hashes = materialize(hashed.select("hash").dropna().distinct(), "hashes")
-    best = closest(near_join(hashes, probes, radius), [], "probe_id_b")
+    best = nearest_neighbours(hashes, probes, ["probe_id"], radius)
     status = "CASE WHEN hash IS NULL THEN 'invalid' WHEN distance IS NULL THEN 'clear' ELSE 'match' END AS status"
     screened = join_lookup(hashed, best, ["hash"], "left")
     return screened.selectExpr("image_id", status, "probe_id_b AS probe_id", "distance")
@@ -126,8 +110,8 @@ def top_matches(
 def best_earlier_copies(candidates: DataFrame) -> DataFrame:
     """Keep each record's closest candidate, and of equally close ones the latest."""
     ranking = "max(struct(-distance AS closeness, earlier_hashed_at, earlier_record_id)) AS best"
-    best = candidates.groupBy("record_id").agg(F.expr(ranking))
-    return best.selectExpr("record_id", "best.earlier_record_id", "-best.closeness AS distance", "best.earlier_hashed_at")
+    best = candidates.groupBy("record_id").agg(F.expr(ranking)).select("record_id", "best.*")
+    return best.selectExpr("record_id", "earlier_record_id", "-closeness AS distance", "earlier_hashed_at")
 
 
 def earlier_copies(

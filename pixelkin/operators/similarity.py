@@ -12,7 +12,8 @@ than long computations, since the inputs are counted and sampled. Results have t
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ WORDS = [f"w{index}" for index in range(WORD_COUNT)]
 MAX_BROADCAST_POSTINGS = 200_000
 
 # Larger buckets are cut into tiles, so that no task compares more than this many rows squared per bucket.
-TILE_SIDE = 8_192
+TILE_SIDE = 2_048
 
 # A bucket has the mask's number above this bit, and a digest below it.
 _MASK_NO_SHIFT = 50
@@ -40,15 +41,22 @@ _COMPILED_MASKS = 24
 
 @dataclass(frozen=True)
 class Postings:
-    """One side of a join: its ``rows``, their ``count``, and a cheap way to ``sample`` a fraction of them."""
+    """One side of a join: its ``rows``, a bound on their ``count``, and a cheap way to ``sample`` a fraction."""
 
     rows: DataFrame
     count: int
     sample: Callable[[float], DataFrame]
+    join: MaskJoin
 
-    @classmethod
-    def stored(cls, rows: DataFrame) -> Postings:
-        return cls(rows, rows.count(), lambda fraction: rows.sample(fraction, seed=0))
+    @cached_property
+    def hot_buckets(self) -> DataFrame | None:
+        """The buckets that are larger than a tile, as by :func:`~pixelkin.operators.skew.hot_keys`."""
+        if self.count <= self.join.tile_side * len(self.join.masks):
+            return None
+        return hot_keys_in_sample(self.sample, ["bucket"], self.join.tile_side)
+
+    def filtered(self, keep: Callable[[DataFrame], DataFrame]) -> Postings:
+        return replace(self, rows=keep(self.rows), sample=lambda fraction: keep(self.sample(fraction)))
 
 
 def first_postings(postings: DataFrame) -> DataFrame:
@@ -91,15 +99,20 @@ class MaskJoin:
         """A row for each of that many hashes and each mask, with a ``bucket`` and the words in place of ``hash``."""
         words = {name: F.zeroifnull(word) for name, word in zip(WORDS, hash_words("hash"))}
         parsed, count = hashes.where("hash IS NOT NULL").withColumns(words).drop("hash"), rows * len(self.masks)
-        spread = parsed if rows <= self.tile_side else parsed.repartition(task_count(hashes.sparkSession, count), *WORDS)
+        if rows > self.tile_side:
+            parsed = parsed.repartition(task_count(hashes.sparkSession, count), *WORDS)
 
         def sample(fraction: float) -> DataFrame:
             return self._to_buckets(hashes.sample(fraction, seed=0).withColumns(words))
 
-        return Postings(self._to_buckets(spread), count, sample)
+        return Postings(self._to_buckets(parsed), count, sample, self)
+
+    def stored(self, rows: DataFrame) -> Postings:
+        """Rows that :meth:`post` made earlier, read back from a table."""
+        return Postings(rows, rows.count(), lambda fraction: rows.sample(fraction, seed=0), self)
 
-    def pairs(self, left: Postings, right: Postings, ordered: bool = False) -> DataFrame:
-        """Each close pair once. ``ordered`` keeps only those with ``hash_a < hash_b``."""
+    def pairs(self, left: Postings, right: Postings, ordered: bool = False, repeats: bool = False) -> DataFrame:
+        """Each close pair once, or with ``repeats`` once per shared bucket. ``ordered`` keeps ``hash_a < hash_b``."""
         sides, keys = self._bring_together(left, right)
         side_a, side_b = (
             rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))
@@ -110,8 +123,8 @@ class MaskJoin:
         carried = [name for name in close.columns if name not in keys and name[:-2] not in (*WORDS, *self.by)]
         # Reading the same columns from both sides lets a self-join shuffle its postings only once.
         shared = [f"coalesce({name}_a, {name}_b) AS {name}" for name in self.by]
-        once = self._at_first_shared_mask(close)
-        return once.selectExpr(*shared, _as_hex("a"), _as_hex("b"), f"{distance} AS distance", *carried)
+        found = close if repeats else self._at_first_shared_mask(close)
+        return found.selectExpr(*shared, _as_hex("a"), _as_hex("b"), f"{distance} AS distance", *carried)
 
     def _mask_table(self, first: int = 0) -> str:
         rows = [{"no": no, **dict(zip(WORDS, _signed_words(mask)))} for no, mask in enumerate(self.masks)]
@@ -132,26 +145,21 @@ class MaskJoin:
         if min(left.count, right.count) <= self.max_broadcast:
             return [a, F.broadcast(b)] if right.count <= left.count else [F.broadcast(a), b], keys
 
-        hot_a = self._hot_buckets(left)
-        hot_b = hot_a if right is left else self._hot_buckets(right)
-        if hot_a is not None:
-            a, b = split_hot_keys(a, b, ["bucket"], hot_a, F.xxhash64(*WORDS), "_tile_row")
+        if left.hot_buckets is not None:
+            a, b = split_hot_keys(a, b, ["bucket"], left.hot_buckets, F.xxhash64(*WORDS), "_tile_row")
             keys.append("_tile_row")
-        if hot_b is not None:
-            b, a = split_hot_keys(b, a, ["bucket"], hot_b, F.xxhash64(*WORDS), "_tile_column")
+        if right.hot_buckets is not None:
+            b, a = split_hot_keys(b, a, ["bucket"], right.hot_buckets, F.xxhash64(*WORDS), "_tile_column")
             keys.append("_tile_column")
         tasks = task_count(a.sparkSession, max(left.count, right.count))
         # Spark does not see how far posting multiplies rows, and might broadcast a side that is too large.
         return [a.repartition(tasks, *keys).hint("merge"), b.repartition(tasks, *keys)], keys
 
-    def _hot_buckets(self, side: Postings) -> DataFrame | None:
-        could_be_hot = side.count > self.tile_side * len(self.masks)
-        return hot_keys_in_sample(side.sample, ["bucket"], self.tile_side) if could_be_hot else None
-
     def _at_first_shared_mask(self, close: DataFrame) -> DataFrame:
         # Made by a generator, these columns keep the tests below from being merged into the join condition.
         flips = ", ".join(f"{word}_a ^ {word}_b AS flipped_{word}" for word in WORDS)
-        pairs = close.selectExpr("*", f"inline(array(struct(shiftright(bucket, {_MASK_NO_SHIFT}) AS mask_no, {flips})))")
+        mask_no = f"shiftright(bucket, {_MASK_NO_SHIFT}) AS mask_no"
+        pairs = close.selectExpr("*", f"inline(array(struct({mask_no}, {flips})))")
         cases = " ".join(
             f"WHEN {_agree_on([f'{word}L' for word in _signed_words(mask)])} THEN {no}L"
             for no, mask in enumerate(self.masks[:_COMPILED_MASKS])

@@ -24,7 +24,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PE
     return hot_keys_in_sample(lambda fraction: rows.sample(fraction, seed=0), keys, rows_per_piece)
 
 
-def hot_keys_in_sample(draw: Callable[[float], DataFrame], keys: Sequence[str], rows_per_piece: int) -> DataFrame | None:
+def hot_keys_in_sample(
+    draw: Callable[[float], DataFrame], keys: Sequence[str], rows_per_piece: int
+) -> DataFrame | None:
     """As :func:`hot_keys`, for rows of which ``draw`` gives a fraction more cheaply than by computing them all."""
     fraction = min(1.0, _SAMPLES_PER_PIECE / rows_per_piece)
     sampled = draw(fraction).groupBy(F.xxhash64(*keys).alias("_key"))

@@ -37,8 +37,9 @@ def compare_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
         F.count_distinct("export_id").alias("exports"),
         F.expr("min(struct(written_at, export_id, hash)).hash AS expected_hash"),
     )
-    variants = join_lookup(records.drop("export_id").distinct(), names.where("exports > 1"), ["img_names"], sampled=records)
-    summary = variants.groupBy("img_names", "exports", "expected_hash").agg(
+    variants = records.drop("export_id").distinct()
+    compared = join_lookup(variants, names.where("exports > 1"), ["img_names"], sampled=records)
+    summary = compared.groupBy("img_names", "exports", "expected_hash").agg(
         F.count("*").alias("distinct_hashes"), F.max(hash_distance("hash", "expected_hash")).alias("max_distance")
     )
     status = "if(max_distance = 0, 'match', 'mismatch') AS status"

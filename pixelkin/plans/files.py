@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelkin.jobs.catalogs import FolderMirror
+from pixelkin.operators.hashing import hash_files_as_legacy
 from pixelkin.operators.partitioning import profile_spread, spread_by_name, with_partition_no
 from pixelkin.operators.sampling import sample_exact
-from pixelkin.runtime import scratch_path
+from pixelkin.runtime import scratch_path, use_all_cores
 from pixelkin.sources.folders import name_matches
 from pixelkin.sources.tables import read_table
 
@@ -28,6 +29,12 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_spread(read_table(spark, data_dir, "hash_requests"))
 
 
+def legacy_hash_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file's hashes in the arithmetic of older tools, with the number of bits that float noise decides."""
+    files = read_table(spark, data_dir, "image_files").select("img_path", "content")
+    return hash_files_as_legacy(use_all_cores(files, "img_path"))
+
+
 def merge_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash of every file that exists once all change notices are merged into the snapshot."""
     mirror = FolderMirror(spark, scratch_path(spark, "mirror")).load(read_table(spark, data_dir, "image_files"))

@@ -38,7 +38,8 @@ def _valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picture's first fault, or its number of pixels. The stored schema is checked, not assumed."""
     images = spark.read.parquet(table_path(data_dir, "pixel_images"))
-    return quality.validate_images(images, scratch_path(spark, "image-check")).rows.select("image_id", "status", "pixels")
+    validation = quality.validate_images(images, scratch_path(spark, "image-check"))
+    return validation.rows.select("image_id", "status", "pixels")
 
 
 def hash_images_standard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelkin.jobs.index import HashIndex
 from pixelkin.jobs.quality import screen_hash_log
-from pixelkin.operators import duplicates, search
+from pixelkin.operators import duplicates, reach, search
 from pixelkin.operators.hashing import hash_images
 from pixelkin.operators.records import distinct_hashes, sound_deliveries, sound_records
 from pixelkin.operators.similarity import near_pairs
@@ -27,6 +27,11 @@ def near_duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.close_image_pairs(read_images(spark, data_dir))
 
 
+def reoriented_image_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of such groups that lie within 31 bits only after mirroring or turning one of them."""
+    return duplicates.reoriented_image_pairs(read_images(spark, data_dir))
+
+
 def nearest_images_to_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pictures most like each probe."""
     collection = materialize(hash_images(read_images(spark, data_dir), on_error="drop"), "hashes")
@@ -80,4 +85,4 @@ def watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded hash that a chain of small edits connects to a watched one."""
-    return search.watchlist_reach(read_log(spark, data_dir), read_table(spark, data_dir, "watched_hashes"))
+    return reach.watchlist_reach(read_log(spark, data_dir), read_table(spark, data_dir, "watched_hashes"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelkin.operators.alerts import join_spans, sighting_spans
-from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS, number_nodes
+from pixelkin.operators.crowds import number_nodes
+from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, earliest, sound_deliveries, usable_entries
 from pixelkin.operators.search import best_earlier_copies, earlier_copies, match_entries
 from pixelkin.operators.similarity import both_ways, near_join
@@ -49,9 +50,8 @@ class SightingRegister:
         totals = per_picture.agg(
             earliest().alias("first"), F.max("hashed_at").alias("last_seen_at"), F.count("*").alias("sightings")
         )
-        entries = totals.selectExpr(
-            *PICTURE, "first.record_id AS first_record_id", "first.hashed_at AS first_seen_at", "last_seen_at", "sightings"
-        )
+        first = "first.record_id AS first_record_id", "first.hashed_at AS first_seen_at"
+        entries = totals.selectExpr(*PICTURE, *first, "last_seen_at", "sightings")
         return start_stream(entries, self._output, partial(add_once, self.table), interval)
 
     def read(self) -> DataFrame:
@@ -118,9 +118,10 @@ class HourlyVolume:
             counted = _around(self._counted.read(), records.where("NOT late"), "hour_start")
             uncounted = uncounted.join(counted, uncounted.columns, "left_anti")
         uncounted = materialize(uncounted, "uncounted")
-        counts = records.selectExpr(*self._HOUR, "int(NOT late) AS records", "0 AS distinct_hashes", "int(late) AS late_records")
+        per_record = records.selectExpr(*self._HOUR, "int(NOT late)", "0", "int(late)")
+        counts = per_record.union(uncounted.selectExpr(*self._HOUR, "0", "1", "0")).toDF(*self._HOUR, *self._COUNTS)
         add_once(self.late, records.where("late").drop("late"), batch_id)
-        add_once(self.table, counts.union(uncounted.selectExpr(*self._HOUR, "0", "1", "0")), batch_id)
+        add_once(self.table, counts, batch_id)
         # This comes last, so that a replay whose counts are still missing finds the same hashes uncounted.
         add_once(self._counted, uncounted, batch_id)
 

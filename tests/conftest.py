@@ -14,6 +14,7 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with clock changes in March shows up any arithmetic that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

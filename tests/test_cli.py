@@ -38,7 +38,9 @@ def column(spark, path: str, name: str) -> list:
     return sorted(value for (value,) in rows_of(spark.read.parquet(path).select(name)) if value is not None)
 
 
-@pytest.mark.parametrize(("export", "load"), [("export-csv", "import-csv --no-index"), ("export-listing", "import-listings")])
+@pytest.mark.parametrize(
+    ("export", "load"), [("export-csv", "import-csv --no-index"), ("export-listing", "import-listings")]
+)
 def test_exports_can_be_imported(spark, run, folder, tmp_path, export, load):
     *counts, exported = run(export, folder, tmp_path / "export")
     quarantined, imported = run(*load.split(), exported, tmp_path / "import")

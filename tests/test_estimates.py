@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pixelkin.operators import masks
 from pixelkin.operators.estimates import distance_distribution, frequent_hashes
 from pixelkin.operators.records import sound_records
 from pixelkin.plans import records, search
@@ -29,7 +30,13 @@ def distances(sound) -> dict[str, tuple[list[str], np.ndarray]]:
     return matrices
 
 
-def test_wide_pairs_are_true_and_nearly_complete(spark, data_dir, distances):
+@pytest.fixture
+def never_exact(monkeypatch):
+    """Tables this small would otherwise be searched exactly."""
+    monkeypatch.setattr(masks, "_CHEAP_SEARCH", 0)
+
+
+def test_wide_pairs_are_true_and_nearly_complete(spark, data_dir, distances, never_exact):
     true = {
         (profile, hashes[a], hashes[b], matrix[a, b])
         for profile, (hashes, matrix) in distances.items()
@@ -42,7 +49,7 @@ def test_wide_pairs_are_true_and_nearly_complete(spark, data_dir, distances):
     assert all(distance > 15 for *_, distance in missed)
 
 
-def test_nearest_hashes_are_nearly_always_nearest(spark, data_dir, distances):
+def test_nearest_hashes_are_nearly_always_nearest(spark, data_dir, distances, never_exact):
     found = {row[:2]: row[2:] for row in rows_of(search.approx_nearest_hashes(spark, data_dir))}
     assert len(found) == sum(len(hashes) for hashes, _ in distances.values())
     outcomes = []

@@ -31,7 +31,9 @@ def judged_pairs(hashes: dict[int, str], data_dir: str, fold: str | None = None)
     return [
         (row["is_same"], hashes[row["image_a"]], hashes[row["image_b"]])
         for row in stored_rows(data_dir, "pair_labels")
-        if row["is_same"] is not None and {row["image_a"], row["image_b"]} <= set(hashes) and fold in (None, row["fold"])
+        if row["is_same"] is not None and {row["image_a"], row["image_b"]} <= set(hashes) and fold in (
+            None, row["fold"]
+        )
     ]
 
 
@@ -45,7 +47,8 @@ def accuracy(distances: list[tuple[bool, int]], threshold: int) -> float:
 
 def families_of(hashes: dict[int, str], data_dir: str, fold: str | None = None) -> dict[int, int]:
     labels = [row for row in stored_rows(data_dir, "image_labels") if fold in (None, row["fold"])]
-    return {row["image_id"]: row["family_id"] for row in labels if row["image_id"] in hashes and row["family_id"] is not None}
+    families = {row["image_id"]: row["family_id"] for row in labels}
+    return {key: family for key, family in families.items() if key in hashes and family is not None}
 
 
 def test_pair_distances(spark, data_dir):
@@ -116,7 +119,9 @@ def test_edit_robustness(spark, data_dir):
         for profile, formula in PROFILES.items():
             for edit, copy in copies.items():
                 groups[edit, profile].append(slow.distance(formula(picture), formula(copy)))
-    wanted = [(*key, len(moved), sum(d <= 31 for d in moved), fmean(moved), max(moved)) for key, moved in groups.items()]
+    wanted = [
+        (*key, len(moved), sum(d <= 31 for d in moved), fmean(moved), max(moved)) for key, moved in groups.items()
+    ]
     assert_same_rows(evaluation.edit_robustness(spark, data_dir), wanted)
 
 
@@ -135,7 +140,9 @@ def test_cluster_accuracy(spark, data_dir):
     hashes = hashes_by(slow.standard_hash, data_dir)
     families, wanted = families_of(hashes, data_dir), []
     for limit in (0, 7, 15, 31):
-        cluster = slow.components((a, b) for a in hashes for b in hashes if slow.distance(hashes[a], hashes[b]) <= limit)
+        cluster = slow.components(
+            (a, b) for a in hashes for b in hashes if slow.distance(hashes[a], hashes[b]) <= limit
+        )
         together = {(a, b) for a, b in combinations(families, 2) if cluster[a] == cluster[b]}
         related = {(a, b) for a, b in combinations(families, 2) if families[a] == families[b]}
         right = len(together & related)
@@ -168,7 +175,9 @@ def test_short_hash(spark, data_dir, tmp_path):
     ranking = training.train_short_hash(*tables, str(tmp_path))
 
     assert_same_rows(ranking, [(bit, *flips[bit], rank, rank <= 64) for rank, bit in enumerate(order, 1)])
-    short = [(key, slow.from_bits(np.take(slow.to_bits(hash), sorted(order[:64])))[-16:]) for key, hash in hashes.items()]
+    short = [
+        (key, slow.from_bits(np.take(slow.to_bits(hash), sorted(order[:64])))[-16:]) for key, hash in hashes.items()
+    ]
     assert_same_rows(StoredTable(spark, str(tmp_path)).read(), short)
 
 
@@ -186,13 +195,15 @@ def test_pair_classifier_does_as_well_as_a_threshold(spark, data_root, tmp_path)
     assert run.test_accuracy == pytest.approx(fmean(same == predicted for _, same, _, predicted in scored))
     assert run.test_accuracy >= to_match - 0.005
     assert fmean((same - probability) ** 2 for _, same, probability, _ in scored) <= 1 - to_match
-    assert json.loads(next(tmp_path.glob("*/report.json")).read_text())["test_rows"] == len(test)
+    assert json.loads(next(tmp_path.glob("*/accuracy-*.json")).read_text())["test_rows"] == len(test)
 
 
 @pytest.mark.parametrize(("verdicts", "probability"), [([], 0.5), ([True, True], 1.0), ([False], 0.0)])
 def test_pair_classifier_without_both_verdicts(spark, tmp_path, verdicts, probability):
     labels = [(number, 0, 1, verdict, "train") for number, verdict in enumerate(verdicts)]
-    labels += [(10, 0, 1, False, "test"), (11, 0, 2, True, "test"), (12, 0, 1, None, "test"), (13, 0, 2, False, "train")]
+    labels += [
+        (10, 0, 1, False, "test"), (11, 0, 2, True, "test"), (12, 0, 1, None, "test"), (13, 0, 2, False, "train")
+    ]
     images = image_frame(spark, [noise(9, 9), noise(8, 8), None])
     run = training.train_pair_classifier(frame(spark, labels, "pair_labels"), images, str(tmp_path))
     assert rows_of(run.predictions) == [(10, False, probability, probability >= 0.5)]

@@ -25,7 +25,9 @@ PICTURES = {
     " odd:name/[*]{a,b}\\?\n.jpg": noise(7, 9),
     "feed.jpg/picture.png.gz": noise(6, 9),
 }
-BROKEN = {"feed/empty.jpg": b"", "feed/page.jpg": b"<html>", "feed/.page.jpg.crc": b"x", "cut.png": png(noise(9, 9))[:30]}
+BROKEN = {
+    "feed/empty.jpg": b"", "feed/page.jpg": b"<html>", "feed/.page.jpg.crc": b"x", "cut.png": png(noise(9, 9))[:30]
+}
 FILES = {**{name: png(picture) for name, picture in PICTURES.items()}, **BROKEN}
 JPG_NAMES = [name for name in FILES if name.endswith(".jpg") and "hidden" not in name]
 
@@ -117,7 +119,9 @@ def test_text_listing(spark, folder, output, names):
 
 @pytest.mark.parametrize("on_error", ["keep", "drop"])
 def test_hash_table(spark, folder, output, on_error):
-    wanted = [(name, "ok", *picture.shape[:2], slow.standard_hash(picture, 8, 100)) for name, picture in PICTURES.items()]
+    wanted = [
+        (name, "ok", *picture.shape[:2], slow.standard_hash(picture, 8, 100)) for name, picture in PICTURES.items()
+    ]
     wanted += [(name, "unreadable", None, None, None) for name in BROKEN if on_error == "keep"]
     found = folders.hash_folder(spark, folder, output, hasher=Hasher("standard", 8, 100), on_error=on_error)
     assert_same_rows(found, [(*row, "standard", 8, 100) for row in wanted])
@@ -127,7 +131,9 @@ def test_hash_table(spark, folder, output, on_error):
 def test_image_table(spark, folder, output):
     decoded = folders.decode_folder(spark, folder, output)
     pixels = [(name, name, picture.tobytes()) for name, picture in PICTURES.items()]
-    assert_same_rows(decoded.select("img_path", "image.origin", "image.data"), pixels + [(n, None, None) for n in BROKEN])
+    assert_same_rows(
+        decoded.select("img_path", "image.origin", "image.data"), pixels + [(n, None, None) for n in BROKEN]
+    )
     wanted = [(name, True, *picture.shape, picture[..., :3].mean()) for name, picture in PICTURES.items()]
     wanted += [(name, False, None, None, None, None) for name in BROKEN]
     assert_same_rows(describe_decoded(decoded).drop("data_sha256"), wanted)

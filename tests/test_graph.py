@@ -1,4 +1,4 @@
-"""Components and hop counts, both in one pass and with graphs too large for a task."""
+"""Connected components, both in one pass and with graphs too large for a task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from pixelkin.operators.graph import EDGES_PER_TASK, connected_components, hops_from_sources
+from pixelkin.operators.graph import EDGES_PER_TASK, connected_components
 from tests.brute_force import components
 from tests.support import assert_same_rows, frame
 
@@ -23,26 +23,3 @@ def test_components(spark, edges_per_task):
     edges = [*sorted_chain, *shuffled_chain, *star, *sparse, *sparse[:20], (9000, 9000)]
     rng.shuffle(edges)
     assert_same_rows(connected_components(frame(spark, edges, EDGES), edges_per_task), components(edges).items())
-
-
-def hop_by_hop(edges: list[tuple], starts: list[tuple]) -> list[tuple]:
-    reached, offers, hops = {}, starts, 1
-    while offers:
-        level = {}
-        for node, source in sorted(offers, reverse=True):
-            if node not in reached:
-                level[node] = source
-        reached |= {node: (node, hops, source) for node, source in level.items()}
-        offers = [(b, level[a]) for edge in edges for a, b in (edge, edge[::-1]) if a in level]
-        hops += 1
-    return list(reached.values())
-
-
-@pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 150])
-def test_hops(spark, edges_per_task):
-    rng = random.Random(1)
-    crowd = [(rng.randrange(100), rng.randrange(100)) for _ in range(300)]
-    edges = [*crowd, *pairwise(range(1000, 1140)), (2000, 2001)]
-    starts = [(5, 30), (5, 20), (60, -4), (1000, 9), (1100, 8), (3000, 2**63 - 1)]
-    sources = frame(spark, starts, "node bigint, source bigint")
-    assert_same_rows(hops_from_sources(frame(spark, edges, EDGES), sources, edges_per_task), hop_by_hop(edges, starts))

@@ -9,10 +9,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pixelkin.operators.duplicates import reoriented_image_pairs
 from pixelkin.operators.sweeps import HASH_SIZES, MAX_SIDES
 from pixelkin.plans import images, planes, search
 from tests import brute_force as slow
-from tests.support import assert_same_rows, stored_rows
+from tests.support import assert_same_rows, image_frame, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,9 @@ def digest(pixels: np.ndarray) -> str:
 )
 def test_every_row_gets_its_hash_or_null(spark, data_dir, pictures, query, formula):
     keys = [row["image_id"] for row in stored_rows(data_dir, "pixel_images")]
-    assert_same_rows(query(spark, data_dir), [(key, formula(pictures[key]) if key in pictures else None) for key in keys])
+    assert_same_rows(
+        query(spark, data_dir), [(key, formula(pictures[key]) if key in pictures else None) for key in keys]
+    )
 
 
 def test_baseline_hashes(spark, data_dir, pictures):
@@ -51,7 +54,9 @@ def test_baseline_hashes(spark, data_dir, pictures):
 
 
 def test_hash_sizes(spark, data_dir, pictures):
-    wanted = [(key, size, slow.standard_hash(picture, size)) for key, picture in pictures.items() for size in HASH_SIZES]
+    wanted = [
+        (key, size, slow.standard_hash(picture, size)) for key, picture in pictures.items() for size in HASH_SIZES
+    ]
     assert_same_rows(images.hash_by_hash_size(spark, data_dir), wanted)
 
 
@@ -131,6 +136,26 @@ def test_close_groups(spark, data_dir, groups):
     assert_same_rows(search.near_duplicate_images(spark, data_dir), wanted)
 
 
+def test_mirrored_and_turned_copies(spark, pictures):
+    originals = list(pictures.values())
+    collection = [*originals, np.rot90(originals[0], -1), np.rot90(originals[1][:, ::-1], 2), np.rot90(originals[2])]
+    firsts = sorted({slow.standard_hash(collection[key]): key for key in reversed(range(len(collection)))}.values())
+    views = {
+        key: [
+            slow.standard_hash(np.rot90(collection[key][:, ::step], -turns)) for step in (1, -1) for turns in range(4)
+        ]
+        for key in firsts
+    }
+    wanted = []
+    for a, b in combinations(firsts, 2):
+        apart = [slow.distance(view, views[b][0]) for view in views[a]]
+        if min(apart) <= 31 < apart[0]:
+            mirrored, turns = divmod(apart.index(min(apart)), 4)
+            wanted.append((a, b, bool(mirrored), turns, min(apart)))
+    assert len(wanted) >= 3
+    assert_same_rows(reoriented_image_pairs(image_frame(spark, [*collection, None])), wanted)
+
+
 def test_search_by_picture(spark, data_dir, hashes):
     wanted = []
     for probe_id, picture in slow.valid_pictures(data_dir, "probe_images").items():

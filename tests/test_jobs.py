@@ -50,7 +50,9 @@ def test_log_cleaning(spark, tmp_path):
     log = frame(spark, [record(1, f" {HASH.upper()}")] * 2 + [record(2, " oops")], "hash_records")
     assert quality.clean_hash_log(log, str(tmp_path)).counts == {"bad_hash": 1, "ok": 1}
     assert rows_of(StoredTable(spark, tmp_path / "records").read().select("record_id", "hash")) == [(1, HASH)]
-    assert rows_of(quality.quarantine(spark, str(tmp_path)).read().select("hash_value", "status")) == [(" oops", "bad_hash")]
+    assert rows_of(quality.quarantine(spark, str(tmp_path)).read().select("hash_value", "status")) == [
+        (" oops", "bad_hash")
+    ]
 
 
 def test_unusable_watchlist_entries_are_reported(spark, tmp_path):
@@ -127,7 +129,9 @@ def test_a_backfill_resumes_where_it_stopped(spark, tmp_path):
 
 def test_the_index_grows_without_being_rebuilt(spark, tmp_path):
     near, far = flip(HASH, range(0, 240, 16)), flip(HASH, range(0, 256, 16))
-    batch = frame(spark, [("fast", HASH), ("fast", near), ("fast", far), ("standard", HASH)], "profile string, hash string")
+    batch = frame(
+        spark, [("fast", HASH), ("fast", near), ("fast", far), ("standard", HASH)], "profile string, hash string"
+    )
     index = HashIndex(spark, str(tmp_path))
     assert index.add(batch.where(f"profile = 'fast' AND hash = '{HASH}'")) == 1
     first_parts, answers = index.table.parts, index.look_up(batch)

@@ -7,10 +7,12 @@ import math
 import pytest
 
 from pixelkin.plans import SQL_FOLDER, images, plain_sql, planes, records, search
-from tests.support import assert_same_rows, awkward_log, image_value, noise, run_sql, START, write_tables
+from tests.support import START, assert_same_rows, awkward_log, image_value, noise, run_sql, write_tables
 
 NAMES = sorted({file.name.removesuffix(".sql") for file in SQL_FOLDER.iterdir()} - {"shared_definitions"})
-QUERIES = {name: vars(module)[name] for module in (images, planes, records, search) for name in NAMES if name in vars(module)}
+QUERIES = {
+    name: vars(module)[name] for module in (images, planes, records, search) for name in NAMES if name in vars(module)
+}
 
 
 @pytest.fixture(scope="module")

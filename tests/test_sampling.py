@@ -52,7 +52,9 @@ def test_sampling_the_snapshot_reads_no_contents(spark, data_dir):
 
 def test_spreading_keeps_every_row_and_equal_names_together(spark, data_dir):
     spread = rows_of(files.repartition_by_path(spark, data_dir))
-    assert_same_rows([row[:2] for row in spread], [tuple(row.values()) for row in stored_rows(data_dir, "hash_requests")])
+    assert_same_rows(
+        [row[:2] for row in spread], [tuple(row.values()) for row in stored_rows(data_dir, "hash_requests")]
+    )
     assert len({row[1:] for row in spread}) == len({row[1] for row in spread})
 
 

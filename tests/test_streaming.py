@@ -71,7 +71,9 @@ def test_sighting_register(spark, records, output, replay):
     pictures = defaultdict(list)
     for row in records:
         pictures[row.profile, row.hash].append(row)
-    wanted = [(*key, rows[0].record_id, rows[0].hashed_at, rows[-1].hashed_at, len(rows)) for key, rows in pictures.items()]
+    wanted = [
+        (*key, rows[0].record_id, rows[0].hashed_at, rows[-1].hashed_at, len(rows)) for key, rows in pictures.items()
+    ]
     assert_same_rows(SightingRegister(spark, output).read(), wanted)
 
 
