@@ -8,6 +8,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -37,13 +38,21 @@ def _fields(structs: pa.StructArray, *names: str) -> list[pa.Array]:
     return [fields[name] for name in names]
 
 
+def _byte_views(data: pa.Array) -> Iterator[np.ndarray]:
+    """Each binary value as a view into the batch, not a copy. A null has no bytes."""
+    data = data.cast(pa.large_binary())
+    _, offsets, content = data.buffers()
+    starts, content = np.frombuffer(offsets, np.int64)[data.offset :], np.frombuffer(content or b"", np.uint8)
+    for start, length in zip(starts.tolist(), pc.binary_length(data).fill_null(0).to_pylist()):
+        yield content[start : start + length]
+
+
 def pictures(images: pa.StructArray) -> Iterator[np.ndarray | None]:
     """Each image as a ``height x width x channels`` array, or None if it is not valid."""
     *sizes, data = _fields(images, "height", "width", "nchannels", "data")
-    for height, width, channels, content in zip(*(size.fill_null(0).to_pylist() for size in sizes), data):
-        pixels = content.as_buffer() or b""
+    for height, width, channels, pixels in zip(*(size.fill_null(0).to_pylist() for size in sizes), _byte_views(data)):
         valid = min(height, width) >= 1 and channels in IMAGE_MODES and len(pixels) == height * width * channels
-        yield np.frombuffer(pixels, np.uint8).reshape(height, width, channels) if valid else None
+        yield pixels.reshape(height, width, channels) if valid else None
 
 
 def planes(structs: pa.StructArray) -> Iterator[np.ndarray | None]:

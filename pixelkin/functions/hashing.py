@@ -11,7 +11,7 @@ from pyspark.sql import Column
 
 from pixelkin.functions import kernels
 from pixelkin.functions.batches import TEXT, TEXTS, map_values, pictures, planes
-from pixelkin.functions.images import DEFAULT_MAX_SIDE
+from pixelkin.functions.images import DEFAULT_MAX_SIDE, require_edit
 
 PROFILES = ("standard", "fast")
 BASELINES = ("average", "difference")
@@ -90,7 +90,7 @@ def _coefficients(picture: np.ndarray, profile: str) -> np.ndarray:
 def hash_picture(picture: np.ndarray, hashers: Sequence[Hasher]) -> list[str]:
     """One hash per hasher. Hashers that would transform the same pixels share the transform."""
     hashes, transforms = [], {}
-    longest = max(picture.shape[:2])
+    picture, longest = np.ascontiguousarray(picture), max(picture.shape[:2])
     for hasher in hashers:
         if hasher.profile in BASELINES:
             bits = _baseline_bits(_capped(picture, hasher), hasher)
@@ -113,6 +113,12 @@ def image_hashes(image: Column | str, hashers: Sequence[Hasher]) -> Column:
     return map_values("image_hashes", image, pictures, partial(hash_picture, hashers=tuple(hashers)), TEXTS)
 
 
+def edited_hashes(image: Column | str, edit: str, hashers: Sequence[Hasher]) -> Column:
+    """``image_hashes(edit_image(image, edit), hashers)``, without building a batch of edited images."""
+    change = require_edit(edit)
+    return map_values("edited_hashes", image, pictures, lambda picture: hash_picture(change(picture), hashers), TEXTS)
+
+
 def reoriented_hashes(image: Column | str) -> Column:
     """The standard hashes of the picture in each of the ``ORIENTATIONS``, from one brightness plane."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -103,6 +104,12 @@ EDITS = {
 }
 
 
+def require_edit(edit: str) -> Callable[[np.ndarray], np.ndarray]:
+    if edit not in EDITS:
+        raise ValueError(f"Unknown edit {edit!r}; choose from {', '.join(EDITS)}")
+    return EDITS[edit]
+
+
 def edit_image(image: Column | str, edit: str) -> Column:
     """Make one of the everyday edits that a perceptual hash is measured against.
 
@@ -110,6 +117,4 @@ def edit_image(image: Column | str, edit: str) -> Column:
     every edge, ``half`` keeps every second row and column, ``mirror`` swaps left and right, and
     ``turn`` rotates a quarter clockwise.
     """
-    if edit not in EDITS:
-        raise ValueError(f"Unknown edit {edit!r}; choose from {', '.join(EDITS)}")
-    return map_values(edit, image, pictures, EDITS[edit], IMAGE)
+    return map_values("edit_image", image, pictures, require_edit(edit), IMAGE)

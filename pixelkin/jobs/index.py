@@ -60,7 +60,7 @@ class HashIndex:
         The answer is that of the index as it stands now, even if it is computed after later additions.
         """
         asked = materialize(records.select(*PICTURE).distinct(), "asked")
-        best = nearest_among(asked, self._join.stored(self.table.read()), ["hash"])
+        best = nearest_among(asked, self._join.stored(self.table.read()))
         status = "CASE WHEN distance IS NULL THEN 'new' WHEN distance = 0 THEN 'known' ELSE 'near' END AS status"
         answered = join_lookup(records, best, PICTURE_KEY, "left")
-        return answered.selectExpr(*records.columns, "hash_b AS match_hash", "distance", status)
+        return answered.selectExpr(*records.columns, "match_hash", "distance", status)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelkin.functions.encoding import HASH_BITS, hash_distance
-from pixelkin.functions.hashing import FAST, STANDARD, Hasher, image_hashes
-from pixelkin.functions.images import DEFAULT_MAX_SIDE, EDITS, edit_image, is_valid_image
+from pixelkin.functions.hashing import FAST, STANDARD, Hasher, edited_hashes, image_hashes
+from pixelkin.functions.images import DEFAULT_MAX_SIDE, EDITS, is_valid_image
 from pixelkin.operators.bits import consensus
 from pixelkin.operators.crowds import linking_edges, number_nodes, with_components
 from pixelkin.operators.duplicates import EDIT_RADIUS
@@ -120,7 +120,7 @@ def edit_robustness(
 ) -> DataFrame:
     """How far each edit moves each profile's hashes. Edited pixels never leave the task that makes them."""
     settings = list(hashers.values())
-    edited = F.array(*(image_hashes(edit_image("image", edit), settings) for edit in edits))
+    edited = F.array(*(edited_hashes("image", edit, settings) for edit in edits))
     hashed = images.where(is_valid_image("image")).select(
         image_hashes("image", settings).alias("original"), F.map_from_arrays(F.lit(list(edits)), edited).alias("copies")
     )

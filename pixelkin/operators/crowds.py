@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pixelkin.operators.graph import connected_components
 from pixelkin.operators.masks import choose_masks
-from pixelkin.operators.similarity import WORDS, MaskJoin, Postings
+from pixelkin.operators.similarity import WORDS, MaskJoin, Postings, as_hex, flip_signs, side_words
 from pixelkin.operators.skew import with_pieces
 from pixelkin.runtime import materialize
 
@@ -102,18 +102,17 @@ def least_neighbours(
     return best(rest, so_far.toDF("node_a", f"{value}_b", "distance"))
 
 
-def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str], least_distance: int = 0) -> DataFrame:
-    """``(hash, *by, distance, *ties)``: the closest offered hash in reach of each different hash in ``askers``.
+def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = (), least_distance: int = 0) -> DataFrame:
+    """``(*by, hash, match_hash, distance, *ties)``: the closest offered hash in reach of each different asker.
 
-    ``ties`` are offered columns, and the smallest win. Here the elders settle nobody, but they bound
-    each answer, so that the rest of a crowd is only compared and hardly any of it leaves the join.
+    Of equally close ones, that with the smallest ``ties`` columns wins, then the smallest hash. The
+    elders settle nobody here, but they bound each answer, so the rest of a crowd is only compared
+    and hardly any of it leaves the join.
     """
     join, rows = offered.join, askers.count()
-    keys = ["hash", *join.by]
 
     def in_reach(asking: DataFrame, among: Postings, repeats: bool = False) -> DataFrame:
-        pairs = join.pairs(join.post(asking, rows), among, repeats=repeats)
-        return pairs.where(f"distance >= {least_distance}").withColumnRenamed("hash_a", "hash")
+        return join.pairs(join.post(asking, rows), among, repeats=repeats).where(f"distance >= {least_distance}")
 
     if offered.hot_buckets is None:
         pairs = in_reach(askers, offered)
@@ -123,21 +122,26 @@ def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str], lea
         bounds = met.groupBy(F.col("node_a").alias("node")).agg(F.min("distance").alias("bound"))
         bounded = materialize(askers.join(bounds, "node", "left").fillna({"bound": join.radius}), "bounded")
         pairs = in_reach(bounded, offered).where("distance <= bound_a")
-    ranking = F.struct("distance", *(f"{name}_b" for name in ties))
-    return pairs.groupBy(*keys).agg(F.min(ranking).alias("best")).select(*keys, "best.*")
+
+    match = [f"{word} AS {name}" for word, name in zip(flip_signs(side_words("b")), WORDS)]
+    ranking = ", ".join(["distance", *(f"{name}_b AS {name}" for name in ties), *match])
+    best = pairs.groupBy(*side_words("a"), *join.by).agg(F.expr(f"min(struct({ranking})) AS best"))
+    hashes = f"{as_hex(side_words('a'))} AS hash", f"{as_hex(flip_signs(WORDS))} AS match_hash"
+    return best.select("*", "best.*").selectExpr(*join.by, *hashes, "distance", *ties)
 
 
 def nearest_neighbours(
     askers: DataFrame,
     right: DataFrame,
-    ties: Sequence[str],
     radius: int,
     by: Sequence[str] = (),
+    *,
+    ties: Sequence[str] = (),
     miss_rate: float = 0.0,
     least_distance: int = 0,
     **limits,
 ) -> DataFrame:
-    """:func:`nearest_among` the rows of ``right``. The ``ties`` columns come back ending in ``_b``."""
+    """:func:`nearest_among` the rows of ``right`` that lie within ``radius`` bits."""
     right_rows = right.count()
     join = MaskJoin(choose_masks(radius, askers.count(), right_rows, miss_rate), radius, by, **limits)
     return nearest_among(askers, join.post(right, right_rows), ties, least_distance)

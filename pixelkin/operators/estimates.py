@@ -10,23 +10,25 @@ from pixelkin.operators.records import sound_records
 from pixelkin.operators.similarity import WORDS
 from pixelkin.runtime import materialize
 
-# 2 ** 15 registers give HyperLogLog a standard error of 0.6%.
-_SKETCH_PRECISION = 15
+# A theta sketch of 2 ** 14 entries has a standard error of 0.8%.
+_SKETCH_PRECISION = 14
 
 
 def daily_distinct_hashes(log: DataFrame) -> DataFrame:
     """Exact records, and estimated different hashes, on each day and up to each day.
 
-    The running total merges one small sketch per day instead of reading earlier days again.
+    The running total merges one small sketch per day instead of reading earlier days again. Theta
+    sketches are used because, unlike HyperLogLog, their estimates do not depend on the order of rows.
     """
     days = sound_records(log, "hashed_at").groupBy("profile", F.expr("date(hashed_at) AS hashed_on"))
-    sketches = days.agg(F.count("*").alias("records"), F.hll_sketch_agg("hash", _SKETCH_PRECISION).alias("sketch"))
+    sketches = days.agg(F.count("*").alias("records"), F.theta_sketch_agg("hash", _SKETCH_PRECISION).alias("sketch"))
+    so_far = f"theta_union_agg(sketch, {_SKETCH_PRECISION}) OVER (PARTITION BY profile ORDER BY hashed_on)"
     return sketches.selectExpr(
         "profile",
         "hashed_on",
         "records",
-        "hll_sketch_estimate(sketch) AS day_hashes",
-        "hll_sketch_estimate(hll_union_agg(sketch) OVER (PARTITION BY profile ORDER BY hashed_on)) AS total_hashes",
+        "theta_sketch_estimate(sketch) AS day_hashes",
+        f"theta_sketch_estimate({so_far}) AS total_hashes",
     )
 
 

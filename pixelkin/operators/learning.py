@@ -163,7 +163,7 @@ def predict_families(
     """
     hashes = materialize(hashed.select("hash").distinct(), "hashes")
     ranked = prototypes.selectExpr("hash", "-support AS weakness", "family_id")
-    nearest = nearest_neighbours(hashes, ranked, ["weakness", "family_id"], radius, miss_rate=miss_rate)
+    nearest = nearest_neighbours(hashes, ranked, radius, ties=["weakness", "family_id"], miss_rate=miss_rate)
+    found = join_lookup(hashed, nearest.selectExpr("hash", "family_id AS predicted_family"), ["hash"], "left")
     likeliest = ranked.selectExpr("min_by(family_id, struct(weakness, family_id))").first()[0]
-    prediction = F.coalesce("family_id_b", F.lit(likeliest)).alias("predicted_family")
-    return join_lookup(hashed, nearest, ["hash"], "left").select(*hashed.columns, prediction)
+    return found.select(*hashed.columns, F.coalesce("predicted_family", F.lit(likeliest)).alias("predicted_family"))

@@ -41,18 +41,18 @@ def watchlist_matches(log: DataFrame, watchlist: DataFrame, radius: int = EDIT_R
 def nearest_other_hashes(hashes: DataFrame, radius: int = 40, miss_rate: float = 0.05) -> DataFrame:
     """Each different ``(profile, hash)`` with its closest other one within ``radius`` bits, if any is found."""
     hashes = materialize(hashes.select(*PICTURE), "hashes")
-    nearest = nearest_neighbours(hashes, hashes, ["hash"], radius, ["profile"], miss_rate, least_distance=1)
+    nearest = nearest_neighbours(hashes, hashes, radius, ["profile"], miss_rate=miss_rate, least_distance=1)
     found = hashes.join(nearest, PICTURE_KEY, "left")
-    return found.selectExpr(*PICTURE, "hash_b AS neighbour_hash", "distance")
+    return found.selectExpr(*PICTURE, "match_hash AS neighbour_hash", "distance")
 
 
 def screen_against_probes(hashed: DataFrame, probes: DataFrame, radius: int = EDIT_RADIUS) -> DataFrame:
     """Label ``(image_id, hash)`` rows ``invalid``, ``clear`` or ``match``, with the closest ``probe_id``."""
     hashes = materialize(hashed.select("hash").dropna().distinct(), "hashes")
-    best = nearest_neighbours(hashes, probes, ["probe_id"], radius)
+    best = nearest_neighbours(hashes, probes, radius, ties=["probe_id"])
     status = "CASE WHEN hash IS NULL THEN 'invalid' WHEN distance IS NULL THEN 'clear' ELSE 'match' END AS status"
     screened = join_lookup(hashed, best, ["hash"], "left")
-    return screened.selectExpr("image_id", status, "probe_id_b AS probe_id", "distance")
+    return screened.selectExpr("image_id", status, "probe_id", "distance")
 
 
 def _best_in_task(images: pa.Table, probes: pa.Table, count: int) -> pa.Table:

@@ -74,15 +74,30 @@ def _agree_on(mask_words: Sequence[str]) -> str:
     return f"({' | '.join(f'(flipped_{word} & {mask})' for word, mask in zip(WORDS, mask_words))}) = 0"
 
 
+def side_words(side: str) -> list[str]:
+    return [f"{word}_{side}" for word in WORDS]
+
+
+def flip_signs(words: Sequence[str]) -> list[str]:
+    """SQL: the words with their sign bits flipped, so that they sort as the hex digits do. Its own inverse."""
+    return [f"({word} ^ shiftleft(1L, 63))" for word in words]
+
+
+def as_hex(words: Sequence[str]) -> str:
+    """SQL: the stored form of a hash."""
+    digits = ", ".join(f"lpad(hex({word}), 16, '0')" for word in words)
+    return f"lower(concat({digits}))"
+
+
 def _a_before_b() -> str:
-    """SQL: ``hash_a < hash_b``. Flipping the sign bit makes signed words compare as unsigned ones."""
-    cases = (f"WHEN {w}_a != {w}_b THEN ({w}_a ^ shiftleft(1L, 63)) < ({w}_b ^ shiftleft(1L, 63))" for w in WORDS)
+    """SQL: ``hash_a < hash_b``."""
+    cases = (f"WHEN {a} != {b} THEN {a} < {b}" for a, b in zip(*(flip_signs(side_words(side)) for side in "ab")))
     return f"CASE {' '.join(cases)} ELSE false END"
 
 
-def _as_hex(side: str) -> str:
-    digits = ", ".join(f"lpad(hex({word}_{side}), 16, '0')" for word in WORDS)
-    return f"lower(concat({digits})) AS hash_{side}"
+def _with_hex(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    rest = [name for name in pairs.columns if name not in (*by, *side_words("a"), *side_words("b"))]
+    return pairs.selectExpr(*by, *(f"{as_hex(side_words(side))} AS hash_{side}" for side in "ab"), *rest)
 
 
 @dataclass(frozen=True)
@@ -112,7 +127,11 @@ class MaskJoin:
         return Postings(rows, rows.count(), lambda fraction: rows.sample(fraction, seed=0), self)
 
     def pairs(self, left: Postings, right: Postings, ordered: bool = False, repeats: bool = False) -> DataFrame:
-        """Each close pair once, or with ``repeats`` once per shared bucket. ``ordered`` keeps ``hash_a < hash_b``."""
+        """Each close pair once, or with ``repeats`` once per shared bucket.
+
+        ``ordered`` keeps only pairs whose first hash is the smaller. The hashes stay words (see
+        :func:`side_words`), since writing a pair in hex costs more than finding it.
+        """
         sides, keys = self._bring_together(left, right)
         side_a, side_b = (
             rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))
@@ -124,7 +143,7 @@ class MaskJoin:
         # Reading the same columns from both sides lets a self-join shuffle its postings only once.
         shared = [f"coalesce({name}_a, {name}_b) AS {name}" for name in self.by]
         found = close if repeats else self._at_first_shared_mask(close)
-        return found.selectExpr(*shared, _as_hex("a"), _as_hex("b"), f"{distance} AS distance", *carried)
+        return found.selectExpr(*shared, *side_words("a"), *side_words("b"), f"{distance} AS distance", *carried)
 
     def _mask_table(self, first: int = 0) -> str:
         rows = [{"no": no, **dict(zip(WORDS, _signed_words(mask)))} for no, mask in enumerate(self.masks)]
@@ -180,7 +199,7 @@ def near_pairs(hashes: DataFrame, radius: int, by: Sequence[str] = (), miss_rate
     rows = hashes.count()
     join = MaskJoin(choose_masks(radius, rows, rows, miss_rate), radius, by, **limits)
     postings = join.post(hashes, rows)
-    return join.pairs(postings, postings, ordered=True)
+    return _with_hex(join.pairs(postings, postings, ordered=True), by)
 
 
 def near_join(
@@ -189,7 +208,7 @@ def near_join(
     """Every ``left`` row (``_a``) with every ``right`` row (``_b``) within ``radius`` bits, 0 included."""
     left_rows, right_rows = left.count(), right.count()
     join = MaskJoin(choose_masks(radius, left_rows, right_rows, miss_rate), radius, by, **limits)
-    return join.pairs(join.post(left, left_rows), join.post(right, right_rows))
+    return _with_hex(join.pairs(join.post(left, left_rows), join.post(right, right_rows)), by)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

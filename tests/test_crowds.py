@@ -61,8 +61,8 @@ def test_least_neighbours(spark, nodes, all_pairs, limits):
 def test_nearest_neighbours(spark, nodes, all_pairs, limits):
     ranked = sorted(((a[1], apart, b[1]) for a, b, apart in all_pairs if apart), reverse=True)
     hashes = frame(spark, nodes, SCHEMA).select("hash")
-    found = crowds.nearest_neighbours(hashes, hashes, ["hash"], 15, least_distance=1, **limits)
-    assert_same_rows(found, {row[0]: row for row in ranked}.values())
+    found = crowds.nearest_neighbours(hashes, hashes, 15, least_distance=1, **limits)
+    assert_same_rows(found.select("hash", "distance", "match_hash"), {row[0]: row for row in ranked}.values())
 
 
 @pytest.mark.parametrize("hashes_per_task", [10_000, 320])

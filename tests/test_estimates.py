@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pixelkin.operators import masks
-from pixelkin.operators.estimates import distance_distribution, frequent_hashes
+from pixelkin.operators.estimates import daily_distinct_hashes, distance_distribution, frequent_hashes
 from pixelkin.operators.records import sound_records
 from pixelkin.plans import records, search
 from tests.support import assert_same_rows, flip, frame, random_hash, record, rows_of
@@ -75,6 +75,22 @@ def test_daily_counts(spark, data_dir, sound):
         assert total_hashes == pytest.approx(len(so_far), rel=0.03, abs=1)
 
 
+def test_daily_estimates_ignore_repeats_and_row_order(spark):
+    def log(records: int, partitions: int):
+        return spark.range(records, numPartitions=partitions).selectExpr(
+            "id AS record_id",
+            "'a.jpg' AS img_path",
+            "'fast' AS profile",
+            "sha2(string(id % 100000), 256) AS hash_value",
+            "timestampadd(DAY, int(id % 4 = 0), TIMESTAMP_NTZ '2024-03-01') AS hashed_at",
+        )
+
+    once, again = (daily_distinct_hashes(log(*size)).drop("records") for size in ((100_000, 1), (170_000, 5)))
+    assert_same_rows(again, once)
+    estimates = [count for row in sorted(rows_of(once)) for count in row[2:]]
+    assert estimates == pytest.approx([75_000, 75_000, 25_000, 100_000], rel=0.03)
+
+
 @pytest.mark.parametrize("one_in", [1000, 40])
 def test_frequent_hashes(spark, data_dir, sound, one_in):
     counts, share = Counter(row[:2] for row in sound), len(sound) / one_in

@@ -82,6 +82,21 @@ def test_chained_stages_give_the_fused_hashes(spark):
     assert physical_plan(chained).count("ArrowEvalPython") == 1
 
 
+def test_edits_leave_alpha_alone(spark):
+    picture = np.array([[[0, 250, 100, 7], [1, 2, 3, 250]]], np.uint8)
+    edited = image_frame(spark, [picture]).select(*(images.edit_image("image", edit) for edit in images.EDITS))
+    found = {edit: slow.picture_of(image).tolist() for edit, image in zip(images.EDITS, rows_of(edited)[0])}
+    left, right = picture[0].tolist()
+    assert found == {
+        "brighter": [[[10, 255, 110, 7], [11, 12, 13, 250]]],
+        "corner": [[[255, 255, 255, 7], [255, 255, 255, 250]]],
+        "crop": [[left, right]],
+        "half": [[left]],
+        "mirror": [[right, left]],
+        "turn": [[left], [right]],
+    }
+
+
 def test_worked_stage_values(spark):
     plane = planes.as_plane(F.lit(3), F.lit(3), F.expr("CAST(sequence(10, 90, 10) AS ARRAY<FLOAT>)"))
     ascending = F.expr("CAST(sequence(1, 256) AS ARRAY<DOUBLE>)")

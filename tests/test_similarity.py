@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from pixelkin.operators.masks import choose_masks, covering_masks
 from pixelkin.operators.search import top_matches
-from pixelkin.operators.similarity import MaskJoin, both_ways, near_join, near_pairs
+from pixelkin.operators.similarity import MaskJoin, as_hex, both_ways, near_join, near_pairs, side_words
 from tests.brute_force import distance
 from tests.support import assert_same_rows, flip, frame, physical_plan, random_hash
 
@@ -76,7 +76,9 @@ def test_pairs_with_the_masks_of_a_huge_table(spark, rows):
     join = MaskJoin(choose_masks(31, 10**9, 10**9), 31, ["profile"])
     postings = join.post(frame(spark, rows, SCHEMA), len(rows))
     assert len(join.masks) > 100
-    assert_same_rows(join.pairs(postings, postings, ordered=True), all_pairs(rows, 31))
+    hashes = [as_hex(side_words(side)) for side in "ab"]
+    found = join.pairs(postings, postings, ordered=True)
+    assert_same_rows(found.selectExpr("profile", *hashes, "distance", "label_a", "label_b"), all_pairs(rows, 31))
 
 
 @pytest.mark.parametrize("strategy", STRATEGIES)
