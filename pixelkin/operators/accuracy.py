@@ -120,11 +120,9 @@ def edit_robustness(
 ) -> DataFrame:
     """How far each edit moves each profile's hashes. Edited pixels never leave the task that makes them."""
     settings = list(hashers.values())
-    edited = F.array(*(edited_hashes("image", edit, settings) for edit in edits))
-    hashed = images.where(is_valid_image("image")).select(
-        image_hashes("image", settings).alias("original"), F.map_from_arrays(F.lit(list(edits)), edited).alias("copies")
-    )
-    copies = hashed.selectExpr("original", "explode(copies) AS (edit, copy)")
+    edited = [edited_hashes("image", edit, settings).alias(edit) for edit in edits]
+    hashed = images.where(is_valid_image("image")).select(image_hashes("image", settings).alias("original"), *edited)
+    copies = hashed.unpivot("original", list(edits), "edit", "copy")
     moved = copies.select("edit", _distances_by_name(hashers, "original", "copy").alias("profile", "distance"))
     return moved.groupBy("edit", "profile").agg(
         F.count("*").alias("images"),

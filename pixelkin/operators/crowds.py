@@ -83,7 +83,8 @@ def least_neighbours(
     left_rows, right_rows = left.count(), right.count()
     join = MaskJoin(choose_masks(radius, left_rows, right_rows), radius, by, **limits)
     askers = left.select(*by, "hash", "node")
-    asking, offered = join.post(askers, left_rows), join.post(right.select(*by, "hash", value), right_rows)
+    asking = join.post(askers, left_rows, right_rows)
+    offered = join.post(right.select(*by, "hash", value), right_rows, left_rows)
 
     def best(*pair_tables: DataFrame) -> DataFrame:
         offers = [pairs.selectExpr("node_a AS node", f"{value}_b AS {value}", "distance") for pairs in pair_tables]
@@ -97,7 +98,8 @@ def least_neighbours(
     so_far = materialize(best(join.pairs(asking, join.stored(elders), repeats=True)), "so-far")
     # No other posting of a bucket has a smaller value than its last elder.
     floors = elders.groupBy("bucket").agg(F.max(value).alias("floor"))
-    asking = join.post(materialize(askers.join(so_far.drop("distance"), "node", "left"), "askers"), left_rows)
+    askers = materialize(askers.join(so_far.drop("distance"), "node", "left"), "askers")
+    asking = join.post(askers, left_rows, right_rows)
     rest = join.pairs(_unsettled(asking, floors, f"{value} <= floor"), offered)
     return best(rest, so_far.toDF("node_a", f"{value}_b", "distance"))
 
@@ -112,7 +114,8 @@ def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = ()
     join, rows = offered.join, askers.count()
 
     def in_reach(asking: DataFrame, among: Postings, repeats: bool = False) -> DataFrame:
-        return join.pairs(join.post(asking, rows), among, repeats=repeats).where(f"distance >= {least_distance}")
+        postings = join.post(asking, rows, among.count // len(join.masks))
+        return join.pairs(postings, among, repeats=repeats).where(f"distance >= {least_distance}")
 
     if offered.hot_buckets is None:
         pairs = in_reach(askers, offered)

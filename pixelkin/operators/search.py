@@ -22,18 +22,19 @@ PROBES_PER_TASK = 1_000
 IMAGES_PER_TASK = 1_000_000
 
 
-def match_entries(records: DataFrame, entries: DataFrame, radius: int = EDIT_RADIUS) -> DataFrame:
+def match_entries(
+    records: DataFrame, entries: DataFrame, radius: int = EDIT_RADIUS, max_records: int | None = None
+) -> DataFrame:
     """Each of ``records`` with the ``entry_id`` and ``distance`` of every usable entry within ``radius``."""
-    hashes = materialize(records.select(*PICTURE).distinct(), "hashes")
-    hits = near_join(hashes, entries, radius, ["profile"])
-    hits = hits.selectExpr("profile", "hash_a AS hash", "entry_id_b AS entry_id", "distance")
-    return join_lookup(records, materialize(hits, "hits"), PICTURE_KEY)
+    own = [f"{name}_a AS {name}" for name in records.columns if name != "profile"]
+    hits = near_join(records, entries, radius, ["profile"], max_left_rows=max_records)
+    return hits.selectExpr("entry_id_b AS entry_id", "profile", *own, "distance")
 
 
 def watchlist_matches(log: DataFrame, watchlist: DataFrame, radius: int = EDIT_RADIUS) -> DataFrame:
     """Every sound record within ``radius`` bits of a watched hash, once per matching entry."""
     deliveries = sound_deliveries(log).select("record_id", "img_path", *PICTURE)
-    matches = match_entries(deliveries, usable_entries(watchlist), radius)
+    matches = match_entries(deliveries, usable_entries(watchlist), radius, log.count())
     # Few records match, so redeliveries are cheaper to drop here than before the search.
     return matches.select("entry_id", "record_id", "img_path", "distance").distinct()
 

@@ -22,7 +22,7 @@ from pixelkin.functions.columns import constant
 from pixelkin.functions.encoding import WORD_COUNT, hash_words
 from pixelkin.operators.masks import choose_masks
 from pixelkin.operators.skew import hot_keys_in_sample, split_hot_keys
-from pixelkin.runtime import task_count
+from pixelkin.runtime import task_count, use_all_cores
 
 WORDS = [f"w{index}" for index in range(WORD_COUNT)]
 
@@ -110,12 +110,18 @@ class MaskJoin:
     tile_side: int = TILE_SIDE
     max_broadcast: int = MAX_BROADCAST_POSTINGS
 
-    def post(self, hashes: DataFrame, rows: int) -> Postings:
-        """A row for each of that many hashes and each mask, with a ``bucket`` and the words in place of ``hash``."""
+    def post(self, hashes: DataFrame, rows: int, partners: int | None = None) -> Postings:
+        """A row for each of that many hashes and each mask, with a ``bucket`` and the words in place of ``hash``.
+
+        The hashes are spread before they multiply, unless they will meet so few ``partners`` that
+        those are broadcast to them.
+        """
         words = {name: F.zeroifnull(word) for name, word in zip(WORDS, hash_words("hash"))}
         parsed, count = hashes.where("hash IS NOT NULL").withColumns(words).drop("hash"), rows * len(self.masks)
-        if rows > self.tile_side:
-            parsed = parsed.repartition(task_count(hashes.sparkSession, count), *WORDS)
+        if min(rows, rows if partners is None else partners) * len(self.masks) > self.max_broadcast:
+            parsed = parsed.repartition(task_count(hashes.sparkSession, count), *parsed.columns)
+        elif rows > self.tile_side:
+            parsed = use_all_cores(parsed, *parsed.columns)
 
         def sample(fraction: float) -> DataFrame:
             return self._to_buckets(hashes.sample(fraction, seed=0).withColumns(words))
@@ -165,10 +171,10 @@ class MaskJoin:
             return [a, F.broadcast(b)] if right.count <= left.count else [F.broadcast(a), b], keys
 
         if left.hot_buckets is not None:
-            a, b = split_hot_keys(a, b, ["bucket"], left.hot_buckets, F.xxhash64(*WORDS), "_tile_row")
+            a, b = split_hot_keys(a, b, ["bucket"], left.hot_buckets, "_tile_row")
             keys.append("_tile_row")
         if right.hot_buckets is not None:
-            b, a = split_hot_keys(b, a, ["bucket"], right.hot_buckets, F.xxhash64(*WORDS), "_tile_column")
+            b, a = split_hot_keys(b, a, ["bucket"], right.hot_buckets, "_tile_column")
             keys.append("_tile_column")
         tasks = task_count(a.sparkSession, max(left.count, right.count))
         # Spark does not see how far posting multiplies rows, and might broadcast a side that is too large.
@@ -203,12 +209,21 @@ def near_pairs(hashes: DataFrame, radius: int, by: Sequence[str] = (), miss_rate
 
 
 def near_join(
-    left: DataFrame, right: DataFrame, radius: int, by: Sequence[str] = (), miss_rate: float = 0.0, **limits
+    left: DataFrame,
+    right: DataFrame,
+    radius: int,
+    by: Sequence[str] = (),
+    miss_rate: float = 0.0,
+    max_left_rows: int | None = None,
+    **limits,
 ) -> DataFrame:
-    """Every ``left`` row (``_a``) with every ``right`` row (``_b``) within ``radius`` bits, 0 included."""
-    left_rows, right_rows = left.count(), right.count()
-    join = MaskJoin(choose_masks(radius, left_rows, right_rows, miss_rate), radius, by, **limits)
-    return _with_hex(join.pairs(join.post(left, left_rows), join.post(right, right_rows)), by)
+    """Every ``left`` row (``_a``) with every ``right`` row (``_b``) within ``radius`` bits, 0 included.
+
+    An upper bound ``max_left_rows`` saves counting ``left``, which is then read just once if ``right`` is small.
+    """
+    sizes = left.count() if max_left_rows is None else max_left_rows, right.count()
+    join = MaskJoin(choose_masks(radius, *sizes, miss_rate), radius, by, **limits)
+    return _with_hex(join.pairs(join.post(left, *sizes), join.post(right, *reversed(sizes))), by)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 50_000
@@ -41,13 +41,14 @@ def with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFra
 
 
 def split_hot_keys(
-    divided: DataFrame, copied: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column, name: str
+    divided: DataFrame, copied: DataFrame, keys: Sequence[str], hot: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add a join column ``name`` under which every two rows of a key still meet exactly once.
 
-    Rows of ``divided`` go to one piece of their key, chosen by ``salt``; rows of ``copied`` go to all.
+    Rows of ``divided`` go to one piece of their key, chosen by their content; rows of ``copied`` go to all.
     """
-    divided = with_pieces(divided, keys, hot).withColumn(name, F.pmod(salt, F.expr("nvl(_pieces, 1)")).cast("int"))
+    piece = F.pmod(F.xxhash64(*divided.columns), F.expr("nvl(_pieces, 1)")).cast("int")
+    divided = with_pieces(divided, keys, hot).withColumn(name, piece)
     copied = with_pieces(copied, keys, hot).withColumn(name, F.expr("explode(sequence(0, nvl(_pieces, 1) - 1))"))
     return divided.drop("_pieces"), copied.drop("_pieces")
 
@@ -71,5 +72,5 @@ def join_lookup(
     hot = hot_keys(rows if sampled is None else sampled, keys, rows_per_piece)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    rows, lookup = split_hot_keys(rows, lookup, keys, hot, F.xxhash64(*rows.columns), "_piece")
+    rows, lookup = split_hot_keys(rows, lookup, keys, hot, "_piece")
     return rows.join(lookup, [*keys, "_piece"], how).drop("_piece")

@@ -54,7 +54,9 @@ def decimate_64(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dct_16x16(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine coefficients of every valid plane's grid, a row for each pair of frequencies."""
-    rows = _unblurred_coefficients(spark, data_dir).selectExpr("*", "posexplode(coefficients) AS (n, coefficient)")
+    # A plain posexplode would make Spark test the array's size first, computing every transform twice.
+    each = F.posexplode_outer("coefficients").alias("n", "coefficient")
+    rows = _unblurred_coefficients(spark, data_dir).select("plane_id", each)
     return rows.selectExpr("plane_id", f"int(n div {FREQUENCIES}) AS u", f"n % {FREQUENCIES} AS v", "coefficient")
 
 

@@ -81,10 +81,10 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TAS
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that is too small to occupy half the cores. Larger ones are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 @once_per_application

@@ -27,7 +27,7 @@ def test_only_hot_keys_are_cut_and_their_pieces_are_even(spark, rows):
     assert hot_keys(rows, ["key"], 2000) is None
     hot = hot_keys(rows, ["key"], 100)
     assert hot.count() == 2
-    divided, _ = split_hot_keys(rows, rows, ["key"], hot, F.xxhash64("id"), "piece")
+    divided, _ = split_hot_keys(rows, rows, ["key"], hot, "piece")
     assert divided.groupBy("key", "piece").count().agg(F.max("count")).first()[0] <= 150
 
 
