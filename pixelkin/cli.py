@@ -183,8 +183,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a verification failed."""
     options = _parser().parse_args(arguments)
+    spark = SparkSession.builder.appName("pixelkin").config("spark.ui.enabled", "false").getOrCreate()
     try:
-        options.run(SparkSession.builder.appName("pixelkin").getOrCreate(), options)
+        options.run(spark, options)
     except verification.VerificationError as error:
         print(error, file=sys.stderr)
         return 1

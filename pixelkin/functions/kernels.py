@@ -6,6 +6,7 @@ A *picture* is a ``height x width x channels`` byte array (grey, BGR or BGRA) an
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,12 @@ _RESAMPLE_BLOCK = 16
 _LONGEST_CACHED_SIDE = 800
 
 
+def _cached_for_short_sides(build: Callable) -> Callable:
+    """Keep the weight matrices of common side lengths in each worker. Those of long sides would fill its memory."""
+    cached = lru_cache(maxsize=2048)(build)
+    return lambda size, *rest: (cached if size <= _LONGEST_CACHED_SIDE else build)(size, *rest)
+
+
 def luma_thousandths(pixels: np.ndarray) -> np.ndarray:
     """1000 times the brightness of each pixel. These whole numbers are exact in single precision."""
     channels = pixels.shape[-1]
@@ -42,6 +49,7 @@ def rounded_luma(pixels: np.ndarray) -> np.ndarray:
     return ((luma_thousandths(pixels).astype(np.int32) + 500) // 1000).astype(np.uint8)
 
 
+@_cached_for_short_sides
 def _bicubic_blocks(size: int, target: int) -> list[tuple[slice, np.ndarray]]:
     """The banded matrix that shrinks ``size`` values to ``target``, as (inputs, weights) blocks."""
     blocks = []
@@ -54,12 +62,8 @@ def _bicubic_blocks(size: int, target: int) -> list[tuple[slice, np.ndarray]]:
     return blocks
 
 
-_cached_bicubic_blocks = lru_cache(maxsize=2048)(_bicubic_blocks)
-
-
 def _shrink_rows(values: np.ndarray, target: int) -> np.ndarray:
-    size = len(values)
-    blocks = (_cached_bicubic_blocks if size <= _LONGEST_CACHED_SIDE else _bicubic_blocks)(size, target)
+    blocks = _bicubic_blocks(len(values), target)
     return np.concatenate([weights @ values[inputs].astype(np.float64, copy=False) for inputs, weights in blocks])
 
 
@@ -136,7 +140,7 @@ def cosine_coefficients(grid: np.ndarray) -> np.ndarray:
     return _settle(COSINES @ grid @ COSINES.T)
 
 
-@lru_cache(maxsize=512)
+@_cached_for_short_sides
 def _axis_projection(size: int) -> np.ndarray:
     """Blur, decimation and cosine transform along one axis, folded into one ``16 x size`` matrix."""
     projection = np.zeros((FREQUENCIES, size))

@@ -21,6 +21,13 @@ from pixelkin.sources.exports import CSV_OPTIONS, as_csv_records, listing_record
 from pixelkin.sources.folders import list_files, read_files, read_folder
 from pixelkin.sources.stored import StoredTable
 
+# Parquet checks page sizes every hundred rows by default, which is gigabytes of decoded photographs.
+_LARGE_VALUES = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    "parquet.block.size": 32 << 20,
+}
+
 
 def csv_export(spark: SparkSession, output: str, hasher: Hasher = FAST_FILE) -> StoredTable:
     return StoredTable(spark, f"{output}/csv", settings=asdict(hasher), file_format="csv", options=CSV_OPTIONS)
@@ -123,7 +130,7 @@ def decode_folder(spark: SparkSession, folder: str, output: str, pattern: str |
     paths = list_files(spark, folder, pattern).select("img_path")
     decoded = decode_files(read_files(paths, folder), "drop")
     located = decoded.withColumn("image", F.col("image").withField("origin", F.col("img_path")))
-    images = StoredTable(spark, f"{output}/images").replace(located).read()
+    images = StoredTable(spark, f"{output}/images", options=_LARGE_VALUES).replace(located).read()
     lacking = paths.join(images, "img_path", "left_anti").withColumn("status", F.lit("unreadable"))
     unreadable = unreadable_files(spark, output).replace(lacking).read()
     return images.unionByName(unreadable.select("img_path"), allowMissingColumns=True)

@@ -10,7 +10,8 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from importlib import resources
 from typing import TypeVar
 
@@ -38,6 +39,19 @@ def once_per_application(build: Callable[[SparkSession], T]) -> Callable[[SparkS
     return remembered
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give these values to the settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext

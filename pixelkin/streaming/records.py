@@ -1,7 +1,7 @@
 """Streams over the hash log.
 
 No record is too late for these jobs, so they set no watermark, and the state that drops
-redeliveries keeps every record id. Run them with the RocksDB state store.
+redeliveries keeps every record id.
 """
 
 from __future__ import annotations

@@ -12,9 +12,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pixelkin.runtime import default_settings
 from pixelkin.sources.stored import StoredTable
 from pixelkin.sources.tables import SCHEMAS
 
+# These streams never forget a key, so their state must not be limited by the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with rows of one of the input tables, as they appear at any depth below ``inbox``."""
@@ -47,4 +56,5 @@ def start_stream(
 ) -> StreamingQuery:
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{output}/checkpoint").start()
