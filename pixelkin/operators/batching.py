@@ -1,4 +1,4 @@
-"""Cutting a table into consecutive batches of similar size by the values of one column."""
+"""Cutting a table into batches by the values of one column, and finding the stored rows that a batch touches."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampNTZType
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MAX_DAYS_IN_FILTER = 200
 
 
 def _is_time(rows: DataFrame, column: str) -> bool:
@@ -40,3 +41,20 @@ def in_batches(rows: DataFrame, column: str, ends: Sequence[int]) -> Iterator[tu
     """Each batch with its end. Without any ends there is one batch of all rows, whose end is None."""
     for after, through in zip([None, *ends], ends or [None]):
         yield between(rows, column, after, through), through
+
+
+def on_days_of(stored: DataFrame, batch: DataFrame, column: str, margin_days: int = 0) -> DataFrame:
+    """Narrow ``stored`` to the days that ``batch`` has in a time ``column``, and ``margin_days`` around each.
+
+    Files of other days are skipped by their footers, and one very late row adds only its own day.
+    A batch that touches hundreds of days gets the whole table.
+    """
+    days = batch.selectExpr(f"unix_date(date({column}))").distinct().take(_MAX_DAYS_IN_FILTER + 1)
+    if len(days) > _MAX_DAYS_IN_FILTER:
+        return stored
+    spans = [
+        f"({column} >= {_EPOCH} + INTERVAL {day - margin_days} DAYS"
+        f" AND {column} < {_EPOCH} + INTERVAL {day + margin_days + 1} DAYS)"
+        for (day,) in days
+    ]
+    return stored.where(" OR ".join(spans) or "false")

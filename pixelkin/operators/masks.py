@@ -25,6 +25,7 @@ _COMPARISONS_PER_SHUFFLED_ROW = 60
 _CHEAP_SEARCH = 50_000_000
 
 _MAX_ERRORS_PER_PART = 7
+_MAX_SAMPLED_MASKS = 4096
 _BAND_WIDTHS = range(4, 65)
 
 
@@ -82,9 +83,10 @@ def _options(radius: int, miss_rate: float) -> Iterator[_Option]:
         yield _Option(parts * labels, HASH_BITS / parts * 2**errors / labels, partial(covering_masks, radius, errors))
     for width in _BAND_WIDTHS if miss_rate else ():
         chance = _miss_chance(width, radius)
-        if chance < 0.99:
+        bands = HASH_BITS // width
+        if chance ** (_MAX_SAMPLED_MASKS // bands) <= miss_rate:
             shuffles = math.ceil(math.log(miss_rate) / math.log(chance)) if chance else 1
-            yield _Option(shuffles * (HASH_BITS // width), width, partial(sampled_masks, width, shuffles))
+            yield _Option(shuffles * bands, width, partial(sampled_masks, width, shuffles))
 
 
 def choose_masks(radius: int, left_rows: int, right_rows: int, miss_rate: float = 0.0) -> list[int]:

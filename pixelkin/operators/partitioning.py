@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 DEFAULT_PARTITIONS = 8
 
 
+def _partition_numbers(rows: DataFrame, partitions: int) -> DataFrame:
+    return rows.sparkSession.range(partitions, numPartitions=1).selectExpr("int(id) AS partition_no")
+
+
 def spread_by_name(names: DataFrame, partitions: int = DEFAULT_PARTITIONS, column: str = "img_names") -> DataFrame:
     """Hash-partition by the exact name, so that equal names always share a partition."""
     return names.repartition(partitions, column)
@@ -18,6 +22,12 @@ def with_partition_no(rows: DataFrame) -> DataFrame:
     return rows.withColumn("partition_no", F.spark_partition_id())
 
 
+def rows_per_partition(rows: DataFrame) -> DataFrame:
+    """``(partition_no, row_count)`` for every partition that any table has now, empty ones included."""
+    counts = with_partition_no(rows).groupBy("partition_no").agg(F.count("*").alias("row_count"))
+    return _partition_numbers(rows, rows.rdd.getNumPartitions()).join(counts, "partition_no", "left").fillna(0)
+
+
 def profile_spread(names: DataFrame, partitions: int = DEFAULT_PARTITIONS, column: str = "img_names") -> DataFrame:
     """Rows and different names in each partition of :func:`spread_by_name`, empty ones included.
 
@@ -27,8 +37,8 @@ def profile_spread(names: DataFrame, partitions: int = DEFAULT_PARTITIONS, colum
     per_name = names.groupBy(column).agg(F.count("*").alias("repeats"))
     placed = per_name.withColumn("partition_no", F.pmod(F.hash(column), F.lit(partitions)))
     counts = placed.groupBy("partition_no").agg(F.sum("repeats").alias("rows"), F.count(column).alias("names"))
-    numbers = names.sparkSession.range(partitions, numPartitions=1).selectExpr("int(id) AS partition_no")
-    return numbers.join(counts, "partition_no", "left").selectExpr(
+    complete = _partition_numbers(names, partitions).join(counts, "partition_no", "left")
+    return complete.selectExpr(
         "partition_no",
         f"{partitions} AS partition_count",
         "nvl(rows, 0) AS row_count",

@@ -6,6 +6,7 @@ redeliveries keeps every record id.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelkin.operators.alerts import join_spans, sighting_spans
+from pixelkin.operators.batching import on_days_of
 from pixelkin.operators.crowds import number_nodes
 from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, earliest, sound_deliveries, usable_entries
@@ -28,15 +30,6 @@ def _new_records(log: DataFrame, *columns: str) -> DataFrame:
     return sound_deliveries(log).select(*PICTURE, *TIME_ORDER, *columns).dropDuplicates(["record_id"])
 
 
-def _around(stored: DataFrame, batch: DataFrame, column: str, hours: int = 0) -> DataFrame:
-    """The stored rows within ``hours`` of the batch's time span. Older parts are skipped by their footers."""
-    first, last = batch.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    if first is None:
-        return stored.where("false")
-    margin = f"INTERVAL {hours} HOURS"
-    return stored.where(f"{column} BETWEEN TIMESTAMP_NTZ '{first}' - {margin} AND TIMESTAMP_NTZ '{last}' + {margin}")
-
-
 class SightingRegister:
     """Every picture seen so far, with its first and last sighting and how often it came."""
 
@@ -115,7 +108,7 @@ class HourlyVolume:
         records = materialize(records, "batch")
         uncounted = records.where("NOT late").select(*self._HOUR, "hash").distinct()
         if self._counted.exists():
-            counted = _around(self._counted.read(), records.where("NOT late"), "hour_start")
+            counted = on_days_of(self._counted.read(), records.where("NOT late"), "hour_start")
             uncounted = uncounted.join(counted, uncounted.columns, "left_anti")
         uncounted = materialize(uncounted, "uncounted")
         per_record = records.selectExpr(*self._HOUR, "int(NOT late)", "0", "int(late)")
@@ -150,7 +143,8 @@ class RecentCopies:
         new = materialize(records, "batch")
         nearby = new.withColumn("is_new", F.lit(True))
         if self._history.exists():
-            nearby = nearby.union(_around(self._history.read(), new, "hashed_at", self._hours).selectExpr("*", "false"))
+            earlier_batches = on_days_of(self._history.read(), new, "hashed_at", math.ceil(self._hours / 24))
+            nearby = nearby.union(earlier_batches.withColumn("is_new", F.lit(False)))
         hashes = number_nodes(nearby.groupBy(*PICTURE_KEY).agg(F.max("is_new").alias("is_new")))
         pairs = near_join(hashes, hashes.where("is_new"), self._radius, ["profile"])
         links = both_ways(pairs.where("NOT is_new_a OR node_a < node_b"))

@@ -8,7 +8,7 @@ from functools import reduce
 import pytest
 from pyspark.sql import DataFrame
 
-from pixelkin.operators.partitioning import profile_spread, spread_by_name, with_partition_no
+from pixelkin.operators.partitioning import profile_spread, rows_per_partition, spread_by_name, with_partition_no
 from pixelkin.operators.sampling import sample_exact
 from pixelkin.plans import files
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, stored_rows
@@ -68,3 +68,8 @@ def test_the_profile_describes_the_real_spread(spark, names, partitions):
         here = [name for _, name, place in spread if place == number]
         wanted.append((number, partitions, len(here), len(set(here) - {None}), len(names), len(set(names) - {None})))
     assert_same_rows(profile_spread(requests, partitions), wanted)
+
+
+def test_rows_per_partition_includes_empty_ones(spark):
+    rows = spark.range(40, numPartitions=4).where("id < 13")
+    assert_same_rows(rows_per_partition(rows), [(0, 10), (1, 3), (2, 0), (3, 0)])
