@@ -43,7 +43,7 @@ def test_asking_for_more_than_there_is(paths):
 
 def test_sampling_the_snapshot_reads_no_contents(spark, data_dir):
     names = [row["img_path"] for row in stored_rows(data_dir, "image_files")]
-    population = {name for name in names if name.endswith(".jpg") and "/." not in name}
+    population = {name for name in names if name.endswith(".jpg") and not name.rpartition("/")[2].startswith(".")}
     sample = files.sample_exact_n(spark, data_dir)
     _, drawn, sizes = zip(*rows_of(sample))
     assert len(set(drawn) & population) == 100 and set(sizes) == {len(population)}
