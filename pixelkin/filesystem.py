@@ -21,6 +21,11 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def uri(self) -> str:
+        """The escaped form, for the few Spark calls that take a URI rather than a path."""
+        return self._path.toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -8,17 +8,14 @@ is compiled on first use by the compiler that ships with Spark, so there is no b
 
 from __future__ import annotations
 
-import io
-import zipfile
 from importlib import resources
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pixelkin.filesystem import Location
 from pixelkin.functions.batches import IMAGE_TYPE
-from pixelkin.runtime import once_per_application, scratch_path
+from pixelkin.runtime import once_per_application, write_archive
 
 DECODE_FUNCTION = "decode_image"
 
@@ -30,13 +27,8 @@ _REGISTERED = "pixelkin.decoder.registered"
 def _decoder(spark: SparkSession) -> JavaObject:
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(resources.files(__package__).joinpath("DecodeImage.java").read_text())
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as jar:
-        for name, bytecode in compiler.getBytecodes().items():
-            jar.writestr(name.replace(".", "/") + ".class", bytes(bytecode))
-    path = f"{scratch_path(spark, 'decoder')}.jar"
-    Location(spark, path).create(archive.getvalue())
-    spark._jsc.addJar(path)
+    classes = [(f"{name.replace('.', '/')}.class", bytes(code)) for name, code in compiler.getBytecodes().items()]
+    spark._jsc.addJar(write_archive(spark, "jar", classes))
     return compiler.getClassLoader().loadClass("pixelkin.DecodeImage").newInstance()
 
 

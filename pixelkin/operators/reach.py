@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,15 +36,15 @@ def _search_in_task(cluster: pa.Table, radius: int) -> pa.Table:
 def _search_by_joins(members: DataFrame, radius: int) -> DataFrame:
     """The same search with one distributed join per hop, for clusters too large for a task."""
     level, waiting = members.where("entry_id IS NOT NULL"), members.where("entry_id IS NULL")
-    hops, files = 1, []
+    levels = []
     while True:
-        level = materialize(level.selectExpr("node", f"{hops} AS hops", "entry_id", *PICTURE), "level")
-        files += level.inputFiles()
+        level = materialize(level.selectExpr("node", f"{len(levels) + 1} AS hops", "entry_id", *PICTURE), "level")
+        levels.append(level.drop(*PICTURE))
         if level.isEmpty() or waiting.isEmpty():
-            return members.sparkSession.read.schema(level.schema).parquet(*files).drop(*PICTURE)
+            return reduce(DataFrame.union, levels)
         offers = least_neighbours(waiting, level, "entry_id", radius, ["profile"])
         asked = materialize(waiting.select("node", *PICTURE).join(offers, "node", "left"), "asked")
-        level, waiting, hops = asked.where("entry_id IS NOT NULL"), asked.where("entry_id IS NULL"), hops + 1
+        level, waiting = asked.where("entry_id IS NOT NULL"), asked.where("entry_id IS NULL")
 
 
 def watchlist_reach(

@@ -1,4 +1,4 @@
-"""Searching hashes for known ones: watchlists, probes, nearest neighbours and recent repeats."""
+"""Searching hashes for known ones: watchlists, probes and nearest neighbours."""
 
 from __future__ import annotations
 
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pixelkin.functions.batches import hash_bytes
 from pixelkin.operators.crowds import nearest_neighbours
 from pixelkin.operators.duplicates import EDIT_RADIUS
-from pixelkin.operators.ordering import with_previous
-from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, sound_deliveries, usable_entries
+from pixelkin.operators.records import PICTURE, PICTURE_KEY, sound_deliveries, usable_entries
 from pixelkin.operators.similarity import near_join
-from pixelkin.operators.skew import ROWS_PER_PIECE, join_lookup
+from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize, ship_package, task_count
 
 PROBES_PER_TASK = 1_000
@@ -106,40 +105,3 @@ def top_matches(
     )
     rank = F.row_number().over(Window.partitionBy("probe_id").orderBy("distance", "image_id"))
     return candidates.select("probe_id", rank.alias("rank_no"), "image_id", "distance").where(f"rank_no <= {count}")
-
-
-def best_earlier_copies(candidates: DataFrame) -> DataFrame:
-    """Keep each record's closest candidate, and of equally close ones the latest."""
-    ranking = "max(struct(-distance AS closeness, earlier_hashed_at, earlier_record_id)) AS best"
-    best = candidates.groupBy("record_id").agg(F.expr(ranking)).select("record_id", "best.*")
-    return best.selectExpr("record_id", "earlier_record_id", "-closeness AS distance", "earlier_hashed_at")
-
-
-def earlier_copies(
-    records: DataFrame, links: DataFrame, hours: int = 24, rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
-    """Candidates for :func:`best_earlier_copies`: records that each record repeats within ``hours``.
-
-    ``links`` pairs different close hashes, both ways. A candidate is returned only if one of its
-    two records ``is_new``.
-
-    Records are never paired with each other. Most find their answer in the previous record of their
-    own hash. At most one record per hash and period does not, and only those ask each linked hash
-    for its latest record before them.
-    """
-
-    def look_back(rows: DataFrame, is_sighting: str) -> DataFrame:
-        sighting = F.expr(f"if({is_sighting}, struct(hashed_at, record_id, is_new), NULL)")
-        found = with_previous(rows, PICTURE_KEY, TIME_ORDER, sighting, "earlier", rows_per_piece)
-        in_time = f"earlier.hashed_at >= hashed_at - INTERVAL {hours} HOURS"
-        return found.withColumn("earlier", F.expr(f"if({in_time}, earlier, NULL)"))
-
-    records = records.select(*PICTURE, *TIME_ORDER, "is_new", F.lit(0).alias("distance"))
-    exact = materialize(look_back(records, "true"), "repeats")
-    askers = exact.where("earlier IS NULL").selectExpr("profile", "hash AS hash_a", *TIME_ORDER, "is_new")
-    questions = links.join(askers, ["hash_a", "profile"]).withColumnRenamed("hash_b", "hash").select(records.columns)
-    near = look_back(materialize(records.union(questions), "timeline"), "distance = 0").where("distance > 0")
-    found = exact.unionByName(near).where("earlier IS NOT NULL AND (is_new OR earlier.is_new)")
-    return found.selectExpr(
-        "record_id", "earlier.record_id AS earlier_record_id", "distance", "earlier.hashed_at AS earlier_hashed_at"
-    )

@@ -29,6 +29,9 @@ WORDS = [f"w{index}" for index in range(WORD_COUNT)]
 # A side with at most this many postings, of around 100 bytes each, is broadcast instead of shuffled.
 MAX_BROADCAST_POSTINGS = 200_000
 
+# Bare bucket numbers are 8 bytes each, so this many times more of them can be broadcast.
+_BUCKETS_PER_POSTING = 25
+
 # Larger buckets are cut into tiles, so that no task compares more than this many rows squared per bucket.
 TILE_SIDE = 2_048
 
@@ -170,6 +173,7 @@ class MaskJoin:
         if min(left.count, right.count) <= self.max_broadcast:
             return [a, F.broadcast(b)] if right.count <= left.count else [F.broadcast(a), b], keys
 
+        a, b = self._thinned(left, right), self._thinned(right, left)
         if left.hot_buckets is not None:
             a, b = split_hot_keys(a, b, ["bucket"], left.hot_buckets, "_tile_row")
             keys.append("_tile_row")
@@ -180,6 +184,12 @@ class MaskJoin:
         # Spark does not see how far posting multiplies rows, and might broadcast a side that is too large.
         return [a.repartition(tasks, *keys).hint("merge"), b.repartition(tasks, *keys)], keys
 
+    def _thinned(self, side: Postings, other: Postings) -> DataFrame:
+        """If ``other`` is far smaller, only the postings in its buckets, so that a lookup shuffles no whole index."""
+        if other.count > min(_BUCKETS_PER_POSTING * self.max_broadcast, side.count / 10):
+            return side.rows
+        return side.rows.join(F.broadcast(other.rows.select("bucket")), "bucket", "left_semi")
+
     def _at_first_shared_mask(self, close: DataFrame) -> DataFrame:
         # Made by a generator, these columns keep the tests below from being merged into the join condition.
         flips = ", ".join(f"{word}_a ^ {word}_b AS flipped_{word}" for word in WORDS)

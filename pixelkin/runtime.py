@@ -10,9 +10,10 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,18 +102,26 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def write_archive(spark: SparkSession, extension: str, members: Iterable[tuple[str, bytes]]) -> str:
+    """Zip ``(name, content)`` members into the shared folder and return the archive's URI."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, member in members:
+            archive.writestr(name, member)
+    location = Location(spark, f"{scratch_path(spark, __package__)}.{extension}")
+    location.create(content.getvalue())
+    return location.uri
+
+
+def _modules(name: str, entry: Traversable) -> Iterator[tuple[str, bytes]]:
+    if entry.is_dir():
+        for child in entry.iterdir():
+            yield from _modules(f"{name}/{child.name}", child)
+    elif name.endswith(".py"):
+        yield name, entry.read_bytes()
+
+
 @once_per_application
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as bundle:
-        pending = [(__package__, resources.files(__package__))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                bundle.writestr(name, entry.read_bytes())
-    path = f"{scratch_path(spark, __package__)}.zip"
-    Location(spark, path).create(archive.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(write_archive(spark, "zip", _modules(__package__, resources.files(__package__))))

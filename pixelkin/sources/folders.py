@@ -10,11 +10,14 @@ Files are named by ``img_path``: relative to the folder, with ``/`` between name
 from __future__ import annotations
 
 import errno
+import os
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext, suppress
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -64,27 +67,41 @@ def name_matches(img_path: Column | str, pattern: str | None) -> Column:
     return F.substring_index(img_path, "/", -1).rlike(rf"(?s)\A{visible}{body}\z")
 
 
-def list_entries(uri: str, folders: list[str], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Inside a task: the files in ``folders``, and their subfolders unless those are walked too."""
+def _children(system: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
+    """The names in one folder with their sizes. A mounted folder is streamed, however many files it has."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            for entry in entries:
+                with suppress(FileNotFoundError):
+                    if entry.is_dir() or entry.is_file():
+                        yield entry.name, None if entry.is_dir() else entry.stat().st_size
+    else:
+        for info in system.get_file_info(fs.FileSelector(path)):
+            yield info.base_name, info.size if info.is_file else None
+
+
+def _descend(uri: str, folders: list[str], recursive: bool) -> Iterator[tuple[str, int | None]]:
     system, root = _connect(uri)
-    pending, paths, sizes = list(folders), [], []
+    pending = list(folders)
     while pending:
         folder = pending.pop()
-        for info in system.get_file_info(fs.FileSelector(posixpath.join(root, folder), allow_not_found=bool(folder))):
-            name = posixpath.basename(info.path)
-            is_folder = info.type == fs.FileType.Directory
-            if is_folder and recursive:
-                pending.append(posixpath.join(folder, name))
-            elif is_folder or info.is_file:
-                paths.append(posixpath.join(folder, name))
-                sizes.append(None if is_folder else info.size)
-            if len(paths) == _ENTRIES_PER_BATCH:
-                yield _entry_batch(paths, sizes)
-                paths, sizes = [], []
-    yield _entry_batch(paths, sizes)
-
-
-def _entry_batch(paths: list[str], sizes: list[int | None]) -> pa.RecordBatch:
+        # A subfolder may be removed while the tree is being listed, but the root must exist.
+        with suppress(FileNotFoundError) if folder else nullcontext():
+            for name, size in _children(system, posixpath.join(root, folder)):
+                if size is None and recursive:
+                    pending.append(posixpath.join(folder, name))
+                else:
+                    yield posixpath.join(folder, name), size
+
+
+def list_entries(uri: str, folders: list[str], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Inside a task: the files in ``folders``, and their subfolders unless those are walked too."""
+    entries = _descend(uri, folders, recursive)
+    while batch := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield _entry_batch(*zip(*batch))
+
+
+def _entry_batch(paths: Sequence[str], sizes: Sequence[int | None]) -> pa.RecordBatch:
     return pa.record_batch({"img_path": pa.array(paths, pa.string()), "size_bytes": pa.array(sizes, pa.int64())})
 
 

@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pixelkin.operators.alerts import join_spans, sighting_spans
 from pixelkin.operators.batching import on_days_of
-from pixelkin.operators.crowds import number_nodes
 from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, earliest, sound_deliveries, usable_entries
-from pixelkin.operators.search import best_earlier_copies, earlier_copies, match_entries
-from pixelkin.operators.similarity import both_ways, near_join
+from pixelkin.operators.repeats import best_earlier_copies, earlier_copies
+from pixelkin.operators.search import match_entries
 from pixelkin.operators.versions import keep_latest
 from pixelkin.runtime import materialize
 from pixelkin.sources.stored import StoredTable
@@ -145,8 +144,5 @@ class RecentCopies:
         if self._history.exists():
             earlier_batches = on_days_of(self._history.read(), new, "hashed_at", math.ceil(self._hours / 24))
             nearby = nearby.union(earlier_batches.withColumn("is_new", F.lit(False)))
-        hashes = number_nodes(nearby.groupBy(*PICTURE_KEY).agg(F.max("is_new").alias("is_new")))
-        pairs = near_join(hashes, hashes.where("is_new"), self._radius, ["profile"])
-        links = both_ways(pairs.where("NOT is_new_a OR node_a < node_b"))
-        add_once(self.table, earlier_copies(nearby, links, self._hours), batch_id)
+        add_once(self.table, earlier_copies(nearby, self._radius, self._hours), batch_id)
         add_once(self._history, new, batch_id)

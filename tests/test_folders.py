@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 
 from pixelkin.functions.hashing import Hasher
 from pixelkin.jobs import folders, verification
 from pixelkin.operators.hashing import describe_decoded
+from pixelkin.sources import folders as folder_source
 from pixelkin.sources.folders import list_files, read_folder, write_files
 from tests import brute_force as slow
 from tests.support import assert_same_rows, frame, noise, png, rows_of, write_folder
@@ -64,6 +67,16 @@ def test_listing(spark, folder, pattern, names):
     assert_same_rows(list_files(spark, folder, pattern), [(name, len(FILES[name])) for name in names])
 
 
+def test_other_file_systems_are_listed_and_read_through_arrow(folder, monkeypatch):
+    remote = fs.SubTreeFileSystem(str(Path(folder).parent), fs.LocalFileSystem())
+    monkeypatch.setattr(folder_source, "_connect", lambda uri: (remote, Path(folder).name))
+    monkeypatch.setattr(folder_source, "_PARALLEL_READS", 5)
+    monkeypatch.setattr(folder_source, "_BYTES_PER_BATCH", 1)
+    batches = list(folder_source._read_contents(folder_source.list_entries("", [""], recursive=True), ""))
+    assert [len(batch) for batch in batches] == [5, 5, 2]
+    assert_same_rows(pa.Table.from_batches(batches), [(name, len(body), body) for name, body in FILES.items()])
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_files(spark, str(tmp_path / "nowhere"))

@@ -90,6 +90,14 @@ def test_join_of_two_tables(spark, rows, left_step, right_step, radius, strategy
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= radius])
 
 
+def test_a_large_side_is_thinned_before_it_is_shuffled(spark, rows):
+    few = rows[::20]
+    found = near_join(frame(spark, few, SCHEMA), frame(spark, rows, SCHEMA), 15, ["profile"], max_broadcast=20)
+    pairs = [(a[0], a[1], b[1], distance(a[1], b[1]), a[2], b[2]) for a in few for b in rows if a[0] == b[0]]
+    assert "LeftSemi" in physical_plan(found)
+    assert_same_rows(found, [pair for pair in pairs if pair[3] <= 15])
+
+
 def test_both_ways(spark):
     pairs = frame(spark, [("x", 1, 2)], "data string, node_a int, node_b int")
     assert_same_rows(both_ways(pairs), [("x", 1, 2), ("x", 2, 1)])

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pixelkin.operators.ordering import with_previous, with_row_number
-from pixelkin.operators.records import hash_changes
+from pixelkin.operators.records import hash_changes, sound_records
+from pixelkin.operators.repeats import earlier_copies
 from pixelkin.operators.skew import hot_keys, join_lookup, split_hot_keys
 from tests.support import assert_same_rows, awkward_log, frame, physical_plan
 
@@ -60,3 +61,9 @@ def test_row_numbers_run_on_across_slices(rows):
 def test_history_of_a_hot_path(spark):
     log = frame(spark, awkward_log()[0], "hash_records")
     assert_same_rows(hash_changes(log, rows_per_piece=10), hash_changes(log))
+
+
+def test_repeats_of_a_hot_hash(spark):
+    log = frame(spark, awkward_log()[0], "hash_records")
+    records = sound_records(log, "hashed_at").withColumn("is_new", F.lit(True))
+    assert_same_rows(earlier_copies(records, rows_per_piece=20), earlier_copies(records))
