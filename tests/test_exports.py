@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, frame, random_hash, rows_of, write_f
 HASH = random_hash(0)
 BITS = bit_text(HASH)
 ONE_LINE = BITS.replace("\n", "")
+TABBED = BITS.replace(" ", "\t ")
 HEADER = ",img_names,hash_value\n"
 NAMES = [
     "a.jpg", " padded.jpg ", " ", 'say "hi".jpg', '"', "x, y.jpg", "[1].jpg", "a],b", "#1", "back\\", "絵.jpg", "null"
@@ -46,11 +47,10 @@ def jumbled_files(good: list[tuple], bad: list[str], endings: list[str], start:
 def test_csv_records_are_judged_one_by_one(spark, tmp_path):
     good = [(f'{index},{quoted(name)},"{BITS}"', index, name) for index, name in enumerate(NAMES)]
     good += [(f'7,{name},"{BITS}"', 7, name) for name in NAMES if not {'"', ","} & set(name)]
-    good += [(f"{'9' * 18},b,{ONE_LINE}", 10**18 - 1, "b"), (f'"007",c,"{BITS.replace(" ", "\t ")}"', 7, "c")]
+    good += [(f"{'9' * 18},b,{ONE_LINE}", 10**18 - 1, "b"), (f'"007",c,"{TABBED}"', 7, "c")]
     bad = [f'{index},a,"{BITS}"' for index in ("", "-1", "+1", " 1", "1.0", "x", "9" * 19, "٣")]
-    bad += [f'1,{name},"{BITS}"' for name in ("", '""', "a,b")] + [
-        f'1,a,"{BITS}"{more}' for more in (",", ",x", ",,", " ")
-    ]
+    bad += [f'1,{name},"{BITS}"' for name in ("", '""', "a,b")]
+    bad += [f'1,a,"{BITS}"{more}' for more in (",", ",x", ",,", " ")]
     bad += [f'1,a,"{bits}"' for bits in ("", BITS[:-3] + "]", "[0 " + BITS[1:], BITS.replace("1", "?", 1), BITS + " ")]
     bad += ["1,a", "1,a,", "warning: slow read, 3 tries", HEADER.strip()]
     endings = ["", "\n", "\n\n", f'\n5,a,"{BITS}', f'\n5,a,"{BITS}\n', f'\n5,a,"{BITS[:99]}', '\n5,"a']

@@ -125,6 +125,12 @@ def test_hash_forms_convert_both_ways(spark):
     assert "Python" not in physical_plan(forms)
 
 
+def test_a_bit_array_becomes_a_grid_row_by_row(spark):
+    bits = slow.to_bits(random_hash(0))
+    found = frame(spark, [(bits,)], "bits array<int>").select(encoding.bits_to_grid("bits"))
+    assert rows_of(found) == [(np.reshape(bits, (16, 16)).tolist(),)]
+
+
 def test_malformed_forms_give_null(spark):
     # Deliberately damaged bit text, made up for this test.
     good = slow.bit_text("f" * 64)

@@ -50,9 +50,8 @@ def test_log_cleaning(spark, tmp_path):
     log = frame(spark, [record(1, f" {HASH.upper()}")] * 2 + [record(2, " oops")], "hash_records")
     assert quality.clean_hash_log(log, str(tmp_path)).counts == {"bad_hash": 1, "ok": 1}
     assert rows_of(StoredTable(spark, tmp_path / "records").read().select("record_id", "hash")) == [(1, HASH)]
-    assert rows_of(quality.quarantine(spark, str(tmp_path)).read().select("hash_value", "status")) == [
-        (" oops", "bad_hash")
-    ]
+    rejected = quality.quarantine(spark, str(tmp_path)).read()
+    assert rows_of(rejected.select("hash_value", "status")) == [(" oops", "bad_hash")]
 
 
 def test_unusable_watchlist_entries_are_reported(spark, tmp_path):
