@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +61,15 @@ class Location:
         if temporary:
             self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a new folder that is removed again, with its contents, when the block ends."""
+        self.create_folder()
+        try:
+            yield str(self)
+        finally:
+            self._fs.delete(self._path, True)
+
 
 def write_report(spark: SparkSession, folder: str, name: str, figures: dict) -> None:
     """Save a run's few figures as ``<folder>/<name>-<time>.json``, beside those of earlier runs."""

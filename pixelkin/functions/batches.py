@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType
 
-from pixelkin.runtime import ship_package
+from pixelkin.runtime import prepare_for_python
 
 IMAGE_TYPE = "struct<origin:string,height:int,width:int,nchannels:int,mode:int,data:binary>"
 PLANE_TYPE = "struct<height:int,width:int,luma:array<double>>"
@@ -22,16 +22,6 @@ PLANE_TYPE = "struct<height:int,width:int,luma:array<double>>"
 # The mode codes of Spark's image type, by channel count.
 IMAGE_MODES = {1: 0, 3: 16, 4: 24}
 
-# Spark's default of 64 MB doubles the time that pixels take to reach Python, and stages can enlarge a batch eightfold.
-_BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
-
-
-def prepare_for_pixels(spark: SparkSession) -> None:
-    """Ship the package, and keep Arrow batches small unless the session has chosen their size itself."""
-    ship_package(spark)
-    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
-        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
-
 
 def _fields(structs: pa.StructArray, *names: str) -> list[pa.Array]:
     fields = {field.name.lower(): values for field, values in zip(structs.type, structs.flatten())}
@@ -134,5 +124,5 @@ def map_values(
         return output.pack([None if value is None else compute(value) for value in unpack(batch)])
 
     run.__name__ = name
-    prepare_for_pixels(SparkSession.active())
+    prepare_for_python(SparkSession.active())
     return F.arrow_udf(run, output.spark_type)(column)

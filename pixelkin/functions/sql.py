@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from pixelkin.functions.batches import pictures, prepare_for_pixels
+from pixelkin.functions.batches import pictures
 from pixelkin.functions.decoding import register_decoder
 from pixelkin.functions.encoding import WORD_COUNT
 from pixelkin.functions.hashing import HASHERS, hash_picture, require_profile
+from pixelkin.runtime import prepare_for_python
 
 
 def _image_hash(images: pa.Array, profiles: pa.Array) -> pa.Array:
@@ -32,7 +33,7 @@ def register_sql_functions(spark: SparkSession) -> None:
 
     Unreadable bytes and invalid images give null. An unknown profile fails the statement.
     """
-    prepare_for_pixels(spark)
+    prepare_for_python(spark)
     register_decoder(spark)
     spark.udf.register("image_hash", F.arrow_udf(_image_hash, "string"))
     distance = " + ".join(f"bit_count({_word('a', index)} ^ {_word('b', index)})" for index in range(WORD_COUNT))

@@ -12,6 +12,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -24,6 +25,11 @@ T = TypeVar("T")
 
 ROWS_PER_TASK = 2_000_000
 
+# Spark's default of 64 MB doubles the time that data takes to reach Python, where a batch can grow eightfold.
+_BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def once_per_application(build: Callable[[SparkSession], T]) -> Callable[[SparkSession], T]:
     """Remember ``build(spark)`` for as long as the session's Spark context lives."""
@@ -70,14 +76,37 @@ def _scratch_roots(spark: SparkSession) -> dict[str, str]:
     return {}
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder, which goes when it ends."""
+def _unused_name(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which goes when the application ends."""
     roots, shared = _scratch_roots(spark), shared_folder(spark)
     if shared not in roots:
-        root = Location(spark, f"{shared}/pixelkin-{uuid.uuid4().hex}")
+        root = Location(spark, _unused_name(shared, __package__))
         root.create_folder(temporary=True)
         roots[shared] = str(root)
-    return f"{roots[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+    return roots[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused shared path that lasts until the current :func:`scratch_scope`, or else the application, ends."""
+    return _unused_name(_scope_folder.get() or _application_folder(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables that this thread makes within the block in a new folder, and remove it afterwards.
+
+    Long-running jobs wrap each step in one. No DataFrame over those tables may be used after the block.
+    """
+    with Location(spark, scratch_path(spark, "scope")).temporary_folder() as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -108,7 +137,7 @@ def write_archive(spark: SparkSession, extension: str, members: Iterable[tuple[s
     with zipfile.ZipFile(content, "w") as archive:
         for name, member in members:
             archive.writestr(name, member)
-    location = Location(spark, f"{scratch_path(spark, __package__)}.{extension}")
+    location = Location(spark, f"{_unused_name(_application_folder(spark), __package__)}.{extension}")
     location.create(content.getvalue())
     return location.uri
 
@@ -125,3 +154,10 @@ def _modules(name: str, entry: Traversable) -> Iterator[tuple[str, bytes]]:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
     spark.sparkContext.addPyFile(write_archive(spark, "zip", _modules(__package__, resources.files(__package__))))
+
+
+def prepare_for_python(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small unless the session has chosen their size itself."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)

@@ -40,7 +40,7 @@ _PARALLEL_READS = 16
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and root path behind a qualified, unescaped Hadoop path."""
     scheme, _, rest = uri.partition(":")
     authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
@@ -81,7 +81,7 @@ def _children(system: fs.FileSystem, path: str) -> Iterator[tuple[str, int | Non
 
 
 def _descend(uri: str, folders: list[str], recursive: bool) -> Iterator[tuple[str, int | None]]:
-    system, root = _connect(uri)
+    system, root = connect(uri)
     pending = list(folders)
     while pending:
         folder = pending.pop()
@@ -157,7 +157,7 @@ def _read_file(system: fs.FileSystem, root: str, img_path: str | None) -> bytes
 
 
 def _read_contents(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    system, root = _connect(uri)
+    system, root = connect(uri)
     read = partial(_read_file, system, root)
     with ThreadPoolExecutor(_PARALLEL_READS) as pool:
         # Overlapping requests hides the latency of remote stores, but only slows a local disk.
@@ -192,7 +192,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) ->
 
 
 def _write_contents(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    system, root = _connect(uri)
+    system, root = connect(uri)
     for batch in batches:
         made = set()
         for img_path, content in zip(batch["img_path"].to_pylist(), batch["content"]):

@@ -69,7 +69,7 @@ def test_listing(spark, folder, pattern, names):
 
 def test_other_file_systems_are_listed_and_read_through_arrow(folder, monkeypatch):
     remote = fs.SubTreeFileSystem(str(Path(folder).parent), fs.LocalFileSystem())
-    monkeypatch.setattr(folder_source, "_connect", lambda uri: (remote, Path(folder).name))
+    monkeypatch.setattr(folder_source, "connect", lambda uri: (remote, Path(folder).name))
     monkeypatch.setattr(folder_source, "_PARALLEL_READS", 5)
     monkeypatch.setattr(folder_source, "_BYTES_PER_BATCH", 1)
     batches = list(folder_source._read_contents(folder_source.list_entries("", [""], recursive=True), ""))
