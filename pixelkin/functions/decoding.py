@@ -43,6 +43,7 @@ def register_decoder(spark: SparkSession) -> None:
 def decode_image(content: Column | str, spark: SparkSession | None = None) -> Column:
     """The image in ``content``, or null for null, empty, cut-off or foreign bytes.
 
+    A picture with more than 2 GB of pixels, which no Spark value can hold, has its sizes but null data.
     The bytes decide the format. Orientation metadata is ignored. ``spark`` is the session that the
     column will be used in, if not the active one.
     """

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 
 from pixelkin.functions.decoding import decode_image
+from pixelkin.functions.hashing import FAST_FILE
+from pixelkin.operators.hashing import hash_files
 from tests import brute_force as slow
 from tests.support import frame, noise, png, png_file, rows_of, stored_rows
 
@@ -69,3 +73,33 @@ def test_files_cut_off_anywhere_are_unreadable(spark):
 def test_foreign_and_absurd_files_are_unreadable(spark):
     absurd = png_file(100_000, 100_000, 8, 2, [b"123"])
     assert decode(spark, [None, b"<html>Not found</html>", b"\0" * 99, b"BM", absurd]) == [None] * 5
+
+
+def black_png(side: int, colour_type: int, depth: int, **chunks: bytes) -> bytes:
+    return png_file(side, side, depth, colour_type, [bytes(-(-side * depth // 8))] * side, **chunks)
+
+
+def test_size_alone_makes_no_picture_unreadable(spark):
+    whole = black_png(16_385, colour_type=0, depth=8)
+    files = frame(spark, [("whole", whole), ("cut", whole[: len(whole) // 2])], "img_path string, content binary")
+    wanted = [("whole", "ok", 16_385, 16_385, "0" * 64), ("cut", "unreadable", None, None, None)]
+    assert rows_of(hash_files(files, FAST_FILE)) == wanted
+
+
+def test_a_picture_that_no_value_can_hold_fails_with_its_name(spark):
+    vast = black_png(27_000, colour_type=3, depth=1, PLTE=bytes(range(6)))
+    with pytest.raises(PySparkException, match="too large for a Spark value: vast.png"):
+        hash_files(frame(spark, [("vast.png", vast)], "img_path string, content binary")).collect()
+
+
+def test_progressive_jpeg_gives_the_same_pixels(spark):
+    java, codecs, picture = spark._jvm.java, spark._jvm.javax.imageio, noise(24, 40)
+    writer, encoded = codecs.ImageIO.getImageWritersByFormatName("jpeg").next(), java.io.ByteArrayOutputStream()
+    output, options = codecs.stream.MemoryCacheImageOutputStream(encoded), codecs.plugins.jpeg.JPEGImageWriteParam(None)
+    options.setProgressiveMode(codecs.ImageWriteParam.MODE_DEFAULT)
+    writer.setOutput(output)
+    image = codecs.ImageIO.read(java.io.ByteArrayInputStream(png(picture)))
+    writer.write(None, codecs.IIOImage(image, None, None), options)
+    output.close()
+    assert b"\xff\xc2" in bytes(encoded.toByteArray())
+    np.testing.assert_array_equal(*decode(spark, [bytes(encoded.toByteArray()), as_jpeg(spark, picture)]))
