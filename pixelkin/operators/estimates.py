@@ -60,7 +60,8 @@ def distance_distribution(hashes: DataFrame, sampled_pairs: int = 1_000_000) ->
     sizes = hashes.groupBy("profile").agg(F.count("*").alias("hashes")).where("hashes > 1")
     sizes = materialize(sizes, "sizes")
     lots = f"bigint(ceil(double(hashes) * (hashes - 1) / {2 * sampled_pairs}))"
-    drawn = hashes.join(sizes, "profile").withColumn("lot", F.expr(f"pmod(xxhash64(hash), {lots})"))
+    # There is one size for each of the two profiles.
+    drawn = hashes.join(F.broadcast(sizes), "profile").withColumn("lot", F.expr(f"pmod(xxhash64(hash), {lots})"))
     drawn = drawn.select("profile", "lot", *(word.alias(name) for word, name in zip(hash_words("hash"), WORDS)))
 
     distance = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in WORDS)

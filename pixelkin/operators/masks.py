@@ -12,18 +12,17 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from typing import NamedTuple
 
+import numpy as np
+
 from pixelkin.functions.encoding import HASH_BITS
 
 # Shuffling and sorting a row costs about as much as this many comparisons inside a join.
 _COMPARISONS_PER_SHUFFLED_ROW = 60
 
-# Below this many comparisons, about a second's work, missing pairs would save nothing worth having.
-_CHEAP_SEARCH = 50_000_000
-
 _MAX_ERRORS_PER_PART = 7
 _MAX_SAMPLED_MASKS = 4096
 _BAND_WIDTHS = range(4, 65)
@@ -35,6 +34,22 @@ def _shuffled_bits(seed: int) -> tuple[int, ...]:
     return tuple(sorted(range(HASH_BITS), key=lambda bit: hashlib.sha256(f"{seed}:{bit}".encode()).digest()))
 
 
+@lru_cache(maxsize=256)
+def _spread_labels(digits: int, count: int) -> tuple[int, ...]:
+    """``count`` labels of which every non-zero vector is orthogonal to few: a linear code of high minimum weight.
+
+    A mask of w bits is passed by one stranger in 2 ** w, and each label is the one that lowers that sum most.
+    """
+    labels = np.arange(1, 2**digits)
+    widens = np.bitwise_count(labels[:, None] & labels) % 2
+    widths, chosen = np.zeros(len(labels), np.int64), []
+    for _ in range(count):
+        best = (widens @ (2**40 >> (widths - widths.min()))).argmax()
+        widths += widens[best]
+        chosen.append(int(labels[best]))
+    return tuple(chosen)
+
+
 def covering_masks(radius: int, errors_per_part: int = 0) -> list[int]:
     """Masks of which at least one avoids any set of up to ``radius`` bits.
 
@@ -42,18 +57,22 @@ def covering_masks(radius: int, errors_per_part: int = 0) -> list[int]:
     A part's bits get non-zero labels of ``errors_per_part + 1`` binary digits. So few labels are all
     orthogonal to some non-zero vector, and that vector's mask has just the bits whose labels are not.
     """
-    parts, labels = radius // (errors_per_part + 1) + 1, 2 ** (errors_per_part + 1) - 1
+    digits = errors_per_part + 1
+    part_count = radius // digits + 1
+    labels = _spread_labels(digits, math.ceil(HASH_BITS / part_count))
+    parts = [list(zip(_shuffled_bits(0)[part::part_count], labels)) for part in range(part_count)]
     return [
-        sum(
-            1 << bit
-            for place, bit in enumerate(_shuffled_bits(0)[part::parts])
-            if ((place % labels + 1) & vector).bit_count() % 2
-        )
-        for vector in range(1, labels + 1)
-        for part in range(parts)
+        sum(1 << bit for bit, label in part if (label & vector).bit_count() % 2)
+        for vector in range(1, 2**digits)
+        for part in parts
     ]
 
 
+def compared_share(masks: Sequence[int]) -> float:
+    """How many times a pair of unrelated, uniformly random hashes is compared."""
+    return sum(0.5 ** mask.bit_count() for mask in masks)
+
+
 def sampled_masks(width: int, shuffles: int) -> list[int]:
     """Disjoint bands of ``width`` bits, cut from each of several independent shuffles of the bits."""
     return [
@@ -73,20 +92,23 @@ def _miss_chance(width: int, distance: int) -> float:
 
 class _Option(NamedTuple):
     masks: int
-    width: float
+    compared_share: float
     build: Callable[[], list[int]]
 
 
-def _options(radius: int, miss_rate: float) -> Iterator[_Option]:
-    for errors in range(min(radius, _MAX_ERRORS_PER_PART) + 1):
-        parts, labels = radius // (errors + 1) + 1, 2 ** (errors + 1) - 1
-        yield _Option(parts * labels, HASH_BITS / parts * 2**errors / labels, partial(covering_masks, radius, errors))
-    for width in _BAND_WIDTHS if miss_rate else ():
+@lru_cache(maxsize=HASH_BITS)
+def _exact_options(radius: int) -> list[_Option]:
+    families = (covering_masks(radius, errors) for errors in range(min(radius, _MAX_ERRORS_PER_PART) + 1))
+    return [_Option(len(masks), compared_share(masks), masks.copy) for masks in families if all(masks)]
+
+
+def _sampled_options(radius: int, miss_rate: float) -> Iterator[_Option]:
+    for width in _BAND_WIDTHS:
         chance = _miss_chance(width, radius)
         bands = HASH_BITS // width
         if chance ** (_MAX_SAMPLED_MASKS // bands) <= miss_rate:
             shuffles = math.ceil(math.log(miss_rate) / math.log(chance)) if chance else 1
-            yield _Option(shuffles * bands, width, partial(sampled_masks, width, shuffles))
+            yield _Option(shuffles * bands, shuffles * bands / 2**width, partial(sampled_masks, width, shuffles))
 
 
 def choose_masks(radius: int, left_rows: int, right_rows: int, miss_rate: float = 0.0) -> list[int]:
@@ -102,7 +124,8 @@ def choose_masks(radius: int, left_rows: int, right_rows: int, miss_rate: float
     shuffling = _COMPARISONS_PER_SHUFFLED_ROW * (left_rows + right_rows + 1)
 
     def cost(option: _Option) -> float:
-        return option.masks * (shuffling + left_rows * right_rows / 2**option.width)
+        return option.masks * shuffling + left_rows * right_rows * option.compared_share
 
-    exact = min(_options(radius, 0), key=cost)
-    return (exact if cost(exact) <= _CHEAP_SEARCH else min(_options(radius, miss_rate), key=cost)).build()
+    # Sizes only choose among the masks of one method. No bands reach a radius near half of all bits.
+    sampled = list(_sampled_options(radius, miss_rate)) if miss_rate else []
+    return min(sampled or _exact_options(radius), key=cost).build()
