@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelkin.functions.batches import hash_bytes
+from pixelkin.functions.encoding import HASH_BITS
 from pixelkin.operators.crowds import nearest_neighbours
 from pixelkin.operators.duplicates import EDIT_RADIUS
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, sound_deliveries, usable_entries
 from pixelkin.operators.similarity import near_join
 from pixelkin.operators.skew import join_lookup
-from pixelkin.runtime import materialize, ship_package, task_count
+from pixelkin.runtime import materialize, ship_package
 
-PROBES_PER_TASK = 1_000
-IMAGES_PER_TASK = 1_000_000
+# Bounds the probes that are sent to the tasks at once, at 40 bytes each.
+PROBES_PER_PASS = 100_000
 
 
 def match_entries(
@@ -55,53 +58,38 @@ def screen_against_probes(hashed: DataFrame, probes: DataFrame, radius: int = ED
     return screened.selectExpr("image_id", status, "probe_id", "distance")
 
 
-def _best_in_task(images: pa.Table, probes: pa.Table, count: int) -> pa.Table:
-    images = images.sort_by("image_id")
-    image_ids = images["image_id"].to_numpy()
-    words = np.ascontiguousarray(hash_bytes(images["hash"]).view(np.uint64).T)
-    count = min(count, len(images))
-    found_ids, found_distances = np.empty((len(probes), count), np.int64), np.empty((len(probes), count), np.int32)
-    for row, probe in enumerate(hash_bytes(probes["hash"]).view(np.uint64)):
-        distances = np.bitwise_count(words ^ probe[:, None]).sum(axis=0, dtype=np.uint16)
-        best = np.argsort(distances, kind="stable")[:count]
-        found_ids[row], found_distances[row] = image_ids[best], distances[best]
-    probe_ids = np.repeat(probes["probe_id"].to_numpy(), count)
-    return pa.table({"probe_id": probe_ids, "image_id": found_ids.ravel(), "distance": found_distances.ravel()})
+def _best_in_task(batches: Iterator[pa.RecordBatch], probes: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    """Keep each probe's best images so far. Only images that beat or tie the last of them are ever sorted."""
+    probe_words = hash_bytes(probes["hash"]).view(np.uint64)
+    best = [np.empty((2, 0), np.int64)] * len(probes)
+    for batch in batches:
+        image_ids, words = batch["image_id"].to_numpy(), hash_bytes(batch["hash"]).view(np.uint64).T.copy()
+        for row, probe in enumerate(probe_words):
+            distances = np.bitwise_count(words ^ probe[:, None]).sum(axis=0, dtype=np.uint16)
+            close = distances <= (best[row][1, -1] if best[row].shape[1] == count else HASH_BITS)
+            contenders = np.hstack([best[row], [image_ids[close], distances[close]]])
+            best[row] = contenders[:, np.lexsort(contenders)[:count]]
+    if best:
+        image_ids, distances = np.hstack(best)
+        probe_ids = np.repeat(probes["probe_id"].to_numpy(), best[0].shape[1])
+        yield pa.record_batch({"probe_id": probe_ids, "image_id": image_ids, "distance": distances.astype(np.int32)})
 
 
 def top_matches(
-    hashed: DataFrame,
-    probes: DataFrame,
-    count: int = 10,
-    images_per_task: int = IMAGES_PER_TASK,
-    probes_per_task: int = PROBES_PER_TASK,
+    hashed: DataFrame, probes: DataFrame, count: int = 10, probes_per_pass: int = PROBES_PER_PASS
 ) -> DataFrame:
     """The ``count`` closest ``(image_id, hash)`` rows for each ``(probe_id, hash)``, at any distance.
 
-    Without a distance limit no index can rule an image out, so each block of probes scans every
-    shard of the collection and keeps only its best rows. With many probes and a distance limit,
-    :func:`~pixelkin.operators.similarity.near_join` is far cheaper.
+    Without a distance limit no index can rule an image out. So the probes go to the collection, which is
+    never shuffled, and each task keeps a running list of their best. With many probes and a distance
+    limit, :func:`~pixelkin.operators.similarity.near_join` is far cheaper.
     """
     ship_package(hashed.sparkSession)
-    shards = task_count(hashed.sparkSession, hashed.count(), images_per_task)
-    blocks = max(1, math.ceil(probes.count() / probes_per_task))
-
-    def tiles(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int):
-        placed = rows.selectExpr(
-            key,
-            "unhex(hash) AS hash",
-            f"int(pmod(xxhash64({key}), {own_count})) AS {own}",
-            f"explode(sequence(0, {other_count - 1})) AS {other}",
-        )
-        return placed.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
-
-    def scan(images: pa.Table, block: pa.Table) -> pa.Table:
-        return _best_in_task(images, block, count)
-
-    candidates = (
-        tiles(hashed, "image_id", "shard", shards, "block", blocks)
-        .cogroup(tiles(probes, "probe_id", "block", blocks, "shard", shards))
-        .applyInArrow(scan, "probe_id bigint, image_id bigint, distance int")
-    )
-    rank = F.row_number().over(Window.partitionBy("probe_id").orderBy("distance", "image_id"))
-    return candidates.select("probe_id", rank.alias("rank_no"), "image_id", "distance").where(f"rank_no <= {count}")
+    images, passes = hashed.selectExpr("image_id", "unhex(hash) AS hash"), []
+    pass_count = max(1, math.ceil(probes.count() / probes_per_pass))
+    for number in range(pass_count):
+        block = probes.where(f"pmod(xxhash64(probe_id), {pass_count}) = {number}")
+        scan = partial(_best_in_task, probes=block.selectExpr("probe_id", "unhex(hash) AS hash").toArrow(), count=count)
+        passes.append(images.mapInArrow(scan, "probe_id bigint, image_id bigint, distance int"))
+    rank = F.row_number().over(Window.partitionBy("probe_id").orderBy("distance", "image_id")).alias("rank_no")
+    return reduce(DataFrame.union, passes).select("probe_id", rank, "image_id", "distance").where(f"rank_no <= {count}")

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pixelkin.operators.masks import choose_masks, covering_masks
+from pixelkin.operators.masks import choose_masks, compared_share, covering_masks
 from pixelkin.operators.search import top_matches
 from pixelkin.operators.similarity import MaskJoin, as_hex, both_ways, near_join, near_pairs, side_words
 from tests.brute_force import distance
@@ -37,7 +37,7 @@ def all_pairs(rows: list[tuple], radius: int) -> list[tuple]:
 
 
 @settings(deadline=None, database=None)
-@given(st.sets(st.integers(0, 255), max_size=48), st.integers(0, 5))
+@given(st.sets(st.integers(0, 255), max_size=48), st.integers(0, 7))
 def test_some_covering_mask_avoids_any_bits_within_the_radius(bits, errors_per_part):
     flipped = sum(1 << bit for bit in bits)
     assert any(mask & flipped == 0 for mask in covering_masks(len(bits), errors_per_part))
@@ -48,6 +48,13 @@ def test_masks_get_wider_as_tables_grow():
     assert widths[0] == 16 and widths == sorted(widths) and widths[-1] >= 30
 
 
+@pytest.mark.parametrize("radius", [7, 15, 31])
+def test_the_compared_share_only_falls_as_tables_grow(radius):
+    chosen = [choose_masks(radius, size, size) for size in (round(10 ** (step / 4)) for step in range(16, 45))]
+    shares = list(map(compared_share, chosen))
+    assert all(map(all, chosen)) and shares == sorted(shares, reverse=True) and shares[-1] < 1e-5
+
+
 @pytest.mark.parametrize("size", [10**4, 10**9])
 def test_sampled_masks_keep_their_miss_rate(size):
     rng, masks = random.Random(0), choose_masks(40, size, size, miss_rate=0.05)
@@ -104,7 +111,7 @@ def test_both_ways(spark):
 
 
 @pytest.mark.parametrize("size", [0, 3, 200])
-def test_top_matches_across_shards_and_blocks(spark, rows, size):
+def test_top_matches_across_tasks_and_passes(spark, rows, size):
     images = [(-number, rows[number % 70][1]) for number in range(size)]
     probes = [(number, rows[number * 9][1]) for number in range(12)]
     wanted = [
@@ -113,5 +120,5 @@ def test_top_matches_across_shards_and_blocks(spark, rows, size):
         for rank, (away, image_id) in enumerate(sorted((distance(probe, hash), key) for key, hash in images)[:5], 1)
     ]
     collection = frame(spark, images, "image_id bigint, hash string")
-    found = top_matches(collection, frame(spark, probes, "probe_id bigint, hash string"), 5, 20, probes_per_task=5)
+    found = top_matches(collection, frame(spark, probes, "probe_id bigint, hash string"), 5, probes_per_pass=5)
     assert_same_rows(found, wanted)
