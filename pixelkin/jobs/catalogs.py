@@ -1,7 +1,8 @@
 """Stored tables that follow a log batch by batch.
 
-Each batch is committed together with the arrival time that it reached. A stopped job leaves the
-last complete table readable, and the next run carries on from there.
+Each batch is committed together with a fingerprint of every hour of the log that has been applied.
+A stopped job leaves the last complete table readable, and the next run applies the hours that are new
+or have changed. Applying rows twice does no harm.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelkin.functions.hashing import STANDARD, Hasher
-from pixelkin.operators.batching import batch_ends, between, in_batches
+from pixelkin.operators.batching import unapplied_batches
 from pixelkin.operators.hashing import hash_files
 from pixelkin.operators.records import check_records, sound_deliveries
 from pixelkin.operators.versions import changed_versions, current_hashes, current_versions, initial_versions
@@ -22,15 +23,13 @@ from pixelkin.sources.stored import StoredTable
 DEFAULT_BATCHES = 3
 
 
-def _pending_batches(table: StoredTable, log: DataFrame, batches: int) -> Iterator[tuple[DataFrame, dict]]:
-    """The log from where the table left off, as batches with the progress to commit for each.
-
-    The last instant reached is read again, since more rows may have arrived within it.
-    """
-    reached = table.progress.get("received_through")
-    pending = log if reached is None else between(log, "received_at", reached - 1, None)
-    for batch, end in in_batches(pending, "received_at", batch_ends(pending, "received_at", batches)):
-        yield batch, {} if end is None else {"received_through": end}
+def _pending_batches(table: StoredTable, log: DataFrame, key: str, batches: int) -> Iterator[tuple[DataFrame, dict]]:
+    """What the table lacks of the log, as batches with the progress to commit for each. A new table gets one."""
+    applied = table.progress.get("applied_hours", {})
+    for batch, through, hours in unapplied_batches(log, "received_at", key, applied, batches):
+        yield batch, {"applied_hours": hours, "received_through": through}
+    if not table.exists():
+        yield log.limit(0), {}
 
 
 class HashCatalog:
@@ -49,7 +48,7 @@ class HashCatalog:
         self.table.add(entries, progress)
 
     def catch_up(self, log: DataFrame, batches: int = DEFAULT_BATCHES) -> HashCatalog:
-        for batch, progress in _pending_batches(self.table, log, batches):
+        for batch, progress in _pending_batches(self.table, log, "record_id", batches):
             self.upsert(batch, progress)
         return self
 
@@ -78,7 +77,7 @@ class FolderMirror:
         self._add(changed_versions(changes), progress)
 
     def catch_up(self, changes: DataFrame, batches: int = DEFAULT_BATCHES) -> FolderMirror:
-        for batch, progress in _pending_batches(self.table, changes, batches):
+        for batch, progress in _pending_batches(self.table, changes, "change_id", batches):
             self.merge(batch, progress)
         return self
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_HOUR = 3_600_000_000
 _MAX_DAYS_IN_FILTER = 200
 
 
@@ -18,13 +21,16 @@ def _is_time(rows: DataFrame, column: str) -> bool:
 def batch_ends(rows: DataFrame, column: str, batches: int) -> list[int]:
     """The last value of each of up to ``batches`` batches. Times are given in microseconds since 1970.
 
-    ``column`` holds whole numbers or ``timestamp_ntz`` values, and is never null.
+    ``column`` holds whole numbers or ``timestamp_ntz`` values. A null, which would be in no batch, is an error.
     """
     if batches < 1:
         raise ValueError(f"There must be at least one batch, not {batches}")
     value = f"timestampdiff(MICROSECOND, {_EPOCH}, {column})" if _is_time(rows, column) else column
     shares = ", ".join(f"{(number + 1) / batches}D" for number in range(batches))
-    cuts, last = rows.selectExpr(f"percentile_approx({value}, array({shares}))", f"max({value})").first()
+    summary = f"percentile_approx({value}, array({shares}))", f"max({value})", f"count_if({column} IS NULL)"
+    cuts, last, nulls = rows.selectExpr(*summary).first()
+    if nulls:
+        raise ValueError(f"Cannot split by {column}: it is null in {nulls} rows")
     return [] if last is None else sorted({*(cut for cut in cuts[:-1] if cut < last), last})
 
 
@@ -43,6 +49,29 @@ def in_batches(rows: DataFrame, column: str, ends: Sequence[int]) -> Iterator[tu
         yield between(rows, column, after, through), through
 
 
+def unapplied_batches(
+    rows: DataFrame, column: str, key: str, applied: Mapping[str, str], batches: int
+) -> Iterator[tuple[DataFrame, int, dict[str, str]]]:
+    """The hours of a time ``column`` whose rows are not those that were ``applied``, in up to ``batches`` batches.
+
+    An hour's rows are known by their number and a checksum of their ``key``, so one that lands late, however
+    old, brings its hour back. Each batch comes with its last microsecond and with what is applied after it.
+    """
+    hour = f"(unix_date(date({column})) * 24 + hour({column}))"
+    fingerprint = F.expr(f"count(*) || ':' || sum(decimal(xxhash64({key}, {column}) % 10000000000))")
+    hours = dict(rows.groupBy(F.expr(hour)).agg(fingerprint).collect())
+    if None in hours or batches < 1:
+        raise ValueError(f"There must be at least one batch, and {column} must never be null")
+    pending = sorted(number for number, found in hours.items() if applied.get(str(number)) != found)
+    step = max(1, math.ceil(len(pending) / batches))
+    for start in range(0, len(pending), step):
+        chosen = pending[start : start + step]
+        after, through = chosen[0] * _HOUR - 1, (chosen[-1] + 1) * _HOUR - 1
+        applied = {**applied, **{str(number): hours[number] for number in chosen}}
+        batch = between(rows, column, after, through).where(f"{hour} IN ({', '.join(map(str, chosen))})")
+        yield batch, through, applied
+
+
 def on_days_of(stored: DataFrame, batch: DataFrame, column: str, margin_days: int = 0) -> DataFrame:
     """Narrow ``stored`` to the days that ``batch`` has in a time ``column``, and ``margin_days`` around each.
 

@@ -23,6 +23,11 @@ def test_every_row_falls_into_exactly_one_batch(spark, values, kind, batches):
     assert len(found) == batches and sum(found, []) == list(zip(values))
 
 
+def test_rows_that_would_be_in_no_batch_are_refused(spark):
+    with pytest.raises(ValueError, match="null in 1 rows"):
+        batch_ends(frame(spark, [(1,), (None,)], "value bigint"), "value", 2)
+
+
 def test_a_very_late_row_adds_only_its_own_days(spark, tmp_path):
     schema, hours = "time timestamp_ntz", range(0, 300 * 24, 12)
     frame(spark, [(at(hour),) for hour in hours], schema).write.parquet(str(tmp_path / "stored"))

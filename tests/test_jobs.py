@@ -79,6 +79,14 @@ def test_the_catalog_survives_a_stop_and_a_replay(spark, tmp_path):
     assert catalog.quarantine.read().count() == 12
 
 
+def test_rows_that_land_late_are_applied_and_applied_rows_are_not_read_again(spark, tmp_path):
+    data_dir = write_tables(tmp_path, hash_records=awkward_log()[0])
+    log, catalog = read_table(spark, data_dir, "hash_records"), HashCatalog(spark, str(tmp_path / "out"))
+    catalog.catch_up(log.where("day(received_at) >= 18 AND record_id % 5 > 0"), 1).catch_up(log, 1).catch_up(log, 1)
+    assert_same_rows(catalog.read(), run_sql(plain_sql("upsert_hash_catalog"), data_dir))
+    assert len(catalog.table.parts) == 2
+
+
 def test_the_folder_mirror_takes_the_latest_version_in_any_order(spark, tmp_path):
     old, new = noise(9, 9), noise(8, 8)
     snapshot = [(name, None, at(10), png(old)) for name in ("kept", "tied", "stale", "gone", "broken", "odd")]
@@ -99,6 +107,11 @@ def test_the_folder_mirror_takes_the_latest_version_in_any_order(spark, tmp_path
     data_dir = write_tables(tmp_path, image_files=snapshot, file_changes=changes + changes[:3])
     assert_same_rows(files.merge_file_changes(spark, data_dir), wanted)
 
+    resumed = FolderMirror(spark, str(tmp_path / "late")).load(read_table(spark, data_dir, "image_files"))
+    for arrived in (changes[5:], changes):
+        resumed.catch_up(frame(spark, arrived, "file_changes"), batches=1)
+    assert_same_rows(resumed.read(), wanted)
+
     mirror = FolderMirror(spark, str(tmp_path / "out"))
     mirror.merge(frame(spark, changes[5:], "file_changes"))
     mirror.load(read_table(spark, data_dir, "image_files")).merge(frame(spark, changes[:6], "file_changes"))
