@@ -15,6 +15,7 @@ from pixelkin.jobs.catalogs import HashCatalog
 from pixelkin.operators import duplicates
 from pixelkin.operators.partitioning import DEFAULT_PARTITIONS
 from pixelkin.operators.verification import count_statuses
+from pixelkin.sources.exports import PlainExport
 from pixelkin.sources.stored import StoredTable
 from pixelkin.streaming.files import NewFileHasher
 
@@ -25,7 +26,7 @@ def _hasher(options: Options) -> Hasher:
     return Hasher(options.profile, options.hash_size, options.max_side or None)
 
 
-def _report(table: StoredTable, counts: dict[str, int] | None = None) -> None:
+def _report(table: StoredTable | PlainExport, counts: dict[str, int] | None = None) -> None:
     """Print the counts, if any, then the folders that hold the result, one to a line."""
     for status, count in (counts or {}).items():
         print(f"{status}: {count}")
@@ -42,7 +43,8 @@ def _export_csv(spark: SparkSession, options: Options) -> None:
 
 def _export_listing(spark: SparkSession, options: Options) -> None:
     """Write a "hash,name" text record for the named files, or for all files, of a folder."""
-    folders.write_listing(spark, options.folder, options.output, options.names or None, _hasher(options))
+    names, hasher = options.names or None, _hasher(options)
+    folders.write_listing(spark, options.folder, options.output, names, hasher, options.absolute)
     unreadable = folders.unreadable_files(spark, options.output).read()
     _report(folders.text_listing(spark, options.output), count_statuses(unreadable))
 
@@ -50,7 +52,9 @@ def _export_listing(spark: SparkSession, options: Options) -> None:
 def _hash_paths(spark: SparkSession, options: Options) -> None:
     """Hash the files named in the img_names column of a Parquet table, and export them as CSV."""
     names, hasher = spark.read.parquet(options.table), _hasher(options)
-    rows = folders.hash_path_table(names, options.folder, hasher, options.spread, options.partitions, options.output)
+    rows = folders.hash_path_table(
+        names, options.folder, hasher, options.spread, options.partitions, options.output, options.absolute
+    )
     _report(folders.csv_export(spark, options.output), count_statuses(rows))
 
 
@@ -90,7 +94,15 @@ def _store_expected(spark: SparkSession, options: Options) -> None:
 
 def _verify(spark: SparkSession, options: Options) -> None:
     """Rehash a folder, store each file's status, and fail unless all match their expected hashes."""
-    result = verification.verify_folder(spark, options.folder, options.expected, options.pattern)
+    hasher = _hasher(options)
+    result = verification.verify_folder(spark, options.folder, options.expected, options.pattern, hasher=hasher)
+    _report(StoredTable(spark, options.output).replace(result.files), result.counts)
+    result.require_passed()
+
+
+def _verify_list(spark: SparkSession, options: Options) -> None:
+    """Rehash the files that a CSV or Parquet list of hashes names, and fail unless every row matches."""
+    result = verification.verify_lists(spark, options.folder, [options.list], _hasher(options))
     _report(StoredTable(spark, options.output).replace(result.files), result.counts)
     result.require_passed()
 
@@ -153,7 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--fail-on-unreadable", action="store_true")
     option = command("export-listing", _export_listing, "folder output", profile="fast")
     option("names", nargs="*", help="paths relative to the folder")
+    option("--absolute", action="store_true", help="also accept absolute paths of files in the folder")
     option = command("hash-paths", _hash_paths, "table folder output", profile="fast")
+    option("--absolute", action="store_true", help="also accept absolute paths of files in the folder")
     option("--spread", action="store_true", help="partition the export by name")
     option("--partitions", type=int, default=DEFAULT_PARTITIONS)
     option = command("hash-folder", _hash_folder, "folder output", pattern=None, profile="standard")
@@ -165,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("watch", _watch, "folder output", pattern="*.jpg", profile="fast")
     option("--interval", help='time between sweeps, such as "5 minutes"')
     command("store-expected", _store_expected, "folder expected", pattern=None, profile="fast")
-    command("verify", _verify, "folder expected output", pattern=None)
+    command("verify", _verify, "folder expected output", pattern=None, profile="fast")
+    command("verify-list", _verify_list, "folder list output", profile="fast")
     option = command("sample-check", _sample_check, "folder expected output", pattern="*.jpg")
     option("--sizes", type=int, nargs="+", default=verification.SAMPLE_SIZES)
     option("--seed", type=int, default=0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
 from collections.abc import Iterator
@@ -28,6 +29,11 @@ class Location:
         """The escaped form, for the few Spark calls that take a URI rather than a path."""
         return self._path.toUri().toString()
 
+    @property
+    def path(self) -> str:
+        """The absolute path without scheme and host."""
+        return self._path.toUri().getPath()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -35,10 +41,10 @@ class Location:
         """Bytes in the file, or in everything below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def read(self) -> bytes:
+    def read(self, limit: int | None = None) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 
@@ -50,8 +56,20 @@ class Location:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(f"{self} was written by someone else")
+        try:
+            if self._fs.getScheme() == "file":
+                # A mounted folder's rename overwrites, so two writers could both win. Making a link cannot.
+                os.link(draft.path, self.path)
+            else:
+                draft.move_to(self)
+        finally:
+            self._fs.delete(draft._path, False)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a name that nothing has yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{target} was written by someone else")
 
     def create_folder(self, temporary: bool = False) -> None:
         """Make a new folder. A temporary one is removed again when the application ends."""

@@ -49,6 +49,12 @@ def rounded_luma(pixels: np.ndarray) -> np.ndarray:
     return ((luma_thousandths(pixels).astype(np.int32) + 500) // 1000).astype(np.uint8)
 
 
+def bicubic(offsets: np.ndarray) -> np.ndarray:
+    """The Keys kernel with a = -0.5."""
+    t = np.abs(offsets)
+    return np.where(t < 1, (1.5 * t - 2.5) * t * t + 1, (t < 2) * (((2.5 - 0.5 * t) * t - 4) * t + 2))
+
+
 @_cached_for_short_sides
 def _bicubic_blocks(size: int, target: int) -> list[tuple[slice, np.ndarray]]:
     """The banded matrix that shrinks ``size`` values to ``target``, as (inputs, weights) blocks."""
@@ -56,8 +62,7 @@ def _bicubic_blocks(size: int, target: int) -> list[tuple[slice, np.ndarray]]:
     for first in range(0, target, _RESAMPLE_BLOCK):
         end = min(first + _RESAMPLE_BLOCK, target)
         low, high = max(0, (first - 2) * size // target), min(size, (end + 2) * size // target + 1)
-        t = np.abs((np.arange(low, high) + 0.5) * target / size - (np.arange(first, end)[:, None] + 0.5))
-        weights = np.where(t < 1, (1.5 * t - 2.5) * t * t + 1, (t < 2) * (((2.5 - 0.5 * t) * t - 4) * t + 2))
+        weights = bicubic((np.arange(low, high) + 0.5) * target / size - (np.arange(first, end)[:, None] + 0.5))
         blocks.append((slice(low, high), weights / weights.sum(axis=1, keepdims=True)))
     return blocks
 
@@ -109,14 +114,15 @@ def _grid_positions(height: int, width: int) -> np.ndarray:
     return _cell_centres(height)[:, None] * width + _cell_centres(width)
 
 
-def _blur_spans(positions: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    half = (-(-size // GRID) + 2) // 2
+def blur_spans(positions: np.ndarray, size: int, window_side: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each position's blur window starts and ends. It grows with ``window_side``, by default ``size``."""
+    half = (-(-(window_side or size) // GRID) + 2) // 2
     return np.maximum(positions - half, 0), np.minimum(positions + half, size)
 
 
 def box_blur(plane: np.ndarray) -> np.ndarray:
     for size in plane.shape:
-        start, end = _blur_spans(np.arange(size), size)
+        start, end = blur_spans(np.arange(size), size)
         totals = np.cumulative_sum(plane, axis=0, dtype=np.float64, include_initial=True)
         plane = ((totals[end] - totals[start]) / (end - start)[:, None]).T
     return np.clip(plane, 0, 255)
@@ -144,7 +150,7 @@ def cosine_coefficients(grid: np.ndarray) -> np.ndarray:
 def _axis_projection(size: int) -> np.ndarray:
     """Blur, decimation and cosine transform along one axis, folded into one ``16 x size`` matrix."""
     projection = np.zeros((FREQUENCIES, size))
-    for cosines, start, end in zip(COSINES.T, *_blur_spans(_cell_centres(size), size)):
+    for cosines, start, end in zip(COSINES.T, *blur_spans(_cell_centres(size), size)):
         projection[:, start:end] += cosines[:, None] / (end - start)
     return projection
 

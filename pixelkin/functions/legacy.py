@@ -1,9 +1,10 @@
-"""Hashes as they come out of OpenCV's fixed-point arithmetic and of single-precision buffers.
+"""Hashes as older single-machine hashers made them, in fixed point and single precision.
 
-The profiles use exact arithmetic, which now and then gives other bits than hashes made earlier with
-such tools. These functions are for collections whose stored hashes must not move. They follow
-OpenCV 4's published integer formulas, but have not been run against it: check a sample of stored
-hashes before relying on them.
+The profiles use exact arithmetic and true geometry, and so give other bits than such tools did.
+These functions are for collections whose stored hashes must not move. They follow the published
+integer formulas of OpenCV 4 and Pillow 8, but have not been run against either: check a sample of
+stored hashes before relying on them. Pillow decodes JPEG files of 2,048 pixels or more at a reduced
+scale, which is only approximated here.
 
 Each gives ``struct<hash, doubtful_bits>``. A bit is doubtful if its coefficient lies so close to the
 median that float noise decided it, as in a black picture. Nothing can reproduce those.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
 from pixelkin.functions import kernels
@@ -22,8 +24,11 @@ from pixelkin.functions.images import DEFAULT_MAX_SIDE
 # OpenCV's grey weights for blue, green and red, in units of 2 ** -15.
 _GREY_WEIGHTS = np.array([3735, 19235, 9798], np.int32)
 
-# How far the order of double-precision sums, and single-precision buffers, can move two coefficients apart.
-_DOUBLE_NOISE, _SINGLE_NOISE = 1e-9, 0.1
+# How far the order of sums, and the last digit of a cosine, can move two coefficients apart.
+_DOUBLE_NOISE, _SINGLE_NOISE = 1e-9, 1e-6
+
+# Pillow's resampling weights are whole multiples of 2 ** -22.
+_WEIGHT_BITS = 22
 
 _RESULT = plain_output(pa.struct({"hash": pa.string(), "doubtful_bits": pa.int32()}))
 
@@ -50,11 +55,75 @@ def _fast(picture: np.ndarray) -> tuple[str, int]:
     return _hash_with_doubt(kernels.COSINES @ grid @ kernels.COSINES.T, _DOUBLE_NOISE)
 
 
+def _thumbnail_width(height: int, width: int) -> int:
+    """The width that best keeps a portrait picture's proportions. Halves round down."""
+    return max(1, (2 * width * DEFAULT_MAX_SIDE + height - 1) // (2 * height))
+
+
+def _fixed_point_rows(levels: np.ndarray, extent: float, target: int) -> np.ndarray:
+    """Shrink the first ``extent`` rows to ``target`` with whole bicubic weights, rounding to 8 bits."""
+    scale, rows = extent / target, []
+    for centre in (np.arange(target) + 0.5) * scale:
+        taps = np.arange(max(int(centre - 2 * scale + 0.5), 0), min(int(centre + 2 * scale + 0.5), len(levels)))
+        weights = kernels.bicubic((taps + 0.5 - centre) / scale)
+        weights = weights / weights.sum() * 2**_WEIGHT_BITS
+        rows.append(np.tensordot(np.trunc(weights + np.copysign(0.5, weights)), levels[taps], 1))
+    return np.clip(np.floor(np.array(rows) / 2**_WEIGHT_BITS + 0.5), 0, 255)
+
+
+def _fixed_point_thumbnail(picture: np.ndarray) -> np.ndarray:
+    """Average whole blocks down to about twice the final size, then resample across and down.
+
+    A picture with transparency skips the blocks, and is resampled with its colours scaled by their opacity.
+    """
+    sizes = np.array(picture.shape[:2])
+    targets, opaque = np.array([DEFAULT_MAX_SIDE, _thumbnail_width(*sizes)]), picture.shape[2] == 3
+    blocks = np.maximum(sizes // (2 * targets) * opaque, 1)
+    down, across = (np.arange(0, size, block) for size, block in zip(sizes, blocks))
+    areas = np.outer(np.diff(down, append=sizes[0]), np.diff(across, append=sizes[1]))[..., None]
+    sums = np.add.reduceat(np.add.reduceat(picture, down, dtype=np.int64), across, axis=1)
+    levels = (sums + areas // 2) * (2**24 // areas) >> 24
+    if not opaque:
+        levels[..., :3] = (levels[..., :3] * levels[..., 3:] + 127) // 255
+    for axis in (1, 0):
+        levels = _fixed_point_rows(levels.swapaxes(0, 1), sizes[axis] / blocks[axis], targets[axis])
+    if not opaque:
+        levels[..., :3] = np.minimum(255 * levels[..., :3] // np.where(levels[..., 3:], levels[..., 3:], 255), 255)
+    return levels.astype(np.uint8)
+
+
+def _sheared(values: np.ndarray, height: int, width: int) -> np.ndarray:
+    """A flat buffer read as ``width`` overlapping rows of ``height`` values, each starting ``width`` further on."""
+    return sliding_window_view(values.ravel(), height)[::width][:width]
+
+
+def _single_precision_grid(picture: np.ndarray) -> np.ndarray:
+    """The sample grid with the sides swapped, which shears a portrait picture twice and leaves its end black."""
+    height, width, _ = picture.shape
+    blue, green, red = np.moveaxis(picture[..., :3], 2, 0)
+    luma = (np.float32(0.299) * red + 0.587 * green + 0.114 * blue).astype(np.float32)
+    # Sums of so few single-precision values are exact in double precision, in any order.
+    sums, spans = _sheared(_sheared(luma, height, width), height, width), []
+    for size, other_side in ((width, height), (height, width)):
+        start, end = kernels.blur_spans(np.arange(size), size, other_side)
+        totals = np.cumulative_sum(sums, axis=0, dtype=np.float64, include_initial=True)
+        sums = (totals[end] - totals[start]).T
+        spans.append(end - start)
+    means = (sums / np.outer(*spans)).astype(np.float32)
+    written = np.append(means[:-1, :width], means[-1])
+    return kernels.decimate(np.pad(written, (0, height * width - len(written))).reshape(height, width), swap_sides=True)
+
+
 def _standard(picture: np.ndarray) -> tuple[str, int] | None:
     height, width, channels = picture.shape
-    if channels == 1 or not height == width <= DEFAULT_MAX_SIDE:
+    if channels == 1 or width > height:
         return None
-    return _hash_with_doubt(kernels.standard_coefficients(kernels.luma(picture)), _SINGLE_NOISE)
+    grid = _single_precision_grid(_fixed_point_thumbnail(picture) if height > DEFAULT_MAX_SIDE else picture)
+    by_column = sum(map(np.outer, kernels.COSINES.T, grid)).astype(np.float32)
+    coefficients = np.zeros((kernels.FREQUENCIES,) * 2, np.float32)
+    for term in map(np.outer, by_column.T, kernels.COSINES.T):
+        coefficients = (coefficients + term).astype(np.float32)
+    return _hash_with_doubt(coefficients.astype(np.float64), _SINGLE_NOISE)
 
 
 def legacy_fast_hash(image: Column | str) -> Column:
@@ -63,5 +132,8 @@ def legacy_fast_hash(image: Column | str) -> Column:
 
 
 def legacy_standard_hash(image: Column | str) -> Column:
-    """The standard hash of square colour pictures that need no shrinking; null for the rest, where tools differ."""
+    """The standard hash in single precision and with swapped sides, of a fixed-point thumbnail.
+
+    Null for grey and for landscape pictures, on which that hasher fails or overruns its buffers.
+    """
     return map_values("legacy_standard_hash", image, pictures, _standard, _RESULT)

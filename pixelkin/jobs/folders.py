@@ -1,7 +1,8 @@
 """Jobs that start from a folder of picture files.
 
-Each reads and decodes every file once, and keeps two stored tables below ``output``: its results,
-and ``unreadable``, the files that it could not use. A rerun replaces both.
+Each reads and decodes every file once, and keeps two things below ``output``: its results,
+and ``unreadable``, the files that it could not use. A rerun replaces both. The current CSV export
+is always the plain folder ``<output>/csv``, and the text listing ``<output>/listing``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pixelkin.functions.hashing import FAST_FILE, STANDARD, Hasher
 from pixelkin.operators.hashing import OnError, decode_files, hash_files, hash_named_files
 from pixelkin.operators.partitioning import DEFAULT_PARTITIONS, spread_by_name
 from pixelkin.runtime import materialize
-from pixelkin.sources.exports import CSV_OPTIONS, as_csv_records, listing_record
+from pixelkin.sources.exports import CSV_OPTIONS, PlainExport, as_csv_records, listing_record
 from pixelkin.sources.folders import list_files, read_files, read_folder
 from pixelkin.sources.stored import StoredTable
 
@@ -29,12 +30,12 @@ _LARGE_VALUES = {
 }
 
 
-def csv_export(spark: SparkSession, output: str, hasher: Hasher = FAST_FILE) -> StoredTable:
-    return StoredTable(spark, f"{output}/csv", settings=asdict(hasher), file_format="csv", options=CSV_OPTIONS)
+def csv_export(spark: SparkSession, output: str, hasher: Hasher = FAST_FILE) -> PlainExport:
+    return PlainExport(spark, output, "csv", "csv", "img_names string, hash_value string", asdict(hasher), CSV_OPTIONS)
 
 
-def text_listing(spark: SparkSession, output: str, hasher: Hasher = FAST_FILE) -> StoredTable:
-    return StoredTable(spark, f"{output}/listing", settings=asdict(hasher), file_format="text")
+def text_listing(spark: SparkSession, output: str, hasher: Hasher = FAST_FILE) -> PlainExport:
+    return PlainExport(spark, output, "listing", "text", "record string", asdict(hasher))
 
 
 def unreadable_files(spark: SparkSession, output: str) -> StoredTable:
@@ -70,13 +71,14 @@ def hash_path_table(
     spread: bool = False,
     partitions: int = DEFAULT_PARTITIONS,
     output: str | None = None,
+    absolute: bool = False,
 ) -> DataFrame:
     """Add ``status`` and the bit text ``hash_value`` of the file that each row's ``img_names`` names.
 
     With ``spread``, the rows come back partitioned by name. With ``output``, those that have a hash
-    are also exported as CSV.
+    are also exported as CSV. With ``absolute``, a name may be the absolute path of a file in the folder.
     """
-    hashed = hash_named_files(names, folder, hasher.full_size())
+    hashed = hash_named_files(names, folder, hasher.full_size(), absolute=absolute)
     if spread:
         hashed = spread_by_name(hashed, partitions)
     if output is not None:
@@ -85,7 +87,12 @@ def hash_path_table(
 
 
 def write_listing(
-    spark: SparkSession, folder: str, output: str, names: Sequence[str] | None = None, hasher: Hasher = FAST_FILE
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    names: Sequence[str] | None = None,
+    hasher: Hasher = FAST_FILE,
+    absolute: bool = False,
 ) -> DataFrame:
     """Write a ``hash,name`` text record for each readable one of ``names``, or of the whole folder.
 
@@ -95,7 +102,7 @@ def write_listing(
         hashed = hash_files(read_folder(spark, folder), hasher.full_size())
     else:
         given = spark.createDataFrame([(name,) for name in dict.fromkeys(names)], "img_path string")
-        hashed = hash_named_files(given, folder, hasher.full_size(), "img_path")
+        hashed = hash_named_files(given, folder, hasher.full_size(), "img_path", absolute)
     readable = _set_aside_unreadable(hashed, output).where("hash IS NOT NULL")
     records = readable.select("img_path", listing_record("hash", "img_path").alias("record"))
     text_listing(spark, output, hasher).replace(records.select("record"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixelkin.filesystem import write_report
 from pixelkin.operators.duplicates import EDIT_RADIUS
-from pixelkin.operators.hashing import check_images
+from pixelkin.operators.hashing import check_images, map_legacy_hashes
 from pixelkin.operators.records import check_records, check_watchlist
 from pixelkin.operators.search import watchlist_matches
 from pixelkin.operators.verification import count_statuses
@@ -44,6 +44,14 @@ def validate_images(images: DataFrame, output: str) -> Validation:
     return _count(checked.drop("image"), output)
 
 
+def migrate_hashes(images: DataFrame, output: str) -> Validation:
+    """Store each image's older and present standard hash as ``mapping``. Those without an older one are quarantined."""
+    spark, mapped = images.sparkSession, materialize(map_legacy_hashes(images), "mapped")
+    StoredTable(spark, f"{output}/mapping").replace(mapped.where("status = 'ok'").drop("status"))
+    quarantine(spark, output).replace(mapped.where("status != 'ok'").select("image_id", "status", "hash"))
+    return _count(mapped, output)
+
+
 def clean_hash_log(log: DataFrame, output: str) -> Validation:
     """Store each sound record once in ``records``, and quarantine the others with their raw values."""
     spark = log.sparkSession

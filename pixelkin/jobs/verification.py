@@ -1,23 +1,25 @@
-"""Checking freshly computed hashes against stored expected ones."""
+"""Checking freshly computed hashes against expected ones, stored here or made elsewhere."""
 
 from __future__ import annotations
 
 import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelkin.filesystem import write_report
-from pixelkin.functions.encoding import bit_text_to_hash, hash_to_bit_text
+from pixelkin.filesystem import Location, write_report
+from pixelkin.functions.encoding import hash_to_bit_text
 from pixelkin.functions.hashing import FAST_FILE, Hasher
-from pixelkin.operators.hashing import hash_files
+from pixelkin.operators.hashing import hash_files, hash_named_files
 from pixelkin.operators.sampling import sample_exact
-from pixelkin.operators.verification import compare_with_expected, count_statuses
+from pixelkin.operators.verification import as_claims, compare_with_expected, count_statuses, judge_claims
 from pixelkin.runtime import materialize, task_count
-from pixelkin.sources.folders import FILES_PER_TASK, list_files, read_files, read_folder
+from pixelkin.sources.exports import CSV_OPTIONS
+from pixelkin.sources.folders import FILES_PER_TASK, list_files, read_files, read_folder, relative_path
 from pixelkin.sources.stored import StoredTable
 
 SAMPLE_SIZES = (12, 24, 50, 100, 200, 500, 1000)
@@ -52,29 +54,72 @@ def store_expected_hashes(
     StoredTable(spark, expected, settings=asdict(hasher)).replace(rows)
 
 
-def read_expected_hashes(spark: SparkSession, expected: str) -> tuple[DataFrame, Hasher]:
-    """``(img_path, expected_hash)``, and the hasher that made them. A garbled value matches no hash."""
-    table = StoredTable(spark, expected)
-    if not table.exists():
-        raise FileNotFoundError(f"No expected hashes have been stored in {expected}")
-    rows = spark.read.schema("img_path string, hash_value string").parquet(*table.parts)
-    parsed = F.coalesce(bit_text_to_hash("hash_value"), F.lit("")).alias("expected_hash")
-    return rows.select("img_path", parsed), Hasher(**table.saved_settings)
+def read_claims(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """Hashes made anywhere, as by :func:`~pixelkin.operators.verification.as_claims`.
 
+    ``source`` is a DataFrame, a stored table, or a file or folder of plain Parquet or of CSV with a header.
+    """
+    if isinstance(source, DataFrame):
+        return as_claims(source)
+    if (table := StoredTable(spark, source)).exists():
+        return as_claims(table.read())
+    files = spark.read.format("binaryFile").load(source).inputFiles()
+    if files and Location(spark, unquote(files[0])).read(4) == b"PAR1":
+        return as_claims(spark.read.parquet(source))
+    options = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
+    return as_claims(spark.read.options(**options).csv(source))
+
+
+def read_expected_hashes(
+    spark: SparkSession, folder: str, expected: DataFrame | str, hasher: Hasher | None = None
+) -> tuple[DataFrame, Hasher]:
+    """``(img_path, expected_hash)``, and the hasher that made them. A garbled value matches no hash.
+
+    The hasher is the one saved with a stored table, or else ``hasher``, or else the fast profile.
+    """
+    saved = None if isinstance(expected, DataFrame) else StoredTable(spark, expected).saved_settings
+    path = relative_path(spark, "img_names", folder, absolute=True).alias("img_path")
+    rows = read_claims(spark, expected).select(path, F.coalesce("claimed_hash", F.lit("")).alias("expected_hash"))
+    return rows.distinct(), Hasher(**saved) if saved else (hasher or FAST_FILE).full_size()
 
-def verify_folder(
-    spark: SparkSession, folder: str, expected: str, pattern: str | None = None, strict: bool = False
-) -> Verification:
-    """Rehash a folder and compare every file with its expected hash. ``strict`` raises unless all match."""
-    expected_hashes, hasher = read_expected_hashes(spark, expected)
-    hashed = hash_files(read_folder(spark, folder, pattern), hasher)
-    files = materialize(compare_with_expected(hashed, expected_hashes), "verified")
+
+def _conclude(files: DataFrame, strict: bool) -> Verification:
+    files = materialize(files, "verified")
     verification = Verification(files, count_statuses(files))
     if strict:
         verification.require_passed()
     return verification
 
 
+def verify_folder(
+    spark: SparkSession,
+    folder: str,
+    expected: DataFrame | str,
+    pattern: str | None = None,
+    strict: bool = False,
+    hasher: Hasher | None = None,
+) -> Verification:
+    """Rehash a folder and compare every file with its expected hash. ``strict`` raises unless all match."""
+    expected_hashes, hasher = read_expected_hashes(spark, folder, expected, hasher)
+    hashed = hash_files(read_folder(spark, folder, pattern), hasher)
+    return _conclude(compare_with_expected(hashed, expected_hashes), strict)
+
+
+def verify_lists(
+    spark: SparkSession, folder: str, lists: Sequence[DataFrame | str], hasher: Hasher = FAST_FILE, strict: bool = False
+) -> Verification:
+    """Check every row of some :func:`read_claims` sources against the file that it names. No other file is opened.
+
+    Names are relative to ``folder`` or absolute. Each row gains the file's ``img_path`` and ``hash``, the
+    ``distance`` to the claim, and a ``status``: missing, unreadable, bad_hash, mismatch or match.
+    """
+    merge = partial(DataFrame.unionByName, allowMissingColumns=True)
+    claims = materialize(reduce(merge, [read_claims(spark, source) for source in lists]), "claims")
+    judged = judge_claims(hash_named_files(claims, folder, hasher.full_size(), absolute=True))
+    path = F.when(F.col("status") != "missing", relative_path(spark, "img_names", folder, absolute=True))
+    return _conclude(judged.withColumn("img_path", path), strict)
+
+
 def run_sample_checks(
     spark: SparkSession,
     folder: str,
@@ -91,7 +136,7 @@ def run_sample_checks(
     seconds are saved in ``<output>/timings-<time>.json``; vary ``tasks`` to see how they scale with
     cores. Raises if any hash does not match.
     """
-    expected_hashes, hasher = read_expected_hashes(spark, expected)
+    expected_hashes, hasher = read_expected_hashes(spark, folder, expected)
     paths = list_files(spark, folder, pattern).select("img_path")
     population, samples, seconds = paths.count(), [], {}
     for size in dict.fromkeys(sample_sizes):

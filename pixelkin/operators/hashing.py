@@ -11,12 +11,13 @@ from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from pixelkin.functions.columns import computed_once
 from pixelkin.functions.decoding import decode_image
+from pixelkin.functions.encoding import hash_distance
 from pixelkin.functions.hashing import FAST_FILE, STANDARD, Hasher, image_hash, image_hashes
-from pixelkin.functions.images import image_status, is_valid_image, mean_level
+from pixelkin.functions.images import image_status, is_valid_image, mean_level, thumbnail
 from pixelkin.functions.legacy import legacy_fast_hash, legacy_standard_hash
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
-from pixelkin.sources.folders import read_files
+from pixelkin.sources.folders import read_files, relative_path
 
 # What to do with a row that cannot be hashed: keep it with a null hash, drop it, or fail the job.
 OnError = Literal["keep", "drop", "fail"]
@@ -66,8 +67,13 @@ def hash_images_with_each(images: DataFrame, hashers: Sequence[Hasher], column:
 
 
 def decode_files(files: DataFrame, on_error: OnError = "keep") -> DataFrame:
-    """Replace the ``content`` of ``(img_path, content)`` rows by ``image``, which is null if unreadable."""
+    """Replace the ``content`` of ``(img_path, content)`` rows by ``image``, which is null if unreadable.
+
+    A complete picture with more than 2 GB of pixels is not damaged, so it fails the job with its name.
+    """
     decoded = files.withColumn("image", computed_once(decode_image("content", files.sparkSession))).drop("content")
+    fits = F.expr("image IS NULL OR image.nchannels IS NOT NULL")
+    decoded = _screen(decoded, fits, "fail", F.expr("'Picture too large for a Spark value: ' || img_path"))
     if on_error == "keep":
         return decoded
     return _screen(decoded, F.expr("image IS NOT NULL"), on_error, F.expr("'Unreadable file: ' || img_path"))
@@ -97,13 +103,16 @@ def hash_files(files: DataFrame, hasher: Hasher = STANDARD, on_error: OnError =
 def hash_files_as_legacy(files: DataFrame) -> DataFrame:
     """A row per file and profile with the hash of :mod:`pixelkin.functions.legacy`, and how far to trust it.
 
-    ``status`` is ``stable`` if no bit is doubtful, else ``doubtful``, ``unsupported`` or ``unreadable``.
+    ``status`` is ``stable`` if no bit is doubtful, else ``doubtful``, ``unreadable``, or ``unsupported`` where
+    the older standard hasher has no defined result: for landscape pictures, and those not stored in colour.
     """
-    hashed = decode_files(files).select(
+    # A PNG header's colour type is 2 or 6 if the pixels themselves hold red, green and blue.
+    true_colour = "substr(content, 1, 4) != X'89504E47' OR substr(content, 26, 1) IN (X'02', X'06') AS true_colour"
+    hashed = decode_files(files.selectExpr("*", true_colour)).select(
         "img_path",
         F.expr("image IS NOT NULL AS readable"),
         legacy_fast_hash("image").alias("fast"),
-        legacy_standard_hash("image").alias("standard"),
+        F.when(F.col("true_colour"), legacy_standard_hash("image")).alias("standard"),
     )
     status = """CASE WHEN NOT readable THEN 'unreadable' WHEN result IS NULL THEN 'unsupported'
                      WHEN result.doubtful_bits > 0 THEN 'doubtful' ELSE 'stable' END AS status"""
@@ -111,13 +120,27 @@ def hash_files_as_legacy(files: DataFrame) -> DataFrame:
     return per_profile.selectExpr("img_path", "profile", status, "result.*")
 
 
-def hash_named_files(names: DataFrame, folder: str, hasher: Hasher = FAST_FILE, column: str = "img_names") -> DataFrame:
+def map_legacy_hashes(images: DataFrame) -> DataFrame:
+    """``(image_id, status, legacy_hash, hash, distance)``: each valid image's older and present standard hash.
+
+    Both are taken of the present thumbnail. ``status`` is ``ok``, or ``grey`` or ``landscape`` without an older hash.
+    """
+    status = "CASE WHEN small.nchannels = 1 THEN 'grey' WHEN small.width > small.height THEN 'landscape' ELSE 'ok' END"
+    shrunk = images.where(is_valid_image("image")).select("image_id", computed_once(thumbnail("image")).alias("small"))
+    hashes = legacy_standard_hash("small")["hash"].alias("legacy_hash"), image_hash("small").alias("hash")
+    mapped = shrunk.select("image_id", F.expr(status).alias("status"), *hashes)
+    return mapped.withColumn("distance", hash_distance("legacy_hash", "hash"))
+
+
+def hash_named_files(
+    names: DataFrame, folder: str, hasher: Hasher = FAST_FILE, column: str = "img_names", absolute: bool = False
+) -> DataFrame:
     """Add ``status`` (``ok``, ``unreadable`` or ``missing``) and ``hash`` to a table of file names.
 
-    Names are relative to ``folder`` and may start with ``./``. Only the named files are opened,
+    Names are read as by :func:`~pixelkin.sources.folders.relative_path`. Only the named files are opened,
     each once however often it is named, and the folder is never listed.
     """
-    keyed = names.withColumn("_path", F.regexp_replace(column, r"\A\./", ""))
+    keyed = names.withColumn("_path", relative_path(names.sparkSession, column, folder, absolute))
     wanted = materialize(keyed.selectExpr("_path AS img_path").dropna().distinct(), "names")
     found = read_files(wanted, folder).where("content IS NOT NULL")
     hashes = materialize(hash_files(found, hasher).selectExpr("img_path AS _path", "status", "hash"), "hashes")

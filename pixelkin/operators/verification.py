@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelkin.functions.encoding import hash_distance
+from pixelkin.functions.encoding import bit_text_to_hash, hash_distance, normalize_hash
 from pixelkin.operators.skew import join_lookup
 
+_CLAIM_COLUMNS = ("img_names", "img_path"), ("hash_value", "hash")
+
 
 def compare_with_expected(hashed: DataFrame, expected: DataFrame) -> DataFrame:
     """``(img_path, status)`` for each file that is expected or readable.
@@ -26,6 +28,27 @@ def compare_with_expected(hashed: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def as_claims(table: DataFrame) -> DataFrame:
+    """Read a table that names files (``img_names`` or ``img_path``) with hashes (``hash_value`` or ``hash``).
+
+    The result has ``img_names``, ``claimed_hash`` and the table's other columns. A hash may be hex in either
+    case or bit text; anything else becomes null.
+    """
+    name, value = (next((c for c in choices if c in table.columns), None) for choices in _CLAIM_COLUMNS)
+    if name is None or value is None:
+        raise ValueError(f"A list of hashes needs one column of each of {_CLAIM_COLUMNS}, but has {table.columns}")
+    text = F.col(value).cast("string")
+    parsed = {"img_names": F.col(name), "claimed_hash": F.coalesce(normalize_hash(text), bit_text_to_hash(text))}
+    return table.withColumns(parsed).drop("img_path", "hash_value", "hash", "status", "distance")
+
+
+def judge_claims(hashed: DataFrame) -> DataFrame:
+    """Refine the status ``ok`` of rehashed claims to ``bad_hash``, ``mismatch`` or ``match``, with a ``distance``."""
+    status = """CASE WHEN status != 'ok' THEN status WHEN claimed_hash IS NULL THEN 'bad_hash'
+                     WHEN hash = claimed_hash THEN 'match' ELSE 'mismatch' END"""
+    return hashed.withColumns({"status": F.expr(status), "distance": hash_distance("hash", "claimed_hash")})
+
+
 def compare_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     """For each name in several exports, how far its hashes stray from the one in its earliest export.
 

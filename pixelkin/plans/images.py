@@ -148,3 +148,8 @@ def blur_window_size(spark: SparkSession, data_dir: str) -> DataFrame:
         blur_half_window("image.height").alias("row_half"),
         blur_half_window("image.width").alias("col_half"),
     )
+
+
+def migrate_legacy_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid picture's hash from the older single-precision hasher, beside its standard hash."""
+    return quality.migrate_hashes(read_images(spark, data_dir), scratch_path(spark, "migration")).rows

@@ -11,9 +11,17 @@ The readers return every record with a ``fault``, which is null for good ones.
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pixelkin.filesystem import Location
 from pixelkin.functions.encoding import bit_text_to_hash, hash_to_bit_text
 
 # Quotes are doubled as in RFC 4180, and names keep their white space.
@@ -26,9 +34,45 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_SETTINGS_FILE = "_settings.json"
 _SOURCE_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file"
 
 
+@dataclass(frozen=True)
+class PlainExport:
+    """Text files at the fixed path ``<output>/<name>``, which any tool can read without knowing this library.
+
+    A new export is written aside and takes that path only when it is complete. The one before it is kept
+    below ``<output>/earlier``, and a folder that is not an export is never touched.
+    """
+
+    spark: SparkSession
+    output: str
+    name: str
+    file_format: str
+    schema: str
+    settings: Mapping[str, Any]
+    options: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def parts(self) -> list[str]:
+        return [f"{self.output}/{self.name}"]
+
+    def read(self) -> DataFrame:
+        return self.spark.read.format(self.file_format).options(**self.options).schema(self.schema).load(self.parts)
+
+    def replace(self, rows: DataFrame) -> PlainExport:
+        current, draft = Location(self.spark, self.parts[0]), f"{self.output}/_{self.name}-{uuid.uuid4().hex}"
+        if current.exists() and not Location(self.spark, f"{current}/{_SETTINGS_FILE}").exists():
+            raise FileExistsError(f"{current} exists and is not an earlier export")
+        rows.write.format(self.file_format).options(**self.options).save(draft)
+        Location(self.spark, f"{draft}/{_SETTINGS_FILE}").create(json.dumps(self.settings).encode())
+        if current.exists():
+            current.move_to(Location(self.spark, f"{self.output}/earlier/{self.name}-{time.time_ns()}"))
+        Location(self.spark, draft).move_to(current)
+        return self
+
+
 def as_csv_records(hashed: DataFrame, name: str = "img_path") -> DataFrame:
     """``(img_names, hash_value)`` for the rows that have a hash."""
     readable = hashed.where("hash IS NOT NULL")

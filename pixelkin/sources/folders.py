@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext, suppress
 from functools import partial
 from itertools import islice
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
@@ -67,14 +68,36 @@ def name_matches(img_path: Column | str, pattern: str | None) -> Column:
     return F.substring_index(img_path, "/", -1).rlike(rf"(?s)\A{visible}{body}\z")
 
 
+def relative_path(spark: SparkSession, name: Column | str, folder: str, absolute: bool = False) -> Column:
+    """A file's name without one leading ``./`` or, if ``absolute``, without the leading path or URI of ``folder``."""
+    root = Location(spark, folder)
+    spellings = {str(root), root.path, str(root).replace("file:/", "file:///")} if absolute else ()
+    prefixes = "|".join(re.escape(prefix.rstrip("/")) for prefix in (".", *spellings))
+    return F.regexp_replace(name, rf"\A(?:{prefixes})/", "")
+
+
+def _leads_back(entry: os.DirEntry) -> bool:
+    """Whether a link points to a folder on the way to itself, so that following it would never end."""
+    return entry.is_symlink() and any(folder.samefile(entry) for folder in Path(entry).parents)
+
+
+def _printable(name: str) -> str:
+    """Bytes that are not UTF-8 as escapes. No file has the resulting name, so it is reported as unreadable."""
+    return name.encode(errors="surrogateescape").decode(errors="backslashreplace")
+
+
 def _children(system: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
     """The names in one folder with their sizes. A mounted folder is streamed, however many files it has."""
     if isinstance(system, fs.LocalFileSystem):
         with os.scandir(path) as entries:
             for entry in entries:
+                if entry.is_symlink() and not os.path.exists(entry):
+                    continue
                 with suppress(FileNotFoundError):
-                    if entry.is_dir() or entry.is_file():
-                        yield entry.name, None if entry.is_dir() else entry.stat().st_size
+                    if entry.is_file():
+                        yield entry.name, entry.stat().st_size
+                    elif entry.is_dir() and not _leads_back(entry):
+                        yield entry.name, None
     else:
         for info in system.get_file_info(fs.FileSelector(path)):
             yield info.base_name, info.size if info.is_file else None
@@ -88,10 +111,11 @@ def _descend(uri: str, folders: list[str], recursive: bool) -> Iterator[tuple[st
         # A subfolder may be removed while the tree is being listed, but the root must exist.
         with suppress(FileNotFoundError) if folder else nullcontext():
             for name, size in _children(system, posixpath.join(root, folder)):
-                if size is None and recursive:
-                    pending.append(posixpath.join(folder, name))
+                path = posixpath.join(folder, name)
+                if size is None and (recursive or _printable(path) != path):
+                    pending.append(path)
                 else:
-                    yield posixpath.join(folder, name), size
+                    yield _printable(path), size
 
 
 def list_entries(uri: str, folders: list[str], recursive: bool) -> Iterator[pa.RecordBatch]:
@@ -114,7 +138,7 @@ def _open_folders(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool)
 
 
 def walk(entries: DataFrame, uri: str, spread_levels: int) -> DataFrame:
-    """Replace the folders among ``entries`` by the files below them. Works on streams too.
+    """Replace the folders among ``entries`` by the files below them.
 
     The folders of the first ``spread_levels`` levels are dealt out over all tasks; each task then
     walks the rest of its subtrees alone.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import json
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,12 +13,12 @@ from pyarrow import fs
 from pyspark.errors import PySparkException
 
 from pixelkin.functions.hashing import Hasher
-from pixelkin.jobs import folders, verification
+from pixelkin.jobs import folders, quality, verification
 from pixelkin.operators.hashing import describe_decoded
 from pixelkin.sources import folders as folder_source
 from pixelkin.sources.folders import list_files, read_folder, write_files
 from tests import brute_force as slow
-from tests.support import assert_same_rows, frame, noise, png, rows_of, write_folder
+from tests.support import assert_same_rows, flip, frame, noise, png, rows_of, write_folder
 
 PICTURES = {
     "top.jpg": noise(20, 30),
@@ -77,6 +79,16 @@ def test_other_file_systems_are_listed_and_read_through_arrow(folder, monkeypatc
     assert_same_rows(pa.Table.from_batches(batches), [(name, len(body), body) for name, body in FILES.items()])
 
 
+def test_link_loops_and_foreign_names_do_not_stop_a_listing(spark, tmp_path):
+    # Names in Latin-1, which are not valid UTF-8.
+    files = {os.fsdecode(name): b"x" for name in (b"caf\xe9.jpg", b"\xe9t\xe9/in.jpg", b"a/fine.jpg", b"b/fine.jpg")}
+    folder = write_folder(tmp_path / "tree", files)
+    for link, target in {"a/up": "..", "a/to_b": "../b", "b/to_a": "../a", "itself": "itself"}.items():
+        Path(folder, link).symlink_to(target)
+    readable = [(f"{name}/fine.jpg", b"x") for name in ("a", "b", "a/to_b", "b/to_a")]
+    assert_same_rows(read_folder(spark, folder), [*readable, (r"caf\xe9.jpg", None), (r"\xe9t\xe9/in.jpg", None)])
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_files(spark, str(tmp_path / "nowhere"))
@@ -102,7 +114,8 @@ def test_csv_export(spark, folder, output):
         folders.export_folder_csv(spark, folder, output, fail_on_unreadable=True)
 
     exported = [(name, fast_result(name)[1]) for name in JPG_NAMES if name in PICTURES]
-    assert_same_rows(folders.csv_export(spark, output).read(), exported)
+    assert_same_rows(spark.read.csv(f"{output}/csv", header=True, multiLine=True, escape='"'), exported)
+    assert len(list(Path(output, "earlier").iterdir())) == 1
     assert unreadable(spark, output) == {"feed/empty.jpg", "feed/page.jpg"}
 
 
@@ -124,7 +137,7 @@ def test_path_table(spark, folder, output):
 def test_text_listing(spark, folder, output, names):
     records = {name: f"{fast_result(name)[1]},{name}" for name in names or FILES if name in PICTURES}
     assert_same_rows(folders.write_listing(spark, folder, output, names), records.items())
-    written = "".join(part.read_text() for part in Path(output).glob("listing/*/part-*"))
+    written = "".join(part.read_text() for part in Path(output).glob("listing/part-*"))
     assert len(written) == sum(len(record) + 1 for record in records.values())
     assert all(f"{record}\n" in written for record in records.values())
     assert unreadable(spark, output) == set(names or FILES) - set(PICTURES)
@@ -173,6 +186,23 @@ def test_verification(spark, folder, output, tmp_path):
         verification.verify_folder(spark, later, output, strict=True)
 
 
+def test_hashes_made_elsewhere(spark, folder, output, tmp_path):
+    folders.export_folder_csv(spark, folder, output, pattern=None)
+    quality.import_csv_exports(spark, f"{output}/csv", str(tmp_path / "import"), indexed=False)
+    assert verification.verify_folder(spark, folder, str(tmp_path / "import/records")).counts == {"match": len(PICTURES)}
+
+    top, plain_csv, plain_parquet = slow.fast_file_hash(PICTURES["top.jpg"]), tmp_path / "list.csv", tmp_path / "list"
+    with plain_csv.open("w", newline="") as file:
+        csv.writer(file).writerows([("img_names", "hash_value"), ("./top.jpg", slow.bit_text(top)), ("gone", top)])
+    claims = [(f"{folder}/top.jpg", top.upper()), ("top.jpg", flip(top, [0, 9])), ("top.jpg", "ab"), ("cut.png", top)]
+    frame(spark, claims, "img_path string, hash string").write.parquet(str(plain_parquet))
+    result = verification.verify_lists(spark, folder, [str(plain_csv), str(plain_parquet)])
+    wanted = [("top.jpg", "match", 0)] * 2 + [("top.jpg", "mismatch", 2), ("top.jpg", "bad_hash", None)]
+    wanted += [(None, "missing", None), ("cut.png", "unreadable", None)]
+    assert_same_rows(result.files.select("img_path", "status", "distance"), wanted)
+    assert not result.passed
+
+
 def test_sample_checks(spark, folder, output, tmp_path):
     expected = str(tmp_path / "expected")
     verification.store_expected_hashes(spark, folder, expected)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
+import pytest
 
-from pixelkin.functions.kernels import COSINES
-from pixelkin.functions.legacy import legacy_fast_hash, legacy_standard_hash
+from pixelkin.functions.kernels import COSINES, thumbnail
+from pixelkin.functions.legacy import _fixed_point_thumbnail, legacy_fast_hash, legacy_standard_hash
 from pixelkin.operators.hashing import hash_files_as_legacy
+from pixelkin.plans import images
 from tests import brute_force as slow
 from tests.support import assert_same_rows, frame, image_frame, noise, png, rows_of
 
@@ -15,14 +20,53 @@ def results(spark, function, pictures: list[np.ndarray]) -> list[dict]:
     return [result for (result,) in rows_of(image_frame(spark, pictures).select(function("image")))]
 
 
-def test_single_precision_changes_only_doubtful_bits(spark, data_dir):
-    pictures = [p for p in slow.valid_pictures(data_dir).values() if p.shape[0] == p.shape[1] <= 512 and p.shape[2] > 1]
-    found, basis = results(spark, legacy_standard_hash, pictures), COSINES.astype(np.float32)
-    for picture, result in zip(pictures, found, strict=True):
-        coefficients = basis @ slow.standard_grid(slow.thousandths(picture) / 1000).astype(np.float32) @ basis.T
-        rough = slow.from_bits(coefficients.ravel()[::-1] > np.median(coefficients))
-        assert slow.distance(result["hash"], rough) <= result["doubtful_bits"]
-    assert sum(result["doubtful_bits"] == 0 for result in found) > 0.8 * len(found)
+def single(values):
+    return np.asarray(values, np.float32).astype(float)
+
+
+def single_precision_hash(picture: np.ndarray) -> str:
+    """Each grid cell worked out alone, by following its index back through the buffers to the pixels."""
+    height, width, channels = picture.shape
+    blue, green, red = picture.reshape(-1, channels).T[:3].astype(float)
+    luma = single(single(single(0.299) * red) + 0.587 * green + 0.114 * blue)
+
+    def window(centre: int, size: int, other_side: int) -> np.ndarray:
+        half = (math.ceil(other_side / 64) + 2) // 2
+        return np.arange(max(centre - half, 0), min(centre + half, size))
+
+    def cell(row: int, column: int) -> float:
+        place = (2 * row + 1) * width // 128 * height + (2 * column + 1) * height // 128
+        last_writer = min(place // width, width - 1)
+        if (offset := place - last_writer * width) >= height:
+            return 0.0
+        read = window(last_writer, width, height)[:, None] * width + window(offset, height, width)
+        return single(luma[read // height * width + read % height].mean())
+
+    by_column = single(sum(COSINES[:, [row]] * [cell(row, column) for column in range(64)] for row in range(64)))
+    coefficients = [reduce(lambda a, b: single(a + b), sums * basis, 0.0) for sums in by_column for basis in COSINES]
+    return slow.from_bits(np.array(coefficients[::-1]) > sorted(coefficients)[127])
+
+
+def test_single_precision_hashes_agree_in_every_bit(spark, data_dir):
+    pictures = slow.valid_pictures(data_dir)
+    mapped = images.migrate_legacy_hashes(spark, data_dir).collect()
+    assert len(mapped) == len(pictures) and {row.status for row in mapped} >= {"ok", "grey", "landscape"}
+    for row in mapped:
+        height, width, channels = (picture := pictures[row.image_id]).shape
+        assert row.status == ("grey" if channels == 1 else "landscape" if width > height else "ok")
+        assert row.hash == slow.standard_hash(picture)
+        assert row.distance == (row.legacy_hash and slow.distance(row.legacy_hash, row.hash))
+        if row.status == "ok" and height <= 512:
+            assert row.legacy_hash == single_precision_hash(picture)
+
+
+@pytest.mark.parametrize("shape", [(700, 700, 3), (1030, 400, 4), (2100, 90, 3), (600, 1, 3)])
+def test_large_pictures_are_hashed_from_a_fixed_point_thumbnail(spark, shape):
+    picture = (noise(44, 15, shape[2]) // 2 + 64).repeat(48, 0).repeat(48, 1)[: shape[0], : shape[1]]
+    picture[..., 3:] = 255
+    small = _fixed_point_thumbnail(picture)
+    assert np.abs(small.astype(int) - thumbnail(picture, 512)).mean() < 0.5
+    assert results(spark, legacy_standard_hash, [picture])[0]["hash"] == single_precision_hash(small)
 
 
 def test_fixed_point_grey_levels_are_used(spark):
