@@ -2,103 +2,75 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator
 from dataclasses import asdict
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from pixelkin.filesystem import Location
 from pixelkin.functions.hashing import FAST_FILE, STANDARD, Hasher
 from pixelkin.operators.hashing import hash_files
 from pixelkin.operators.versions import changed_versions, keep_latest
-from pixelkin.runtime import materialize, ship_package
-from pixelkin.sources.folders import ENTRY_SCHEMA, name_matches, read_files, walk
+from pixelkin.runtime import materialize
+from pixelkin.sources.folders import list_files, read_files
 from pixelkin.sources.stored import StoredTable
 from pixelkin.streaming.runner import add_once, start_stream
 
-_SWEEP_FORMAT = "folder_sweeps"
+# Subfolders are dealt into 1,024 shards, so that the saved progress has a fixed size.
+_SHARD = "pmod(xxhash64(regexp_extract(img_path, '(?s)(.*)/')), 1024)"
 
 
-def _sweep_source() -> type[DataSource]:
-    """A streaming source whose every micro-batch holds the entries at the top of a folder.
+def _fingerprints(paths: DataFrame) -> dict[str, int]:
+    return dict(paths.groupBy(F.expr(f"string({_SHARD})")).agg(F.expr("bit_xor(xxhash64(img_path))")).collect())
 
-    The process that plans Python streams cannot import shipped packages. Local classes travel to it
-    by value, and only ``read``, which runs on an executor, needs the rest of the library.
-    """
-
-    class SweepReader(DataSourceStreamReader):
-        def __init__(self, uri: str):
-            self.uri = uri
-
-        def initialOffset(self) -> dict:
-            return {"swept_at": 0}
-
-        def latestOffset(self) -> dict:
-            return {"swept_at": time.time_ns()}
-
-        def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-            return [InputPartition("")]
-
-        def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-            from pixelkin.sources.folders import list_entries
-
-            return list_entries(self.uri, [partition.value], recursive=False)
-
-    class FolderSweeps(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return _SWEEP_FORMAT
-
-        def schema(self) -> str:
-            return ENTRY_SCHEMA
-
-        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-            return SweepReader(self.options["folder"])
 
-    return FolderSweeps
-
-
-def sweep_folder(spark: SparkSession, folder: str, pattern: str | None = None, spread_levels: int = 2) -> DataFrame:
-    """A stream in which each micro-batch lists the folder tree as ``(img_path, size_bytes)``.
+class NewFileHasher:
+    """Hashes each file once when it appears in a folder. Files must appear whole, as by a rename or an upload.
 
-    Unlike Spark's file stream, it lists on the executors and overlooks no file, however old, empty
-    or oddly named.
+    Where the store announces new files, :meth:`follow` those notices and :meth:`sweep` now and then, while
+    it is stopped, to reconcile. Elsewhere :meth:`start` sweeps on a timer. The table itself records what has
+    been hashed, so no replay repeats or loses a file, and one that vanishes unread is hashed if it returns.
     """
-    ship_package(spark)
-    spark.dataSource.register(_sweep_source())
-    uri = str(Location(spark, folder))
-    top = spark.readStream.format(_SWEEP_FORMAT).option("folder", uri).load()
-    return walk(top, uri, spread_levels).where(name_matches("img_path", pattern))
-
-
-class NewFileHasher:
-    """Hashes each file once when it appears in a folder. Files must appear whole, as by a rename or an upload."""
 
     def __init__(self, spark: SparkSession, output: str, hasher: Hasher = FAST_FILE):
         self._output, self._hasher = output, hasher
         self.table = StoredTable(spark, f"{output}/hashes", settings=asdict(hasher))
 
+    def follow(self, notices: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+        """Hash the files that a stream with an ``img_path`` column names. Nothing is listed."""
+
+        def hash_announced(paths: DataFrame, _: int) -> None:
+            self.table.add(self._hash_unseen(paths.distinct(), folder, "true").where("found").drop("found"))
+
+        return start_stream(notices.select("img_path"), f"{self._output}/notices", hash_announced, interval)
+
     def start(self, folder: str, pattern: str | None = "*.jpg", interval: str | None = None) -> StreamingQuery:
-        sweeps = sweep_folder(self.table.spark, folder, pattern).select("img_path")
-        return start_stream(sweeps, self._output, lambda listed, _: self._hash_new(listed, folder), interval)
+        """Sweep in each micro-batch. Spark's file stream would overlook empty files and names that start with ``_``."""
+        ticks = self.table.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return start_stream(ticks, f"{self._output}/sweeps", lambda *_: self.sweep(folder, pattern), interval)
+
+    def sweep(self, folder: str, pattern: str | None = "*.jpg") -> None:
+        """List the folder, and hash the new files of the subfolders whose listing differs from the saved one."""
+        listed = list_files(self.table.spark, folder, pattern).select("img_path")
+        swept, current = self.table.progress.get("swept", {}), _fingerprints(listed)
+        changed = [shard for shard, fingerprint in current.items() if swept.get(shard) != fingerprint]
+        if changed or not self.table.exists():
+            in_changed = f"{_SHARD} IN ({', '.join(changed) or 'NULL'})"
+            hashed = materialize(self._hash_unseen(listed.where(in_changed), folder, in_changed), "hashed")
+            for shard, vanished in _fingerprints(hashed.where("NOT found")).items():
+                current[shard] ^= vanished
+            self.table.add(hashed.where("found").drop("found"), {"swept": current})
 
     def read(self) -> DataFrame:
         """``(img_path, status, hash)`` of every file seen."""
         return self.table.read()
 
-    def _hash_new(self, listed: DataFrame, folder: str) -> None:
-        """The table itself records what has been seen, so a replayed sweep cannot repeat or lose a file."""
-        exists = self.table.exists()
-        new = materialize(listed.join(self.read(), "img_path", "left_anti") if exists else listed, "new-files")
-        if not (exists and new.isEmpty()):
-            self.table.add(hash_files(read_files(new, folder), self._hasher).select("img_path", "status", "hash"))
+    def _hash_unseen(self, paths: DataFrame, folder: str, might_match: str) -> DataFrame:
+        if self.table.exists():
+            paths = paths.join(self.read().where(might_match), "img_path", "left_anti")
+        files = read_files(materialize(paths, "new-files"), folder).withColumn("found", F.isnotnull("content"))
+        return hash_files(files, self._hasher).select("img_path", "status", "hash", "found")
 
 
 class FileChangeFollower:

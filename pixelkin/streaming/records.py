@@ -16,10 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pixelkin.operators.alerts import join_spans, sighting_spans
 from pixelkin.operators.batching import on_days_of
 from pixelkin.operators.duplicates import COPY_RADIUS, EDIT_RADIUS
-from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, earliest, sound_deliveries, usable_entries
+from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, sound_deliveries, usable_entries
 from pixelkin.operators.repeats import best_earlier_copies, earlier_copies
 from pixelkin.operators.search import match_entries
-from pixelkin.operators.versions import keep_latest
 from pixelkin.runtime import materialize
 from pixelkin.sources.stored import StoredTable
 from pixelkin.streaming.runner import add_once, start_stream
@@ -34,16 +33,21 @@ class SightingRegister:
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        newest = partial(keep_latest, keys=PICTURE_KEY, order=["sightings"])
-        self.table = StoredTable(spark, f"{output}/register", merge=newest)
+        self.table = StoredTable(spark, f"{output}/register", merge=self._combine)
+
+    @staticmethod
+    def _combine(entries: DataFrame) -> DataFrame:
+        totals = entries.groupBy(*PICTURE_KEY).agg(
+            F.min(F.struct("first_seen_at", "first_record_id")).alias("first"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            F.sum("sightings").alias("sightings"),
+        )
+        return totals.select(*PICTURE, "first.first_record_id", "first.first_seen_at", "last_seen_at", "sightings")
 
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
-        per_picture = _new_records(log).groupBy(*PICTURE_KEY)
-        totals = per_picture.agg(
-            earliest().alias("first"), F.max("hashed_at").alias("last_seen_at"), F.count("*").alias("sightings")
-        )
-        first = "first.record_id AS first_record_id", "first.hashed_at AS first_seen_at"
-        entries = totals.selectExpr(*PICTURE, *first, "last_seen_at", "sightings")
+        """Each batch adds only its own sightings to the table, so the stream's state holds no copy of the register."""
+        seen = "record_id AS first_record_id", "hashed_at AS first_seen_at", "hashed_at AS last_seen_at"
+        entries = _new_records(log).selectExpr(*PICTURE, *seen, "1L AS sightings")
         return start_stream(entries, self._output, partial(add_once, self.table), interval)
 
     def read(self) -> DataFrame:

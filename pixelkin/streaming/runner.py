@@ -2,7 +2,8 @@
 
 Every job keeps its tables and Spark's checkpoint together below one ``output`` folder. Started with
 an ``interval`` such as ``"1 minute"``, it runs until stopped; without one, it processes what has
-arrived and ends. Either way the next start carries on from the checkpoint.
+arrived and ends. Either way the next start carries on from the checkpoint. The scratch tables of a
+micro-batch are removed when it ends.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pixelkin.runtime import default_settings
+from pixelkin.runtime import default_settings, scratch_scope
 from pixelkin.sources.stored import StoredTable
 from pixelkin.sources.tables import SCHEMAS
 
@@ -54,7 +55,11 @@ def add_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
 def start_stream(
     stream: DataFrame, output: str, write_batch: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    def write_and_release(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            write_batch(rows, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_release)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     with default_settings(stream.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()

@@ -7,18 +7,21 @@ import time
 from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pixelkin.operators.records import sound_records, usable_entries
+from pixelkin.runtime import materialize
 from pixelkin.sources.stored import StoredTable
 from pixelkin.sources.tables import SCHEMAS
 from pixelkin.streaming.files import FileChangeFollower, NewFileHasher
 from pixelkin.streaming.images import ProbeScreen
 from pixelkin.streaming.records import HourlyVolume, RecentCopies, SightingRegister, WatchlistAlerts
-from pixelkin.streaming.runner import add_once, read_arrivals
+from pixelkin.streaming.runner import add_once, read_arrivals, start_stream
 from tests import brute_force as slow
 from tests.support import (
     START,
@@ -173,6 +176,36 @@ def test_a_watched_folder(spark, output, tmp_path):
     assert_same_rows(NewFileHasher(spark, output).read(), wanted)
 
 
+def test_a_vanished_file_is_hashed_when_it_returns_and_idle_sweeps_read_no_history(spark, output, tmp_path):
+    folder, job = write_folder(tmp_path / "watched", {"a.jpg": b""}), NewFileHasher(spark, output)
+    with mock.patch("pixelkin.streaming.files.list_files", return_value=frame(spark, [("b.jpg",)], "img_path string")):
+        job.sweep(folder)
+    assert job.read().count() == 0
+    job.sweep(write_folder(tmp_path / "watched", {"b.jpg": png(noise(9, 9))}))
+    with mock.patch.object(StoredTable, "read", side_effect=AssertionError):
+        job.sweep(folder)
+    assert_same_rows(job.read().drop("hash"), [("a.jpg", "unreadable"), ("b.jpg", "ok")])
+
+
+def test_announced_files_are_hashed_without_a_listing(spark, output, tmp_path):
+    folder, job = write_folder(tmp_path / "watched", {"a.jpg": b"", "other.jpg": b""}), NewFileHasher(spark, output)
+    frame(spark, zip(["a.jpg", "a.jpg", "gone.jpg"]), "img_path string").write.parquet(str(tmp_path / "notices"))
+    job.follow(spark.readStream.schema("img_path string").parquet(str(tmp_path / "notices")), folder).awaitTermination()
+    assert_same_rows(job.read(), [("a.jpg", "unreadable", None)])
+
+
+def test_scratch_space_stays_flat_over_many_batches(spark, output, tmp_path):
+    inbox, files_so_far, left = write_folder(tmp_path / "inbox", {f"{n}.txt": b"x" for n in range(20)}), [], []
+
+    def use_scratch(rows, _):
+        files_so_far.extend(Path(urlparse(file).path) for file in materialize(rows, "batch").inputFiles())
+        left.append(sum(map(Path.exists, files_so_far)))
+
+    one_by_one = spark.readStream.option("maxFilesPerTrigger", 1).text(inbox)
+    start_stream(one_by_one, output, use_scratch, None).awaitTermination()
+    assert left == [1] * 20
+
+
 def test_a_running_watcher_picks_up_new_files(spark, output, tmp_path):
     query = NewFileHasher(spark, output).start(write_folder(tmp_path / "watched", {}), interval="1 second")
     table, deadline = NewFileHasher(spark, output).table, time.monotonic() + 120
