@@ -59,8 +59,11 @@ class HashIndex:
 
         The answer is that of the index as it stands now, even if it is computed after later additions.
         """
-        asked = materialize(records.select(*PICTURE).distinct(), "asked")
-        best = nearest_among(asked, self._join.stored(self.table.read()))
+        # Most lookups repeat an indexed hash, which one equi-join settles without comparing anything.
+        known = self.hashes().selectExpr("*", "hash AS match_hash", "0 AS distance")
+        asked = materialize(records.select(*PICTURE).distinct().join(known, PICTURE_KEY, "left"), "asked")
+        near = nearest_among(asked.where("distance IS NULL").select(*PICTURE), self._join.stored(self.table.read()))
+        best = near.unionByName(asked.where("distance = 0"))
         status = "CASE WHEN distance IS NULL THEN 'new' WHEN distance = 0 THEN 'known' ELSE 'near' END AS status"
         answered = join_lookup(records, best, PICTURE_KEY, "left")
         return answered.selectExpr(*records.columns, "match_hash", "distance", status)
