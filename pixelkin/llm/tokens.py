@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pixelkin.llm.arrays import as_lists, as_struct, bounds_of, count_pairs, expand
 from pixelkin.llm.frames import clean_text, map_texts, releasing_shuffles, summarise_texts
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
@@ -32,17 +34,54 @@ _BROADCAST_BYTES = 32
 # The fixed pattern by which the tokenizers library's ByteLevel step cuts a text.
 _PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-_TALLY_BYTES = 8 << 20
-_SETTLED_TYPE = "struct<tokens:bigint,rare:map<string,bigint>>"
+_SLICE_BYTES = 4 << 20
+_SETTLED_TYPE = "struct<tokens:bigint,rare:array<struct<pre_token:string,frequency:bigint>>>"
 
 
-def _frequencies(texts: Iterable[str], added_token: regex.Pattern) -> Counter:
-    """How often each pre-token occurs in the texts."""
-    found = Counter()
-    for text in texts:
-        for number, part in enumerate(added_token.split(text)):
-            found.update([part] if number % 2 else _PRE_TOKEN.findall(part))
-    return found
+def _runs(texts: pa.Array, added_token: regex.Pattern) -> tuple[np.ndarray, pa.Array]:
+    """Cut the texts where a few bytes prove that a pre-token begins. Returns each run's text, and the runs.
+
+    That is before a space beside a visible ASCII character, and where other ASCII follows an ASCII letter,
+    unless an added token is in the way.
+    """
+    content = b"".join(texts.cast(pa.binary()).to_pylist())
+    data, text_bounds = np.frombuffer(content, np.uint8), bounds_of(pc.binary_length(texts).to_numpy())
+    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+    is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    for added in regex.finditer(added_token.pattern.encode(), content, overlapped=True):
+        is_cut[max(added.start() - 1, 0) : added.end()] = False
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    runs = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
+    return np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, text_bounds))), runs
+
+
+def _pre_tokens(texts: pa.Array, added_token: regex.Pattern) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For every pre-token its text and its number among the different ones, and then those."""
+
+    def cut(run: str) -> list[str]:
+        parts = added_token.split(run)
+        return parts[1::2] + [pre_token for part in parts[::2] for pre_token in _PRE_TOKEN.findall(part)]
+
+    # The pattern is slow, so it sees only the different runs that are more than one word.
+    rows, runs = _runs(texts, added_token)
+    runs = runs.dictionary_encode()
+    is_word = pc.match_substring_regex(runs.dictionary, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    words = runs.dictionary.filter(is_word).cast(pa.string())
+    others = pa.array(list(map(cut, _strings(runs.dictionary.filter(~is_word)))), pa.list_(pa.string()))
+    pre_tokens = pa.concat_arrays([words, others.values]).dictionary_encode()
+
+    bounds = np.append(np.arange(len(words)), len(words) + others.offsets.to_numpy())
+    numbers = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word))[runs.indices.to_numpy()] - 1
+    run, place = expand(np.diff(bounds)[numbers])
+    return rows[run], pre_tokens.indices.to_numpy()[bounds[numbers][run] + place], pre_tokens.dictionary
+
+
+def _strings(array: pa.Array) -> list[str]:
+    """Several times faster than ``to_pylist``."""
+    return array.to_numpy(zero_copy_only=False).tolist()
 
 
 def _commonest(vocabulary: DataFrame, most: int) -> dict[str, int]:
@@ -82,20 +121,19 @@ class TokenCounter:
         definition, added_token = self.definition, self.added_token
 
         def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = _frequencies(batch["text"].to_pylist(), added_token)
-            columns = [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())]
-            return pa.record_batch(columns, ["pre_token", "occurrences"])
+            _, numbers, pre_tokens = _pre_tokens(batch["text"], added_token)
+            return pa.record_batch({"pre_token": pre_tokens, "occurrences": np.bincount(numbers)})
 
         def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_str(definition)
             for batch in batches:
-                encoded = tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
+                encoded = tokenizer.encode_batch_fast(_strings(batch), add_special_tokens=False)
                 yield pa.array(map(len, encoded), pa.int64())
 
         texts = docs.select(clean_text(text_col).alias("text"))
-        tallies = summarise_texts(texts, tally, "pre_token string, occurrences bigint", _TALLY_BYTES)
+        tallies = summarise_texts(texts, tally, "pre_token string, occurrences bigint", _SLICE_BYTES)
         different = tallies.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))
         return different.withColumn("pieces", F.arrow_udf(count_pieces, "bigint")("pre_token"))
 
@@ -119,28 +157,25 @@ class TokenCounter:
         common = spark.sparkContext.broadcast(_commonest(vocabulary, broadcast_pre_tokens))
 
         def settle_common(texts: pa.Array) -> pa.Array:
-            pieces, settled = common.value, []
-            for text in texts.to_pylist():
-                tokens, rare = 0, []
-                for pre_token, frequency in _frequencies([text], added_token).items():
-                    if pre_token in pieces:
-                        tokens += frequency * pieces[pre_token]
-                    else:
-                        rare.append((pre_token, frequency))
-                settled.append((tokens, rare))
-            return pa.array(settled, pa.struct({"tokens": pa.int64(), "rare": pa.map_(pa.string(), pa.int64())}))
+            rows, numbers, pre_tokens = _pre_tokens(texts, added_token)
+            rows, numbers, frequencies = count_pairs(rows, numbers, len(pre_tokens))
+            pieces = pa.array(list(map(common.value.get, _strings(pre_tokens))), pa.int64())
+            tokens = np.bincount(rows, frequencies * pieces.fill_null(0).to_numpy()[numbers], len(texts))
+            rare = pieces.is_null().to_numpy(zero_copy_only=False)[numbers]
+            entries = as_struct(pre_token=pre_tokens.take(numbers[rare]), frequency=frequencies[rare])
+            return as_struct(tokens=tokens.astype(np.int64), rare=as_lists(rows[rare], len(texts), entries))
 
         rows = docs.select(
             F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("id"),
             F.zeroifnull(F.octet_length(text_col)).cast("bigint").alias("n_bytes"),
-            map_texts("settle_common", text_col, settle_common, _SETTLED_TYPE).alias("settled"),
+            map_texts("settle_common", text_col, settle_common, _SETTLED_TYPE, _SLICE_BYTES).alias("settled"),
         )
         # Storing the rows fixes their numbers before anything is shuffled by them.
         rows = materialize(rows.select("row", "id", "n_bytes", "settled.*"), "token-counts")
         common.destroy()
 
-        rare = rows.select("row", F.explode("rare").alias("pre_token", "frequency"))
+        rare = rows.select("row", F.inline("rare"))
         rare = join_lookup(rare, vocabulary.drop("occurrences"), ["pre_token"])
         rare_sums = rare.groupBy("row").agg(F.expr("sum(frequency * pieces) AS rare_tokens"))
         total = (F.col("tokens") + F.zeroifnull("rare_tokens")).alias("n_tokens")

@@ -12,7 +12,7 @@ from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, stored_rows
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x1f\x85\xa0 ​﻿'.!_1²٣éß語́\U0001f600\0", "  ", "'s", "'ll", "'T", "the"]
-FRAGMENTS += ["<|endoftext|>", "<|endof", "word", "2024"]
+FRAGMENTS += ["<|endoftext|>", "<|endof", "word", "2024", "@", "[", "`", "{", "Z", "z", "a"]
 
 
 def by_the_library(rows: list[tuple]) -> list[tuple]:
