@@ -40,6 +40,8 @@ _BYTE_SCALE = 1e4
 
 _SLICE_BYTES = 2 << 20
 _WORDS_PER_TASK = 500_000
+_WORDS_PER_LATTICE = 4_096
+_REMEMBERED_NUMBERS = 3_000_000
 _END_OF_WORD, _SYMBOLS = 256, 257
 _RESULT_TYPE = "struct<lang_pred:string,score:double,bits_per_byte:double>"
 
@@ -80,7 +82,8 @@ class Lattice:
         self._last = self._first + lengths + 1
         symbols = np.full(len(depths), _END_OF_WORD)
         symbols[self._first] = ord(" ")
-        symbols[(depths > 0) & (depths <= lengths[self._word])] = np.frombuffer(b"".join(words.tolist()), np.uint8)
+        spelled = b"".join(words.to_numpy(zero_copy_only=False))
+        symbols[(depths > 0) & (depths <= lengths[self._word])] = np.frombuffer(spelled, np.uint8)
 
         edges = [np.empty((3, 0), np.int32)]
         sources = targets = np.arange(len(symbols))
@@ -173,6 +176,28 @@ def _reestimate(words: DataFrame, vocabulary: PieceVocabulary, current: np.ndarr
     return (1 - smoothing) * counts / counts.sum(axis=1, keepdims=True) + smoothing / vocabulary.size
 
 
+class _WordScores:
+    """Each word's log probability in every language. Most words recur, so a bounded number is remembered."""
+
+    def __init__(self, vocabulary: PieceVocabulary, probabilities: np.ndarray):
+        self._vocabulary, self._probabilities = vocabulary, probabilities
+        self._hashes, self._scores = pd.Index([], np.uint64), np.empty((len(probabilities), 0))
+
+    def of(self, hashes: np.ndarray, words: pa.Array) -> np.ndarray:
+        """A row for each language and a column for each of the different ``words``."""
+        places = self._hashes.get_indexer(hashes)
+        new, scores = np.flatnonzero(places < 0), np.empty((len(self._probabilities), len(words)))
+        scores[:, places >= 0] = self._scores[:, places[places >= 0]]
+        for part in np.array_split(new, len(new) // _WORDS_PER_LATTICE + 1):
+            lattice = Lattice(self._vocabulary, words.take(part))
+            for language, probabilities in enumerate(self._probabilities):
+                scores[language, part] = lattice.log_probabilities(probabilities)
+        if self._scores.size + 3 * len(self._hashes) < _REMEMBERED_NUMBERS:
+            self._hashes = self._hashes.append(pd.Index(hashes[new]))
+            self._scores = np.hstack([self._scores, scores[:, new]])
+        return scores
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """``probabilities[i]`` holds the piece probabilities of ``languages[i]``, which had ``text_counts[i]`` texts."""
@@ -217,12 +242,17 @@ class LanguageIdentifier:
                     probabilities = _reestimate(by_language, vocabulary, probabilities, smoothing)
         return cls(vocabulary, list(found), np.array(list(found.values())), probabilities)
 
+    @cached_property
+    def _word_scores(self) -> _WordScores:
+        return _WordScores(self.vocabulary, self.probabilities)
+
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         spans, codes, words = _spans(texts)
-        lattice = Lattice(self.vocabulary, words)
+        hashes = np.empty(len(words), np.uint64)
+        hashes[codes] = spans.hashes
         log_likelihoods = np.zeros((max(len(self.languages), 1), len(texts)))
-        for language, probabilities in enumerate(self.probabilities):
-            log_likelihoods[language] = spans.total(lattice.log_probabilities(probabilities)[codes])
+        for language, scores in enumerate(self._word_scores.of(hashes, words)):
+            log_likelihoods[language] = spans.total(scores[codes])
 
         joint = log_likelihoods + np.log(self.text_counts if self.languages else [1])[:, None]
         best = joint.argmax(axis=0)
@@ -241,7 +271,12 @@ class LanguageIdentifier:
         language that sorts first. A text that is null or has no letter is ``und``, with score 0 and null
         bits. Unusually many bits per byte suggest a language that was not learned.
         """
-        return with_fields(docs, map_texts("identify_language", text_col, self._identify, _RESULT_TYPE, _SLICE_BYTES))
+        model = docs.sparkSession.sparkContext.broadcast(self)
+
+        def identify(texts: pa.Array) -> pa.Array:
+            return model.value._identify(texts)
+
+        return with_fields(docs, map_texts("identify_language", text_col, identify, _RESULT_TYPE, _SLICE_BYTES))
 
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.5, wanted: Collection[str] | None = None, text_col: str = "text"
@@ -251,11 +286,12 @@ class LanguageIdentifier:
         An identifier that knows no language has no grounds to reject more than the texts without a letter.
         """
         accepted = pa.array(list(self.languages if wanted is None else wanted), pa.string())
+        model = docs.sparkSession.sparkContext.broadcast(self)
 
         def accept(texts: pa.Array) -> pa.Array:
-            if not self.languages:
+            if not model.value.languages:
                 return pa.array(_has_letter(texts))
-            language, score, bits = self._identify(texts).flatten()
+            language, score, bits = model.value._identify(texts).flatten()
             return pc.and_(pc.and_(bits.is_valid(), pc.is_in(language, accepted)), pc.greater_equal(score, min_score))
 
         return docs.where(map_texts("accept_language", text_col, accept, "boolean", _SLICE_BYTES))
