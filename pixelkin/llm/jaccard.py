@@ -1,9 +1,10 @@
 """An exact Jaccard similarity join of word shingle sets, by adaptive multi-match prefixes.
 
 With shingles ordered from rare to common, two similar sets must share a shingle among their first
-few. If those prefixes are made m - 1 longer, they must share m (Wang, Li and Feng, 2012). Each text
-chooses its own m, weighing the longer lists that it has to read against the candidates that it no
-longer has to verify. Size and position bounds (Xiao, Wang, Lin and Yu, 2008) prune further.
+few. Joining those prefixes, within size and position bounds (Xiao, Wang, Lin and Yu, 2008), gives
+the candidates. If the prefixes are made m - 1 longer, a similar pair must share m shingles there
+(Wang, Li and Feng, 2012). Each text chooses its own m from the estimated cost of its candidates, and
+only those that have so many matches are verified on their whole sets.
 
 Equal texts are joined once. Groups are found without listing the pairs in a crowd of near copies:
 texts are first compared with the most typical holder of each prefix shingle, and then only with
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelkin.functions.columns import computed_once
 from pixelkin.llm.arrays import as_lists, bounds_of
 from pixelkin.llm.frames import releasing_shuffles, spare_name
 from pixelkin.llm.shingles import CHUNK_BYTES, SharedShingles, describe_shingle_sets, text_digest
@@ -27,10 +29,7 @@ from pixelkin.operators.graph import connected_components
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
 
-MAX_MATCHES = 8
-
-# Verifying a candidate costs about as much as reading one list entry for every so many of its shingles.
-_SHINGLES_PER_ENTRY = 8
+MAX_MATCHES = 32
 
 _SETS_SCHEMA = "digest binary, size bigint, shingles array<bigint>, matches bigint, typicality double"
 
@@ -38,15 +37,16 @@ _SETS_SCHEMA = "digest binary, size bigint, shingles array<bigint>, matches bigi
 def required_matches(sets: SharedShingles, prefix_lengths: np.ndarray) -> np.ndarray:
     """For each text, the number of matches that makes its search cheapest, from 1 to ``MAX_MATCHES``.
 
-    ``prefix_lengths`` counts the shared shingles in the prefix that needs one match. If the lists of a prefix
-    have e entries and m matches are required, at most e / m texts are candidates.
+    ``prefix_lengths`` counts the shared shingles in the prefix that needs one match. Each further shingle is
+    sent along once and compared for each candidate. In return, if the lists of a prefix have e entries and
+    m matches are required, at most e / m candidates have to be verified.
     """
     bounds = np.searchsorted(sets.rows, np.arange(len(sets.sizes) + 1))
     entries_before = bounds_of(sets.frequencies - 1)
     matches = np.arange(1, MAX_MATCHES + 1)[:, None]
     ends = bounds[:-1] + np.maximum(prefix_lengths, 0) + matches - 1
     entries = entries_before[np.minimum(ends, bounds[1:])] - entries_before[bounds[:-1]]
-    costs = entries + entries / matches * sets.sizes / _SHINGLES_PER_ENTRY
+    costs = (matches - 1) * (1 + entries[0]) + np.minimum(entries[0], entries / matches) * sets.sizes
     return np.where(ends <= bounds[1:], costs, np.inf).argmin(axis=0) + 1
 
 
@@ -70,6 +70,24 @@ def _as_other(postings: DataFrame) -> DataFrame:
     return postings.toDF(*(name if name == "shingle" else f"other_{name}" for name in postings.columns))
 
 
+def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs with the columns that ``nodes`` has for ``node``, and for ``other_node`` as ``other_...``."""
+    return join_lookup(materialize(pairs, "pairs"), _as_other(nodes), ["other_node"]).join(nodes, "node")
+
+
+def _spare(least_share: Fraction) -> Column:
+    """How many of a set's shared shingles a partner may lack, if it must have ``least_share`` of the whole set."""
+    part, whole = least_share.as_integer_ratio()
+    return F.expr(f"int(size(shingles) - ({part} * size + {whole - 1}) div {whole})")
+
+
+def _postings(sets: DataFrame, least_share: Fraction) -> DataFrame:
+    """A row for each ``shingle`` of the one-match prefix, with the number ``remaining`` from it on."""
+    prefix = F.posexplode(F.slice("shingles", 1, F.greatest(_spare(least_share) + 1, F.lit(0))))
+    postings = sets.withColumn("shared", F.size("shingles")).select("*", prefix.alias("position", "shingle"))
+    return postings.withColumn("remaining", F.expr("bigint(shared - position)")).drop("shingles", "shared", "position")
+
+
 class JaccardJoin:
     """Links the texts whose shingle sets have an intersection of at least ``threshold`` times their union.
 
@@ -103,54 +121,45 @@ class JaccardJoin:
             self._sets = describe_shingle_sets(texts, total_bytes, shingle_words, describe, _SETS_SCHEMA, chunk_bytes)
         self._linkable = self._sets.where("matches > 0").drop("digest")
 
-    def _suffices(self, overlap: str, size: str = "size", other_size: str = "other_size") -> Column:
-        """Whether sets of these sizes are linked if they have so many shingles in common."""
+    def _suffices(self, overlap: str, other_size: str = "other_size") -> Column:
+        """Whether two sets are linked if they have so many shingles in common."""
         part, whole = self._threshold.as_integer_ratio()
-        return F.expr(f"{whole} * {overlap} >= {part} * ({size} + {other_size} - {overlap})")
-
-    def _postings(self, sets: DataFrame, least_share: Fraction, matches: str) -> DataFrame:
-        """A row for each shingle in the prefix that finds ``matches`` of any ``least_share`` of a set.
-
-        ``shared`` counts the set's shingles that are not its own, and ``remaining`` those from this one on.
-        """
-        part, whole = least_share.as_integer_ratio()
-        sized = sets.withColumn("shared", F.size("shingles").cast("bigint"))
-        sized = sized.withColumn("spare", F.expr(f"shared - ({part} * size + {whole - 1}) div {whole}"))
-        prefix = F.expr(f"posexplode(slice(shingles, 1, int(spare + {matches}))) AS (position, shingle)")
-        postings = sized.where("spare >= 0").select("*", prefix)
-        return postings.withColumn("remaining", F.expr("shared - position")).drop("shingles", "spare", "position")
-
-    def _probes(self, sets: DataFrame) -> DataFrame:
-        return self._postings(sets, self._threshold, "matches")
+        return F.expr(f"{whole} * {overlap} >= {part} * (size + {other_size} - {overlap})")
 
     def _verified(self, meetings: DataFrame) -> DataFrame:
-        """The links among the pairs that meet under as many prefix shingles as the probing text requires."""
-        # Each of a pair's first m common shingles is followed by all the others but at most m - 1.
-        most = "least(shared, other_shared, least(remaining, other_remaining) + matches - 1)"
-        counted = meetings.where(self._suffices(most)).groupBy("node", "other_node", "matches").count()
-        pairs = materialize(counted.where("count >= matches").select("node", "other_node"), "candidates")
-        sets = self._linkable.select("node", "size", "shingles")
-        compared = join_lookup(pairs, _as_other(sets), ["other_node"]).join(sets, "node")
-        compared = compared.withColumn("overlap", F.expr("bigint(size(array_intersect(shingles, other_shingles)))"))
+        """The links among the pairs that meet under a prefix shingle."""
+        # All the shingles that a pair has in common remain when it meets under the first of them.
+        candidates = meetings.where(self._suffices("least(remaining, other_remaining)")).select("node", "other_node")
+        spare = _spare(self._threshold)
+        longest = F.slice("shingles", 1, spare + MAX_MATCHES).alias("prefix")
+        prefixes = self._linkable.select("node", "matches", spare.alias("spare"), longest)
+        lengthened = [F.expr(f"slice({side}prefix, 1, int({side}spare + matches))") for side in ("", "other_")]
+        matched = _with_both(candidates.distinct(), prefixes)
+        matched = matched.where(F.size(F.array_intersect(*lengthened)) >= F.col("matches"))
+
+        compared = _with_both(matched.select("node", "other_node"), self._linkable.select("node", "size", "shingles"))
+        overlap = F.expr("bigint(size(array_intersect(shingles, other_shingles)))")
+        compared = compared.select("node", "other_node", "size", "other_size", computed_once(overlap).alias("overlap"))
         similarity = F.expr("overlap / (size + other_size - overlap)").alias("jaccard")
         return compared.where(self._suffices("overlap")).select("node", "other_node", similarity)
 
     def _links_to_leaders(self) -> DataFrame:
         """Some links, at a cost linear in the postings. They connect most of any crowd."""
-        probes = self._probes(self._linkable)
-        holder = F.struct("typicality", "node", "size", "shared", "remaining")
+        probes = _postings(self._linkable, self._threshold)
+        holder = F.struct("typicality", "node", "size", "remaining")
         leaders = probes.groupBy("shingle").agg(F.max(holder).alias("leader")).select("shingle", "leader.*")
         return self._verified(join_lookup(probes, _as_other(leaders), ["shingle"]).where("node != other_node"))
 
     def _links_between(self, sets: DataFrame) -> DataFrame:
         """Every link between two sets that differ in ``group``, once."""
         # Of a pair, the larger set probes. The smaller shares more of itself, and so needs a shorter prefix.
-        share_of_smaller = 2 * self._threshold / (1 + self._threshold)
-        indexed = _as_other(self._postings(sets, share_of_smaller, str(MAX_MATCHES)).drop("matches", "typicality"))
+        probes = _postings(sets, self._threshold)
+        indexed = _as_other(_postings(sets, 2 * self._threshold / (1 + self._threshold)))
         # Probes meet one row for each group under a shingle, so that their own group costs them one row.
-        lists = indexed.groupBy("shingle", "other_group").agg(F.min("other_size").alias("smallest"))
-        visits = join_lookup(self._probes(sets), lists, ["shingle"]).where("group != other_group AND smallest <= size")
-        visits = visits.where(self._suffices("least(shared, remaining + matches - 1)", other_size="smallest"))
+        bounds = F.min("other_size").alias("smallest"), F.max("other_remaining").alias("most_remaining")
+        visits = join_lookup(probes, indexed.groupBy("shingle", "other_group").agg(*bounds), ["shingle"])
+        hopeful = self._suffices("least(remaining, most_remaining)", other_size="smallest")
+        visits = visits.where("group != other_group AND smallest <= size").where(hopeful)
         meetings = visits.join(indexed, ["shingle", "other_group"])
         return self._verified(meetings.where("other_size < size OR other_size = size AND other_node < node"))
 
@@ -197,9 +206,8 @@ class JaccardJoin:
 
         Unlike :meth:`groups`, this grows with the square of a crowd of different near copies.
         """
-        links = materialize(self._links_between(self._linkable.withColumn("group", F.col("node"))), "links")
-        ids = self._texts.select("node", "id")
-        named = join_lookup(links, _as_other(ids), ["other_node"]).join(ids, "node")
+        links = self._links_between(self._linkable.withColumn("group", F.col("node")))
+        named = _with_both(links, self._texts.select("node", "id"))
         return named.selectExpr("least(id, other_id) AS class_a", "greatest(id, other_id) AS class_b", "jaccard")
 
     def deduplicated(self) -> DataFrame:
