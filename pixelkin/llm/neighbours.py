@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelkin.llm.arrays import expand
 from pixelkin.llm.hilbert import Curves
 from pixelkin.llm.prefix_sums import with_prefix_sums
 from pixelkin.operators.skew import hot_keys, split_hot_keys

@@ -14,7 +14,7 @@ from pyspark.errors import PythonException
 
 from pixelkin.llm import queries, warc
 from tests.llm.corpora import prose, run_sql, with_clashes
-from tests.support import assert_same_rows, frame, rows_of, stored_rows, write_folder
+from tests.support import assert_same_rows, frame, stored_rows, write_folder
 
 SCHEMA = "page_id bigint, url string, html string"
 TRICKY = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\né\0\r\n"
