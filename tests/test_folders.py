@@ -189,7 +189,8 @@ def test_verification(spark, folder, output, tmp_path):
 def test_hashes_made_elsewhere(spark, folder, output, tmp_path):
     folders.export_folder_csv(spark, folder, output, pattern=None)
     quality.import_csv_exports(spark, f"{output}/csv", str(tmp_path / "import"), indexed=False)
-    assert verification.verify_folder(spark, folder, str(tmp_path / "import/records")).counts == {"match": len(PICTURES)}
+    imported = verification.verify_folder(spark, folder, str(tmp_path / "import/records"))
+    assert imported.counts == {"match": len(PICTURES)}
 
     top, plain_csv, plain_parquet = slow.fast_file_hash(PICTURES["top.jpg"]), tmp_path / "list.csv", tmp_path / "list"
     with plain_csv.open("w", newline="") as file:
