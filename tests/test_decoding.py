@@ -103,3 +103,23 @@ def test_progressive_jpeg_gives_the_same_pixels(spark):
     output.close()
     assert b"\xff\xc2" in bytes(encoded.toByteArray())
     np.testing.assert_array_equal(*decode(spark, [bytes(encoded.toByteArray()), as_jpeg(spark, picture)]))
+
+
+def cmyk_jpeg(spark, inks: np.ndarray) -> bytes:
+    """A four-channel JPEG file. As in files from print software, it stores 255 for no ink."""
+    java, codecs, (height, width, _) = spark._jvm.java, spark._jvm.javax.imageio, inks.shape
+    carrier = png_file(height, width, 8, 6, [row.tobytes() for row in 255 - inks])
+    samples = codecs.ImageIO.read(java.io.ByteArrayInputStream(carrier)).getRaster()
+    writer, encoded = codecs.ImageIO.getImageWritersByFormatName("jpeg").next(), java.io.ByteArrayOutputStream()
+    output = codecs.stream.MemoryCacheImageOutputStream(encoded)
+    writer.setOutput(output)
+    writer.write(None, codecs.IIOImage(samples, None, None), None)
+    output.close()
+    return bytes(encoded.toByteArray())
+
+
+def test_cmyk_jpeg_gives_the_light_that_its_inks_leave(spark):
+    inks = noise(4, 6, 4).repeat(16, axis=0).repeat(16, axis=1)
+    wanted = (255.0 - inks[..., 2::-1]) * (255.0 - inks[..., 3:]) / 255
+    (found,) = decode(spark, [cmyk_jpeg(spark, inks)])
+    np.testing.assert_allclose(found, wanted, atol=3)
