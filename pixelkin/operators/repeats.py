@@ -5,26 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelkin.operators.crowds import number_nodes
 from pixelkin.operators.duplicates import COPY_RADIUS
 from pixelkin.operators.ordering import with_previous
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER
-from pixelkin.operators.similarity import both_ways, near_join
+from pixelkin.operators.similarity import near_join
 from pixelkin.operators.skew import ROWS_PER_PIECE
 from pixelkin.runtime import materialize
 
+_SIGHTING = "struct(hashed_at, record_id, is_new)"
 
-def _links(records: DataFrame, radius: int, hours: int) -> DataFrame:
-    """Different close hashes, both ways, that were seen within ``hours`` of each other and are not both old."""
-    spans = records.groupBy(*PICTURE_KEY).agg(
-        F.max("is_new").alias("is_new"),
-        F.min("hashed_at").alias("since"),
-        F.expr(f"max(hashed_at) + INTERVAL {hours} HOURS AS until"),
+
+def _close_spans(askers: DataFrame, records: DataFrame, radius: int, hours: int) -> DataFrame:
+    """Each asker with the ``first`` and ``last`` record in a period of each close hash that it may repeat.
+
+    Periods last ``hours`` and are part of the join key, so an asker meets only its own and the one before.
+    An old asker meets only the hashes that have a new record there.
+    """
+    period = F.expr(f"bigint(hashed_at - TIMESTAMP_NTZ'0001-01-01') div {3600 * hours}")
+    sighting = F.expr(_SIGHTING)
+    spans = records.groupBy(*PICTURE_KEY, period.alias("period")).agg(
+        F.min(sighting).alias("first"), F.max(sighting).alias("last"), F.max("is_new").alias("is_new")
     )
-    hashes = number_nodes(spans)
-    pairs = near_join(hashes, hashes.where("is_new"), radius, ["profile"])
-    overlapping = pairs.where("since_a <= until_b AND since_b <= until_a AND (NOT is_new_a OR node_a < node_b)")
-    return both_ways(overlapping.select("profile", "hash_a", "hash_b", "distance"))
+    audiences = F.expr("explode(if(is_new, array(true, false), array(true)))")
+    offered = materialize(spans, "spans").withColumn("is_new", audiences)
+    periods = F.explode(F.array(period - 1, period)).alias("period")
+    asking = askers.select(*PICTURE, "is_new", periods, sighting.alias("sighting"))
+    in_time = f"first_b < sighting_a AND last_b.hashed_at >= sighting_a.hashed_at - INTERVAL {hours} HOURS"
+    return near_join(asking, offered, radius, ["profile", "period", "is_new"]).where(f"distance > 0 AND {in_time}")
+
+
+def _questions(spans: DataFrame) -> DataFrame:
+    """Each asker under the hashes that may hold its best candidate.
+
+    Of the spans that end before the asker, only the best leaves a task. A span that goes on past the
+    asker does not tell which of its records came last before it, so each of those remains a question.
+    """
+    ongoing = F.expr("if(last_b > sighting_a, hash_b, NULL)")
+    ranking = F.expr("max(struct(-distance AS closeness, last_b, hash_b)) AS best")
+    best = spans.groupBy("profile", "sighting_a", ongoing).agg(ranking)
+    return best.selectExpr("profile", "best.hash_b AS hash", "sighting_a.*", "-best.closeness AS distance")
 
 
 def best_earlier_copies(candidates: DataFrame) -> DataFrame:
@@ -42,22 +61,22 @@ def earlier_copies(
     ``records`` are sound, and a candidate is returned only if one of its two records ``is_new``.
 
     Records are never paired with each other. Most find their answer in the previous record of their
-    own hash. At most one record per hash and period does not, and only those ask each linked hash
-    for its latest record before them.
+    own hash. At most one record per hash and period does not, and only those ask the best of the close
+    hashes for their latest record before them.
     """
+    if hours < 1:
+        raise ValueError("Copies must be looked for over at least one hour")
 
     def look_back(rows: DataFrame, is_sighting: str) -> DataFrame:
-        sighting = F.expr(f"if({is_sighting}, struct(hashed_at, record_id, is_new), NULL)")
+        sighting = F.expr(f"if({is_sighting}, {_SIGHTING}, NULL)")
         found = with_previous(rows, PICTURE_KEY, TIME_ORDER, sighting, "earlier", rows_per_piece)
         in_time = f"earlier.hashed_at >= hashed_at - INTERVAL {hours} HOURS"
         return found.withColumn("earlier", F.expr(f"if({in_time}, earlier, NULL)"))
 
     records = records.select(*PICTURE, *TIME_ORDER, "is_new", F.lit(0).alias("distance"))
     exact = materialize(look_back(records, "true"), "repeats")
-    askers = exact.where("earlier IS NULL").selectExpr("profile", "hash AS hash_a", *TIME_ORDER, "is_new")
-    asked = _links(records, radius, hours).join(askers, ["hash_a", "profile"])
-    questions = asked.withColumnRenamed("hash_b", "hash").select(records.columns)
-    near = look_back(materialize(records.union(questions), "timeline"), "distance = 0").where("distance > 0")
+    questions = _questions(_close_spans(exact.where("earlier IS NULL"), exact, radius, hours))
+    near = look_back(materialize(records.unionByName(questions), "timeline"), "distance = 0").where("distance > 0")
     found = exact.unionByName(near).where("earlier IS NOT NULL AND (is_new OR earlier.is_new)")
     return found.selectExpr(
         "record_id", "earlier.record_id AS earlier_record_id", "distance", "earlier.hashed_at AS earlier_hashed_at"
