@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ from pixelkin.operators.skew import ROWS_PER_PIECE, join_lookup
 from pixelkin.runtime import materialize, ship_package
 
 
-def _search_in_task(cluster: pa.Table, radius: int) -> pa.Table:
-    """Breadth-first search of one small cluster, whose hashes at hop 1 already have their ``entry_id``."""
+def _search_in_task(cluster: pa.Table, first_hop: int, radius: int) -> pa.Table:
+    """Breadth-first search of one small cluster, whose hashes at ``first_hop`` already have their ``entry_id``."""
     cluster = cluster.sort_by("entry_id")
     words = np.ascontiguousarray(hash_bytes(cluster["hash"]).view(np.uint64).T)
-    queue = [(row, 1, entry_id) for row, entry_id in enumerate(cluster["entry_id"].drop_null().to_pylist())]
+    queue = [(row, first_hop, entry_id) for row, entry_id in enumerate(cluster["entry_id"].drop_null().to_pylist())]
     waiting, waiting_words = np.arange(len(queue), len(cluster)), words[:, len(queue) :]
     # The queue stays ordered by hops and then by entry, so whoever reaches a hash first is the right one.
     for row, hops, entry_id in queue:
@@ -33,18 +34,20 @@ def _search_in_task(cluster: pa.Table, radius: int) -> pa.Table:
     return pa.table({"node": cluster["node"].take(rows), "hops": pa.array(hops, pa.int32()), "entry_id": entry_ids})
 
 
-def _search_by_joins(members: DataFrame, radius: int) -> DataFrame:
-    """The same search with one distributed join per hop, for clusters too large for a task."""
-    level, waiting = members.where("entry_id IS NOT NULL"), members.where("entry_id IS NULL")
-    levels = []
-    while True:
-        level = materialize(level.selectExpr("node", f"{len(levels) + 1} AS hops", "entry_id", *PICTURE), "level")
-        levels.append(level.drop(*PICTURE))
-        if level.isEmpty() or waiting.isEmpty():
-            return reduce(DataFrame.union, levels)
-        offers = least_neighbours(waiting, level, "entry_id", radius, ["profile"])
-        asked = materialize(waiting.select("node", *PICTURE).join(offers, "node", "left"), "asked")
-        level, waiting = asked.where("entry_id IS NOT NULL"), asked.where("entry_id IS NULL")
+def _search_clusters(members: DataFrame, first_hop: int, radius: int) -> DataFrame:
+    def search(cluster: pa.Table) -> pa.Table:
+        return _search_in_task(cluster, first_hop, radius)
+
+    clusters = members.selectExpr("component", "node", "unhex(hash) AS hash", "entry_id").groupBy("component")
+    return clusters.applyInArrow(search, "node bigint, hops int, entry_id bigint")
+
+
+def _step(frontier: DataFrame, waiting: DataFrame, radius: int) -> DataFrame:
+    """The ``waiting`` hashes with their ``component`` among each other, and the least ``entry_id`` one step away."""
+    waiting = waiting.select("node", *PICTURE)
+    starts = least_neighbours(waiting, frontier, "entry_id", radius, ["profile"]).drop("distance")
+    clustered = with_components(waiting, linking_edges(waiting, radius, ["profile"]))
+    return materialize(clustered.join(starts, "node", "left"), "members")
 
 
 def watchlist_reach(
@@ -53,23 +56,23 @@ def watchlist_reach(
     """Every recorded hash that steps of up to ``radius`` bits lead to from a watched hash.
 
     ``hops`` is the least number of steps, and ``entry_id`` the smallest entry that needs no more.
-    The hashes are clustered first. Clusters of up to ``hashes_per_task`` are then searched side by
-    side in one pass, however long their chains, and only larger ones hop by hop.
+
+    Each pass takes one step by a distributed join, clusters the hashes that were still waiting, and
+    finishes every cluster of up to ``hashes_per_task``, however long its chains. A crowd of near copies
+    is used up within a few steps, and what hung on it then falls apart into small clusters.
     """
     ship_package(log.sparkSession)
-    nodes = number_nodes(hash_counts(log))
-    starts = least_neighbours(nodes, usable_entries(watchlist), "entry_id", radius, ["profile"]).drop("distance")
-    clustered = with_components(nodes, linking_edges(nodes, radius, ["profile"]))
-    members = materialize(clustered.join(starts, "node", "left"), "members")
-    clusters = members.groupBy("component").agg(F.count("*").alias("size"), F.count("entry_id").alias("starts"))
-    touched = materialize(clusters.where("starts > 0").drop("starts"), "touched")
-    members, is_large = join_lookup(members, touched, ["component"]), F.col("size") > hashes_per_task
-
-    def search(cluster: pa.Table) -> pa.Table:
-        return _search_in_task(cluster, radius)
-
-    small = members.where(~is_large).selectExpr("component", "node", "unhex(hash) AS hash", "entry_id")
-    reached = small.groupBy("component").applyInArrow(search, "node bigint, hops int, entry_id bigint")
-    if not touched.where(is_large).isEmpty():
-        reached = reached.union(_search_by_joins(materialize(members.where(is_large), "large"), radius))
-    return nodes.join(reached, "node").select(*PICTURE, "hops", "entry_id", "records")
+    nodes, is_large = number_nodes(hash_counts(log)), F.col("size") > hashes_per_task
+    frontier, waiting, reached = usable_entries(watchlist), nodes, []
+    for hop in count(1):
+        members = _step(frontier, waiting, radius)
+        clusters = members.groupBy("component").agg(F.count("*").alias("size"), F.count("entry_id").alias("starts"))
+        touched = materialize(clusters.where("starts > 0").drop("starts"), "touched")
+        members = join_lookup(members, touched, ["component"])
+        reached.append(_search_clusters(members.where(~is_large), hop, radius))
+        if touched.where(is_large).isEmpty():
+            break
+        large = materialize(members.where(is_large), "large")
+        frontier, waiting = large.where("entry_id IS NOT NULL"), large.where("entry_id IS NULL")
+        reached.append(frontier.select("node", F.lit(hop).alias("hops"), "entry_id"))
+    return nodes.join(reduce(DataFrame.union, reached), "node").select(*PICTURE, "hops", "entry_id", "records")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
-from pixelkin.operators import crowds
+from pixelkin.operators import crowds, reach
 from pixelkin.operators.reach import watchlist_reach
 from pixelkin.plans import plain_sql
 from pixelkin.sources.tables import read_table
@@ -81,3 +82,20 @@ def test_reach_through_a_crowd_and_along_a_chain(spark, nodes, tmp_path, hashes_
     wanted = run_sql(plain_sql("watchlist_reach"), data_dir)
     assert wanted.num_rows > 700 and max(wanted["hops"].to_pylist()) >= 100
     assert_same_rows(watchlist_reach(*tables, hashes_per_task=hashes_per_task), wanted)
+
+
+def test_a_chain_that_hangs_on_a_crowd_takes_no_pass_per_hop(spark, tmp_path, monkeypatch):
+    rng, chain = random.Random(2), [random_hash(0)]
+    for _ in range(60):
+        chain += scatter(rng, chain[-1], 1, [14])
+    hashes = chain + scatter(rng, chain[0], 300, [3])
+    data_dir = write_tables(
+        tmp_path,
+        hash_records=[record(number, hash) for number, hash in enumerate(hashes)],
+        watched_hashes=[(1, "fast", flip(chain[0], range(14)))],
+    )
+    monkeypatch.setattr(reach, "linking_edges", passes := Mock(wraps=crowds.linking_edges))
+    tables = (read_table(spark, data_dir, name) for name in ("hash_records", "watched_hashes"))
+    wanted = run_sql(plain_sql("watchlist_reach"), data_dir)
+    assert_same_rows(watchlist_reach(*tables, hashes_per_task=100), wanted)
+    assert max(wanted["hops"].to_pylist()) > 50 and passes.call_count == 3
