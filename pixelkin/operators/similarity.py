@@ -29,8 +29,8 @@ WORDS = [f"w{index}" for index in range(WORD_COUNT)]
 # A side with at most this many postings, of around 100 bytes each, is broadcast instead of shuffled.
 MAX_BROADCAST_POSTINGS = 200_000
 
-# Bare bucket numbers are 8 bytes each, so this many times more of them can be broadcast.
-_BUCKETS_PER_POSTING = 25
+# The 64-bit words of a bitmap are far smaller than postings, so this many times more of them can be broadcast.
+_BITMAP_WORDS_PER_POSTING = 20
 
 # Larger buckets are cut into tiles, so that no task compares more than this many rows squared per bucket.
 TILE_SIDE = 2_048
@@ -185,10 +185,17 @@ class MaskJoin:
         return [a.repartition(tasks, *keys).hint("merge"), b.repartition(tasks, *keys)], keys
 
     def _thinned(self, side: Postings, other: Postings) -> DataFrame:
-        """If ``other`` is far smaller, only the postings in its buckets, so that a lookup shuffles no whole index."""
-        if other.count > min(_BUCKETS_PER_POSTING * self.max_broadcast, side.count / 10):
+        """If ``other`` is far smaller, little but the postings in its buckets, so that no whole index is shuffled.
+
+        The buckets are broadcast as a bitmap of fixed size. By default, 16 million of them let 6% of the rest through.
+        """
+        words = _BITMAP_WORDS_PER_POSTING * self.max_broadcast
+        if other.count >= min(64 * words, side.count / 10):
             return side.rows
-        return side.rows.join(F.broadcast(other.rows.select("bucket")), "bucket", "left_semi")
+        word_no, bit = F.expr(f"shiftright(bucket, 6) % {words}"), F.expr("shiftleft(1L, int(bucket & 63))")
+        bitmap = other.rows.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bit).alias("_word"))
+        is_set = (word_no == F.col("_word_no")) & (bit.bitwiseAND(F.col("_word")) != 0)
+        return side.rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
     def _at_first_shared_mask(self, close: DataFrame) -> DataFrame:
         # Made by a generator, these columns keep the tests below from being merged into the join condition.
