@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelkin.operators.ordering import with_row_number
 from pixelkin.operators.skew import ROWS_PER_PIECE
+from pixelkin.runtime import materialize
+
+
+def _lowest_tickets(tickets: DataFrame, n: int, population: int) -> DataFrame:
+    """The tickets below a cut that leaves a few more than ``n``. In the rare case that fewer are left, it is raised."""
+    expected = n + 6 * math.sqrt(n)
+    while expected < population:
+        cut = f"{int(expected * 2**128) // population:032x}"
+        hopeful = materialize(tickets.where(F.col("_ticket") < cut), "tickets")
+        if hopeful.count() >= n:
+            return hopeful
+        expected *= 2
+    return tickets
 
 
 def sample_exact(
@@ -39,5 +54,6 @@ def sample_exact(
         winners = tickets.orderBy(*order).limit(n)
         drawn = winners.withColumn("draw_no", F.row_number().over(Window.partitionBy("population").orderBy(*order)))
     else:
-        drawn = with_row_number(tickets, ["population"], order, "draw_no", rows_per_piece).where(f"draw_no <= {n}")
+        hopeful = _lowest_tickets(tickets, n, population)
+        drawn = with_row_number(hopeful, ["population"], order, "draw_no", rows_per_piece).where(f"draw_no <= {n}")
     return drawn.select(F.col("draw_no").cast("int"), *rows.columns, "population")
