@@ -126,7 +126,7 @@ class RecentCopies:
     """Flags each record that repeats, within ``radius`` bits, a picture from the preceding ``hours``.
 
     A record's answer is the best of its candidates, and a batch can only add candidates. So each batch
-    searches just the links of its own hashes, in both directions of time, and the table keeps the best.
+    searches just around its own records, in both directions of time, and the table keeps the best.
     """
 
     def __init__(self, spark: SparkSession, output: str, radius: int = COPY_RADIUS, hours: int = 24):
