@@ -79,6 +79,12 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     _report(job.table, {"commits": job.run()})
 
 
+def _deduplicate(spark: SparkSession, options: Options) -> None:
+    """Copy a Parquet image table without its near copies, keeping the largest version of each picture."""
+    result = quality.deduplicate_images(spark.read.parquet(options.table), options.output, options.radius)
+    _report(StoredTable(spark, f"{options.output}/images"), result.counts)
+
+
 def _watch(spark: SparkSession, options: Options) -> None:
     """Hash the files that are new in a folder; with --interval, keep doing so."""
     job = NewFileHasher(spark, options.output, _hasher(options))
@@ -176,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("backfill", _backfill, "table output", profile="standard")
     option("--commits", type=int, default=16)
     option("--split-by", default="image_id", help="the column that the table is partitioned or sorted by")
+    option = command("deduplicate", _deduplicate, "table output")
+    option("--radius", type=int, default=duplicates.EDIT_RADIUS, help="most differing bits of a near copy")
     option = command("watch", _watch, "folder output", pattern="*.jpg", profile="fast")
     option("--interval", help='time between sweeps, such as "5 minutes"')
     command("store-expected", _store_expected, "folder expected", pattern=None, profile="fast")

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelkin.filesystem import write_report
+from pixelkin.functions.images import is_valid_image
 from pixelkin.operators.duplicates import EDIT_RADIUS
 from pixelkin.operators.hashing import check_images, map_legacy_hashes
+from pixelkin.operators.keepers import choose_images
 from pixelkin.operators.records import check_records, check_watchlist
 from pixelkin.operators.search import watchlist_matches
 from pixelkin.operators.verification import count_statuses
@@ -17,6 +19,9 @@ from pixelkin.runtime import materialize
 from pixelkin.sources.exports import read_csv_exports, read_listings
 from pixelkin.sources.stored import StoredTable
 
+# Bounds the dropped ids that are broadcast, at about 32 bytes each.
+MAX_BROADCAST_IDS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -52,6 +57,22 @@ def migrate_hashes(images: DataFrame, output: str) -> Validation:
     return _count(mapped, output)
 
 
+def deduplicate_images(images: DataFrame, output: str, radius: int = EDIT_RADIUS) -> Validation:
+    """Store the largest version of each picture, unchanged, in ``images``, and what replaces the others in ``dropped``.
+
+    Invalid rows are quarantined. Pixels are shuffled only if there are too many dropped ids to broadcast.
+    """
+    spark, decisions = images.sparkSession, materialize(choose_images(images, radius), "decisions")
+    dropped = decisions.where("status = 'dropped'").drop("status")
+    ids = dropped.select("image_id")
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge")
+    kept = images.where(is_valid_image("image")).join(ids, "image_id", "left_anti").to(images.schema)
+    StoredTable(spark, f"{output}/dropped").replace(dropped)
+    quarantine(spark, output).replace(check_images(images).where("status != 'ok'").drop("pixels"))
+    StoredTable(spark, f"{output}/images", settings={"radius": radius}).replace(kept)
+    return _count(decisions, output)
+
+
 def clean_hash_log(log: DataFrame, output: str) -> Validation:
     """Store each sound record once in ``records``, and quarantine the others with their raw values."""
     spark = log.sparkSession

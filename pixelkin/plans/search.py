@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelkin.jobs import quality
 from pixelkin.jobs.index import HashIndex
-from pixelkin.jobs.quality import screen_hash_log
 from pixelkin.operators import duplicates, reach, search
 from pixelkin.operators.hashing import hash_images
 from pixelkin.operators.records import distinct_hashes, sound_deliveries, sound_records
@@ -32,6 +32,12 @@ def reoriented_image_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.reoriented_image_pairs(read_images(spark, data_dir))
 
 
+def deduplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the collection without its near copies, and say which kept picture stands for each picture."""
+    images = read_table(spark, data_dir, "pixel_images")
+    return quality.deduplicate_images(images, scratch_path(spark, "deduplicated")).rows
+
+
 def nearest_images_to_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pictures most like each probe."""
     collection = materialize(hash_images(read_images(spark, data_dir), on_error="drop"), "hashes")
@@ -80,7 +86,7 @@ def match_new_against_index(spark: SparkSession, data_dir: str, new_from: str =
 def watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record within 31 bits of a watched hash."""
     watchlist = read_table(spark, data_dir, "watched_hashes")
-    return screen_hash_log(read_log(spark, data_dir), watchlist, scratch_path(spark, "watchlist"))
+    return quality.screen_hash_log(read_log(spark, data_dir), watchlist, scratch_path(spark, "watchlist"))
 
 
 def watchlist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
