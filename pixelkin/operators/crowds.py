@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelkin.operators.cores import IN_CORE, bucket_centres, core_contenders
 from pixelkin.operators.graph import connected_components
 from pixelkin.operators.masks import choose_masks
 from pixelkin.operators.similarity import WORDS, MaskJoin, Postings, as_hex, flip_signs, side_words
@@ -104,33 +105,53 @@ def least_neighbours(
     return best(rest, so_far.toDF("node_a", f"{value}_b", "distance"))
 
 
+def _crowded(postings: Postings, centres: DataFrame, condition: str) -> Postings:
+    """The postings of hot buckets that meet a ``condition`` on their bucket's centre."""
+    return postings.filtered(lambda rows: rows.join(F.broadcast(centres), "bucket").where(condition)[rows.columns])
+
+
 def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = (), least_distance: int = 0) -> DataFrame:
     """``(*by, hash, match_hash, distance, *ties)``: the closest offered hash in reach of each different asker.
 
-    Of equally close ones, that with the smallest ``ties`` columns wins, then the smallest hash. The
-    elders settle nobody here, but they bound each answer, so the rest of a crowd is only compared
-    and hardly any of it leaves the join.
+    Of equally close ones, that with the smallest ``ties`` columns wins, then the smallest hash. A
+    ``least_distance`` of 1 leaves out the asker's own hash. Two hashes in the core of a hot bucket never
+    meet there (see :mod:`pixelkin.operators.cores`). The elders bound the answers of those on its fringe,
+    which meet the whole bucket, so that hardly any of their pairs leave the join.
     """
+    if least_distance not in (0, 1):
+        raise ValueError(f"least_distance must be 0 or 1, not {least_distance}")
     join, rows = offered.join, askers.count()
+    match = [f"{word} AS {name}" for word, name in zip(flip_signs(side_words("b")), WORDS)]
+    ranking = ", ".join(["distance", *(f"{name}_b AS {name}" for name in ties), *match])
 
-    def in_reach(asking: DataFrame, among: Postings, repeats: bool = False) -> DataFrame:
-        postings = join.post(asking, rows, among.count // len(join.masks))
-        return join.pairs(postings, among, repeats=repeats).where(f"distance >= {least_distance}")
+    def post(asking: DataFrame, among: Postings) -> Postings:
+        return join.post(asking, rows, among.count // len(join.masks))
+
+    def offers(pairs: DataFrame, *carried: str) -> DataFrame:
+        in_reach = pairs.where(F.col("distance").between(least_distance, join.radius))
+        return in_reach.selectExpr(*side_words("a"), *join.by, *carried, f"struct({ranking}) AS offer")
+
+    def best(*offer_tables: DataFrame) -> DataFrame:
+        every = reduce(DataFrame.union, offer_tables)
+        return every.groupBy(every.drop("offer").columns).agg(F.min("offer").alias("offer"))
 
     if offered.hot_buckets is None:
-        pairs = in_reach(askers, offered)
+        nearest = best(offers(join.pairs(post(askers, offered), offered)))
     else:
-        askers = number_nodes(askers)
-        met = in_reach(askers, join.stored(_elders(offered, F.xxhash64(*WORDS))), repeats=True)
-        bounds = met.groupBy(F.col("node_a").alias("node")).agg(F.min("distance").alias("bound"))
-        bounded = materialize(askers.join(bounds, "node", "left").fillna({"bound": join.radius}), "bounded")
-        pairs = in_reach(bounded, offered).where("distance <= bound_a")
+        askers, elders = number_nodes(askers), join.stored(_elders(offered, F.xxhash64(*WORDS)))
+        centres, asking = materialize(bucket_centres(elders.rows), "centres"), post(askers, elders)
+        inside = core_contenders(asking, offered, centres, ties)
+        met = join.pairs(_unsettled(asking, centres, IN_CORE), elders, repeats=True)
+        so_far = materialize(best(offers(inside, "node_a"), offers(met, "node_a")), "so-far")
+
+        bounded = askers.join(so_far.selectExpr("node_a AS node", "offer.distance AS bound"), "node", "left")
+        asking = post(materialize(bounded.fillna({"bound": join.radius}), "bounded"), offered)
+        to_fringe = join.pairs(_crowded(asking, centres, IN_CORE), _crowded(offered, centres, f"NOT {IN_CORE}"))
+        rest = join.pairs(_unsettled(asking, centres, IN_CORE), offered).unionByName(to_fringe)
+        nearest = best(offers(rest.where("distance <= bound_a")), so_far.drop("node_a"))
 
-    match = [f"{word} AS {name}" for word, name in zip(flip_signs(side_words("b")), WORDS)]
-    ranking = ", ".join(["distance", *(f"{name}_b AS {name}" for name in ties), *match])
-    best = pairs.groupBy(*side_words("a"), *join.by).agg(F.expr(f"min(struct({ranking})) AS best"))
     hashes = f"{as_hex(side_words('a'))} AS hash", f"{as_hex(flip_signs(WORDS))} AS match_hash"
-    return best.select("*", "best.*").selectExpr(*join.by, *hashes, "distance", *ties)
+    return nearest.select("*", "offer.*").selectExpr(*join.by, *hashes, "distance", *ties)
 
 
 def nearest_neighbours(

@@ -81,6 +81,11 @@ def side_words(side: str) -> list[str]:
     return [f"{word}_{side}" for word in WORDS]
 
 
+def bits_apart(words: Sequence[str], other_words: Sequence[str]) -> str:
+    """SQL: the distance of two hashes."""
+    return " + ".join(f"bit_count({word} ^ {other})" for word, other in zip(words, other_words))
+
+
 def flip_signs(words: Sequence[str]) -> list[str]:
     """SQL: the words with their sign bits flipped, so that they sort as the hex digits do. Its own inverse."""
     return [f"({word} ^ shiftleft(1L, 63))" for word in words]
@@ -146,7 +151,7 @@ class MaskJoin:
             rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))
             for rows, side in zip(sides, "ab")
         )
-        distance = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in WORDS)
+        distance = bits_apart(side_words("a"), side_words("b"))
         close = side_a.join(side_b, keys).where(f"{distance} <= {self.radius} AND {_a_before_b() if ordered else True}")
         carried = [name for name in close.columns if name not in keys and name[:-2] not in (*WORDS, *self.by)]
         # Reading the same columns from both sides lets a self-join shuffle its postings only once.
