@@ -26,6 +26,14 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` places lies in any of some half-open spans."""
+    order = np.argsort(starts, kind="stable")
+    edges = np.full(2 * len(starts) + 2, size)
+    edges[0], edges[1:-1:2], edges[2:-1:2] = 0, starts[order], ends[order]
+    return np.repeat(np.arange(len(edges) - 1) & 1 == 1, np.diff(np.maximum.accumulate(edges)))
+
+
 def count_pairs(owners: np.ndarray, items: np.ndarray, item_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different ``(owner, item)`` pairs in ascending order, and how often each occurs."""
     keys = np.sort(owners * item_count + items)

@@ -25,6 +25,11 @@ def clean_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def words_sha256(text: Column | str) -> Column:
+    """The SHA-256, in hex, of a text's words joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def spare_name() -> str:
     """A name for a working column that no caller's column has."""
     return f"_{uuid.uuid4().hex}"

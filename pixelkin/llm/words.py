@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pixelkin.llm.arrays import bounds_of, expand, portions, scramble
+from pixelkin.llm.arrays import bounds_of, covered, expand, portions, scramble
 
 # Working arrays take some tens of times the size of the text that they describe.
 SLICE_BYTES = 1 << 20
@@ -80,6 +80,15 @@ class Words:
         np.add.at(sums, word, scramble(rest + skipped.astype(np.uint64)))
         return scramble(sums)
 
+    def spelled(self) -> pa.Array:
+        """The bytes of each word."""
+        inside = covered(self.starts, self.starts + self.lengths, len(self.data))
+        return _byte_strings(self.data[inside], bounds_of(self.lengths))
+
+    def numbered(self) -> np.ndarray:
+        """A small number for each word, which two words share exactly if their bytes are equal."""
+        return self.spelled().dictionary_encode().indices.to_numpy().astype(np.int64)
+
     def packed(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """The first eight bytes, at most, of each span as one integer."""
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
@@ -90,6 +99,10 @@ class Words:
         return np.bincount(self.rows, values, len(self.counts))
 
 
+def _byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds.astype("i4"), data))])
+
+
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes, with a space after each text and eight at the end, and where each text ends. Null is empty."""
     spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" ")
@@ -116,6 +129,26 @@ def split_terms(texts: pa.Array) -> Words:
     return _runs(data, bounds, character_kinds(data) & (LETTER | DIGIT) != 0)
 
 
+def split_alphanumeric(texts: pa.Array) -> Words:
+    """The runs of ASCII letters, digits and any characters beyond ASCII, with A to Z in lower case."""
+    data, bounds = _joined(pc.ascii_lower(texts))
+    return _runs(data, bounds, (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10))
+
+
+def cut_spans(texts: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts without some spans of their ``words``, which are numbered through all texts and may overlap.
+
+    A word takes the white space before it along. All other bytes stay as they are.
+    """
+    text_bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
+    cut, word_ends = np.flatnonzero(covered(starts, ends, len(words.starts))), words.starts + words.lengths
+    gaps = np.where(words.positions[cut] > 0, word_ends[cut - 1], text_bounds[words.rows[cut]])
+    kept = ~covered(gaps, word_ends[cut], text_bounds[-1])
+    kept[text_bounds[1:] - 1] = False
+    lost = np.bincount(words.rows[cut], word_ends[cut] - gaps, len(texts)).astype(np.int64)
+    return _byte_strings(words.data[: len(kept)][kept], bounds_of(np.diff(text_bounds) - 1 - lost)).view(pa.string())
+
+
 def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive word hashes, by its first word. Empty if there are fewer."""
     count = max(len(hashes) - size + 1, 0)

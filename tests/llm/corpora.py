@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import re
 from collections.abc import Iterable
 
 import duckdb
@@ -22,6 +24,7 @@ SYLLABLES = {
 CLASHING_NAMES = """
     id key size score keep predicted lang_pred language digest node group row count pattern leaks contaminated
     item_id epoch n_words taken tokens words paragraph document capture sha1 copy entry vector rank _piece _range
+    runs collapsed start length anchor copies first_id n_removed kept_text weight position digit block text_hash
 """.split()
 
 
@@ -42,6 +45,14 @@ def edited(text: str, changes: int, seed) -> str:
     return " ".join(words)
 
 
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     """Add columns that an operator must neither read nor trip over."""
     clashes = {name: F.create_map(F.lit(1), F.lit(2)) for name in CLASHING_NAMES if name not in rows.columns}
