@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from pixelkin.llm import warc
 from pixelkin.llm.decontamination import Decontaminator, question_and_answer
+from pixelkin.llm.frames import words_sha256
+from pixelkin.llm.importance import ImportanceResampler
 from pixelkin.llm.jaccard import JaccardJoin
 from pixelkin.llm.language import LanguageIdentifier, PieceVocabulary
 from pixelkin.llm.licenses import LicenseClassifier
 from pixelkin.llm.mixing import SourceMix, cycled_weights
 from pixelkin.llm.neighbours import CurveSearch
+from pixelkin.llm.periodic import run_report
 from pixelkin.llm.quality import QualityClassifier
+from pixelkin.llm.substrings import RepeatedPassages
 from pixelkin.llm.tokens import TokenCounter
 from pixelkin.llm.toxicity import ToxicityClassifier
 from pixelkin.llm.vocabularies import vocabulary_file
@@ -25,6 +29,24 @@ from pixelkin.sources.tables import table_path
 
 CONTEXT_TOKENS = 512
 
+# What substring_dedup returns, in plain DuckDB SQL that spells every window out.
+SUBSTRING_DEDUP_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+starts AS (
+    SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
+           unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)]) AS passage
+    FROM texts),
+repeats AS (SELECT doc_id, start FROM starts QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 50)) AS place FROM repeats),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM places ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -110,3 +132,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a benchmark item has leaked into each document, and which."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return decontaminator(spark, data_dir).report(docs).drop("text")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many periodic runs every document has, its longest one, and digests of them and of what they leave."""
+    return run_report(read_table(spark, data_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to 50-word passages of earlier ones, and a digest of the rest."""
+    cleaned = RepeatedPassages(read_table(spark, data_dir, "documents").select("doc_id", "text"), 50).deduplicated()
+    return cleaned.select("doc_id", "n_words", "n_removed", words_sha256("kept_text").alias("kept_sha256"))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is in the tenth that is drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    resampler = ImportanceResampler.fit(docs, read_table(spark, data_dir, "benchmark"), max_ngram=1, buckets=10_000)
+    drawn = resampler.draw(docs, share=0.1, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
