@@ -45,6 +45,13 @@ def pictures(images: pa.StructArray) -> Iterator[np.ndarray | None]:
         yield pixels.reshape(height, width, channels) if valid else None
 
 
+def oriented_pictures(structs: pa.StructArray) -> Iterator[tuple[np.ndarray, int | None] | None]:
+    """As :func:`pictures`, each with the ``orientation`` that its image has as a further field."""
+    (orientations,) = _fields(structs, "orientation")
+    for picture, orientation in zip(pictures(structs), orientations.to_pylist()):
+        yield None if picture is None else (picture, orientation)
+
+
 def planes(structs: pa.StructArray) -> Iterator[np.ndarray | None]:
     """Each plane as a ``height x width`` array of doubles, or None if it is not valid."""
     *sizes, lists = _fields(structs, "height", "width", "luma")

@@ -2,12 +2,14 @@
 
 Spark's ``image`` source uses the JDK's image readers, but only on files that it lists itself, and
 it passes over empty files and names that start with ``.`` or ``_``. ``DecodeImage.java`` offers the
-same readers as a column function, which also serves path tables, samples and streams of bytes. It
-is compiled on first use by the compiler that ships with Spark, so there is no build step.
+same readers as a column function, which also serves path tables, samples and streams of bytes. Two
+more classes read a file's header and resize a huge picture as it is decoded, so that encoded bytes never
+travel to Python. All are compiled on first use by the compiler that ships with Spark: there is no build step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from importlib import resources
 
 from py4j.java_gateway import JavaObject
@@ -17,29 +19,50 @@ from pyspark.sql import functions as F
 from pixelkin.functions.batches import IMAGE_TYPE
 from pixelkin.runtime import once_per_application, write_archive
 
-DECODE_FUNCTION = "decode_image"
+# Each source may use those before it.
+_SOURCES = ("DecodeImage.java", "DecodeResized.java", "ReadHeader.java")
+
+# The SQL functions, with their classes and result types.
+_FUNCTIONS = {
+    "decode_image": ("DecodeImage", IMAGE_TYPE),
+    "decode_image_within": ("DecodeImage$Within", IMAGE_TYPE),
+    "decode_image_resized": ("DecodeResized", IMAGE_TYPE),
+    "image_header": ("ReadHeader", "struct<format:string,colours:string,orientation:int>"),
+}
 
 # Settings are copied to a cloned session just as functions are, and reading one does not start a metastore.
 _REGISTERED = "pixelkin.decoder.registered"
 
 
 @once_per_application
-def _decoder(spark: SparkSession) -> JavaObject:
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("DecodeImage.java").read_text())
-    classes = [(f"{name.replace('.', '/')}.class", bytes(code)) for name, code in compiler.getBytecodes().items()]
+def _class_loader(spark: SparkSession) -> JavaObject:
+    loader, classes = None, []
+    for source in _SOURCES:
+        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        if loader is not None:
+            compiler.setParentClassLoader(loader)
+        compiler.cook(resources.files(__package__).joinpath(source).read_text())
+        classes += [(f"{name.replace('.', '/')}.class", bytes(code)) for name, code in compiler.getBytecodes().items()]
+        loader = compiler.getClassLoader()
     spark._jsc.addJar(write_archive(spark, "jar", classes))
-    return compiler.getClassLoader().loadClass("pixelkin.DecodeImage").newInstance()
+    return loader
 
 
 def register_decoder(spark: SparkSession) -> None:
-    """Give the session the SQL function ``decode_image(content)``."""
+    """Give the session this module's functions, such as ``decode_image(content)`` and ``image_header(content)``."""
     if spark.conf.get(_REGISTERED, None) is None:
-        image_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(IMAGE_TYPE)
-        spark._jsparkSession.udf().register(DECODE_FUNCTION, _decoder(spark), image_type)
+        for name, (class_name, result) in _FUNCTIONS.items():
+            function = _class_loader(spark).loadClass(f"pixelkin.{class_name}").newInstance()
+            result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(result)
+            spark._jsparkSession.udf().register(name, function, result_type)
         spark.conf.set(_REGISTERED, "true")
 
 
+def _call(name: str, spark: SparkSession | None, *arguments: Column | str) -> Column:
+    register_decoder(spark or SparkSession.active())
+    return F.call_function(name, *arguments)
+
+
 def decode_image(content: Column | str, spark: SparkSession | None = None) -> Column:
     """The image in ``content``, or null for null, empty, cut-off or foreign bytes.
 
@@ -47,5 +70,40 @@ def decode_image(content: Column | str, spark: SparkSession | None = None) -> Co
     The bytes decide the format. Orientation metadata is ignored. ``spark`` is the session that the
     column will be used in, if not the active one.
     """
-    register_decoder(spark or SparkSession.active())
-    return F.call_function(DECODE_FUNCTION, content)
+    return _call("decode_image", spark, content)
+
+
+def decode_within(content: Column | str, most_pixels: int, spark: SparkSession | None = None) -> Column:
+    """As :func:`decode_image`, but of a picture with more than ``most_pixels`` only the sizes are read."""
+    return _call("decode_image_within", spark, content, F.lit(most_pixels).cast("bigint"))
+
+
+def decode_resized(
+    content: Column | str,
+    size: Sequence[Column],
+    new_size: Sequence[Column],
+    *,
+    bicubic: bool,
+    band_pixels: int,
+    spark: SparkSession | None = None,
+) -> Column:
+    """The picture of that ``size``, a height and a width, resized as it is decoded in bands of ``band_pixels``.
+
+    The filter is that of a thumbnail if ``bicubic``, else bilinear. A reader starts at the top of the file for
+    each band, so n bands cost about n / 2 decodings. A picture of 2 ** 31 pixels has its sizes but null data.
+    """
+    options = F.lit(bicubic), F.lit(band_pixels).cast("bigint")
+    return _call("decode_image_resized", spark, content, F.struct(*size), F.struct(*new_size), *options)
+
+
+def image_header(content: Column | str, spark: SparkSession | None = None) -> Column:
+    """``struct<format, colours, orientation>`` of a ``jpeg`` or ``png`` file, else null. No pixel is decoded.
+
+    Colours are stored as ``grey``, ``palette``, ``rgb`` or ``cmyk``. Without a valid EXIF tag, orientation is null.
+    """
+    return _call("image_header", spark, content)
+
+
+def exif_orientation(content: Column | str, spark: SparkSession | None = None) -> Column:
+    """The file's EXIF orientation from 1 to 8. It is 1 if the tag is absent, damaged or out of range."""
+    return F.coalesce(image_header(content, spark)["orientation"], F.lit(1))

@@ -9,18 +9,20 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column
 
-from pixelkin.functions import kernels
+from pixelkin.functions import kernels, legacy
 from pixelkin.functions.batches import TEXT, TEXTS, map_values, pictures, planes
 from pixelkin.functions.images import DEFAULT_MAX_SIDE, require_edit
 
 PROFILES = ("standard", "fast")
 BASELINES = ("average", "difference")
+LEGACY_PROFILES = {"legacy-compiled": legacy.standard_result, "legacy-fast": legacy.fast_result}
+ALL_PROFILES = (*PROFILES, *BASELINES, *LEGACY_PROFILES)
 
 # Whether left and right are swapped, and the clockwise quarter turns after that. The first changes nothing.
 ORIENTATIONS = [(mirrored, turns) for mirrored in (False, True) for turns in range(4)]
 
 
-def require_profile(profile: str, choices: Sequence[str] = PROFILES + BASELINES) -> str:
+def require_profile(profile: str, choices: Sequence[str] = ALL_PROFILES) -> str:
     if profile not in choices:
         raise ValueError(f"Unknown hash profile {profile!r}; choose from {', '.join(choices)}")
     return profile
@@ -33,6 +35,7 @@ class Hasher:
     ``profile``
         ``standard`` and ``fast`` compare low cosine frequencies with their median, and differ in
         rounding, blur and sampling. ``average`` and ``difference`` are simple baselines.
+        ``legacy-compiled`` and ``legacy-fast`` are those of :mod:`pixelkin.functions.legacy`, whose sizes are fixed.
     ``hash_size``
         The hash has ``hash_size ** 2`` bits.
     ``max_side``
@@ -50,6 +53,9 @@ class Hasher:
             raise ValueError(f"hash_size must be from 2 to {kernels.FREQUENCIES}, not {self.hash_size}")
         if self.max_side is not None and self.max_side < 1:
             raise ValueError(f"max_side must be at least 1, not {self.max_side}")
+        resized = (self.hash_size, self.max_side) != (kernels.FREQUENCIES, DEFAULT_MAX_SIDE)
+        if resized and self.profile in LEGACY_PROFILES:
+            raise ValueError(f"The {self.profile} profile has a fixed hash_size and max_side")
 
     def full_size(self) -> Hasher:
         """This hasher, if it makes the 256 bits that bit text and similarity searches need."""
@@ -63,6 +69,8 @@ FAST = Hasher("fast", max_side=None)
 FAST_FILE = Hasher("fast")
 AVERAGE = Hasher("average", max_side=None)
 DIFFERENCE = Hasher("difference", max_side=None)
+LEGACY_COMPILED = Hasher("legacy-compiled")
+LEGACY_FAST = Hasher("legacy-fast")
 
 # The usual settings of each profile for pictures that are already decoded.
 HASHERS = {hasher.profile: hasher for hasher in (STANDARD, FAST, AVERAGE, DIFFERENCE)}
@@ -87,11 +95,15 @@ def _coefficients(picture: np.ndarray, profile: str) -> np.ndarray:
     return kernels.standard_coefficients(kernels.luma(picture))
 
 
-def hash_picture(picture: np.ndarray, hashers: Sequence[Hasher]) -> list[str]:
-    """One hash per hasher. Hashers that would transform the same pixels share the transform."""
+def hash_picture(picture: np.ndarray, hashers: Sequence[Hasher]) -> list[str | None]:
+    """One hash per hasher, if it has any. Hashers that would transform the same pixels share the transform."""
     hashes, transforms = [], {}
     picture, longest = np.ascontiguousarray(picture), max(picture.shape[:2])
     for hasher in hashers:
+        if hasher.profile in LEGACY_PROFILES:
+            result = LEGACY_PROFILES[hasher.profile](picture)
+            hashes.append(result and result[0])
+            continue
         if hasher.profile in BASELINES:
             bits = _baseline_bits(_capped(picture, hasher), hasher)
         else:

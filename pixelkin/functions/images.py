@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelkin.functions import kernels
-from pixelkin.functions.batches import DOUBLE, IMAGE, IMAGE_MODES, PLANE, RGB, map_values, pictures
+from pixelkin.functions.batches import DOUBLE, IMAGE, IMAGE_MODES, PLANE, RGB, map_values, oriented_pictures, pictures
 from pixelkin.functions.columns import as_column
 
 DEFAULT_MAX_SIDE = 512
@@ -54,6 +54,12 @@ def mean_level(image: Column | str) -> Column:
     return map_values("mean_level", image, pictures, lambda picture: picture[..., :3].mean(), DOUBLE)
 
 
+def turn_upright(image: Column | str, orientation: Column | str) -> Column:
+    """Mirror and turn the image as its EXIF ``orientation`` asks. Values other than 2 to 8 change nothing."""
+    tagged = as_column(image).withField("orientation", as_column(orientation))
+    return map_values("turn_upright", tagged, oriented_pictures, lambda stored: kernels.upright(*stored), IMAGE)
+
+
 def _require_side(side: int) -> int:
     if side < 1:
         raise ValueError(f"A picture side must be at least 1, not {side}")

@@ -24,6 +24,11 @@ FIXED_DIVISOR = 36
 # Unscaled DCT-II basis for frequencies 1 to 16. Frequency 0 only carries overall brightness.
 COSINES = np.cos(np.outer(np.arange(1, FREQUENCIES + 1), np.arange(1, 2 * GRID, 2)) * np.pi / (2 * GRID))
 
+# By EXIF orientation: whether to swap left and right, and the clockwise quarter turns after that.
+EXIF_ORIENTATIONS = {
+    1: (False, 0), 2: (True, 0), 3: (False, 2), 4: (True, 2), 5: (True, 3), 6: (False, 1), 7: (True, 1), 8: (False, 3)
+}
+
 _RESAMPLE_BLOCK = 16
 _LONGEST_CACHED_SIDE = 800
 
@@ -49,6 +54,12 @@ def rounded_luma(pixels: np.ndarray) -> np.ndarray:
     return ((luma_thousandths(pixels).astype(np.int32) + 500) // 1000).astype(np.uint8)
 
 
+def upright(picture: np.ndarray, orientation: int | None) -> np.ndarray:
+    """A view of the picture as its EXIF orientation says to show it."""
+    mirrored, turns = EXIF_ORIENTATIONS.get(orientation, (False, 0))
+    return np.rot90(np.fliplr(picture) if mirrored else picture, -turns)
+
+
 def bicubic(offsets: np.ndarray) -> np.ndarray:
     """The Keys kernel with a = -0.5."""
     t = np.abs(offsets)

@@ -18,7 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
 from pixelkin.functions import kernels
-from pixelkin.functions.batches import map_values, pictures, plain_output
+from pixelkin.functions.batches import map_values, oriented_pictures, pictures, plain_output
+from pixelkin.functions.columns import as_column
 from pixelkin.functions.images import DEFAULT_MAX_SIDE
 
 # OpenCV's grey weights for blue, green and red, in units of 2 ** -15.
@@ -30,7 +31,12 @@ _DOUBLE_NOISE, _SINGLE_NOISE = 1e-9, 1e-6
 # Pillow's resampling weights are whole multiples of 2 ** -22.
 _WEIGHT_BITS = 22
 
-_RESULT = plain_output(pa.struct({"hash": pa.string(), "doubtful_bits": pa.int32()}))
+# From this side length on, Pillow may decode a JPEG file at a reduced scale before it takes a thumbnail.
+REDUCED_JPEG_SIDE = 4 * DEFAULT_MAX_SIDE
+
+_RESULT_TYPE = pa.struct({"hash": pa.string(), "doubtful_bits": pa.int32()})
+_RESULT = plain_output(_RESULT_TYPE)
+_BOTH_RESULTS = plain_output(pa.struct({"fast": _RESULT_TYPE, "standard": _RESULT_TYPE}))
 
 
 def _hash_with_doubt(coefficients: np.ndarray, noise: float) -> tuple[str, int]:
@@ -47,7 +53,7 @@ def _fixed_point_square(picture: np.ndarray) -> np.ndarray:
     return (sum(rows[index] * (weight * scale)[:, None, None] >> 16 for index, weight in down) + 2) >> 2
 
 
-def _fast(picture: np.ndarray) -> tuple[str, int]:
+def fast_result(picture: np.ndarray) -> tuple[str, int]:
     if len(picture) > DEFAULT_MAX_SIDE:
         picture = _fixed_point_square(picture)
     grey = picture[..., 0] if picture.shape[2] == 1 else (picture[..., :3] @ _GREY_WEIGHTS + 2**14) >> 15
@@ -55,9 +61,14 @@ def _fast(picture: np.ndarray) -> tuple[str, int]:
     return _hash_with_doubt(kernels.COSINES @ grid @ kernels.COSINES.T, _DOUBLE_NOISE)
 
 
-def _thumbnail_width(height: int, width: int) -> int:
-    """The width that best keeps a portrait picture's proportions. Halves round down."""
-    return max(1, (2 * width * DEFAULT_MAX_SIDE + height - 1) // (2 * height))
+def _thumbnail_size(height: int, width: int) -> tuple[int, int]:
+    """The sides within the cap whose ratio of width to height is nearest the picture's. Of two, the smaller."""
+    cap = DEFAULT_MAX_SIDE
+    if max(height, width) <= cap:
+        return height, width
+    lower = min(height, width) * cap // max(height, width)
+    sizes = [(cap, side) if height >= width else (side, cap) for side in (max(lower, 1), lower + 1)]
+    return min(sizes, key=lambda size: abs(width / height - size[1] / size[0]))
 
 
 def _fixed_point_rows(levels: np.ndarray, extent: float, target: int) -> np.ndarray:
@@ -77,7 +88,7 @@ def _fixed_point_thumbnail(picture: np.ndarray) -> np.ndarray:
     A picture with transparency skips the blocks, and is resampled with its colours scaled by their opacity.
     """
     sizes = np.array(picture.shape[:2])
-    targets, opaque = np.array([DEFAULT_MAX_SIDE, _thumbnail_width(*sizes)]), picture.shape[2] == 3
+    targets, opaque = np.array(_thumbnail_size(*sizes)), picture.shape[2] == 3
     blocks = np.maximum(sizes // (2 * targets) * opaque, 1)
     down, across = (np.arange(0, size, block) for size, block in zip(sizes, blocks))
     areas = np.outer(np.diff(down, append=sizes[0]), np.diff(across, append=sizes[1]))[..., None]
@@ -114,11 +125,11 @@ def _single_precision_grid(picture: np.ndarray) -> np.ndarray:
     return kernels.decimate(np.pad(written, (0, height * width - len(written))).reshape(height, width), swap_sides=True)
 
 
-def _standard(picture: np.ndarray) -> tuple[str, int] | None:
-    height, width, channels = picture.shape
-    if channels == 1 or width > height:
+def standard_result(picture: np.ndarray) -> tuple[str, int] | None:
+    height, width = size = _thumbnail_size(*picture.shape[:2])
+    if picture.shape[2] == 1 or width > height:
         return None
-    grid = _single_precision_grid(_fixed_point_thumbnail(picture) if height > DEFAULT_MAX_SIDE else picture)
+    grid = _single_precision_grid(picture if size == picture.shape[:2] else _fixed_point_thumbnail(picture))
     by_column = sum(map(np.outer, kernels.COSINES.T, grid)).astype(np.float32)
     coefficients = np.zeros((kernels.FREQUENCIES,) * 2, np.float32)
     for term in map(np.outer, by_column.T, kernels.COSINES.T):
@@ -128,12 +139,22 @@ def _standard(picture: np.ndarray) -> tuple[str, int] | None:
 
 def legacy_fast_hash(image: Column | str) -> Column:
     """The fast file hash with fixed-point resizing and grey levels, and without rounding the coefficients."""
-    return map_values("legacy_fast_hash", image, pictures, _fast, _RESULT)
+    return map_values("legacy_fast_hash", image, pictures, fast_result, _RESULT)
 
 
 def legacy_standard_hash(image: Column | str) -> Column:
     """The standard hash in single precision and with swapped sides, of a fixed-point thumbnail.
 
-    Null for grey and for landscape pictures, on which that hasher fails or overruns its buffers.
+    Null for grey pictures and landscape thumbnails, on which that hasher fails or overruns its buffers.
     """
-    return map_values("legacy_standard_hash", image, pictures, _standard, _RESULT)
+    return map_values("legacy_standard_hash", image, pictures, standard_result, _RESULT)
+
+
+def legacy_hashes(image: Column | str, orientation: Column | str) -> Column:
+    """``struct<fast, standard>`` from one pass. As in the older tools, only the fast hash heeds the ``orientation``."""
+
+    def compute(stored: tuple[np.ndarray, int | None]) -> tuple:
+        return fast_result(kernels.upright(*stored)), standard_result(stored[0])
+
+    tagged = as_column(image).withField("orientation", as_column(orientation))
+    return map_values("legacy_hashes", tagged, oriented_pictures, compute, _BOTH_RESULTS)

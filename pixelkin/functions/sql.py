@@ -14,7 +14,7 @@ from pixelkin.runtime import prepare_for_python
 
 
 def _image_hash(images: pa.Array, profiles: pa.Array) -> pa.Array:
-    hashers = [HASHERS[require_profile(profile)] for profile in profiles.to_pylist()]
+    hashers = [HASHERS[require_profile(profile, list(HASHERS))] for profile in profiles.to_pylist()]
     if images.null_count == len(images):
         return pa.nulls(len(images), pa.string())
     hashes = [
@@ -29,7 +29,7 @@ def _word(name: str, index: int) -> str:
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Add ``decode_image(content)``, ``image_hash(image, profile)`` and ``hash_distance(a, b)``.
+    """Add ``decode_image`` and ``image_header`` of bytes, ``image_hash(image, profile)`` and ``hash_distance(a, b)``.
 
     Unreadable bytes and invalid images give null. An unknown profile fails the statement.
     """

@@ -116,10 +116,11 @@ def hash_folder(
     pattern: str | None = None,
     hasher: Hasher = STANDARD,
     on_error: OnError = "keep",
+    upright: bool = False,
 ) -> DataFrame:
     """Store each file's status, size in pixels and hash as ``hashes``, with the hasher's settings beside them."""
-    files = read_folder(spark, folder, pattern)
-    hashed = _set_aside_unreadable(hash_files(files, hasher, "keep" if on_error == "drop" else on_error), output)
+    files, screening = read_folder(spark, folder, pattern), "keep" if on_error == "drop" else on_error
+    hashed = _set_aside_unreadable(hash_files(files, hasher, screening, upright=upright), output)
     kept = hashed.where("hash IS NOT NULL") if on_error == "drop" else hashed
     settings = {
         "profile": F.lit(hasher.profile),
@@ -129,13 +130,29 @@ def hash_folder(
     return StoredTable(spark, f"{output}/hashes", settings=asdict(hasher)).replace(kept.withColumns(settings)).read()
 
 
+def hash_camera_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    pattern: str | None = None,
+    hasher: Hasher = FAST_FILE,
+    on_error: OnError = "keep",
+) -> DataFrame:
+    """:func:`hash_folder` of the pictures as they are meant to be seen, each with its file's ``orientation``.
+
+    A camera stores pixels as its sensor lay, and notes in an EXIF tag how to turn them. A copy that an editor has
+    turned would otherwise get an unrelated hash. A file with missing or damaged metadata is hashed as stored.
+    """
+    return hash_folder(spark, folder, output, pattern, hasher, on_error, upright=True)
+
+
 def decode_folder(spark: SparkSession, folder: str, output: str, pattern: str | None = None) -> DataFrame:
     """Store the readable files as the image table ``images``. Returns ``(img_path, image)`` for all files.
 
     Pixels are written once, straight to the table; the unreadable files are those that it lacks.
     """
-    paths = list_files(spark, folder, pattern).select("img_path")
-    decoded = decode_files(read_files(paths, folder), "drop")
+    listed = list_files(spark, folder, pattern)
+    paths, decoded = listed.select("img_path"), decode_files(read_files(listed, folder).drop("size_bytes"), "drop")
     located = decoded.withColumn("image", F.col("image").withField("origin", F.col("img_path")))
     images = StoredTable(spark, f"{output}/images", options=_LARGE_VALUES).replace(located).read()
     lacking = paths.join(images, "img_path", "left_anti").withColumn("status", F.lit("unreadable"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from pixelkin.functions.columns import computed_once
-from pixelkin.functions.decoding import decode_image
+from pixelkin.functions.decoding import decode_image, decode_resized, decode_within, exif_orientation, image_header
 from pixelkin.functions.encoding import hash_distance
-from pixelkin.functions.hashing import FAST_FILE, STANDARD, Hasher, image_hash, image_hashes
-from pixelkin.functions.images import image_status, is_valid_image, mean_level, thumbnail
-from pixelkin.functions.legacy import legacy_fast_hash, legacy_standard_hash
+from pixelkin.functions.hashing import (
+    FAST_FILE,
+    LEGACY_COMPILED,
+    LEGACY_FAST,
+    LEGACY_PROFILES,
+    STANDARD,
+    Hasher,
+    image_hash,
+    image_hashes,
+)
+from pixelkin.functions.images import image_status, is_valid_image, mean_level, thumbnail, thumbnail_side, turn_upright
+from pixelkin.functions.legacy import REDUCED_JPEG_SIDE, legacy_hashes, legacy_standard_hash
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
 from pixelkin.sources.folders import read_files, relative_path
@@ -22,6 +31,12 @@ from pixelkin.sources.folders import read_files, relative_path
 # What to do with a row that cannot be hashed: keep it with a null hash, drop it, or fail the job.
 OnError = Literal["keep", "drop", "fail"]
 
+# A larger picture is hashed without ever being held whole. A band takes up to four bytes a pixel.
+BAND_PIXELS = 1 << 26
+
+# The older compiled hasher takes pixels as they are stored, and fails unless they have three values or more.
+_COLOURLESS = ("grey", "palette")
+
 _IMAGE_FIELDS = {"height": IntegerType(), "width": IntegerType(), "nchannels": IntegerType(), "data": BinaryType()}
 
 
@@ -66,12 +81,8 @@ def hash_images_with_each(images: DataFrame, hashers: Sequence[Hasher], column:
     return images.where(is_valid_image(column)).withColumn("hashes", image_hashes(column, hashers)).drop(column)
 
 
-def decode_files(files: DataFrame, on_error: OnError = "keep") -> DataFrame:
-    """Replace the ``content`` of ``(img_path, content)`` rows by ``image``, which is null if unreadable.
-
-    A complete picture with more than 2 GB of pixels is not damaged, so it fails the job with its name.
-    """
-    decoded = files.withColumn("image", computed_once(decode_image("content", files.sparkSession))).drop("content")
+def _with_decoded(files: DataFrame, image: Column, on_error: OnError) -> DataFrame:
+    decoded = files.withColumn("image", computed_once(image))
     fits = F.expr("image IS NULL OR image.nchannels IS NOT NULL")
     decoded = _screen(decoded, fits, "fail", F.expr("'Picture too large for a Spark value: ' || img_path"))
     if on_error == "keep":
@@ -79,6 +90,33 @@ def decode_files(files: DataFrame, on_error: OnError = "keep") -> DataFrame:
     return _screen(decoded, F.expr("image IS NOT NULL"), on_error, F.expr("'Unreadable file: ' || img_path"))
 
 
+def decode_files(files: DataFrame, on_error: OnError = "keep") -> DataFrame:
+    """Replace the ``content`` of ``(img_path, content)`` rows by ``image``, which is null if unreadable.
+
+    A complete picture with more than 2 GB of pixels is not damaged, so it fails the job with its name.
+    """
+    return _with_decoded(files, decode_image("content", files.sparkSession), on_error).drop("content")
+
+
+def _decode_for_hashing(files: DataFrame, hasher: Hasher, on_error: OnError, band_pixels: int) -> DataFrame:
+    """Add ``image``, and the ``_sides`` that it has once turned by ``_orientation``.
+
+    A picture of more than one band arrives already resized as ``hasher`` would resize it, which commutes with turning.
+    """
+    spark = files.sparkSession
+    measured = files.withColumn("_whole", computed_once(decode_within("content", band_pixels, spark)))
+    size = F.col("_whole.height"), F.col("_whole.width")
+    sides = F.when(F.col("_orientation") > 4, F.array(*reversed(size))).otherwise(F.array(*size))
+    image = F.when(F.expr("_whole IS NULL OR _whole.nchannels IS NOT NULL"), F.col("_whole"))
+    if hasher.max_side is not None and hasher.profile not in LEGACY_PROFILES:
+        cap, longest, squared = F.lit(hasher.max_side), F.greatest(*size), hasher.profile == "fast"
+        new_size = [cap if squared else thumbnail_side(side, longest, cap) for side in size]
+        resized = decode_resized("content", size, new_size, bicubic=not squared, band_pixels=band_pixels, spark=spark)
+        image = image.when((sides[0] if squared else longest) > cap, resized)
+    decoded = _with_decoded(measured, image.otherwise(decode_image("content", spark)), on_error)
+    return decoded.withColumn("_sides", F.when(F.isnotnull("image"), sides)).drop("_whole")
+
+
 def describe_decoded(decoded: DataFrame) -> DataFrame:
     """A pixel-free inventory of ``(img_path, image)`` rows: sizes, mean level and a digest of the pixels."""
     return decoded.withColumn("mean_level", mean_level("image")).selectExpr(
@@ -92,32 +130,67 @@ def describe_decoded(decoded: DataFrame) -> DataFrame:
     )
 
 
-def hash_files(files: DataFrame, hasher: Hasher = STANDARD, on_error: OnError = "keep") -> DataFrame:
-    """Replace ``content`` by ``status`` (``ok`` or ``unreadable``), ``height``, ``width`` and ``hash``."""
-    described = decode_files(files, on_error).selectExpr(
-        "*", "if(image IS NULL, 'unreadable', 'ok') AS status", "image.height", "image.width"
+def hash_files(
+    files: DataFrame,
+    hasher: Hasher = STANDARD,
+    on_error: OnError = "keep",
+    *,
+    upright: bool = False,
+    band_pixels: int = BAND_PIXELS,
+) -> DataFrame:
+    """Replace ``content`` by ``status`` (``ok`` or ``unreadable``), ``height``, ``width`` and ``hash``.
+
+    With ``upright``, each picture is first turned as its EXIF tag asks, which is added as ``orientation``, and the
+    sides are those of the turned picture. ``band_pixels`` bounds memory and does not affect the result.
+    The ``legacy-fast`` profile always turns pictures, and ``legacy-compiled`` finds some files ``unsupported``.
+    """
+    spark, turned = files.sparkSession, upright or hasher == LEGACY_FAST
+    oriented = files.withColumn("_orientation", exif_orientation("content", spark) if turned else F.lit(1))
+    decoded, readable = _decode_for_hashing(oriented, hasher, on_error, band_pixels), F.isnotnull("image")
+    hash, status = image_hash(turn_upright("image", "_orientation") if turned else "image", hasher), F.lit("ok")
+    if hasher == LEGACY_COMPILED:
+        colourless = image_header("content", spark)["colours"].isin(*_COLOURLESS)
+        decoded = decoded.withColumn("_hash", computed_once(F.when(colourless, None).otherwise(hash)))
+        hash, status = F.col("_hash"), F.expr("if(_hash IS NULL, 'unsupported', 'ok')")
+        if on_error != "keep":
+            decoded = _screen(decoded, hash.isNotNull(), on_error, F.expr("'Unsupported picture: ' || img_path"))
+    results = {"status": F.when(readable, status).otherwise("unreadable")}
+    if upright:
+        results["orientation"] = F.when(readable, F.col("_orientation"))
+    results |= {"height": F.col("_sides")[0], "width": F.col("_sides")[1], "hash": hash}
+    return decoded.withColumns(results).drop("content", "image", "_orientation", "_sides", "_hash")
+
+
+def with_legacy_hashes(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``readable``, and by the ``fast`` and ``standard`` of :mod:`pixelkin.functions.legacy`.
+
+    A result is null if that hasher has none. Its further field ``approximate`` is true where the older tool
+    decoded other pixels: for CMYK files, formats other than JPEG and PNG, and JPEG files read at a reduced scale.
+    """
+    decoded = decode_files(files.withColumn("header", image_header("content", files.sparkSession)))
+    hashed = decoded.withColumn("hashes", legacy_hashes("image", "header.orientation"))
+    foreign = F.expr("nvl(header.colours, 'cmyk') = 'cmyk'")
+    reduced = F.expr(f"header.format <=> 'jpeg' AND greatest(image.height, image.width) >= {REDUCED_JPEG_SIDE}")
+    standard = F.when(F.col("header.colours").isin(*_COLOURLESS), None).otherwise(F.col("hashes.standard"))
+    return hashed.select(
+        *files.drop("content").columns,
+        F.expr("image IS NOT NULL AS readable"),
+        F.col("hashes.fast").withField("approximate", foreign).alias("fast"),
+        standard.withField("approximate", foreign | reduced).alias("standard"),
     )
-    return hash_images(described, hasher)
 
 
 def hash_files_as_legacy(files: DataFrame) -> DataFrame:
-    """A row per file and profile with the hash of :mod:`pixelkin.functions.legacy`, and how far to trust it.
+    """A row per file and profile with the hash of :func:`with_legacy_hashes`, and how far to trust it.
 
-    ``status`` is ``stable`` if no bit is doubtful, else ``doubtful``, ``unreadable``, or ``unsupported`` where
-    the older standard hasher has no defined result: for landscape pictures, and those not stored in colour.
+    ``status`` is ``unreadable``; ``unsupported`` where the older standard hasher has no defined result, for landscape
+    thumbnails and pictures not stored in colour; ``approximate``; ``doubtful`` if any bit is; or else ``stable``.
     """
-    # A PNG header's colour type is 2 or 6 if the pixels themselves hold red, green and blue.
-    true_colour = "substr(content, 1, 4) != X'89504E47' OR substr(content, 26, 1) IN (X'02', X'06') AS true_colour"
-    hashed = decode_files(files.selectExpr("*", true_colour)).select(
-        "img_path",
-        F.expr("image IS NOT NULL AS readable"),
-        legacy_fast_hash("image").alias("fast"),
-        F.when(F.col("true_colour"), legacy_standard_hash("image")).alias("standard"),
-    )
     status = """CASE WHEN NOT readable THEN 'unreadable' WHEN result IS NULL THEN 'unsupported'
+                     WHEN result.approximate THEN 'approximate'
                      WHEN result.doubtful_bits > 0 THEN 'doubtful' ELSE 'stable' END AS status"""
-    per_profile = hashed.unpivot(["img_path", "readable"], ["fast", "standard"], "profile", "result")
-    return per_profile.selectExpr("img_path", "profile", status, "result.*")
+    per_profile = with_legacy_hashes(files).unpivot(["img_path", "readable"], ["fast", "standard"], "profile", "result")
+    return per_profile.selectExpr("img_path", "profile", status, "result.hash", "result.doubtful_bits")
 
 
 def map_legacy_hashes(images: DataFrame) -> DataFrame:
@@ -132,17 +205,31 @@ def map_legacy_hashes(images: DataFrame) -> DataFrame:
     return mapped.withColumn("distance", hash_distance("legacy_hash", "hash"))
 
 
-def hash_named_files(
-    names: DataFrame, folder: str, hasher: Hasher = FAST_FILE, column: str = "img_names", absolute: bool = False
+def describe_named_files(
+    names: DataFrame,
+    folder: str,
+    describe: Callable[[DataFrame], DataFrame],
+    column: str = "img_names",
+    absolute: bool = False,
 ) -> DataFrame:
-    """Add ``status`` (``ok``, ``unreadable`` or ``missing``) and ``hash`` to a table of file names.
+    """Add to a table of file names the ``status`` and other columns that ``describe`` gives ``(img_path, content)``.
 
-    Names are read as by :func:`~pixelkin.sources.folders.relative_path`. Only the named files are opened,
-    each once however often it is named, and the folder is never listed.
+    Names are read as by :func:`~pixelkin.sources.folders.relative_path`, and are ``missing`` if no file has them.
+    Only the named files are opened, each once however often it is named, and the folder is never listed.
     """
     keyed = names.withColumn("_path", relative_path(names.sparkSession, column, folder, absolute))
     wanted = materialize(keyed.selectExpr("_path AS img_path").dropna().distinct(), "names")
     found = read_files(wanted, folder).where("content IS NOT NULL")
-    hashes = materialize(hash_files(found, hasher).selectExpr("img_path AS _path", "status", "hash"), "hashes")
-    answered = join_lookup(keyed, hashes, ["_path"], "left")
-    return answered.select(*names.columns, F.expr("nvl(status, 'missing') AS status"), "hash")
+    described = materialize(describe(found).withColumnRenamed("img_path", "_path"), "described")
+    return join_lookup(keyed, described, ["_path"], "left").drop("_path").fillna({"status": "missing"})
+
+
+def hash_named_files(
+    names: DataFrame, folder: str, hasher: Hasher = FAST_FILE, column: str = "img_names", absolute: bool = False
+) -> DataFrame:
+    """:func:`describe_named_files` with the ``status`` and ``hash`` of :func:`hash_files`."""
+
+    def hash_found(files: DataFrame) -> DataFrame:
+        return hash_files(files, hasher).select("img_path", "status", "hash")
+
+    return describe_named_files(names, folder, hash_found, column, absolute)

@@ -178,3 +178,18 @@ def decode_png(content: bytes) -> np.ndarray:
     if colour_type == 3:
         samples = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
     return samples[..., {1: [0], 3: [2, 1, 0], 4: [2, 1, 0, 3]}[samples.shape[2]]]
+
+
+def upright(picture: np.ndarray, orientation: int) -> np.ndarray:
+    transposed = picture.swapaxes(0, 1)
+    views = [picture[:, ::-1], picture[::-1, ::-1], picture[::-1], transposed]
+    views += [transposed[:, ::-1], transposed[::-1, ::-1], transposed[::-1]]
+    return np.ascontiguousarray(views[orientation - 2] if 2 <= orientation <= 8 else picture)
+
+
+def byte_ranges(sizes: dict[str, int], ranges: int) -> list[tuple[str, int, int]]:
+    rows, before, total = [], 0, sum(sizes.values())
+    for name in sorted(sizes, key=str.encode):
+        rows.append((name, sizes[name], ranges * before // (total + 1)))
+        before += sizes[name]
+    return rows

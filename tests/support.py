@@ -140,6 +140,36 @@ def png(picture: np.ndarray, **chunks: bytes) -> bytes:
     return png_file(*picture.shape[:2], 8, colour_type, [row.tobytes() for row in picture[..., order]], **chunks)
 
 
+def as_jpeg(spark, picture: np.ndarray) -> bytes:
+    java, codecs = spark._jvm.java, spark._jvm.javax.imageio.ImageIO
+    encoded = java.io.ByteArrayOutputStream()
+    codecs.write(codecs.read(java.io.ByteArrayInputStream(png(picture))), "jpeg", encoded)
+    return bytes(encoded.toByteArray())
+
+
+def cmyk_jpeg(spark, inks: np.ndarray) -> bytes:
+    """A four-channel JPEG file. As in files from print software, it stores 255 for no ink."""
+    java, codecs, (height, width, _) = spark._jvm.java, spark._jvm.javax.imageio, inks.shape
+    carrier = png_file(height, width, 8, 6, [row.tobytes() for row in 255 - inks])
+    samples = codecs.ImageIO.read(java.io.ByteArrayInputStream(carrier)).getRaster()
+    writer, encoded = codecs.ImageIO.getImageWritersByFormatName("jpeg").next(), java.io.ByteArrayOutputStream()
+    output = codecs.stream.MemoryCacheImageOutputStream(encoded)
+    writer.setOutput(output)
+    writer.write(None, codecs.IIOImage(samples, None, None), None)
+    output.close()
+    return bytes(encoded.toByteArray())
+
+
+def exif(orientation: int, order: str = "<") -> bytes:
+    """A made-up TIFF block with a camera's make and an orientation, in the byte order that ``struct`` calls so."""
+    entries = struct.pack(f"{order}HHI4s", 0x010F, 2, 4, b"Cam") + struct.pack(f"{order}HHIH2x", 0x0112, 3, 1, orientation)
+    return {"<": b"II", ">": b"MM"}[order] + struct.pack(f"{order}HIH", 42, 8, 2) + entries + bytes(4)
+
+
+def with_segment(jpeg: bytes, body: bytes, marker: int = 0xE1) -> bytes:
+    return jpeg[:2] + struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body + jpeg[2:]
+
+
 def write_folder(folder: Path, files: dict[str, bytes]) -> str:
     folder.mkdir(exist_ok=True)
     for name, content in files.items():

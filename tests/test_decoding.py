@@ -5,12 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from pixelkin.functions.decoding import decode_image
-from pixelkin.functions.hashing import FAST_FILE
+from pixelkin.functions import kernels
+from pixelkin.functions.decoding import decode_image, decode_resized
+from pixelkin.functions.hashing import FAST, FAST_FILE, STANDARD, Hasher
 from pixelkin.operators.hashing import hash_files
 from tests import brute_force as slow
-from tests.support import frame, noise, png, png_file, rows_of, stored_rows
+from tests.support import as_jpeg, cmyk_jpeg, exif, frame, noise, png, png_file, rows_of, stored_rows
 
 
 def decode(spark, contents: list[bytes | None]) -> list[np.ndarray | None]:
@@ -18,13 +20,6 @@ def decode(spark, contents: list[bytes | None]) -> list[np.ndarray | None]:
     return [slow.picture_of(image) for (image,) in images]
 
 
-def as_jpeg(spark, picture: np.ndarray) -> bytes:
-    java, codecs = spark._jvm.java, spark._jvm.javax.imageio.ImageIO
-    encoded = java.io.ByteArrayOutputStream()
-    codecs.write(codecs.read(java.io.ByteArrayInputStream(png(picture))), "jpeg", encoded)
-    return bytes(encoded.toByteArray())
-
-
 def test_png_layouts(spark):
     grey, colour, alpha = noise(5, 8, 1), noise(5, 8, 3), noise(5, 8, 4)
     palette, opacity = noise(1, 256, 3)[0], noise(1, 256, 1, seed=1)[0]
@@ -86,10 +81,45 @@ def test_size_alone_makes_no_picture_unreadable(spark):
     assert rows_of(hash_files(files, FAST_FILE)) == wanted
 
 
-def test_a_picture_that_no_value_can_hold_fails_with_its_name(spark):
+def test_a_picture_that_no_value_can_hold_fails_with_its_name_if_it_is_needed_whole(spark):
     vast = black_png(27_000, colour_type=3, depth=1, PLTE=bytes(range(6)))
     with pytest.raises(PySparkException, match="too large for a Spark value: vast.png"):
-        hash_files(frame(spark, [("vast.png", vast)], "img_path string, content binary")).collect()
+        hash_files(frame(spark, [("vast.png", vast)], "img_path string, content binary"), FAST).collect()
+
+
+def test_a_picture_of_over_two_gigabytes_gets_its_standard_hash(spark):
+    # Black and white blocks, with an opacity that makes four channels of 23,200 x 23,200 pixels.
+    blocks, side = noise(29, 29, 1)[..., 0] > 127, 23_200
+    lines = [line for row in blocks for line in [np.packbits(row.repeat(800)).tobytes()] * 800]
+    vast = png_file(side, side, 1, 3, lines, PLTE=bytes([0] * 3 + [255] * 3), tRNS=b"\xfe\xfe")
+    # Shrinking is linear and separable, so each block's weight in the thumbnail can be found without the pixels.
+    weights = kernels.bicubic((np.arange(side) + 0.5) * 512 / side - (np.arange(512)[:, None] + 0.5))
+    weights = weights.reshape(512, 29, 800).sum(axis=2) / weights.sum(axis=1, keepdims=True)
+    small = np.clip(weights @ (255 * blocks) @ weights.T + 0.5 + 1e-9, 0, 255).astype(np.uint8)
+    found = hash_files(frame(spark, [("vast.png", vast)], "img_path string, content binary"))
+    assert rows_of(found) == [("vast.png", "ok", side, side, slow.standard_hash(small[..., None]))]
+
+
+@pytest.mark.parametrize("shape", [(97, 61, 3), (61, 150, 4), (64, 64, 1), (300, 2, 3), (33, 1, 1)])
+def test_bands_resize_to_the_same_bytes_as_whole_pictures(spark, shape):
+    picture = noise(*shape)
+    for bicubic, wanted in ((True, kernels.thumbnail(picture, 32)), (False, kernels.square_if_tall(picture, 32))):
+        sizes = (list(map(F.lit, sides[:2])) for sides in (shape, wanted.shape))
+        resized = decode_resized("content", *sizes, bicubic=bicubic, band_pixels=200)
+        ((found,),) = rows_of(frame(spark, [(png(picture),)], "content binary").select(resized))
+        np.testing.assert_array_equal(slow.picture_of(found), wanted, strict=True)
+
+
+@pytest.mark.parametrize("hasher", [STANDARD, FAST_FILE, Hasher("average", 8, 100)])
+def test_the_band_size_does_not_affect_a_result(spark, hasher):
+    pictures = [noise(700, 90), noise(90, 700, 1), noise(200, 200)]
+    contents = [png(picture, eXIf=exif(value)) for picture in pictures for value in range(1, 9)]
+    contents += [as_jpeg(spark, picture) for picture in pictures]
+    contents += [content[: len(content) * 9 // 10] for content in (contents[0], contents[-3])]
+    files = frame(spark, [(str(number), file) for number, file in enumerate(contents)], "img_path string, content binary")
+    whole = rows_of(hash_files(files, hasher, upright=True))
+    assert rows_of(hash_files(files, hasher, upright=True, band_pixels=9_000)) == whole
+    assert [row[1] for row in whole] == ["ok"] * 27 + ["unreadable"] * 2
 
 
 def test_progressive_jpeg_gives_the_same_pixels(spark):
@@ -105,19 +135,6 @@ def test_progressive_jpeg_gives_the_same_pixels(spark):
     np.testing.assert_array_equal(*decode(spark, [bytes(encoded.toByteArray()), as_jpeg(spark, picture)]))
 
 
-def cmyk_jpeg(spark, inks: np.ndarray) -> bytes:
-    """A four-channel JPEG file. As in files from print software, it stores 255 for no ink."""
-    java, codecs, (height, width, _) = spark._jvm.java, spark._jvm.javax.imageio, inks.shape
-    carrier = png_file(height, width, 8, 6, [row.tobytes() for row in 255 - inks])
-    samples = codecs.ImageIO.read(java.io.ByteArrayInputStream(carrier)).getRaster()
-    writer, encoded = codecs.ImageIO.getImageWritersByFormatName("jpeg").next(), java.io.ByteArrayOutputStream()
-    output = codecs.stream.MemoryCacheImageOutputStream(encoded)
-    writer.setOutput(output)
-    writer.write(None, codecs.IIOImage(samples, None, None), None)
-    output.close()
-    return bytes(encoded.toByteArray())
-
-
 def test_cmyk_jpeg_gives_the_light_that_its_inks_leave(spark):
     inks = noise(4, 6, 4).repeat(16, axis=0).repeat(16, axis=1)
     wanted = (255.0 - inks[..., 2::-1]) * (255.0 - inks[..., 3:]) / 255
