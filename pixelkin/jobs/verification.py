@@ -4,26 +4,35 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelkin.filesystem import Location, write_report
+from pixelkin.filesystem import write_report
 from pixelkin.functions.encoding import hash_to_bit_text
 from pixelkin.functions.hashing import FAST_FILE, Hasher
-from pixelkin.operators.hashing import hash_files, hash_named_files
+from pixelkin.operators.hashing import describe_named_files, hash_files, hash_named_files, with_legacy_hashes
 from pixelkin.operators.sampling import sample_exact
-from pixelkin.operators.verification import as_claims, compare_with_expected, count_statuses, judge_claims
+from pixelkin.operators.verification import (
+    as_claims,
+    attribute_claims,
+    compare_with_expected,
+    count_statuses,
+    judge_claims,
+)
 from pixelkin.runtime import materialize, task_count
-from pixelkin.sources.exports import CSV_OPTIONS
-from pixelkin.sources.folders import FILES_PER_TASK, list_files, read_files, read_folder, relative_path
+from pixelkin.sources.exports import read_any_table
+from pixelkin.sources.folders import list_files, read_files, read_folder, relative_path
+from pixelkin.sources.packing import FILES_PER_TASK
 from pixelkin.sources.stored import StoredTable
 
 SAMPLE_SIZES = (12, 24, 50, 100, 200, 500, 1000)
 
+# The older hashers, in the order in which they are credited with a hash, and where their results are.
+LEGACY_HASHERS = {"fast": "fast.hash", "compiled": "standard.hash"}
+
 
 class VerificationError(Exception):
     """Computed hashes do not agree with the expected ones."""
@@ -31,10 +40,14 @@ class VerificationError(Exception):
 
 @dataclass(frozen=True)
 class Verification:
-    """The ``(img_path, status)`` of each file, and the number of files with each status."""
+    """The ``(img_path, status)`` of each file, and the number of files with each status.
+
+    Where several hashers were tried, ``matches_by_hasher`` says how many files each accounts for.
+    """
 
     files: DataFrame
     counts: dict[str, int]
+    matches_by_hasher: dict[str, int] = field(default_factory=dict)
 
     @property
     def passed(self) -> bool:
@@ -59,15 +72,12 @@ def read_claims(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 
     ``source`` is a DataFrame, a stored table, or a file or folder of plain Parquet or of CSV with a header.
     """
-    if isinstance(source, DataFrame):
-        return as_claims(source)
-    if (table := StoredTable(spark, source)).exists():
-        return as_claims(table.read())
-    files = spark.read.format("binaryFile").load(source).inputFiles()
-    if files and Location(spark, unquote(files[0])).read(4) == b"PAR1":
-        return as_claims(spark.read.parquet(source))
-    options = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
-    return as_claims(spark.read.options(**options).csv(source))
+    return as_claims(read_any_table(spark, source))
+
+
+def _all_claims(spark: SparkSession, lists: Sequence[DataFrame | str]) -> DataFrame:
+    merge = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return materialize(reduce(merge, [read_claims(spark, source) for source in lists]), "claims")
 
 
 def read_expected_hashes(
@@ -111,15 +121,41 @@ def verify_lists(
     """Check every row of some :func:`read_claims` sources against the file that it names. No other file is opened.
 
     Names are relative to ``folder`` or absolute. Each row gains the file's ``img_path`` and ``hash``, the
-    ``distance`` to the claim, and a ``status``: missing, unreadable, bad_hash, mismatch or match.
+    ``distance`` to the claim, and a ``status``: missing, unreadable, bad_hash, mismatch or match. ``hasher`` may
+    have a legacy profile, of which ``legacy-compiled`` also finds files unsupported.
     """
-    merge = partial(DataFrame.unionByName, allowMissingColumns=True)
-    claims = materialize(reduce(merge, [read_claims(spark, source) for source in lists]), "claims")
-    judged = judge_claims(hash_named_files(claims, folder, hasher.full_size(), absolute=True))
+    judged = judge_claims(hash_named_files(_all_claims(spark, lists), folder, hasher.full_size(), absolute=True))
     path = F.when(F.col("status") != "missing", relative_path(spark, "img_names", folder, absolute=True))
     return _conclude(judged.withColumn("img_path", path), strict)
 
 
+def verify_legacy_lists(
+    spark: SparkSession, folder: str, lists: Sequence[DataFrame | str], hasher: str | None = None, strict: bool = False
+) -> Verification:
+    """Check hashes left by older tools against the files that they name, and tell which tool reproduces each.
+
+    Lists and names are as for :func:`verify_lists`. Unless the ``hasher`` is known to be ``fast`` or ``compiled``,
+    both are tried, on one decoding of each file. Each row gains ``img_path``, ``expected_hash``, a ``status``
+    (missing, unreadable, bad_hash, match or mismatch), the matching ``hasher``, and the least ``distance`` of any.
+    """
+    if hasher is not None and hasher not in LEGACY_HASHERS:
+        raise ValueError(f"Unknown legacy hasher {hasher!r}; choose from {', '.join(LEGACY_HASHERS)}")
+    tried = list(LEGACY_HASHERS) if hasher is None else [hasher]
+
+    def rehash(files: DataFrame) -> DataFrame:
+        status = F.expr("if(readable, 'ok', 'unreadable') AS status")
+        hashes = F.struct(*(F.col(LEGACY_HASHERS[name]).alias(name) for name in tried))
+        return with_legacy_hashes(files).select("img_path", status, hashes.alias("_hashes"))
+
+    rehashed = describe_named_files(_all_claims(spark, lists), folder, rehash, absolute=True)
+    judged = attribute_claims(rehashed, {name: F.col("_hashes")[name] for name in tried})
+    path = relative_path(spark, "img_names", folder, absolute=True)
+    named = judged.withColumns({"img_path": path, "expected_hash": F.col("claimed_hash")})
+    verification = _conclude(named.drop("_hashes", "claimed_hash"), strict)
+    matches = verification.files.where("hasher IS NOT NULL").groupBy("hasher").count()
+    return replace(verification, matches_by_hasher=dict(sorted(matches.collect())))
+
+
 def run_sample_checks(
     spark: SparkSession,
     folder: str,

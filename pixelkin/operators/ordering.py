@@ -78,19 +78,31 @@ def with_previous(
     )
 
 
-def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, rows_per_piece: int = ROWS_PER_PIECE
+def with_total_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """Number the rows of each group from 1, as a ``bigint``."""
-    counted = _over_earlier_rows(
+    """Add the sum of ``value`` over the rows before each row in its group, which is 0 for the first."""
+    summed = _over_earlier_rows(
         rows,
         keys,
         order,
         name,
         rows_per_piece,
-        value=F.lit(1),
+        value=value,
         running=F.sum,
-        slice_summary=F.count("*"),
+        slice_summary=F.sum(value),
         combine=lambda within, carried: F.zeroifnull(within) + F.zeroifnull(carried),
     )
-    return counted.withColumn(name, F.zeroifnull(name) + 1)
+    return summed.withColumn(name, F.zeroifnull(name))
+
+
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
+    """Number the rows of each group from 1, as a ``bigint``."""
+    return with_total_before(rows, keys, order, F.lit(1), name, rows_per_piece).withColumn(name, F.col(name) + 1)

@@ -1,10 +1,14 @@
-"""Spreading a path table over partitions, and seeing how evenly it lies."""
+"""Dividing a path table into partitions or ranges of names, and seeing how evenly it lies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelkin.operators.ordering import with_total_before
+from pixelkin.operators.skew import ROWS_PER_PIECE
+from pixelkin.runtime import materialize
+
 DEFAULT_PARTITIONS = 8
 
 
@@ -31,11 +35,12 @@ def rows_per_partition(rows: DataFrame) -> DataFrame:
 def profile_spread(names: DataFrame, partitions: int = DEFAULT_PARTITIONS, column: str = "img_names") -> DataFrame:
     """Rows and different names in each partition of :func:`spread_by_name`, empty ones included.
 
-    Rows are counted per name and then placed by the rule that Spark partitions by, so a hot name is
-    measured without being sent to a single task.
+    Each name goes through the real shuffle once, with its count, so a hot name is measured without all
+    its rows being sent to a single task.
     """
-    per_name = names.groupBy(column).agg(F.count("*").alias("repeats"))
-    placed = per_name.withColumn("partition_no", F.pmod(F.hash(column), F.lit(partitions)))
+    # Stored, because Spark would let the aggregation's own shuffle stand in for the one that is to be observed.
+    per_name = materialize(names.groupBy(column).agg(F.count("*").alias("repeats")), "names")
+    placed = with_partition_no(spread_by_name(per_name, partitions, column))
     counts = placed.groupBy("partition_no").agg(F.sum("repeats").alias("rows"), F.count(column).alias("names"))
     complete = _partition_numbers(names, partitions).join(counts, "partition_no", "left")
     return complete.selectExpr(
@@ -46,3 +51,27 @@ def profile_spread(names: DataFrame, partitions: int = DEFAULT_PARTITIONS, colum
         "nvl(sum(rows) OVER (), 0) AS total_rows",
         "nvl(sum(names) OVER (), 0) AS total_names",
     )
+
+
+def with_byte_ranges(files: DataFrame, range_count: int, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """Add ``range_no`` to a scan of different ``(file_name, size_bytes)``, so that ranges hold about equal bytes.
+
+    With the files laid end to end in the byte order of their names, each belongs to the range in which it starts.
+    A large file can so leave later ranges empty. The running total is computed in slices, not in one task.
+    """
+    total = files.agg(F.sum("size_bytes")).first()[0] or 0
+    line = files.withColumn("_line", F.lit(0))
+    placed = with_total_before(line, ["_line"], ["file_name"], F.col("size_bytes"), "_before", rows_per_piece)
+    number = F.expr(f"int(CAST(_before AS DECIMAL(20)) * {range_count} div {total + 1})")
+    return placed.select(*files.columns, number.alias("range_no"))
+
+
+def describe_ranges(files: DataFrame, range_count: int) -> DataFrame:
+    """``(range_no, first_name, last_name, files, size_bytes)`` of :func:`with_byte_ranges`. Empty ones have no names."""
+    filled = files.groupBy("range_no").agg(
+        F.min("file_name").alias("first_name"),
+        F.max("file_name").alias("last_name"),
+        F.count("*").alias("files"),
+        F.sum("size_bytes").alias("size_bytes"),
+    )
+    return _partition_numbers(files, range_count).toDF("range_no").join(filled, "range_no", "left").fillna(0)

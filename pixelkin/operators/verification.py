@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelkin.functions.encoding import bit_text_to_hash, hash_distance, normalize_hash
@@ -49,6 +51,15 @@ def judge_claims(hashed: DataFrame) -> DataFrame:
     return hashed.withColumns({"status": F.expr(status), "distance": hash_distance("hash", "claimed_hash")})
 
 
+def attribute_claims(hashed: DataFrame, hashes: Mapping[str, Column]) -> DataFrame:
+    """As :func:`judge_claims` against several named ``hashes``, adding the first that matches as ``hasher``."""
+    hasher = F.coalesce(*(F.when(hash == F.col("claimed_hash"), name) for name, hash in hashes.items()))
+    faults = F.when(F.col("status") != "ok", F.col("status")).when(F.isnull("claimed_hash"), "bad_hash")
+    status = faults.when(hasher.isNull(), "mismatch").otherwise("match")
+    distance = F.array_min(F.array(*(hash_distance(hash, "claimed_hash") for hash in hashes.values())))
+    return hashed.withColumns({"status": status, "hasher": hasher, "distance": distance})
+
+
 def compare_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     """For each name in several exports, how far its hashes stray from the one in its earliest export.
 

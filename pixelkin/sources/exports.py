@@ -17,12 +17,14 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelkin.filesystem import Location
 from pixelkin.functions.encoding import bit_text_to_hash, hash_to_bit_text
+from pixelkin.sources.stored import StoredTable
 
 # Quotes are doubled as in RFC 4180, and names keep their white space.
 CSV_OPTIONS = {
@@ -137,3 +139,15 @@ def read_listings(spark: SparkSession, path: str | list[str]) -> DataFrame:
         if(problem IS NULL, name, NULL), if(problem IS NULL, hash, NULL), problem, if(problem IS NULL, NULL, piece),
         NULL, NULL, 'other_text', if(problem IS NULL, rest, NULL)) AS (img_names, hash, fault, text)"""
     return judged.selectExpr("source_file", outcomes).where(r"fault IS NULL OR text RLIKE r'\S'")
+
+
+def read_any_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """A DataFrame as it is, a stored table, or a file or folder of plain Parquet or of CSV with a header."""
+    if isinstance(source, DataFrame):
+        return source
+    if (table := StoredTable(spark, source)).exists():
+        return table.read()
+    files = spark.read.format("binaryFile").load(source).inputFiles()
+    if files and Location(spark, unquote(files[0])).read(4) == b"PAR1":
+        return spark.read.parquet(source)
+    return spark.read.options(**{name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}).csv(source)

@@ -13,14 +13,18 @@ import errno
 import os
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext, suppress
-from functools import partial
-from itertools import islice
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain, islice
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +32,16 @@ from pyspark.sql.types import BinaryType, StructType
 
 from pixelkin.filesystem import Location
 from pixelkin.runtime import materialize, ship_package, task_count, use_all_cores
+from pixelkin.sources.packing import FILES_PER_TASK, pack_by_bytes
 
-# A folder that is still to be listed has a null size.
-ENTRY_SCHEMA = "img_path string, size_bytes bigint"
+# A mounted folder with more matching names than this is listed by several tasks.
+NAMES_PER_TASK = 10_000
 
-FILES_PER_TASK = 5_000
+# Each of those tasks streams all the folder's names, so more of them would only burden the file server.
+MAX_SHARES = 64
+
+_ENTRY_SCHEMA = "img_path string, size_bytes bigint, share int"
+_ENTRY_FIELDS = pa.schema({"img_path": pa.string(), "size_bytes": pa.int64(), "share": pa.int32()})
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
 _PARALLEL_READS = 16
@@ -55,6 +64,14 @@ def _stays_inside(img_path: str | None) -> bool:
     return img_path is not None and "\0" not in img_path and not {"", ".", ".."} & set(img_path.split("/"))
 
 
+def _name_regex(pattern: str | None) -> str:
+    if pattern is None:
+        return "(?s).*"
+    wildcards = {"*": ".*", "?": "."}
+    body = "".join(wildcards.get(character) or re.escape(character) for character in pattern)
+    return f"(?s){body}" if pattern.startswith(".") else rf"(?s)(?!\.){body}"
+
+
 def name_matches(img_path: Column | str, pattern: str | None) -> Column:
     """Whether the file name fits a case-sensitive pattern with ``*`` and ``?``, such as ``103*.jpg``.
 
@@ -62,10 +79,7 @@ def name_matches(img_path: Column | str, pattern: str | None) -> Column:
     """
     if pattern is None:
         return F.lit(True)
-    wildcards = {"*": ".*", "?": "."}
-    body = "".join(wildcards.get(character) or re.escape(character) for character in pattern)
-    visible = "" if pattern.startswith(".") else r"(?!\.)"
-    return F.substring_index(img_path, "/", -1).rlike(rf"(?s)\A{visible}{body}\z")
+    return F.substring_index(img_path, "/", -1).rlike(rf"\A{_name_regex(pattern)}\z")
 
 
 def relative_path(spark: SparkSession, name: Column | str, folder: str, absolute: bool = False) -> Column:
@@ -78,7 +92,7 @@ def relative_path(spark: SparkSession, name: Column | str, folder: str, absolute
 
 def _leads_back(entry: os.DirEntry) -> bool:
     """Whether a link points to a folder on the way to itself, so that following it would never end."""
-    return entry.is_symlink() and any(folder.samefile(entry) for folder in Path(entry).parents)
+    return any(folder.samefile(entry) for folder in Path(entry).parents)
 
 
 def _printable(name: str) -> str:
@@ -86,84 +100,123 @@ def _printable(name: str) -> str:
     return name.encode(errors="surrogateescape").decode(errors="backslashreplace")
 
 
-def _children(system: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
-    """The names in one folder with their sizes. A mounted folder is streamed, however many files it has."""
-    if isinstance(system, fs.LocalFileSystem):
-        with os.scandir(path) as entries:
-            for entry in entries:
-                if entry.is_symlink() and not os.path.exists(entry):
-                    continue
-                with suppress(FileNotFoundError):
-                    if entry.is_file():
-                        yield entry.name, entry.stat().st_size
-                    elif entry.is_dir() and not _leads_back(entry):
-                        yield entry.name, None
-    else:
-        for info in system.get_file_info(fs.FileSelector(path)):
-            yield info.base_name, info.size if info.is_file else None
-
-
-def _descend(uri: str, folders: list[str], recursive: bool) -> Iterator[tuple[str, int | None]]:
-    system, root = connect(uri)
-    pending = list(folders)
-    while pending:
-        folder = pending.pop()
-        # A subfolder may be removed while the tree is being listed, but the root must exist.
-        with suppress(FileNotFoundError) if folder else nullcontext():
-            for name, size in _children(system, posixpath.join(root, folder)):
-                path = posixpath.join(folder, name)
-                if size is None and (recursive or _printable(path) != path):
-                    pending.append(path)
-                else:
-                    yield _printable(path), size
-
-
-def list_entries(uri: str, folders: list[str], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Inside a task: the files in ``folders``, and their subfolders unless those are walked too."""
-    entries = _descend(uri, folders, recursive)
-    while batch := list(islice(entries, _ENTRIES_PER_BATCH)):
-        yield _entry_batch(*zip(*batch))
-
+class Entry(NamedTuple):
+    """A file with its size or, without one, a folder that is still to be listed: whole, or one share of its names."""
 
-def _entry_batch(paths: Sequence[str], sizes: Sequence[int | None]) -> pa.RecordBatch:
-    return pa.record_batch({"img_path": pa.array(paths, pa.string()), "size_bytes": pa.array(sizes, pa.int64())})
+    img_path: str
+    size_bytes: int | None = None
+    share: int | None = None
 
 
-def _open_folders(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        is_file = batch["size_bytes"].is_valid()
-        files, folders = batch.filter(is_file), batch.filter(batch["size_bytes"].is_null())
-        yield _entry_batch(files["img_path"], files["size_bytes"])
-        yield from list_entries(uri, folders["img_path"].to_pylist(), recursive)
+def _is_folder(entry: os.DirEntry) -> bool:
+    """The directory itself says so, except of a link, which may be broken or circular."""
+    return os.path.isdir(entry) and not _leads_back(entry) if entry.is_symlink() else entry.is_dir()
 
 
-def walk(entries: DataFrame, uri: str, spread_levels: int) -> DataFrame:
-    """Replace the folders among ``entries`` by the files below them.
+@dataclass(frozen=True)
+class Lister:
+    """What a task does to list folders below ``uri``.
 
-    The folders of the first ``spread_levels`` levels are dealt out over all tasks; each task then
-    walks the rest of its subtrees alone.
+    On a mounted file system names come as a cheap stream, and each size costs a request. So names are tested against
+    ``pattern`` first, and a large folder is dealt into ``shares`` by a hash of its names, for as many tasks to list.
+    Arrow's other file systems give a folder in one piece; for a huge one, use the store's inventory instead.
     """
-    tasks = entries.sparkSession.sparkContext.defaultParallelism
-    for levels_left in reversed(range(max(spread_levels, 1))):
-        step = partial(_open_folders, uri=uri, recursive=levels_left == 0)
-        entries = entries.repartition(tasks, "img_path").mapInArrow(step, ENTRY_SCHEMA)
-    return entries
 
-
-def list_files(spark: SparkSession, folder: str, pattern: str | None = None, spread_levels: int = 2) -> DataFrame:
-    """A snapshot ``(img_path, size_bytes)`` of the files at any depth below ``folder``.
-
-    ``pattern`` is as in :func:`name_matches`. Raise ``spread_levels`` for trees that only branch out
-    far below their root.
+    uri: str
+    pattern: str | None = None
+    subfolders: bool = True
+    shares: int = 1
+    names_per_task: int = NAMES_PER_TASK
+
+    def _mounted(self, root: str, folder: Entry) -> Iterator[Entry]:
+        fits = re.compile(_name_regex(self.pattern)).fullmatch
+        with os.scandir(posixpath.join(root, folder.img_path)) as names:
+            if folder.share is not None:
+                names = (entry for entry in names if zlib.crc32(os.fsencode(entry.name)) % self.shares == folder.share)
+            wanted = (entry for entry in names if fits(entry.name) or self.subfolders and _is_folder(entry))
+            first = list(islice(wanted, self.names_per_task + 1))
+            divisible = folder.share is None and self.shares > 1 and _printable(folder.img_path) == folder.img_path
+            if divisible and len(first) > self.names_per_task:
+                yield from (folder._replace(share=share) for share in range(self.shares))
+                return
+            for entry in chain(first, wanted):
+                path = posixpath.join(folder.img_path, entry.name)
+                with suppress(FileNotFoundError):
+                    if os.path.isfile(entry) if entry.is_symlink() else entry.is_file():
+                        yield Entry(path, entry.stat().st_size)
+                    elif self.subfolders and _is_folder(entry):
+                        yield Entry(path)
+
+    def _remote(self, system: fs.FileSystem, root: str, folder: Entry) -> Iterator[Entry]:
+        fits = re.compile(_name_regex(self.pattern)).fullmatch
+        for info in system.get_file_info(fs.FileSelector(posixpath.join(root, folder.img_path))):
+            if fits(info.base_name) if info.is_file else self.subfolders:
+                yield Entry(posixpath.join(folder.img_path, info.base_name), info.size if info.is_file else None)
+
+    def entries(self, folders: Iterable[Entry], descend: bool) -> Iterator[Entry]:
+        """The files in ``folders``, the shares of large ones, and their subfolders unless those are walked too."""
+        system, root = connect(self.uri)
+        children = self._mounted if isinstance(system, fs.LocalFileSystem) else partial(self._remote, system)
+        pending = list(folders)
+        while pending:
+            folder = pending.pop()
+            # A subfolder may be removed while the tree is being listed, but the root must exist.
+            with suppress(FileNotFoundError) if folder.img_path else nullcontext():
+                for entry in children(root, folder):
+                    shown, is_subfolder = _printable(entry.img_path), entry == Entry(entry.img_path)
+                    if is_subfolder and (descend or shown != entry.img_path):
+                        pending.append(entry)
+                    else:
+                        yield Entry(shown, entry.size_bytes, entry.share)
+
+    def batches(self, folders: Iterable[Entry], descend: bool) -> Iterator[pa.RecordBatch]:
+        """:meth:`entries`, a bounded number at a time."""
+        entries = self.entries(folders, descend)
+        while batch := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*batch)), _ENTRY_FIELDS)
+
+    def open_folders(self, entries: DataFrame, descend: bool) -> DataFrame:
+        """Replace the folders among ``entries`` by what is in them, where they lie."""
+
+        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                files, folders = (batch.filter(kind(batch["size_bytes"])) for kind in (pc.is_valid, pc.is_null))
+                yield pa.record_batch(files.columns, _ENTRY_FIELDS)
+                yield from self.batches((Entry(**folder) for folder in folders.to_pylist()), descend)
+
+        return entries.mapInArrow(step, _ENTRY_SCHEMA)
+
+
+def list_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str | None = None,
+    spread_levels: int = 2,
+    *,
+    subfolders: bool = True,
+    names_per_task: int = NAMES_PER_TASK,
+) -> DataFrame:
+    """A snapshot ``(img_path, size_bytes)`` of the files in ``folder`` and, by default, at any depth below it.
+
+    ``pattern`` is as in :func:`name_matches`. The folders of the first ``spread_levels`` levels are dealt out over
+    all tasks, each of which walks the rest of its subtrees alone; raise it for trees that only branch out far below
+    their root. A folder of over ``names_per_task`` names is shared out again at any depth (see :class:`Lister`).
     """
     ship_package(spark)
-    root = Location(spark, folder)
+    root, tasks = Location(spark, folder), spark.sparkContext.defaultParallelism
     if not root.exists():
         raise FileNotFoundError(f"There is no folder {root}")
-    uri = str(root)
-    start = spark.sql("SELECT '' AS img_path, CAST(NULL AS BIGINT) AS size_bytes")
-    top = start.mapInArrow(partial(_open_folders, uri=uri, recursive=False), ENTRY_SCHEMA)
-    return materialize(walk(top, uri, spread_levels).where(name_matches("img_path", pattern)), "listing")
+    lister = Lister(str(root), pattern, subfolders, min(tasks, MAX_SHARES), names_per_task)
+    task = F.expr(f"int(pmod(bigint(hash(img_path)) + nvl(share, 0), {tasks}))")
+    start = spark.sql("SELECT '' AS img_path, bigint(NULL) AS size_bytes, int(NULL) AS share")
+    entries, parts = lister.open_folders(start, descend=False), []
+    for _ in range(spread_levels - 1 if subfolders else 0):
+        entries = lister.open_folders(entries.repartitionById(tasks, task), descend=False)
+    while not parts or entries.count():
+        listed = materialize(lister.open_folders(entries.repartitionById(tasks, task), descend=True), "listing")
+        parts.append(listed.where("size_bytes IS NOT NULL").drop("share"))
+        entries = listed.where("size_bytes IS NULL")
+    return reduce(DataFrame.union, parts)
 
 
 def _read_file(system: fs.FileSystem, root: str, img_path: str | None) -> bytes | None:
@@ -201,18 +254,22 @@ def read_files(paths: DataFrame, folder: str, partitions: int | None = None) ->
     """Add ``content``, the bytes of each row's ``img_path``; null if ``folder`` has no such file.
 
     Names that would lead out of the folder count as missing. Only paths are shuffled, never bytes.
-    Unless ``partitions`` is given, ``paths`` is counted first to keep tasks short.
+    Rows that have ``size_bytes`` are packed into tasks by it, and others by their number. ``paths`` may be
+    read twice, and so should be a scan.
     """
     spark = paths.sparkSession
     ship_package(spark)
-    spread = paths.repartition(partitions or task_count(spark, paths.count(), FILES_PER_TASK), "img_path")
+    if "size_bytes" in paths.columns:
+        spread = pack_by_bytes(paths, partitions)
+    else:
+        spread = paths.repartition(partitions or task_count(spark, paths.count(), FILES_PER_TASK), "img_path")
     schema = StructType(list(paths.schema)).add("content", BinaryType())
     return spread.mapInArrow(partial(_read_contents, uri=str(Location(spark, folder))), schema)
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """``(img_path, content)`` of every file that :func:`list_files` finds."""
-    return read_files(list_files(spark, folder, pattern).select("img_path"), folder)
+    return read_files(list_files(spark, folder, pattern), folder).drop("size_bytes")
 
 
 def _write_contents(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

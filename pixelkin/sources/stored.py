@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,7 @@ class StoredTable:
         settings: Mapping[str, Any] | None = None,
         file_format: str = "parquet",
         options: Mapping[str, Any] | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = str(folder)
@@ -54,6 +56,7 @@ class StoredTable:
         self._settings = None if settings is None else json.loads(json.dumps(settings))
         self._format = file_format
         self._options = dict(options or {})
+        self._partition_by = list(partition_by) or None
         self._version = 0
         self._commit = {"parts": [], "schema": None, "settings": None, "progress": {}}
 
@@ -63,7 +66,13 @@ class StoredTable:
     @property
     def parts(self) -> list[str]:
         """The folders that hold the current rows."""
-        return [f"{self.folder}/{part}" for part in self._latest()["parts"]]
+        return self._folders(self._latest()["parts"])
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        self._latest()
+        return self._version
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -79,17 +88,20 @@ class StoredTable:
         if self._settings is not None and self.exists() and self.saved_settings != self._settings:
             raise ValueError(f"{self.folder} was written with {self.saved_settings}, not with {self._settings}")
 
-    def read(self) -> DataFrame:
-        """The table as of its newest commit. Later commits do not change the returned rows."""
+    def read(self, merged: bool = True) -> DataFrame:
+        """The table as of its newest commit. Later commits do not change the returned rows.
+
+        Unless ``merged``, this is a plain scan that may hold superseded rows too, to be narrowed before any shuffle.
+        """
         parts = self._latest()["parts"]
         if not parts:
             raise FileNotFoundError(f"No table has been committed in {self.folder}")
-        return self._merge(self._load(parts)) if len(parts) > 1 else self._load(parts)
+        return self._merge(self._load(parts)) if merged and len(parts) > 1 else self._load(parts)
 
-    def replace(self, rows: DataFrame) -> StoredTable:
+    def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> StoredTable:
         """Make ``rows`` the whole content of the table."""
         self._latest()
-        self._publish(rows, kept=[], progress={})
+        self._publish(rows, kept=[], progress=dict(progress or {}))
         return self
 
     def add(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> StoredTable:
@@ -119,7 +131,12 @@ class StoredTable:
 
     def _load(self, parts: list[str]) -> DataFrame:
         reader = self.spark.read.format(self._format).options(**self._options)
-        return reader.schema(StructType.fromJson(self._commit["schema"])).load([f"{self.folder}/{p}" for p in parts])
+        load, folders = reader.schema(StructType.fromJson(self._commit["schema"])).load, self._folders(parts)
+        # Spark discovers partitions below one root only.
+        return reduce(DataFrame.union, map(load, folders)) if self._partition_by else load(folders)
+
+    def _folders(self, parts: list[str]) -> list[str]:
+        return [f"{self.folder}/{part}" for part in parts]
 
     def _publish(self, rows: DataFrame, kept: list[str], progress: dict[str, Any]) -> None:
         rows = self._merge(rows)
@@ -127,7 +144,7 @@ class StoredTable:
             raise ValueError(f"Rows of type {rows.schema.simpleString()} do not fit the table in {self.folder}")
         version = self._version + 1
         part = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(self._format).options(**self._options).save(f"{self.folder}/{part}")
+        rows.write.save(f"{self.folder}/{part}", self._format, partitionBy=self._partition_by, **self._options)
         settings = self._commit["settings"] if kept or self._settings is None else self._settings
         commit = {"parts": [*kept, part], "schema": rows.schema.jsonValue(), "settings": settings, "progress": progress}
         self._commit_file(version).create(json.dumps(commit).encode())

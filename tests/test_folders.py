@@ -16,7 +16,7 @@ from pixelkin.functions.hashing import Hasher
 from pixelkin.jobs import folders, quality, verification
 from pixelkin.operators.hashing import describe_decoded
 from pixelkin.sources import folders as folder_source
-from pixelkin.sources.folders import list_files, read_folder, write_files
+from pixelkin.sources.folders import Entry, Lister, list_files, read_folder, write_files
 from tests import brute_force as slow
 from tests.support import assert_same_rows, flip, frame, noise, png, rows_of, write_folder
 
@@ -74,7 +74,8 @@ def test_other_file_systems_are_listed_and_read_through_arrow(folder, monkeypatc
     monkeypatch.setattr(folder_source, "connect", lambda uri: (remote, Path(folder).name))
     monkeypatch.setattr(folder_source, "_PARALLEL_READS", 5)
     monkeypatch.setattr(folder_source, "_BYTES_PER_BATCH", 1)
-    batches = list(folder_source._read_contents(folder_source.list_entries("", [""], recursive=True), ""))
+    listed = Lister("").batches([Entry("")], descend=True)
+    batches = list(folder_source._read_contents((batch.drop_columns("share") for batch in listed), ""))
     assert [len(batch) for batch in batches] == [5, 5, 2]
     assert_same_rows(pa.Table.from_batches(batches), [(name, len(body), body) for name, body in FILES.items()])
 

@@ -8,12 +8,28 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from pixelkin.functions.hashing import LEGACY_COMPILED, LEGACY_FAST, Hasher
 from pixelkin.functions.kernels import COSINES, thumbnail
 from pixelkin.functions.legacy import _fixed_point_thumbnail, legacy_fast_hash, legacy_standard_hash
-from pixelkin.operators.hashing import hash_files_as_legacy
+from pixelkin.jobs.verification import VerificationError, verify_legacy_lists, verify_lists
+from pixelkin.operators.hashing import hash_files, hash_files_as_legacy
 from pixelkin.plans import images
 from tests import brute_force as slow
-from tests.support import assert_same_rows, frame, image_frame, noise, png, rows_of
+from tests.support import (
+    as_jpeg,
+    assert_same_rows,
+    cmyk_jpeg,
+    exif,
+    frame,
+    image_frame,
+    noise,
+    png,
+    png_file,
+    rows_of,
+    write_folder,
+)
+
+FILES = "img_path string, content binary"
 
 
 def results(spark, function, pictures: list[np.ndarray]) -> list[dict]:
@@ -91,9 +107,78 @@ def test_fixed_point_hashes_stay_close_to_exact_ones(spark):
 
 
 def test_each_file_says_how_far_it_can_be_trusted(spark):
-    files = {"flat": png(np.zeros((9, 9, 3), np.uint8)), "oblong": png(noise(70, 90)), "empty": b""}
-    found = hash_files_as_legacy(frame(spark, files.items(), "img_path string, content binary")).drop("hash")
-    wanted = [("oblong", "fast", "stable", 0), ("oblong", "standard", "unsupported", None)]
+    files = {"flat": png(np.zeros((9, 9, 3), np.uint8)), "oblong": png(noise(70, 90, 1).repeat(3, 2)), "empty": b""}
+    wanted = [("oblong", "fast", "stable", slow.fast_hash(noise(70, 90, 1)), 0)]
+    wanted += [("oblong", "standard", "unsupported", None, None)]
     for profile in ("fast", "standard"):
-        wanted += [("flat", profile, "doubtful", 256), ("empty", profile, "unreadable", None)]
-    assert_same_rows(found, wanted)
+        wanted += [("flat", profile, "doubtful", "0" * 64, 256), ("empty", profile, "unreadable", None, None)]
+    assert_same_rows(hash_files_as_legacy(frame(spark, files.items(), FILES)), wanted)
+
+
+def test_the_shape_is_judged_after_shrinking(spark):
+    blocks = noise(16, 16).repeat(94, 0).repeat(94, 1)
+    square, nearly, wide, small = blocks[:1500, :1500], blocks[:1500, :1501], blocks[:1500, :1502], blocks[:511, :512]
+    found = results(spark, legacy_standard_hash, [square, nearly, wide, small])
+    assert found[1]["hash"] == single_precision_hash(_fixed_point_thumbnail(nearly)) and found[2:] == [None, None]
+    assert slow.distance(found[1]["hash"], slow.standard_hash(nearly)) <= 4
+    assert slow.distance(found[1]["hash"], found[0]["hash"]) <= 4
+
+
+def test_only_the_fast_hash_follows_the_orientation(spark):
+    picture = noise(90, 70, 1).repeat(3, axis=2)
+    files = [(str(value), png(picture, eXIf=exif(value))) for value in range(1, 9)]
+    wanted = [(name, "fast", slow.fast_hash(slow.upright(picture, int(name)))) for name, _ in files]
+    wanted += [(name, "standard", single_precision_hash(picture)) for name, _ in files]
+    assert_same_rows(hash_files_as_legacy(frame(spark, files, FILES)).select("img_path", "profile", "hash"), wanted)
+
+
+def test_no_approximated_hash_is_called_stable(spark):
+    tall = noise(2048, 70)
+    files = {"reduced": as_jpeg(spark, tall), "full": as_jpeg(spark, tall[1:]), "lossless": png(tall)}
+    files["inks"] = cmyk_jpeg(spark, noise(70, 70, 4))
+    found = hash_files_as_legacy(frame(spark, files.items(), FILES)).where("status = 'approximate'")
+    wanted = [("reduced", "standard", 64), ("inks", "standard", 64), ("inks", "fast", 64)]
+    assert_same_rows(found.selectExpr("img_path", "profile", "length(hash)"), wanted)
+
+
+@pytest.fixture
+def old_list(spark, tmp_path) -> tuple:
+    """A made-up folder, and a list of hashes of both older hashers with some faults."""
+    portrait, black = noise(90, 70, 1).repeat(3, axis=2), np.zeros((9, 9, 3), np.uint8)
+    palette = png_file(9, 9, 8, 3, [row.tobytes() for row in noise(9, 9, 1)], PLTE=noise(1, 256).tobytes())
+    files = {"a": png(portrait, eXIf=exif(8)), "black": png(black), "palette": palette, "cut": png(portrait)[:50]}
+    compiled, fast = single_precision_hash(portrait), slow.fast_hash(slow.upright(portrait, 8))
+    claims = [("a", compiled), ("./a", slow.bit_text(fast)), ("black", "0" * 64), ("a", slow.standard_hash(portrait))]
+    claims += [("palette", fast), ("cut", fast), ("gone", fast), ("a", "garbled")]
+    rows = [(number, *claim) for number, claim in enumerate(claims)]
+    return write_folder(tmp_path, files), [frame(spark, rows, "number int, img_path string, hash string")]
+
+
+def test_each_old_hash_is_credited_to_the_hasher_that_reproduces_it(spark, old_list):
+    result = verify_legacy_lists(spark, *old_list)
+    wanted = [("a", "match", "compiled"), ("a", "match", "fast"), ("black", "match", "fast"), ("a", "mismatch", None)]
+    wanted += [("palette", "mismatch", None), ("cut", "unreadable", None), ("gone", "missing", None)]
+    found = result.files.orderBy("number").select("img_path", "status", "hasher")
+    assert rows_of(found) == [*wanted, ("a", "bad_hash", None)]
+    assert result.matches_by_hasher == {"compiled": 1, "fast": 2} and result.counts["match"] == 3 and not result.passed
+    assert verify_legacy_lists(spark, *old_list, hasher="compiled").matches_by_hasher == {"compiled": 2}
+    with pytest.raises(VerificationError):
+        verify_legacy_lists(spark, *old_list, strict=True)
+    with pytest.raises(ValueError, match="Unknown legacy hasher"):
+        verify_legacy_lists(spark, *old_list, hasher="standard")
+
+
+@pytest.mark.parametrize(
+    ("hasher", "statuses"),
+    [(LEGACY_COMPILED, "match mismatch match mismatch unsupported"), (LEGACY_FAST, "mismatch match match" + 2 * " mismatch")],
+)
+def test_lists_are_verified_with_either_legacy_profile(spark, old_list, hasher, statuses):
+    found = verify_lists(spark, *old_list, hasher).files.orderBy("number").collect()
+    assert [row.status for row in found] == [*statuses.split(), "unreadable", "missing", "bad_hash"]
+
+
+def test_legacy_profiles_have_fixed_sizes_and_can_drop_what_they_do_not_support(spark):
+    files = frame(spark, [("grey", png(noise(9, 9, 1))), ("colour", png(noise(9, 9)))], FILES)
+    assert [row.img_path for row in hash_files(files, LEGACY_COMPILED, "drop").collect()] == ["colour"]
+    with pytest.raises(ValueError, match="fixed hash_size and max_side"):
+        Hasher("legacy-fast", max_side=100)

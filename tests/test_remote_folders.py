@@ -22,7 +22,7 @@ def store(tmp_path, monkeypatch) -> str:
 
 
 def test_a_large_flat_folder_is_listed_whole_in_batches_and_read_in_order(store):
-    batches = list(folders.list_entries(store, [""], recursive=True))
+    batches = [batch.drop_columns("share") for batch in folders.Lister(store).batches([folders.Entry("")], True)]
     assert len(batches) > 1
     found = pa.Table.from_batches(folders._read_contents(iter(batches), store)).to_pydict()
     assert sorted(zip(*found.values())) == sorted((name, len(content), content) for name, content in FILES.items())

@@ -6,6 +6,7 @@ from collections import Counter
 from functools import reduce
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import DataFrame
 
 from pixelkin.operators.partitioning import profile_spread, rows_per_partition, spread_by_name, with_partition_no
@@ -70,6 +71,15 @@ def test_the_profile_describes_the_real_spread(spark, names, partitions):
     assert_same_rows(profile_spread(requests, partitions), wanted)
 
 
+def test_the_profile_follows_a_change_of_placement(spark, monkeypatch):
+    monkeypatch.setattr(
+        "pixelkin.operators.partitioning.spread_by_name",
+        lambda names, partitions, column: names.repartitionById(partitions, F.length(column)),
+    )
+    profile = profile_spread(frame(spark, enumerate(["a", "b", "b", "ccc"]), "hash_requests"), 8)
+    assert_same_rows(profile.where("row_count > 0"), [(1, 8, 3, 2, 4, 3), (3, 8, 1, 1, 4, 3)])
+
+
 def test_rows_per_partition_includes_empty_ones(spark):
     rows = spark.range(40, numPartitions=4).where("id < 13")
     assert_same_rows(rows_per_partition(rows), [(0, 10), (1, 3), (2, 0), (3, 0)])
