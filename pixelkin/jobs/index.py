@@ -1,25 +1,35 @@
-"""A stored search index of hashes that grows batch by batch."""
+"""A stored search index of hashes that grows batch by batch.
+
+The postings are partitioned into *shards*, each a range of one mask's buckets. A hash has one bucket per mask, so
+a lookup knows beforehand which shards can hold its matches, and Spark opens the files of no others.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelkin.functions.encoding import words_to_hash
 from pixelkin.operators.crowds import nearest_among
 from pixelkin.operators.duplicates import COPY_RADIUS
 from pixelkin.operators.masks import choose_masks
 from pixelkin.operators.records import PICTURE, PICTURE_KEY
-from pixelkin.operators.similarity import WORDS, MaskJoin, first_postings
+from pixelkin.operators.similarity import WORDS, MaskJoin, bucket_range
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
 from pixelkin.sources.stored import StoredTable
 
+POSTINGS_PER_SHARD = 2_000_000
+
+# Bounds the folders of one batch, and the list of shard numbers that a lookup fetches.
+MAX_SHARDS = 16_384
+
 
 class HashIndex:
     """The postings of every ``(profile, hash)`` added so far, for exact lookups within ``radius`` bits.
 
-    The masks are chosen when the index is first written, to suit ``expected_hashes`` in all and
-    ``expected_batch`` in a lookup, and are saved with it.
+    The masks and shards are chosen when the index is first written, to suit ``expected_hashes`` in all and
+    ``expected_batch`` in a lookup, and are saved with it. A lookup of n hashes reads at most n of each mask's shards.
     """
 
     def __init__(
@@ -29,29 +39,39 @@ class HashIndex:
         radius: int = COPY_RADIUS,
         expected_hashes: int = 1_000_000_000,
         expected_batch: int = 1_000_000,
+        postings_per_shard: int = POSTINGS_PER_SHARD,
     ):
-        saved = StoredTable(spark, folder).saved_settings
-        if saved is not None and radius > saved["radius"]:
-            raise ValueError(f"The index in {folder} only covers {saved['radius']} bits, not {radius}")
-        settings = saved or {
-            "radius": radius,
-            "masks": [f"{mask:064x}" for mask in choose_masks(radius, expected_hashes, expected_batch)],
-        }
-        self.table = StoredTable(spark, folder, settings=settings)
+        settings = StoredTable(spark, folder).saved_settings
+        if settings is None:
+            masks = choose_masks(radius, expected_hashes, expected_batch)
+            shards = max(1, min(expected_hashes // postings_per_shard, MAX_SHARDS // len(masks)))
+            settings = {"radius": radius, "masks": [f"{mask:064x}" for mask in masks], "shards_per_mask": shards}
+        elif "shards_per_mask" not in settings:
+            raise ValueError(f"The index in {folder} has no shards; add its hashes to a new one")
+        elif radius > settings["radius"]:
+            raise ValueError(f"The index in {folder} only covers {settings['radius']} bits, not {radius}")
+        self.table = StoredTable(spark, folder, settings=settings, partition_by=["shard"])
         self._join = MaskJoin([int(mask, 16) for mask in settings["masks"]], radius, ["profile"])
+        self._shards_per_mask = settings["shards_per_mask"]
 
     def hashes(self) -> DataFrame:
         """The indexed ``(profile, hash)`` rows."""
-        return first_postings(self.table.read()).select("profile", words_to_hash(WORDS).alias("hash"))
+        return self._hashes_in(self.table.read())
+
+    def postings_for(self, hashes: DataFrame) -> DataFrame:
+        """The stored postings of just the shards in which some ``(profile, hash)`` rows can have a match."""
+        shards = self._with_shard(self._join.buckets(hashes)).select("shard").distinct()
+        return self.table.read().where(f"shard IN ({', '.join(str(row.shard) for row in shards.collect()) or -1})")
 
     def add(self, records: DataFrame) -> int:
         """Append the postings of the hashes that are not indexed yet, and return how many those were."""
-        new, exists = records.select(*PICTURE).distinct(), self.table.exists()
-        new = materialize(new.join(self.hashes(), PICTURE_KEY, "left_anti") if exists else new, "new-hashes")
+        new, exists = materialize(records.select(*PICTURE).distinct(), "hashes"), self.table.exists()
+        if exists:
+            new = materialize(new.join(self._hashes_in(self.postings_for(new)), PICTURE_KEY, "left_anti"), "new-hashes")
         count = new.count()
         if count or not exists:
-            # Sorted files let a read of one mask's postings skip the pages of all the others.
-            self.table.add(self._join.post(new, count).rows.sortWithinPartitions("bucket"))
+            # Rebalancing gives each shard one file, but several tasks and files if a crowd makes it large.
+            self.table.add(self._with_shard(self._join.post(new, count).rows).hint("rebalance", "shard"))
         return count
 
     def look_up(self, records: DataFrame) -> DataFrame:
@@ -59,11 +79,20 @@ class HashIndex:
 
         The answer is that of the index as it stands now, even if it is computed after later additions.
         """
+        hashes = materialize(records.select(*PICTURE).distinct(), "hashes")
+        postings = self.postings_for(hashes)
         # Most lookups repeat an indexed hash, which one equi-join settles without comparing anything.
-        known = self.hashes().selectExpr("*", "hash AS match_hash", "0 AS distance")
-        asked = materialize(records.select(*PICTURE).distinct().join(known, PICTURE_KEY, "left"), "asked")
-        near = nearest_among(asked.where("distance IS NULL").select(*PICTURE), self._join.stored(self.table.read()))
+        known = self._hashes_in(postings).selectExpr("*", "hash AS match_hash", "0 AS distance")
+        asked = materialize(hashes.join(known, PICTURE_KEY, "left"), "asked")
+        near = nearest_among(asked.where("distance IS NULL").select(*PICTURE), self._join.stored(postings.drop("shard")))
         best = near.unionByName(asked.where("distance = 0"))
         status = "CASE WHEN distance IS NULL THEN 'new' WHEN distance = 0 THEN 'known' ELSE 'near' END AS status"
         answered = join_lookup(records, best, PICTURE_KEY, "left")
         return answered.selectExpr(*records.columns, "match_hash", "distance", status)
+
+    def _with_shard(self, postings: DataFrame) -> DataFrame:
+        return postings.withColumn("shard", bucket_range(self._shards_per_mask))
+
+    def _hashes_in(self, postings: DataFrame) -> DataFrame:
+        """The first mask's shards have every hash once."""
+        return postings.where(f"shard < {self._shards_per_mask}").select("profile", words_to_hash(WORDS).alias("hash"))

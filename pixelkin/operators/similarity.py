@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelkin.functions.columns import constant
@@ -62,9 +62,14 @@ class Postings:
         return replace(self, rows=keep(self.rows), sample=lambda fraction: keep(self.sample(fraction)))
 
 
-def first_postings(postings: DataFrame) -> DataFrame:
-    """Just the first mask's postings, which have every hash once."""
-    return postings.where(f"bucket < {1 << _MASK_NO_SHIFT}")
+def bucket_range(ranges_per_mask: int) -> Column:
+    """The number of a posting's range, when each mask's buckets are cut into that many equal ones, mask by mask."""
+    return F.expr(f"int(shiftright(shiftright(bucket, {_MASK_NO_SHIFT - 30}) * {ranges_per_mask}, 30))")
+
+
+def _parsed(hashes: DataFrame) -> DataFrame:
+    words = {name: F.zeroifnull(word) for name, word in zip(WORDS, hash_words("hash"))}
+    return hashes.where("hash IS NOT NULL").withColumns(words).drop("hash")
 
 
 def _signed_words(mask: int) -> list[int]:
@@ -124,17 +129,16 @@ class MaskJoin:
         The hashes are spread before they multiply, unless they will meet so few ``partners`` that
         those are broadcast to them.
         """
-        words = {name: F.zeroifnull(word) for name, word in zip(WORDS, hash_words("hash"))}
-        parsed, count = hashes.where("hash IS NOT NULL").withColumns(words).drop("hash"), rows * len(self.masks)
+        parsed, count = _parsed(hashes), rows * len(self.masks)
         if min(rows, rows if partners is None else partners) * len(self.masks) > self.max_broadcast:
             parsed = parsed.repartition(task_count(hashes.sparkSession, count), *parsed.columns)
         elif rows > self.tile_side:
             parsed = use_all_cores(parsed, *parsed.columns)
+        return Postings(self._to_buckets(parsed), count, lambda share: self.buckets(hashes.sample(share, seed=0)), self)
 
-        def sample(fraction: float) -> DataFrame:
-            return self._to_buckets(hashes.sample(fraction, seed=0).withColumns(words))
-
-        return Postings(self._to_buckets(parsed), count, sample, self)
+    def buckets(self, hashes: DataFrame) -> DataFrame:
+        """The rows of :meth:`post`, made where the hashes lie."""
+        return self._to_buckets(_parsed(hashes))
 
     def stored(self, rows: DataFrame) -> Postings:
         """Rows that :meth:`post` made earlier, read back from a table."""

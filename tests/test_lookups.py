@@ -1,7 +1,8 @@
-"""Looking up a batch that is too large to broadcast must not shuffle a whole index."""
+"""A lookup must neither shuffle a whole index nor, if it is small, read it."""
 
 from __future__ import annotations
 
+from pixelkin.jobs.index import HashIndex
 from pixelkin.operators.masks import choose_masks
 from pixelkin.operators.similarity import MaskJoin
 from tests.support import assert_same_rows, flip, frame, random_hash
@@ -15,3 +16,27 @@ def test_a_bitmap_keeps_every_match_and_little_else(spark):
     assert join._thinned(index, batch).count() < index.count / 5
     found = join.pairs(batch, index).select("id_a", "id_b", "distance")
     assert_same_rows(found, [(number, number, number % 16) for number, _ in asked])
+
+
+def files_read(rows) -> int:
+    """How many files Spark's scan opened to compute the rows."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
+def test_a_small_lookup_opens_a_small_share_of_the_index(spark, tmp_path):
+    indexed, schema = [("fast", random_hash(number)) for number in range(2_000)], "profile string, hash string"
+    index = HashIndex(spark, str(tmp_path), expected_hashes=2_000, expected_batch=2, postings_per_shard=100)
+    index.add(frame(spark, indexed, schema))
+    near = flip(indexed[7][1], range(0, 255, 17))
+    asked = frame(spark, [indexed[3], ("fast", near)], schema)
+    assert 0 < files_read(index.postings_for(asked)) <= files_read(index.table.read()) / 10
+
+    # Spoiling the files of all other shards shows that the lookup itself opens none of them.
+    needed = {f"shard={row.shard}" for row in index.postings_for(asked).select("shard").distinct().collect()}
+    for file in tmp_path.glob("*/shard=*/*.parquet"):
+        if file.parent.name not in needed:
+            file.write_bytes(b"spoilt")
+    wanted = [(*indexed[3], indexed[3][1], 0, "known"), ("fast", near, indexed[7][1], 15, "near")]
+    assert_same_rows(index.look_up(asked), wanted)
+    assert index.add(asked) == 1
