@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from pixelkin.filesystem import write_report
 from pixelkin.operators import learning
+from pixelkin.operators.cells import CoarseQuantiser
 from pixelkin.operators.hashing import hash_images
 from pixelkin.runtime import materialize
 from pixelkin.sources.stored import StoredTable
@@ -53,6 +54,12 @@ def train_pair_classifier(pairs: DataFrame, images: DataFrame, output: str) -> T
     return _finish(run_folder, scored, "predicted = is_same")
 
 
+def assign_families(hashed: DataFrame, model_path: str) -> DataFrame:
+    """Add ``predicted_family`` to rows with a standard ``hash``, by a model of :func:`train_family_classifier`."""
+    prototypes, cells = (StoredTable(hashed.sparkSession, f"{model_path}/{name}") for name in ("prototypes", "cells"))
+    return learning.predict_families(prototypes.read(), hashed, CoarseQuantiser.from_table(cells.read()))
+
+
 def train_family_classifier(labels: DataFrame, images: DataFrame, output: str) -> TrainingRun:
     """Learn the families of the training images, and predict one for every other valid image."""
     hashed = hash_images(images.select("image_id", "image"), on_error="drop")
@@ -63,9 +70,10 @@ def train_family_classifier(labels: DataFrame, images: DataFrame, output: str) -
         "if(fold = 'test', family_id, NULL) AS test_family",
     )
     labelled = materialize(labelled, "labelled")
-    run_folder = _new_run_folder(output)
+    run_folder, spark = _new_run_folder(output), images.sparkSession
     prototypes = learning.fit_family_prototypes(labelled.where("family_id IS NOT NULL").select("family_id", "hash"))
-    saved = StoredTable(images.sparkSession, f"{run_folder}/model").replace(prototypes).read()
-    predicted = learning.predict_families(saved, labelled.where("family_id IS NULL"))
+    saved = StoredTable(spark, f"{run_folder}/model/prototypes").replace(prototypes).read()
+    StoredTable(spark, f"{run_folder}/model/cells").replace(CoarseQuantiser.fit(saved).as_table(spark))
+    predicted = assign_families(labelled.where("family_id IS NULL"), f"{run_folder}/model")
     predictions = predicted.select("image_id", "predicted_family", "test_family")
     return _finish(run_folder, predictions, "predicted_family = test_family")

@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelkin.functions.batches import hash_bytes
 from pixelkin.functions.encoding import HASH_BITS, hash_distance, hash_words
 from pixelkin.functions.hashing import AVERAGE, DIFFERENCE, FAST, STANDARD, Hasher
 from pixelkin.operators.accuracy import (
@@ -25,12 +21,13 @@ from pixelkin.operators.accuracy import (
     with_every_threshold,
 )
 from pixelkin.operators.bits import count_bits
+from pixelkin.operators.cells import CoarseQuantiser
 from pixelkin.operators.crowds import least_neighbours, nearest_neighbours, number_nodes
 from pixelkin.operators.duplicates import EDIT_RADIUS
 from pixelkin.operators.hashing import hash_images_with_each
 from pixelkin.operators.similarity import WORDS
 from pixelkin.operators.skew import join_lookup
-from pixelkin.runtime import materialize, ship_package
+from pixelkin.runtime import materialize
 
 # The pair classifier sees the distance under each of these hashers.
 PAIR_FEATURES = {
@@ -41,11 +38,8 @@ PAIR_FEATURES = {
     "difference": DIFFERENCE,
 }
 
-# The widening searches for a prototype. Hashes of unrelated pictures are hardly ever within the last radius.
-FAMILY_RADII = (40, 88)
-
-# A hash that no search answers is compared with so many of the best supported prototypes.
-FALLBACK_PROTOTYPES = 1_024
+# Up to this distance, masks find a prototype more cheaply than probing cells does, and miss at most that share.
+FAMILY_RADIUS, _FAMILY_MISS_RATE = 40, 0.02
 
 
 def learn_threshold(pairs: DataFrame, images: DataFrame, hashers: Mapping[str, Hasher] = BOTH_PROFILES) -> DataFrame:
@@ -161,36 +155,16 @@ def fit_family_prototypes(members: DataFrame, cover: int = EDIT_RADIUS) -> DataF
     return upheld.selectExpr("hash", "claim.family_id", "-claim.weakness AS support")
 
 
-def _nearest_family(prototypes: pa.Table) -> Column:
-    """For ``hash``, the family of the first of a few prototypes at the least distance. Null if there are none."""
-    if not len(prototypes):
-        return F.lit(None).cast("bigint")
-    known, families = hash_bytes(prototypes["hash"]).view(np.uint64), prototypes["family_id"].to_numpy()
-
-    def nearest_family(hashes: pa.Array) -> pa.Array:
-        nearest = [np.bitwise_count(known ^ words).sum(axis=1).argmin() for words in hash_bytes(hashes).view(np.uint64)]
-        return pa.array(families[nearest], pa.int64())
-
-    return F.arrow_udf(nearest_family, "bigint")(F.unhex("hash"))
-
-
-def predict_families(
-    prototypes: DataFrame, hashed: DataFrame, radii: Sequence[int] = FAMILY_RADII, miss_rate: float = 0.25
-) -> DataFrame:
-    """Add ``predicted_family``: that of the nearest prototype found.
+def predict_families(prototypes: DataFrame, hashed: DataFrame, quantiser: CoarseQuantiser | None = None) -> DataFrame:
+    """Add ``predicted_family``: that of the nearest prototype found, at any distance. Null without prototypes.
 
-    Each of ``radii`` is searched only for the hashes that the smaller ones left unanswered, so the costly
-    wide search sees no ordinary copies. What remains goes to the nearest of the best supported prototypes.
+    Ordinary copies are answered by a distance join. Only the other hashes probe the cells of ``quantiser``,
+    in which every prototype is filed. Unless it is given, it is fitted to the prototypes first.
     """
-    ship_package(hashed.sparkSession)
-    ranked = prototypes.selectExpr("hash", "-support AS weakness", "family_id")
-    unanswered, answers = materialize(hashed.select("hash").distinct(), "hashes"), []
-    for radius in radii:
-        nearest = nearest_neighbours(unanswered, ranked, radius, ties=["weakness", "family_id"], miss_rate=miss_rate)
-        asked = materialize(unanswered.join(nearest.select("hash", "family_id"), "hash", "left"), "asked")
-        answers.append(asked.where("family_id IS NOT NULL"))
-        unanswered = asked.where("family_id IS NULL").select("hash")
-    strongest = ranked.orderBy("weakness", "family_id", "hash").limit(FALLBACK_PROTOTYPES)
-    fallback = _nearest_family(strongest.selectExpr("unhex(hash) AS hash", "family_id").toArrow())
-    families = reduce(DataFrame.union, answers, unanswered.withColumn("predicted_family", fallback))
+    ranked, ties = prototypes.selectExpr("hash", "-support AS weakness", "family_id"), ["weakness", "family_id"]
+    hashes = materialize(hashed.select("hash").distinct(), "hashes")
+    near = materialize(nearest_neighbours(hashes, ranked, FAMILY_RADIUS, ties=ties, miss_rate=_FAMILY_MISS_RATE), "near")
+    unanswered = materialize(hashes.join(near, "hash", "left_anti"), "unanswered")
+    far = (quantiser or CoarseQuantiser.fit(prototypes)).nearest(unanswered, ranked, ties)
+    families = near.unionByName(far).selectExpr("hash", "family_id AS predicted_family")
     return join_lookup(hashed, families, ["hash"], "left").select(*hashed.columns, "predicted_family")
