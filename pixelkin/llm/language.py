@@ -5,12 +5,16 @@ The probability of a word is the sum over every way to cut it into pieces, which
 algorithm finds without listing them (Kudo, 2018). Expectation-maximisation learns the probabilities
 from the word counts of all labelled texts: tasks find expected piece counts by the forward-backward
 algorithm, and Spark adds them up.
+
+A further model, in which all pieces are equally likely, stands for everything that was not learned. It
+explains unseen scripts and gibberish better than any language does, and so takes their probability.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Collection, Iterator
+import math
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
@@ -22,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelkin.llm.arrays import as_struct, bounds_of, count_pairs, expand
+from pixelkin.llm.arrays import as_struct, bounds_of, count_pairs, expand, portions
 from pixelkin.llm.frames import clean_text, map_texts, summarise_texts, with_fields
 from pixelkin.llm.words import Words, split_terms
 from pixelkin.runtime import materialize, scratch_scope, task_count
@@ -32,17 +36,13 @@ UNDETERMINED = "und"
 # Bounds the model, which is sent to every task, at 400 kB a language for a vocabulary of 50,000 pieces.
 MAX_LANGUAGES = 300
 
-# Scripts without spaces give very long words. They are scored in spans of this many bytes, which pieces don't cross.
-_SPAN_BYTES = 48
-
-# Every byte multiplies a path's weight by this, so that the weights of a span stay within a double's range.
-_BYTE_SCALE = 1e4
+# Every byte multiplies a path's weight by this, which keeps weights within a double's range for so many bytes.
+_BYTE_SCALE, _SCALED_BYTES = 1e4, 48
 
 _SLICE_BYTES = 2 << 20
 _WORDS_PER_TASK = 500_000
-_WORDS_PER_LATTICE = 4_096
+_BYTES_PER_LATTICE = 1 << 16
 _REMEMBERED_NUMBERS = 3_000_000
-_END_OF_WORD, _SYMBOLS = 256, 257
 _RESULT_TYPE = "struct<lang_pred:string,score:double,bits_per_byte:double>"
 
 
@@ -62,7 +62,7 @@ class PieceVocabulary:
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         piece_at_node = np.full(len(nodes), -1)
         piece_at_node[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
-        branches = pd.Index([nodes[prefix[:-1]] * _SYMBOLS + prefix[-1] for prefix in prefixes[1:]])
+        branches = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]])
         return cls(branches, piece_at_node, len(pieces))
 
     @classmethod
@@ -72,84 +72,106 @@ class PieceVocabulary:
 
 
 class Lattice:
-    """Every piece of some words, each led by a space, as an edge between two byte boundaries."""
+    """Every piece of some words, each led by a space, as an edge between two byte boundaries.
+
+    All segmentations pass through a boundary that no piece spans, so their sum is a product over the *stretches*
+    between such boundaries. Nearly all are short, even in scripts without spaces, and advance together as arrays.
+    The others, such as one letter repeated, are summed edge by edge in logarithms.
+    """
 
     def __init__(self, vocabulary: PieceVocabulary, words: pa.Array):
-        lengths = pc.binary_length(words).to_numpy()
-        self._word, depths = expand(lengths + 2)
-        self._depths = depths.astype(np.uint8)
-        self._first = bounds_of(lengths + 2)[:-1]
-        self._last = self._first + lengths + 1
-        symbols = np.full(len(depths), _END_OF_WORD)
-        symbols[self._first] = ord(" ")
-        spelled = b"".join(words.to_numpy(zero_copy_only=False))
-        symbols[(depths > 0) & (depths <= lengths[self._word])] = np.frombuffer(spelled, np.uint8)
+        lengths = pc.binary_length(words).to_numpy() + 1
+        symbols = np.frombuffer(b" ".join([b"", *words.to_numpy(zero_copy_only=False), b""]), np.uint8)
+        word_at, word_ends = np.repeat(np.arange(len(words)), lengths), np.repeat(np.cumsum(lengths), lengths)
 
         edges = [np.empty((3, 0), np.int32)]
-        sources = targets = np.arange(len(symbols))
-        nodes = np.zeros(len(symbols), np.int64)
+        sources = targets = np.arange(len(word_at))
+        nodes, farthest = np.zeros(len(word_at), np.int64), sources + 1
         while len(nodes):
-            nodes = vocabulary.branches.get_indexer(nodes * _SYMBOLS + symbols[targets]) + 1
-            alive = np.flatnonzero(nodes)
+            nodes = vocabulary.branches.get_indexer(nodes * 256 + symbols[targets]) + 1
+            alive = np.flatnonzero((nodes > 0) & (targets < word_ends[sources]))
             sources, targets, nodes = sources[alive], targets[alive] + 1, nodes[alive]
             pieces = vocabulary.piece_at_node[nodes]
             edges.append(np.array([sources, targets, pieces], np.int32).compress(pieces >= 0, axis=1))
-        self._sources, self._targets, self._pieces = np.concatenate(edges, axis=1)
-
-    def _steps(self, origins: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-        """The edges grouped by the depth of their origin. No two in a group have the same end."""
-        depths = self._depths[origins]
-        groups = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
-        scales = (_BYTE_SCALE ** np.arange(_SPAN_BYTES + 2))[self._targets - self._sources]
-        return [(origins[edges], ends[edges], self._pieces[edges], scales[edges]) for edges in groups]
+            farthest[edges[-1][0]] = edges[-1][1]
+        sources, targets, self._pieces = np.concatenate(edges, axis=1)
+
+        # A boundary between two stretches gets two numbers, as the end of one and as the start of the next.
+        cuts = np.append(0, np.flatnonzero(np.maximum.accumulate(farthest) == np.arange(1, len(word_at) + 1)) + 1)
+        self._word, self._word_count, self._lengths = word_at[cuts[:-1]], len(words), np.diff(cuts)
+        self._stretch = np.repeat(np.arange(len(self._lengths), dtype=np.int32), self._lengths)[sources]
+        self._sources, self._targets = sources + self._stretch, targets + self._stretch
+        self._first = cuts[:-1] + np.arange(len(self._lengths))
+        self._last = self._first + self._lengths
+
+    def _sweep(self, origins: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from piece probabilities to the log sum over all paths between each boundary and its start."""
+        depths, is_long = np.abs(origins - starts[self._stretch]), (self._lengths > _SCALED_BYTES)[self._stretch]
+        short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
+        long = long[np.argsort(depths[long], kind="stable")]
+        # No two edges whose origins are equally deep have the same end.
+        by_depth = short[np.argsort(depths[short].astype(np.uint8), kind="stable")]
+        powers, spans = _BYTE_SCALE ** np.arange(_SCALED_BYTES + 1), self._targets - self._sources
+        steps = [
+            (origins[edges], ends[edges], self._pieces[edges], powers[spans[edges]])
+            for edges in np.split(by_depth, np.cumsum(np.bincount(depths[short]))[:-1])
+        ]
+        own_starts, long_pieces = np.repeat(starts, self._lengths + 1), self._pieces[long]
+        scaling = np.abs(np.arange(len(own_starts)) - own_starts) * math.log(_BYTE_SCALE)
+
+        def log_sums(probabilities: np.ndarray) -> np.ndarray:
+            sums = np.zeros(len(scaling))
+            sums[starts] = 1
+            for step_origins, step_ends, pieces, scales in steps:
+                sums[step_ends] += sums[step_origins] * probabilities[pieces] * scales
+            with np.errstate(divide="ignore"):
+                logs = memoryview(np.log(sums) - scaling)
+            weights = np.log(probabilities[long_pieces])
+            for origin, end, weight in zip(*map(memoryview, (origins[long], ends[long], weights))):
+                arriving, present = logs[origin] + weight, logs[end]
+                logs[end] = max(arriving, present) + math.log1p(math.exp(-abs(arriving - present)))
+            return np.asarray(logs)
+
+        return log_sums
 
     @cached_property
-    def _forward_steps(self) -> list[tuple[np.ndarray, ...]]:
-        return self._steps(self._sources, self._targets)
-
-    def _path_sums(self, probabilities: np.ndarray, steps: list, start: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(self._depths))
-        sums[start] = 1
-        for origins, ends, pieces, scales in steps:
-            sums[ends] += sums[origins] * probabilities[pieces] * scales
-        return sums
+    def _forward(self) -> Callable[[np.ndarray], np.ndarray]:
+        return self._sweep(self._sources, self._targets, self._first)
 
     def log_probabilities(self, probabilities: np.ndarray) -> np.ndarray:
         """Each word's log probability, summed over all its segmentations."""
-        forward = self._path_sums(probabilities, self._forward_steps, self._first)
-        return np.log(forward[self._last]) - (self._last - self._first) * np.log(_BYTE_SCALE)
+        return np.bincount(self._word, self._forward(probabilities)[self._last], self._word_count)
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over the segmentations, by words that occur so often."""
-        forward = self._path_sums(probabilities, self._forward_steps, self._first)
-        backward = self._path_sums(probabilities, self._steps(self._targets, self._sources)[::-1], self._last)
-        arriving = forward / forward[self._last][self._word] * word_counts[self._word]
-        counts = np.zeros(len(probabilities))
-        for sources, targets, pieces, scales in self._forward_steps:
-            np.add.at(counts, pieces, arriving[sources] * probabilities[pieces] * scales * backward[targets])
-        return counts
+        forward = self._forward(probabilities)
+        backward = self._sweep(self._targets, self._sources, self._last)(probabilities)
+        around = np.exp(forward[self._sources] + backward[self._targets] - forward[self._last][self._stretch])
+        weights = around * word_counts[self._word][self._stretch]
+        return probabilities * np.bincount(self._pieces, weights, len(probabilities))
 
 
-def _spans(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
-    """All spans of the texts, each one's number among the different spans, and the bytes of those."""
-    terms = split_terms(texts)
-    parts = -(-terms.lengths // _SPAN_BYTES)
-    term, part = expand(parts)
-    lengths = np.minimum(terms.lengths[term] - part * _SPAN_BYTES, _SPAN_BYTES)
-    spans = Words(terms.data, terms.starts[term] + part * _SPAN_BYTES, lengths, terms.total(parts).astype(np.int64))
+def _lattices(vocabulary: PieceVocabulary, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
+    """Lattices of whole words, each small enough for the processor's cache unless one word is larger."""
+    for part in portions(pc.binary_length(words).to_numpy() + 1, _BYTES_PER_LATTICE):
+        yield part, Lattice(vocabulary, words[part])
 
-    codes, different = pd.factorize(spans.hashes)
+
+def _words(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
+    """All words of the texts, each one's number among the different words, and the bytes of those."""
+    terms = split_terms(texts)
+    codes, different = pd.factorize(terms.hashes)
     examples = np.empty(len(different), np.int64)
     examples[codes] = np.arange(len(codes))
-    example, offset = expand(lengths[examples])
-    buffers = bounds_of(lengths[examples]).astype(np.int32), spans.data[spans.starts[examples][example] + offset]
-    return spans, codes, pa.Array.from_buffers(pa.binary(), len(examples), [None, *map(pa.py_buffer, buffers)])
+    example, offset = expand(terms.lengths[examples])
+    buffers = bounds_of(terms.lengths[examples]).astype(np.int32), terms.data[terms.starts[examples][example] + offset]
+    return terms, codes, pa.Array.from_buffers(pa.binary(), len(examples), [None, *map(pa.py_buffer, buffers)])
 
 
 def _count_words(batch: pa.RecordBatch, languages: list[str]) -> pa.RecordBatch:
-    spans, codes, words = _spans(batch["text"])
+    terms, codes, words = _words(batch["text"])
     numbers = pc.index_in(batch["language"], pa.array(languages)).to_numpy().astype(np.int64)
-    language, word, count = count_pairs(numbers[spans.rows], codes, len(words))
+    language, word, count = count_pairs(numbers[terms.rows], codes, len(words))
     return pa.record_batch({"language": language, "word": words.take(word), "count": count})
 
 
@@ -160,8 +182,8 @@ def _expect_pieces(
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
             words = batch.filter(pc.equal(batch["language"], language))
-            lattice = Lattice(vocabulary, words["word"])
-            expected[language] += lattice.expected_counts(probabilities[language], words["count"].to_numpy())
+            for part, lattice in _lattices(vocabulary, words["word"]):
+                expected[language] += lattice.expected_counts(probabilities[language], words["count"][part].to_numpy())
     cells = np.flatnonzero(expected)
     yield pa.record_batch({"cell": cells, "expected": expected.flat[cells]})
 
@@ -188,10 +210,9 @@ class _WordScores:
         places = self._hashes.get_indexer(hashes)
         new, scores = np.flatnonzero(places < 0), np.empty((len(self._probabilities), len(words)))
         scores[:, places >= 0] = self._scores[:, places[places >= 0]]
-        for part in np.array_split(new, len(new) // _WORDS_PER_LATTICE + 1):
-            lattice = Lattice(self._vocabulary, words.take(part))
+        for part, lattice in _lattices(self._vocabulary, words.take(new)):
             for language, probabilities in enumerate(self._probabilities):
-                scores[language, part] = lattice.log_probabilities(probabilities)
+                scores[language, new[part]] = lattice.log_probabilities(probabilities)
         if self._scores.size + 3 * len(self._hashes) < _REMEMBERED_NUMBERS:
             self._hashes = self._hashes.append(pd.Index(hashes[new]))
             self._scores = np.hstack([self._scores, scores[:, new]])
@@ -217,18 +238,20 @@ class LanguageIdentifier:
         language_col: str = "lang",
         iterations: int = 3,
         smoothing: float = 0.01,
+        max_languages: int = MAX_LANGUAGES,
     ) -> LanguageIdentifier:
         """Learn from every row that has a language and a letter. Repeated rows count each time.
 
         ``smoothing`` is the share of each language's probability that is spread evenly over all pieces.
-        Without any such row, the identifier knows no language and calls every text ``und``.
+        Without any such row, the identifier knows no language and calls every text ``und``. More than
+        ``max_languages``, which suggests a wrong column, is an error.
         """
         spark = docs.sparkSession
         labelled = docs.select(F.col(language_col).cast("string").alias("language"), clean_text(text_col).alias("text"))
         labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        found = dict(labelled.groupBy("language").count().orderBy("language").limit(MAX_LANGUAGES + 1).collect())
-        if len(found) > MAX_LANGUAGES:
-            raise ValueError(f"Column {language_col} has more than {MAX_LANGUAGES} different languages")
+        found = dict(labelled.groupBy("language").count().orderBy("language").limit(max_languages + 1).collect())
+        if len(found) > max_languages:
+            raise ValueError(f"Column {language_col} has more than {max_languages} different languages")
 
         probabilities = np.full((len(found), vocabulary.size), 1 / vocabulary.size)
         if found:
@@ -244,32 +267,35 @@ class LanguageIdentifier:
 
     @cached_property
     def _word_scores(self) -> _WordScores:
-        return _WordScores(self.vocabulary, self.probabilities)
+        unlearned = np.full(self.vocabulary.size, 1 / self.vocabulary.size)
+        return _WordScores(self.vocabulary, np.vstack([self.probabilities, unlearned]))
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
-        spans, codes, words = _spans(texts)
+        terms, codes, words = _words(texts)
         hashes = np.empty(len(words), np.uint64)
-        hashes[codes] = spans.hashes
-        log_likelihoods = np.zeros((max(len(self.languages), 1), len(texts)))
-        for language, scores in enumerate(self._word_scores.of(hashes, words)):
-            log_likelihoods[language] = spans.total(scores[codes])
+        hashes[codes] = terms.hashes
+        log_likelihoods = np.array([terms.total(scores[codes]) for scores in self._word_scores.of(hashes, words)])
 
-        joint = log_likelihoods + np.log(self.text_counts if self.languages else [1])[:, None]
-        best = joint.argmax(axis=0)
+        # The last row is the model of all that was not learned, which is as likely beforehand as one text.
+        joint = log_likelihoods + np.log(np.append(self.text_counts, 1))[:, None]
+        best = joint[: len(self.languages) or 1].argmax(axis=0)
         decided = _has_letter(texts) & bool(self.languages)
-        bits = -log_likelihoods[best, np.arange(len(texts))] / np.log(2)
+        chosen = best, np.arange(len(texts))
+        bits = -log_likelihoods[chosen] / np.log(2)
+        odds = np.exp(joint - joint.max(axis=0))
         return as_struct(
             lang_pred=pa.array([*self.languages, UNDETERMINED]).take(np.where(decided, best, len(self.languages))),
-            score=decided / np.exp(joint - joint.max(axis=0)).sum(axis=0),
-            bits_per_byte=pa.array(bits / np.maximum(spans.total(spans.lengths + 1), 1), mask=~decided),
+            score=decided * odds[chosen] / odds.sum(axis=0),
+            bits_per_byte=pa.array(bits / np.maximum(terms.total(terms.lengths + 1), 1), mask=~decided),
         )
 
     def identify(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``lang_pred``, its posterior probability ``score``, and ``bits_per_byte`` under its model.
+        """Add the likeliest learned language ``lang_pred``, its posterior ``score``, and ``bits_per_byte`` under it.
 
-        Every word of a text is scored, however long the text is, and nothing is shuffled. Ties go to the
-        language that sorts first. A text that is null or has no letter is ``und``, with score 0 and null
-        bits. Unusually many bits per byte suggest a language that was not learned.
+        Ties go to the language that sorts first. Gibberish and unseen scripts score near 0. A text that is null or
+        has no letter is ``und``, with score 0 and null bits. Each row is judged alone, nothing is shuffled, and
+        columns with these three names are replaced. A text of any length is scored whole, with working memory
+        of about thirty times its size, and some hundreds of times the size of its longest word.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -1,6 +1,10 @@
 from __future__ import annotations
 
+import base64
 import math
+import random
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,9 +12,9 @@ import pyarrow as pa
 import pytest
 
 from pixelkin.llm import queries
-from pixelkin.llm.language import Lattice, PieceVocabulary
+from pixelkin.llm.language import LanguageIdentifier, Lattice, PieceVocabulary
 from tests.llm.corpora import SYLLABLES, documents, prose
-from tests.support import rows_of, stored_rows
+from tests.support import assert_same_rows, rows_of, stored_rows
 
 PIECES = [*(bytes([byte]) for byte in range(256)), b" a", b"ab", b"ba", b"aba", b" abab", b"bbbb"]
 
@@ -38,6 +42,64 @@ def test_the_lattice_sums_over_all_segmentations():
     assert lattice.expected_counts(probabilities, counts) == pytest.approx(expected)
 
 
+def plain_forward(word: bytes, probabilities: np.ndarray) -> float:
+    sums, spaced = [0.0], b" " + word
+    for end in range(1, len(spaced) + 1):
+        last = [number for number, piece in enumerate(PIECES) if spaced.endswith(piece, 0, end)]
+        sums.append(np.logaddexp.reduce([sums[end - len(PIECES[n])] + math.log(probabilities[n]) for n in last]))
+    return sums[-1]
+
+
+def test_long_words_are_summed_whole():
+    probabilities = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)))
+    words = [b"ab" * 500, b"b" * 1_000, bytes(random.Random(0).choices(b"aabbbc", k=1_000)), b"ab" * 23 + b"a", b"a"]
+    lattice, counts = Lattice(PieceVocabulary.of(PIECES), pa.array(words)), np.array([1, 2, 3, 4, 5])
+    totals = [plain_forward(word, probabilities) for word in words]
+    assert lattice.log_probabilities(probabilities) == pytest.approx(totals, rel=1e-12)
+
+    # A piece's expected count is the slope of the log likelihood in its log probability.
+    expected = lattice.expected_counts(probabilities, counts)
+    for piece in map(PIECES.index, (b"a", b"aba", b"bbbb")):
+        nudged = probabilities * np.exp(1e-5 * (np.arange(len(PIECES)) == piece))
+        slope = counts @ (np.array([plain_forward(word, nudged) for word in words]) - totals) / 1e-5
+        assert expected[piece] == pytest.approx(slope, rel=1e-3)
+
+
+def test_training_and_prediction_against_listing_all_segmentations(spark):
+    rows = [(1, "abab aba, ab", "x"), (2, "Ab ba", "x"), (3, "bbbb bbbbb a", "y"), (4, "ba abba", None), (5, "qq", None)]
+    models = {language: np.full(len(PIECES), 1 / len(PIECES)) for language in ("x", "y", "unlearned")}
+    for language in "xyxyxy":
+        counts = np.full(len(PIECES), 1 / len(PIECES))
+        for word in re.findall(r"\w+", " ".join(text.lower() for _, text, label in rows if label == language)):
+            paths = list(segmentations(f" {word}".encode()))
+            weights = np.array([models[language][path].prod() for path in paths])
+            for path, weight in zip(paths, weights / weights.sum()):
+                np.add.at(counts, path, weight)
+        models[language] = 0.99 * counts / counts.sum() + 0.01 / len(PIECES)
+
+    priors, wanted = Counter(["x", "x", "y", "unlearned"]), []
+    for number, text, _ in rows:
+        words = re.findall(rb"\w+", text.lower().encode())
+        joint = {name: priors[name] * math.exp(sum(plain_forward(w, models[name]) for w in words)) for name in models}
+        best = max("xy", key=joint.get)
+        wanted.append((number, best, joint[best] / sum(joint.values())))
+    docs = documents(spark, rows, "lang string")
+    found = LanguageIdentifier.train(docs, PieceVocabulary.of(PIECES)).identify(docs)
+    assert_same_rows(found.select("doc_id", "lang_pred", "score"), wanted)
+
+
+def test_gibberish_and_unseen_scripts_are_rejected(spark, data_root):
+    docs, rng = queries.read_table(spark, str(data_root / "sf0.01"), "documents"), random.Random(0)
+    # Made-up junk, and a sentence each in Russian and Arabic.
+    texts = [" ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(40))]
+    texts += [base64.b64encode(rng.randbytes(3_000)).decode(), "Сегодня в городе весь день шёл тёплый дождь."]
+    texts += ["ذهب الأولاد إلى المدرسة في الصباح الباكر."]
+    identifier = queries.language_identifier(docs)
+    assert identifier.keep_identified(documents(spark, enumerate(texts))).collect() == []
+    good = docs.join(queries.read_table(spark, str(data_root / "sf0.01"), "labels").where("quality = 1"), "doc_id")
+    assert identifier.keep_identified(good).count() == good.count()
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="Every single byte"):
         PieceVocabulary.of([b"a"])
