@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pixelkin.llm.arrays import as_lists, as_struct, bounds_of, count_pairs, expand
 from pixelkin.llm.frames import clean_text, map_texts, releasing_shuffles, summarise_texts
@@ -33,6 +34,7 @@ _BROADCAST_BYTES = 32
 
 # The fixed pattern by which the tokenizers library's ByteLevel step cuts a text.
 _PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_BYTE_LEVEL = ByteLevel(add_prefix_space=False)
 
 _SLICE_BYTES = 4 << 20
 _SETTLED_TYPE = "struct<tokens:bigint,rare:array<struct<pre_token:string,frequency:bigint>>>"
@@ -58,12 +60,19 @@ def _runs(texts: pa.Array, added_token: regex.Pattern) -> tuple[np.ndarray, pa.A
     return np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, text_bounds))), runs
 
 
+def _cut(text: str) -> list[str]:
+    """Beyond ASCII, what counts as a letter depends on the Unicode version, so there the tokenizer itself decides."""
+    if text.isascii():
+        return _PRE_TOKEN.findall(text)
+    return [text[start:end] for _, (start, end) in _BYTE_LEVEL.pre_tokenize_str(text)]
+
+
 def _pre_tokens(texts: pa.Array, added_token: regex.Pattern) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For every pre-token its text and its number among the different ones, and then those."""
 
     def cut(run: str) -> list[str]:
         parts = added_token.split(run)
-        return parts[1::2] + [pre_token for part in parts[::2] for pre_token in _PRE_TOKEN.findall(part)]
+        return parts[1::2] + [pre_token for part in parts[::2] for pre_token in _cut(part)]
 
     # The pattern is slow, so it sees only the different runs that are more than one word.
     rows, runs = _runs(texts, added_token)

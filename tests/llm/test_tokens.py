@@ -35,6 +35,14 @@ def test_awkward_rows_count_as_the_library_counts_them(spark, counter, broadcast
     assert_same_rows(counter.count(documents(spark, rows), broadcast_pre_tokens=broadcast), by_the_library(rows))
 
 
+def test_every_code_point_beside_letters_digits_and_apostrophes(spark, counter):
+    # Beyond these, all code points are unassigned or private.
+    points = [*range(0xD800), *range(0xE000, 0x33500), *range(0xE0000, 0xE0200), 0x10FFFF]
+    cases = [f"{character}'s a{character}1{character}." for character in map(chr, points)]
+    rows = [(start, " ".join(cases[start : start + 50])) for start in range(0, len(cases), 50)]
+    assert_same_rows(counter.count(documents(spark, rows)), by_the_library(rows))
+
+
 def test_empty_table(spark, counter):
     assert counter.count(documents(spark, [])).collect() == []
 
