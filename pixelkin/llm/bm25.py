@@ -7,6 +7,8 @@ It skips only what upper bounds rule out, and so finds exactly what scoring ever
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
@@ -18,17 +20,31 @@ _ENTRIES_PER_BLOCK = 4
 _CELLS_PER_STEP = 1 << 19
 
 
+class Collection(NamedTuple):
+    """What BM25 asks of a whole collection: its numbers of entries and words, and each term's ``holders`` by hash."""
+
+    entries: int
+    words: int
+    holders: pd.Series
+
+
 class BlockMaxIndex:
     """Scores are shares of the BM25 score that an entry would get from a query with all its terms."""
 
-    def __init__(self, entries: np.ndarray, hashes: np.ndarray, k1: float = 1.2, b: float = 0.75):
-        """Index the word ``hashes``, each of which belongs to one of the ``entries``, numbered from 0."""
+    def __init__(
+        self, entries: np.ndarray, hashes: np.ndarray, whole: Collection | None = None, k1: float = 1.2, b: float = 0.75
+    ):
+        """Index the word ``hashes``, each of which belongs to one of the ``entries``, numbered from 0.
+
+        If these are only a part of a ``whole`` collection, they get the scores that they would have in it.
+        """
         codes, vocabulary = pd.factorize(hashes)
         lengths = np.bincount(entries)
         terms, entries, frequencies = count_pairs(codes, entries, len(lengths))
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        relative_length = lengths[entries] * len(lengths) / max(len(hashes), 1)
+        whole = whole or Collection(len(lengths), len(hashes), pd.Series(np.bincount(terms), vocabulary))
+        holders = whole.holders.reindex(vocabulary).to_numpy()[terms]
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        relative_length = lengths[entries] * whole.entries / max(whole.words, 1)
         weights = rarity * frequencies * (k1 + 1) / (frequencies + k1 * (1 - b + b * relative_length))
         weights /= np.bincount(entries, weights)[entries]
 
@@ -72,7 +88,7 @@ class BlockMaxIndex:
                 visit, place = expand(term_counts[part])
                 keys = terms[bounds[live[part]][visit] + place] * self._block_count + blocks[part][visit]
                 scores = np.add.reduceat(self._weights[self._directory.get_indexer(keys)], np.flatnonzero(place == 0))
-                visit, slot = np.nonzero(scores >= threshold)
+                visit, slot = np.nonzero(scores >= threshold - 1e-12)
                 entries = blocks[part][visit] * _ENTRIES_PER_BLOCK + slot
                 found.append((names[live[part][visit]], entries, scores[visit, slot]))
         return tuple(map(np.concatenate, zip(*found)))

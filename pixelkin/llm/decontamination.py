@@ -3,7 +3,8 @@
 The items' questions and answers, cut into short excerpts, make up a BM25 index that is sent to the
 tasks. Every passage of every document is a query. Each item that a passage retrieves is then
 verified by the share of its question and of its answer that the document repeats word for word.
-The documents are never shuffled.
+In scripts without spaces, the terms are pairs of characters, and a character counts as part of a word.
+The documents are searched where they are read.
 """
 
 from __future__ import annotations
@@ -11,19 +12,22 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelkin.functions.columns import computed_once
-from pixelkin.llm.arrays import as_lists, as_struct, bounds_of, count_pairs, expand
-from pixelkin.llm.bm25 import BlockMaxIndex
+from pixelkin.llm.arrays import as_lists, as_struct, bounds_of, count_pairs, expand, scramble, starts_run
+from pixelkin.llm.bm25 import BlockMaxIndex, Collection
 from pixelkin.llm.frames import clean_text, map_texts, spare_name, with_fields
-from pixelkin.llm.words import Words, ngram_hashes, split_terms
-from pixelkin.runtime import materialize
+from pixelkin.llm.words import Words, ngram_hashes, split_units
+from pixelkin.operators.skew import join_lookup
+from pixelkin.runtime import materialize, prepare_for_python
 
 # Bounds what is fetched and sent to the tasks at once. Larger benchmarks are searched one share after another.
 INDEX_BYTES = 8 << 20
@@ -51,30 +55,56 @@ def question_and_answer(text: Column | str) -> tuple[Column, Column]:
     return question.alias("question"), F.coalesce(F.get(marked, 1), last_sentence).alias("answer")
 
 
-class _ItemIndex:
-    """One share of a benchmark. Part ``2 * i`` is the question of item i, and part ``2 * i + 1`` its answer."""
+def _terms(units: Words, word_shares: np.ndarray) -> np.ndarray:
+    """The hash under which each unit is indexed. A character that follows another is taken together with it."""
+    terms, is_character = units.hashes.copy(), word_shares < 1
+    paired = np.flatnonzero(is_character & np.roll(is_character, 1) & (units.positions > 0))
+    terms[paired] += scramble(units.hashes[paired - 1])
+    return terms
+
+
+class _Items:
+    """Some items cut into excerpts. Part ``2 * i`` is the question of item i, and part ``2 * i + 1`` its answer."""
 
     def __init__(self, items: pa.Table):
-        self._ids = items["item_id"].combine_chunks()
         texts = pa.concat_arrays([*items["question"].chunks, *items["answer"].chunks, pa.array([], pa.string())])
-        parts = split_terms(texts.take(np.arange(len(texts)).reshape(2, -1).T.ravel()))
-        self._hashes, self._bounds = parts.hashes, bounds_of(parts.counts)
+        parts, word_shares = split_units(texts.take(np.arange(len(texts)).reshape(2, -1).T.ravel()))
+        self.hashes, self.bounds, self.words = parts.hashes, bounds_of(parts.counts), parts.total(word_shares).round(6)
 
         # Parts too short to give their item away are left out, except for each item's longer one.
-        lengths = parts.counts.reshape(-1, 2).T
+        lengths = self.words.reshape(-1, 2).T
         indexed = (lengths >= _TELLING_WORDS) | (lengths >= np.maximum(lengths.max(axis=0), _RUN_WORDS))
         excerpt_counts = -(-parts.counts // _EXCERPT_WORDS) * indexed.T.ravel()
         kept = np.flatnonzero(excerpt_counts[parts.rows])
-        part = parts.rows[kept]
-        excerpts = bounds_of(excerpt_counts)[part] + parts.positions[kept] * excerpt_counts[part] // parts.counts[part]
-        self._index = BlockMaxIndex(excerpts, parts.hashes[kept])
-        self._item_of_excerpt = expand(excerpt_counts)[0] // 2
+        part, places = parts.rows[kept], parts.positions[kept]
+        self.excerpts = bounds_of(excerpt_counts)[part] + places * excerpt_counts[part] // parts.counts[part]
+        self.terms, self.item_of_excerpt = _terms(parts, word_shares)[kept], expand(excerpt_counts)[0] // 2
+
 
-    def _retrieve(self, words: Words, min_score: float) -> tuple[np.ndarray, np.ndarray]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each share and term of some items: its occurrences, and how many excerpts hold it and start with it."""
+    for batch in batches:
+        items = _Items(pa.table(batch))
+        shares = batch["share"].to_numpy()[items.item_of_excerpt[items.excerpts]]
+        found = pd.DataFrame({"share": shares, "term": items.terms.view(np.int64), "excerpt": items.excerpts})
+        found = found.assign(words=1, holders=~found.duplicated(), entries=starts_run(items.excerpts))
+        totals = found.drop(columns="excerpt").groupby(["share", "term"], as_index=False).sum()
+        yield pa.record_batch(totals.astype(np.int64))
+
+
+class _ItemIndex:
+    """One share of a ``whole`` benchmark, ready to be searched."""
+
+    def __init__(self, share: pa.Table, whole: Collection):
+        items, self._ids = _Items(share), share["item_id"].combine_chunks()
+        self._hashes, self._bounds, self._words = items.hashes, items.bounds, items.words
+        self._index, self._item_of_excerpt = BlockMaxIndex(items.excerpts, items.terms, whole), items.item_of_excerpt
+
+    def _retrieve(self, words: Words, hashes: np.ndarray, min_score: float) -> tuple[np.ndarray, np.ndarray]:
         """The different ``(text, item)`` pairs, in order, for which some passage retrieves some excerpt."""
         passage_counts = np.maximum(-(-words.counts // _EXCERPT_WORDS) - 1, 1)
         first_passages = bounds_of(passage_counts)
-        terms = self._index.vocabulary.get_indexer(words.hashes)
+        terms = self._index.vocabulary.get_indexer(hashes)
         known = np.flatnonzero(terms >= 0)
         rows, half = words.rows[known], words.positions[known] // _EXCERPT_WORDS
         passages = first_passages[rows] + np.clip([half - 1, half], 0, passage_counts[rows] - 1)
@@ -83,26 +113,26 @@ class _ItemIndex:
         return count_pairs(rows, self._item_of_excerpt[excerpts], len(self._ids))[:2]
 
     def find(self, texts: pa.Array, min_score: float, min_overlap: float) -> pa.ListArray:
-        words = split_terms(texts)
-        rows, items = self._retrieve(words, min_score)
-        text_bounds = bounds_of(words.counts)
+        units, word_shares = split_units(texts)
+        rows, items = self._retrieve(units, _terms(units, word_shares), min_score)
+        text_bounds = bounds_of(units.counts)
 
         @cache
         def runs(row: int, size: int) -> set[int]:
-            return set(ngram_hashes(words.hashes[text_bounds[row] : text_bounds[row + 1]], size).tolist())
+            return set(ngram_hashes(units.hashes[text_bounds[row] : text_bounds[row + 1]], size).tolist())
 
-        def matched_words(row: int, part: int) -> int:
+        def matched_units(row: int, part: int) -> int:
             hashes = self._hashes[self._bounds[part] : self._bounds[part + 1]]
-            size = min(_RUN_WORDS, len(hashes))
+            size = round(len(hashes) * _RUN_WORDS / max(self._words[part], _RUN_WORDS))
             starts = [start for start, run in enumerate(ngram_hashes(hashes, size).tolist()) if run in runs(row, size)]
             return len({start + step for start in starts for step in range(size)})
 
         parts = np.array([2 * items, 2 * items + 1])
-        lengths = np.diff(self._bounds)[parts]
-        matched = np.array([list(map(matched_words, rows.tolist(), side)) for side in parts.tolist()], np.int64)
+        lengths, words = np.diff(self._bounds)[parts], self._words[parts]
+        matched = np.array([list(map(matched_units, rows.tolist(), side)) for side in parts.tolist()], np.int64)
         overlaps = matched / np.maximum(lengths, 1)
-        telling = (overlaps >= min_overlap) & (matched >= _TELLING_WORDS)
-        whole = (matched == lengths).all(axis=0) & (lengths.max(axis=0) >= _RUN_WORDS)
+        telling = (overlaps >= min_overlap) & (matched * words >= _TELLING_WORDS * np.maximum(lengths, 1))
+        whole = (matched == lengths).all(axis=0) & (words.max(axis=0) >= _RUN_WORDS)
         leaked = telling.any(axis=0) | whole
         question, answer = (pa.array(overlaps[side, leaked], mask=lengths[side, leaked] == 0) for side in (0, 1))
         leaks = as_struct(item_id=self._ids.take(items[leaked]), question_overlap=question, answer_overlap=answer)
@@ -117,6 +147,9 @@ class Decontaminator:
     BM25 score. A retrieved item has leaked if the document repeats ``min_overlap`` of its question (8 words
     at least), as much of its answer (13 words at least), or all of both. Null parts are empty, repeated
     items count once, and an item without a part of four words never matches.
+
+    A benchmark of over ``index_bytes`` is searched one share after another, with the same result: all shares are
+    scored by the statistics of the whole. Only the leaks are stored in between, and joined to the documents at last.
     """
 
     items: DataFrame
@@ -124,33 +157,58 @@ class Decontaminator:
     min_overlap: float = 0.5
     index_bytes: int = INDEX_BYTES
 
-    def _searches(self, text_col: str) -> Iterator[Column]:
-        """For each share of the items, at least one, the array of those that have leaked into a text."""
+    def _shares(self) -> tuple[DataFrame, int]:
+        """The different items, each with the number of its ``share``, and how many shares there are."""
         items = self.items.select("item_id", *(clean_text(part).alias(part) for part in ("question", "answer")))
         size = items.select(F.sum(F.octet_length("question") + F.octet_length("answer") + 16)).first()[0]
-        share_count = math.ceil((size or 1) / self.index_bytes)
-        id_type = items.schema["item_id"].dataType.simpleString()
+        count = math.ceil((size or 1) / self.index_bytes)
+        return items.distinct().withColumn("share", F.pmod(F.xxhash64(*items.columns), count)), count
+
+    def _search(self, index: Broadcast, text_col: str) -> Column:
+        id_type, limits = self.items.schema["item_id"].dataType.simpleString(), (self.min_score, self.min_overlap)
         leaks_type = f"array<struct<item_id:{id_type},question_overlap:double,answer_overlap:double>>"
-        for number in range(share_count):
-            share = items.where(F.pmod(F.xxhash64(*items.columns), share_count) == number).distinct().toArrow()
-            index = _ItemIndex(share.sort_by([("question", "ascending"), ("answer", "ascending")]))
-            find = partial(index.find, min_score=self.min_score, min_overlap=self.min_overlap)
-            yield map_texts("find_leaks", text_col, find, leaks_type)
+        return computed_once(map_texts("find_leaks", text_col, lambda texts: index.value.find(texts, *limits), leaks_type))
 
     def with_leaks(self, docs: DataFrame, text_col: str = "text", name: str = "leaks") -> DataFrame:
         """Add a sorted array of ``(item_id, question_overlap, answer_overlap)``, with every item that has leaked.
 
         The overlap of an empty part is null. The array is empty for null and empty texts, and if there are no items.
+        Repeated rows get equal arrays, and a column called ``name`` is replaced. A text of any length is searched
+        whole, with working memory of about forty times its size.
         """
-        found = spare_name()
-        for number, leaks in enumerate(self._searches(text_col)):
-            if number:
-                docs, leaks = materialize(docs, "screened"), F.concat(found, leaks)
-            docs = docs.withColumn(found, computed_once(leaks))
-        return docs.withColumn(name, F.sort_array(found)).drop(found)
+        spark, (items, share_count) = docs.sparkSession, self._shares()
+        prepare_for_python(spark)
+        counts = items.mapInArrow(_count_terms, "share long, term long, words long, holders long, entries long")
+        counts = materialize(counts, "terms")
+        sizes = counts.agg(*(F.zeroifnull(F.sum(total)) for total in ("entries", "words"))).first()
+
+        def index_of(share: int) -> Broadcast:
+            own = counts.join(counts.where(F.col("share") == share), "term", "left_semi")
+            terms, holders = (column.to_numpy() for column in own.groupBy("term").sum("holders").toArrow())
+            members = items.where(F.col("share") == share).toArrow().sort_by("question")
+            whole = Collection(*sizes, pd.Series(holders, terms.view(np.uint64)))
+            return spark.sparkContext.broadcast(_ItemIndex(members, whole))
+
+        found, stored, digest, earlier = spare_name(), spare_name(), spare_name(), []
+        keyed = docs.withColumn(digest, F.unhex(F.sha2(clean_text(text_col), 256)))
+        for share in range(1, share_count):
+            index = index_of(share)
+            leaks = keyed.select(digest, self._search(index, text_col).alias(found)).where(F.size(found) > 0)
+            earlier.append(materialize(leaks.distinct(), "leaks"))
+            index.destroy()
+        leaks = F.col(found)
+        if earlier:
+            by_text = reduce(DataFrame.union, earlier).groupBy(digest).agg(F.flatten(F.collect_list(found)).alias(stored))
+            docs = join_lookup(keyed, materialize(by_text, "all-leaks"), [digest], "left")
+            leaks = F.concat(leaks, F.coalesce(stored, F.array()))
+        searched = docs.withColumn(found, self._search(index_of(0), text_col))
+        return searched.withColumn(name, F.sort_array(leaks)).drop(found, stored, digest)
 
     def report(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``contaminated``, ``n_items``, and the ``item_id`` and overlaps of the leaked item with the least id."""
+        """Add ``contaminated``, ``n_items``, and the ``item_id`` and overlaps of the leaked item with the least id.
+
+        Columns with those names are replaced.
+        """
         name = spare_name()
         leaks = F.col(name)
         first = [F.get(leaks, 0)[field].alias(field) for field in ("item_id", "question_overlap", "answer_overlap")]

@@ -21,6 +21,17 @@ SLICE_BYTES = 1 << 20
 LOWER, UPPER, DIGIT, PUNCTUATION, SYMBOL = 1, 2, 4, 8, 16
 LETTER = LOWER | UPPER
 
+# The scripts without spaces, as ranges of code points, each with the usual number of characters in a word.
+_UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0EFF, 4),  # Thai and Lao
+    (0x1000, 0x109F, 4),  # Myanmar
+    (0x1780, 0x17FF, 4),  # Khmer
+    (0x3040, 0x30FF, 2.5),  # Hiragana and Katakana
+    (0x3400, 0x9FFF, 1.5),  # Han
+    (0xF900, 0xFAFF, 1.5),
+    (0x20000, 0x3FFFF, 1.5),
+)
+
 _PROSE_PUNCTUATION = ".,;:!?'\"()-"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -94,6 +105,17 @@ class Words:
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
         return overlapping[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
+    def cut_at(self, places: np.ndarray) -> tuple[Words, np.ndarray]:
+        """The pieces that cuts before some bytes leave of the words, and the word that each piece comes from."""
+        ends = self.starts + self.lengths
+        inside = places < np.append(ends, 0)[np.searchsorted(self.starts, places, "left") - 1]
+        places = np.unique(places[inside])
+        after = np.searchsorted(self.starts, places)
+        starts, owners = np.insert(self.starts, after, places), np.insert(np.arange(len(ends)), after, after - 1)
+        lengths = np.minimum(ends[owners], np.append(starts[1:], len(self.data))) - starts
+        counts = self.counts + np.bincount(self.rows[after - 1], minlength=len(self.counts))
+        return Words(self.data, starts, lengths, counts), owners
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum, for each text, of a value that each of its words has."""
         return np.bincount(self.rows, values, len(self.counts))
@@ -129,6 +151,21 @@ def split_terms(texts: pa.Array) -> Words:
     return _runs(data, bounds, character_kinds(data) & (LETTER | DIGIT) != 0)
 
 
+def split_units(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """As :func:`split_terms`, but scripts without spaces fall into characters. Also how much of a word each unit is."""
+    terms = split_terms(texts)
+    leads = np.flatnonzero(terms.data >= 0xE0)
+    first, second, third, fourth = (terms.data[leads + step].astype(np.int64) & 0x3F for step in range(4))
+    points, has_four = (first & 0x0F) << 12 | second << 6 | third, first >= 0x30
+    points = np.where(has_four, points << 6 | fourth, points)
+    shares = sum(((low <= points) & (points <= high)) / length for low, high, length in _UNSPACED_SCRIPTS)
+    if not shares.any():
+        return terms, np.ones(len(terms.starts))
+    leads, sizes, shares = (values[shares > 0] for values in (leads, 3 + has_four, shares))
+    units, _ = terms.cut_at(np.append(leads, leads + sizes))
+    return units, np.append(shares, 1)[pd.Index(leads).get_indexer(units.starts)]
+
+
 def split_alphanumeric(texts: pa.Array) -> Words:
     """The runs of ASCII letters, digits and any characters beyond ASCII, with A to Z in lower case."""
     data, bounds = _joined(pc.ascii_lower(texts))

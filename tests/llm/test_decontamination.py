@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from pixelkin.llm import queries
+from pixelkin.llm import decontamination, queries
 from pixelkin.llm.bm25 import BlockMaxIndex
 from pixelkin.llm.decontamination import Decontaminator, question_and_answer
 from tests.llm.corpora import documents, edited, prose
-from tests.support import frame, physical_plan, rows_of, stored_rows
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, stored_rows
 
 ITEM_SCHEMA = "item_id bigint, question string, answer string"
 ITEMS = [
@@ -84,6 +85,36 @@ def test_question_and_answer_are_verified_apart_without_a_shuffle(spark):
     assert "Exchange" not in physical_plan(report)
 
 
+def test_shares_change_no_verdict_and_store_no_text(spark, monkeypatch):
+    items = [(number, prose(f"item {number}", 24), None) for number in range(600)]
+    # Copies of about half an item score close to the threshold, where other statistics would tip the verdict.
+    docs = documents(spark, [(number, " ".join(question.split()[:13])) for number, question, _ in items])
+    table = frame(spark, items, ITEM_SCHEMA)
+    at_once = Decontaminator(table, min_score=0.55).with_leaks(docs).select("doc_id", "leaks.item_id")
+    assert 100 < at_once.where("size(item_id) > 0").count() < 500
+
+    monkeypatch.setattr(decontamination, "materialize", stored := Mock(wraps=decontamination.materialize))
+    in_shares = Decontaminator(table, min_score=0.55, index_bytes=40_000).with_leaks(docs)
+    assert_same_rows(in_shares.select("doc_id", "leaks.item_id"), at_once)
+    assert in_shares.columns == docs.columns and stored.call_count > 2
+    assert not any("string" in call.args[0].schema.simpleString() for call in stored.call_args_list)
+
+
+def test_scripts_without_spaces(spark):
+    items = [
+        (0, "小明有三个苹果，又买了五个，请问他现在一共有多少个苹果？", "八个"),
+        (1, "日本で一番長い川の名前は何ですか。", "信濃川"),
+        (2, "แม่น้ำที่ยาวที่สุดในประเทศไทยชื่อว่าอะไร", "แม่น้ำชี"),
+        (3, "圆的面积公式是什么？", None),
+    ]
+    around = ["今天天气很好我们一起做题", "きょうはクイズをします", "วันนี้เรามาเล่นเกมกัน", "𠀀第3题"]
+    leaks = [f"{text}{question}{answer or ''}{text}" for text, (_, question, answer) in zip(around, items)]
+    clean = ["小明现在有苹果，请问他买了多少个？一共三五个。", "一番長い名前の川は日本では何でしょう。", "ประเทศไทยมีแม่น้ำหลายสาย"]
+    texts = [*leaks, items[0][1].replace("，", " "), *clean]
+    found = Decontaminator(frame(spark, items, ITEM_SCHEMA)).with_leaks(documents(spark, enumerate(texts)))
+    assert [ids for (ids,) in rows_of(found.select("leaks.item_id"))] == [[0], [1], [2], [3], [0], [], [], []]
+
+
 def test_empty_tables(spark):
     assert Decontaminator(frame(spark, [], ITEM_SCHEMA)).keep_clean(documents(spark, [(1, prose(0))])).count() == 1
     assert Decontaminator(frame(spark, ITEMS, ITEM_SCHEMA)).report(documents(spark, [])).collect() == []
