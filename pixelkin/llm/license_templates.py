@@ -37,6 +37,7 @@ NAMES = {
         "SPDX-License-Identifier: LGPL-2.1",
     ],
     "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL v3", "SPDX-License-Identifier: AGPL-3.0"],
+    "gfdl": ["GNU Free Documentation License", "GNU FDL", "SPDX-License-Identifier: GFDL-1.3"],
     "mpl": ["Mozilla Public License", "MPL 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "cc-by": [
         "CC BY 4.0",
@@ -70,7 +71,7 @@ NAMES = {
     ],
 }
 
-# Sentences of the licences' standard notices.
+# The licences' titles, and sentences of their standard notices.
 NOTICES = {
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
@@ -83,6 +84,7 @@ NOTICES = {
         " with the License.",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is"
         ' distributed on an "AS IS" BASIS',
+        "Apache License, Version 2.0, January 2004",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
@@ -97,21 +99,37 @@ NOTICES = {
     "gpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation",
+        "GNU General Public License, Version 2, June 1991",
+        "GNU General Public License, Version 3, 29 June 2007",
     ],
     "lgpl": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
         " General Public License as published by the Free Software Foundation",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library"
+        " General Public License as published by the Free Software Foundation",
+        "GNU Library General Public License, Version 2, June 1991",
+        "GNU Lesser General Public License, Version 2.1, February 1999",
+        "GNU Lesser General Public License, Version 3, 29 June 2007",
     ],
     "agpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
         " General Public License as published by the Free Software Foundation",
+        "GNU Affero General Public License, Version 3, 19 November 2007",
+    ],
+    "gfdl": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
+        " Documentation License",
+    ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
     ],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "public-domain": [
         "This is free and unencumbered software released into the public domain.",
         "This work is in the public domain.",
         "Dedicated to the public domain.",
         "Released into the public domain.",
+        "Creative Commons Legal Code, CC0 1.0 Universal",
     ],
     "all-rights-reserved": [
         "All rights reserved.",
@@ -136,6 +154,12 @@ FRAMES = [
     "Copyright 2020 the authors. All rights reserved. Use of this source code is governed by a {}.",
 ]
 
+# Ways to speak of a licence without granting it. They teach the ordinary class.
+MENTIONS = [
+    "Unlike the {}, it was written by lawyers who argued about whether that is compatible.",
+    "We read why the {} became popular and compared its history.",
+]
+
 # Licences of other families. They teach and calibrate the unknown class.
 OTHER_NAMES = [
     "Academic Free License",
@@ -149,7 +173,7 @@ OTHER_NAMES = [
     "Eclipse Public License 2.0",
     "Educational Community License, Version 2.0",
     "European Union Public License",
-    "GNU Free Documentation License",
+    "Free Art License 1.3",
     "LaTeX Project Public License",
     "Open Database License",
     "Open Government License, version 3",

@@ -4,10 +4,15 @@ A multinomial logistic regression over word unigrams and bigrams tells apart the
 licences of ``unknown`` family, and ordinary text. Its probabilities are calibrated on held-out
 paragraphs. A family stands only if it is more probable than licences of other families tend to make
 it, and if the paragraph also contains most of one of that family's templates.
+
+A paragraph that cites licences by name is judged clause by clause, so that it can state several. What it denies
+is left out, and a name confirms a family only where it is granted: in a sentence with granting wording, or
+set apart as a label. A licence's own text names other licences too, so the longest template found wins.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -18,16 +23,36 @@ from pyspark.sql import functions as F
 
 from pixelkin.functions.columns import computed_once, let
 from pixelkin.llm.frames import literal_table
-from pixelkin.llm.license_templates import FRAMES, LOOK_ALIKES, NAMES, NOTICES, OTHER_NAMES
+from pixelkin.llm.license_templates import FRAMES, LOOK_ALIKES, MENTIONS, NAMES, NOTICES, OTHER_NAMES
 from pixelkin.runtime import materialize
 
-ORDINARY, UNKNOWN = "ordinary", "unknown"
+ORDINARY, UNKNOWN, RESERVED = "ordinary", "unknown", "all-rights-reserved"
 FAMILIES = sorted(NAMES | NOTICES)
 CLASSES = [ORDINARY, UNKNOWN, *FAMILIES]
 
 # A line break ends a paragraph if a sentence ends before it or a line without words follows.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\p{L}\p{N}\n]*+\n))"
 
+_SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
+_NEXT_LICENSE = r"\s+(?:or|and|OR|AND)\s+(?=(?:under|the|an?)\s|\p{Lu})|,\s+(?=the\s+\p{Lu})"
+
+_GRANTING_WORDS = r"under|unter|sous|bajo|subject\s+to|(?:governed|covered)\s+by|licen[sc]ed|uses"
+_GRANT = rf"(?i)\b(?:{_GRANTING_WORDS})\b|licen[sc]e(?:-identifier)?\W?\s?[:=]"
+
+# A negation shortly before granting wording denies all up to the end of its clause.
+_NEGATION = r"\b(?:not|cannot|never|no\s+longer|neither|nor)|n['’]t"
+_DENIAL = (
+    rf"(?is)(?:{_NEGATION})\s+(?:(?!except|only)[\w-]+\s+){{0,3}}?(?:{_GRANTING_WORDS}|in(?:to)?\s+the\s+public)\b"
+    r"[^;]*?(?=;|\bbut\b|\z)"
+)
+
+# Labels, such as titles and the ends of captions, stand between these marks and have no word of running prose.
+_LABEL_BREAK = r"[,;:()\[\]|\n–—]"
+_PROSE_WORD = r"(?<![\w-])(?!licen[sc]e|version|or\b|later|only)\p{Ll}{2}"
+
+# Pseudo n-grams without weight: the mark of a granted bigram, and what a cited clause has if it grants nothing.
+_GRANTED, _NO_GRANT = "+", "-"
+
 # Words and numbers too common to be features by themselves, or in pairs with each other.
 _FILLERS = "a all an and any are as at be by for i in is it its los no of on or that the this to was with".split()
 _FILLERS += [*"0123456789", "2020"]
@@ -59,10 +84,35 @@ def _ngrams(words: Column) -> Column:
     return F.concat(F.array_except(words, F.lit(_FILLERS)), _bigrams(words))
 
 
+def _as_granted(bigrams: Column) -> Column:
+    return F.transform(bigrams, lambda bigram: F.concat(F.lit(_GRANTED), bigram))
+
+
+def _clauses(paragraph: Column) -> Column:
+    """For each affirmed clause, its n-grams followed by marked copies of the bigrams that it grants."""
+
+    def describe(clause: Column, granted_passages: Column) -> Column:
+        granted = _as_granted(F.flatten(F.transform(granted_passages, lambda passage: let(_words(passage), _bigrams))))
+        marks = let(granted, lambda found: F.when(F.size(found) > 0, found).otherwise(F.lit([_NO_GRANT])))
+        return F.concat(let(_words(clause), _ngrams), marks)
+
+    def is_label(passage: Column) -> Column:
+        return ~passage.rlike(_PROSE_WORD) | (F.size(_words(passage)) <= 2)
+
+    def of_sentence(sentence: Column) -> Column:
+        granting = F.transform(F.split(sentence, _NEXT_LICENSE), lambda clause: describe(clause, F.array(clause)))
+        labelled = F.array(describe(sentence, F.filter(F.split(sentence, _LABEL_BREAK), is_label)))
+        return F.when(sentence.rlike(_GRANT), granting).otherwise(labelled)
+
+    affirmed = F.transform(F.split(paragraph, _SENTENCE_END), lambda sentence: F.regexp_replace(sentence, _DENIAL, ""))
+    return F.flatten(F.transform(affirmed, of_sentence))
+
+
 def _written_examples() -> Iterator[tuple[str, int, bool]]:
     """``(text, class number, held out)``. Every fourth licence of another family is never seen in training."""
     for family, names in NAMES.items():
         yield from ((frame.format(name), CLASSES.index(family), False) for name in names for frame in FRAMES)
+        yield from ((mention.format(names[0]), CLASSES.index(ORDINARY), False) for mention in MENTIONS)
     for family, notices in NOTICES.items():
         yield from ((notice, CLASSES.index(family), False) for notice in notices for _ in range(4))
     for number, name in enumerate(OTHER_NAMES):
@@ -141,8 +191,10 @@ class LicenseClassifier:
     def _scores(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The class ``scores`` and the ``known`` n-grams of each row that has any. Repeated rows count once."""
         weights = literal_table(rows.sparkSession, self.weights.items(), ngram="string", weights="array<double>")
+        marks = F.explode(F.array("ngram", F.concat(F.lit(_GRANTED), "ngram"), F.lit(_NO_GRANT))).alias("ngram")
         # Only the sets of known n-grams are shuffled. The second grouping needs no shuffle of its own.
-        found = rows.select(*keys, F.explode("ngrams").alias("ngram")).join(F.broadcast(weights), "ngram", "left_semi")
+        found = rows.select(*keys, F.explode("ngrams").alias("ngram"))
+        found = found.join(F.broadcast(weights.select(marks)), "ngram", "left_semi")
         known = found.groupBy(*keys).agg(F.sort_array(F.collect_set("ngram")).alias("known"))
         weighted = known.withColumn("ngram", F.explode("known")).join(F.broadcast(weights), "ngram")
         sums = [bias + F.sum(F.col("weights")[number]) for number, bias in enumerate(self.intercepts)]
@@ -151,50 +203,67 @@ class LicenseClassifier:
     def _statements(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         paragraph = F.posexplode(F.split(text_col, _PARAGRAPH_BREAK)).alias("paragraph", "text")
         paragraphs = docs.select(_document(id_col, text_col), paragraph)
-        worded = paragraphs.select("document", "paragraph", computed_once(_words("text")).alias("words"))
+        worded = paragraphs.select("*", computed_once(_words("text")).alias("words"))
         # Without one of these words a paragraph has no n-gram of the model, and the intercepts call it ordinary.
         model_words = sorted({word for ngram in self.weights for word in ngram.split()}.difference(_FILLERS))
         worded = worded.where(F.exists("words", lambda word: word.isin(model_words)))
-        scored = self._scores(worded.withColumn("ngrams", _ngrams(F.col("words"))), "document", "paragraph")
-
+        first_words = sorted({re.match("[a-z]+", name.lower())[0] for names in NAMES.values() for name in names})
+        cites = F.exists("words", lambda word: word.isin(first_words))
+        parts = F.when(cites, _clauses(F.col("text"))).otherwise(F.array(_ngrams(F.col("words"))))
+        clauses = worded.select("document", "paragraph", F.posexplode(parts).alias("clause", "ngrams"))
+        return self._confirmed(self._scores(clauses, "document", "paragraph", "clause"))
+
+    def _confirmed(self, scored: DataFrame) -> DataFrame:
+        """The best statement of each family in each paragraph, from the scores of its clauses."""
         predicted = F.element_at(F.lit(CLASSES), F.array_position("scores", F.array_max("scores")).cast("int"))
         found = scored.withColumn("predicted", computed_once(predicted)).where(F.col("predicted") != ORDINARY)
         found = found.withColumn("probabilities", computed_once(_probabilities(F.col("scores"), self.temperature)))
-        texts = [(family, NAMES.get(family, []) + NOTICES.get(family, [])) for family in CLASSES]
-        templates = literal_table(docs.sparkSession, texts, predicted="string", templates="array<string>")
-        as_bigrams = F.transform("templates", lambda text: let(_words(text), _bigrams))
-        templates = templates.withColumn("templates", as_bigrams)
-        contained = F.transform("templates", lambda each: F.size(F.array_intersect(each, "known")) / F.size(each))
-        compared = found.join(F.broadcast(templates), "predicted").select(
-            "document",
-            "paragraph",
-            "predicted",
-            F.round(F.array_max("probabilities"), 6).alias("probability"),
-            F.zeroifnull(F.array_max(contained)).alias("similarity"),
-            F.col("probabilities")[CLASSES.index(ORDINARY)].alias("ordinary"),
-        )
-        confirmed = (F.col("probability") >= self.min_probability) & (F.col("similarity") >= self.min_similarity)
-        compared = compared.where(confirmed | (F.col("ordinary") < _MAX_ORDINARY)).drop("ordinary")
-        return compared.withColumn("family", F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN))
+        texts = [(family, NAMES.get(family, []), NOTICES.get(family, [])) for family in CLASSES]
+        kinds = {"names": "array<string>", "notices": "array<string>"}
+        templates = literal_table(scored.sparkSession, texts, predicted="string", **kinds)
+        templates = templates.withColumns({k: F.transform(k, lambda text: let(_words(text), _bigrams)) for k in kinds})
+
+        def compare(template: Column) -> Column:
+            matched = F.size(F.array_intersect(template, "known"))
+            similarity = matched / F.size(template)
+            evidence = F.when(similarity >= self.min_similarity, matched).otherwise(0)
+            return F.struct(evidence.alias("evidence"), similarity.alias("similarity"))
+
+        granting = F.concat(F.transform("names", _as_granted), "notices")
+        best = computed_once(F.array_max(F.transform(granting, compare)))
+        compared = found.join(F.broadcast(templates), "predicted").withColumn("best", best)
+        compared = compared.withColumns({field: F.zeroifnull(f"best.{field}") for field in ("evidence", "similarity")})
+        compared = compared.withColumn("probability", F.round(F.array_max("probabilities"), 6))
+
+        confirmed = (F.col("probability") >= self.min_probability) & (F.col("evidence") > 0)
+        named = F.exists("names", lambda name: compare(name)["evidence"] > 0)
+        only_mentioned = (F.col("evidence") == 0) & (named | F.array_contains("known", _NO_GRANT))
+        is_license = (F.col("probabilities")[CLASSES.index(ORDINARY)] < _MAX_ORDINARY) & ~only_mentioned
+        family = F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN).alias("family")
+        by_family = compared.where(confirmed | is_license).groupBy("document", "paragraph", family)
+        strongest = by_family.agg(F.max(F.struct("evidence", "similarity", "probability", "predicted")).alias("best"))
+        return strongest.select("document", "paragraph", "best.*", "family")
 
     def statements(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """A row for each paragraph that reads like a licence. Rows with the same id and text count once.
+        """A row for each licence family that a paragraph states. Rows with the same id and text count once.
 
         The columns are the id, the ``paragraph`` counted from 0, the ``predicted`` class, its ``probability``, the
         largest share of one of its templates that the paragraph contains (``similarity``), and the verdict ``family``.
         """
         found = self._statements(docs, id_col, text_col)
-        return found.select(F.col("document.id").alias(id_col), *found.columns[1:])
+        columns = "paragraph", "predicted", "probability", "similarity", "family"
+        return found.select(F.col("document.id").alias(id_col), *columns)
 
     def scan(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """For every row: its id, its best ``license`` with ``probability`` and ``similarity``, and all ``families``.
 
-        A confirmed family beats ``unknown``, then the greater similarity wins, then the greater probability, then
-        the name that sorts last. A text without a statement, as a null or empty one, has nulls and no
-        families. Whole texts are scanned and none is shuffled. Ids may be null or repeated, other columns are
-        ignored, and an empty table gives an empty result.
+        A confirmed family beats ``unknown``, and a grant beats reserved rights. Then the longer match with a
+        template wins, then the earlier paragraph, then the name that sorts last. A text without a statement, as a null
+        or empty one, has nulls and no families. Whole texts are scanned and none is shuffled. Ids may be null or
+        repeated, other columns are ignored, and an empty table gives an empty result.
         """
-        merit = F.struct(F.col("family") != UNKNOWN, "similarity", "probability", "family")
+        standing = (F.col("family") != UNKNOWN).alias("confirmed"), (F.col("family") != RESERVED).alias("grants")
+        merit = F.struct(*standing, "evidence", F.negate("paragraph").alias("early"), "family", "probability", "similarity")
         by_document = self._statements(docs, id_col, text_col).groupBy("document")
         summaries = by_document.agg(F.max(merit).alias("best"), F.sort_array(F.collect_set("family")).alias("families"))
         return (

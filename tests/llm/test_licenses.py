@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import re
+from itertools import pairwise
+from pathlib import Path
+
 import pytest
 
 from pixelkin.llm import queries
@@ -27,6 +32,11 @@ UNSEEN = {
     "My cousin renewed a driving license in the city.": None,
     "MIT is near Boston, and Apache is a web server.": None,
     "Wir fahren mit dem Zug, und alle Plätze sind frei.": None,
+    "This file is not released under the MIT License.": None,
+    "The photos aren't in the public domain.": None,
+    "Yesterday, a friend told me about the Apache License.": None,
+    "The GNU General Public License is rather long.": None,
+    "It is no longer under the GNU GPL, but under the ISC License.": "isc",
 }
 
 
@@ -54,6 +64,43 @@ def test_awkward_rows(spark, classifier):
     assert classifier.scan(documents(spark, [])).collect() == []
 
 
+def test_several_licences_in_one_paragraph_and_which_one_leads(spark, classifier):
+    cases = {
+        "Dual licensed under the MIT License or the Apache License, Version 2.0.": ("apache", ["apache", "mit"]),
+        "The code is under the ISC License. The pictures are under CC BY-SA 4.0.": ("cc-by-sa", ["cc-by-sa", "isc"]),
+        "All rights reserved.\nReleased under the ISC License.": ("isc", ["all-rights-reserved", "isc"]),
+        "Released under the ISC License.\nReleased under the MIT License.": ("isc", ["isc", "mit"]),
+        "Released under the ISC License or the MIT License.": ("mit", ["isc", "mit"]),
+    }
+    found = classifier.scan(documents(spark, enumerate(cases))).orderBy("doc_id").select("license", "families")
+    assert dict(zip(cases, rows_of(found))) == cases
+
+
+def test_whole_licence_texts_with_and_without_line_breaks(spark, classifier):
+    families = {"Apache": "apache", "Artistic": "unknown", "BSD": "bsd", "CC0": "public-domain", "GFDL": "gfdl"}
+    families |= {"GPL": "gpl", "LGPL": "lgpl", "MPL": "mpl"}
+    files = [file for file in Path("/usr/share/common-licenses").glob("*") if file.name.split("-")[0] in families]
+    if not files:
+        pytest.skip("This system keeps no licence texts")
+    texts = [(file.name, file.read_text().replace("\n", gap)) for file in files for gap in "\n "]
+    found = classifier.scan(documents(spark, enumerate(text for _, text in texts))).orderBy("doc_id").collect()
+    wanted = [(name, families[name.split("-")[0]]) for name, _ in texts]
+    assert [(name, row.license) for (name, _), row in zip(texts, found)] == wanted
+
+
+def test_probabilities_against_a_plain_softmax(spark, classifier):
+    texts = ["Shared under the BSD License.", "Tous droits réservés", "Licensed under the Moonbeam Public License"]
+    wanted = []
+    for number, text in enumerate(texts):
+        words = re.findall(r"\w+", text.lower())
+        known = {*words, *map(" ".join, pairwise(words))} & set(classifier.weights)
+        scores = list(map(sum, zip(classifier.intercepts, *map(classifier.weights.get, known))))
+        odds = [math.exp(score / classifier.temperature) for score in scores]
+        wanted.append((number, CLASSES[odds.index(max(odds))], max(odds) / sum(odds)))
+    found = classifier.statements(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("doc_id", "predicted", "probability"), wanted)
+
+
 def test_a_paragraph_without_known_words_is_ordinary(classifier):
     others = [bias for name, bias in zip(CLASSES, classifier.intercepts) if name != ORDINARY]
     assert classifier.intercepts[CLASSES.index(ORDINARY)] > max(others) + 2
