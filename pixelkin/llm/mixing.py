@@ -108,7 +108,8 @@ class SourceMix:
         The columns are the id, ``size`` in words, ``source_size``, the source's ``target``, ``taken`` (words,
         repeats counted), ``source`` and the random ``key``. A source's ``taken`` add up to its rounded target,
         for which one of its documents may be cut short. Null and empty texts have size 0. Repeated rows
-        count each time, and null ids are allowed. The same rows and seed always give the same plan.
+        count each time, and null ids are allowed. The same rows and seed always give the same plan. Texts of
+        any length are counted whole, other columns are ignored, and an empty table gives an empty plan.
         """
         sized = docs.select(
             F.col(self.id_col).alias("id"),
@@ -131,7 +132,8 @@ class SourceMix:
         """The mixed corpus: each row once for every ``epoch``, counted from 0, that takes ``n_words`` of it.
 
         The one text per source that the budget ends in is cut there. Rows without words are left out. Rows
-        with the same id, source and text are taken to be interchangeable.
+        with the same id, source and text are taken to be interchangeable. Columns called ``epoch`` or
+        ``n_words`` are replaced, all others are kept, and an empty table stays empty.
         """
         identity, share = spare_name(), spare_name()
         same_row = F.struct(F.col(self.id_col).alias("id"), "key").alias(identity)

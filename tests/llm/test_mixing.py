@@ -43,6 +43,20 @@ def test_budgets_are_met_to_the_word(spark):
     assert sorted(row.epoch for row in mixed if row.doc_id == 70) == [0, 1, 2]
 
 
+def test_each_document_s_share_against_reading_round_and_round(spark):
+    rows = [(number, prose(number, number % 17), "abc"[number % 7 % 3]) for number in range(120)]
+    plan = SourceMix({"a": 1, "b": 4, "c": 9}).plan(documents(spark, rows, "source string")).collect()
+    taken = Counter()
+    for source in "abc":
+        order = sorted((row for row in plan if row.source == source), key=lambda row: row.key)
+        left = round(order[0].target)
+        for row in order * 3:
+            words = min(left, len(rows[row.doc_id][1].split()))
+            taken[row.doc_id], left = taken[row.doc_id] + words, left - words
+    assert {row.doc_id: row.taken for row in plan} == dict(taken)
+    assert SourceMix({"a": 1}).apply(documents(spark, [], "source string")).collect() == []
+
+
 def test_targets_against_plain_sql(spark, data_dir):
     plan = queries.source_mix(spark, data_dir)
     assert_same_rows(plan.select("doc_id", "size", "source_size", "target"), run_sql(CYCLED_TARGETS_SQL, data_dir))
