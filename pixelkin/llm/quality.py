@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelkin.functions.columns import computed_once
-from pixelkin.llm.arrays import count_pairs, scramble
+from pixelkin.llm.arrays import count_pairs, expand, scramble
 from pixelkin.llm.frames import map_texts
 from pixelkin.llm.label_models import AccuracyModel
 from pixelkin.llm.linear import (
@@ -31,10 +31,21 @@ from pixelkin.llm.linear import (
     fetch_examples,
     sample_keys,
 )
-from pixelkin.llm.words import LETTER, LOWER, PUNCTUATION, SYMBOL, UPPER, character_kinds, ngram_hashes, split_words
+from pixelkin.llm.words import (
+    LETTER,
+    LOWER,
+    PUNCTUATION,
+    SYMBOL,
+    UPPER,
+    Words,
+    character_kinds,
+    ngram_hashes,
+    split_words,
+)
 from pixelkin.runtime import materialize, scratch_scope
 
-FEATURE_COUNT = 1 << 16
+_HASHED_COLUMNS = 1 << 16
+FEATURE_COUNT = _HASHED_COLUMNS + 1
 TRAINING_SAMPLE = SampleBound(texts=6_000, size=24 << 20)
 
 # Bounds the table of vote patterns at 3 ** 12 rows.
@@ -43,12 +54,34 @@ MAX_LABELLERS = 12
 # Features are averaged as if each text had this many more words, so that a few odd words don't condemn a short one.
 _PADDING_WORDS = 8
 
+# A longer run without white space is judged in pieces of about so many bytes, as if each were a word.
+_LONGEST_WORD, _PIECE_BYTES = 64, 8
+
+# Until examples say otherwise, a text that is all unbroken pieces loses so much of its log odds.
+_UNBROKEN_WEIGHT = -8.0
+
+
+def _in_pieces(words: Words) -> tuple[Words, np.ndarray]:
+    """The words with overlong ones cut at characters, and whether each is such a piece."""
+    is_long = words.lengths > _LONGEST_WORD
+    if not is_long.any():
+        return words, is_long
+    word, piece = expand(words.lengths[is_long] // _PIECE_BYTES)
+    places = words.starts[is_long][word] + piece * _PIECE_BYTES
+    while (continued := words.data[places] & 0xC0 == 0x80).any():
+        places += continued
+    pieces, owners = words.cut_at(places)
+    return pieces, is_long[owners]
+
 
 class WordFacts:
-    """What the heuristics and the features ask about each word of a batch of texts."""
+    """What the heuristics and the features ask about each word of a batch of texts.
+
+    Cutting overlong words shows them the symbols and repeated characters of text without spaces.
+    """
 
     def __init__(self, texts: pa.Array):
-        self.words = words = split_words(texts)
+        self.words, self._is_piece = words, _ = _in_pieces(split_words(texts))
         ends = words.starts + words.lengths
         byte_kinds = character_kinds(words.data)
         self.kinds = np.bitwise_or.reduceat(byte_kinds, words.starts)
@@ -77,6 +110,14 @@ class WordFacts:
         repeated[2:] = pd.Series(ngram_hashes(self._within_text, 3)).duplicated()
         return repeated
 
+    @cached_property
+    def unbroken(self) -> np.ndarray:
+        """Whether it is a piece of an overlong word, other than fresh text in a script that needs no spaces.
+
+        The characters of all such scripts have three bytes or more.
+        """
+        return self._is_piece & ((self.words.data[self.words.starts] < 0xE0) | self.ends_repeated_phrase)
+
 
 @dataclass(frozen=True)
 class Labeller:
@@ -119,6 +160,7 @@ LABELLERS = (
     Labeller("repeated_phrases", lambda facts: facts.share(facts.ends_repeated_phrase), 0.3, 0.6),
     Labeller("dominant_words", _chance_of_equal_words, 0.05, 0.1),
     Labeller("few_different_words", _poverty_of_vocabulary, 0.35, 0.55),
+    Labeller("unbroken", lambda facts: facts.share(facts.unbroken), 0.2, 0.6),
 )
 
 
@@ -127,7 +169,10 @@ def _votes(facts: WordFacts, labellers: Sequence[Labeller]) -> np.ndarray:
 
 
 def _hashed_features(facts: WordFacts) -> SparseRows:
-    """The frequencies of words, of their shapes alone and in pairs, and of kinds of repetition."""
+    """The frequencies of words, of their shapes alone and in pairs, and of kinds of repetition.
+
+    Unbroken pieces are all one word, which has the last column to itself.
+    """
     words = facts.words
     length_class = np.frexp(words.lengths)[1]
     shapes = facts.kinds | facts.final_mark.astype(np.int64) << 8 | facts.ends_in_double_mark << 16
@@ -136,7 +181,8 @@ def _hashed_features(facts: WordFacts) -> SparseRows:
     repetition = facts.repeats_last_word | facts.ends_repeated_phrase << 1 | dominant << 2
     families = (words.hashes, shapes, facts.kinds | length_class << 8, shapes | previous_shapes << 24, repetition)
     hashed = [scramble(values.astype(np.uint64) + (family << 56)) for family, values in enumerate(families)]
-    columns = (np.concatenate(hashed) & (FEATURE_COUNT - 1)).astype(np.int64)
+    columns = (np.concatenate(hashed) & (_HASHED_COLUMNS - 1)).astype(np.int64)
+    columns[np.flatnonzero(facts.unbroken)] = _HASHED_COLUMNS
     rows, columns, counts = count_pairs(np.tile(words.rows, len(families)), columns, FEATURE_COUNT)
     return SparseRows(rows, columns, counts / (words.counts[rows] + _PADDING_WORDS), len(words.counts))
 
@@ -158,7 +204,7 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Fit the label model to the votes on all rows, and the scorer to at most ``sample`` of them.
 
-        Null counts as the empty text. An empty table gives a classifier that accepts every text with a word.
+        Null counts as the empty text. An empty table gives a classifier that rejects only wordless and unbroken text.
         """
         if len(labellers) > MAX_LABELLERS:
             raise ValueError(f"There may be at most {MAX_LABELLERS} labellers")
@@ -182,7 +228,7 @@ class QualityClassifier:
             return _hashed_features(facts), label_model.posterior(_votes(facts, labellers))
 
         features, labels = fetch_examples(chosen_texts(docs, text_col, chosen), describe)
-        trusting = LinearScorer(np.zeros(FEATURE_COUNT), bias=2.0)
+        trusting = LinearScorer(np.append(np.zeros(_HASHED_COLUMNS), _UNBROKEN_WEIGHT), bias=2.0)
         return cls(labellers, label_model, trusting.fitted_to(features, labels, penalty=0.05))
 
     @property
@@ -202,7 +248,9 @@ class QualityClassifier:
     def score(self, docs: DataFrame, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability that the whole text is good, and ``keep``: it is at least ``threshold``.
 
-        A text that is null or has no word scores 0. Equal texts score alike, and nothing is shuffled.
+        A text that is null or has no word scores 0. Equal texts score alike, nothing is shuffled, and columns
+        with these two names are replaced. A text of any length is scored whole, with working memory of about
+        sixty times its size.
         """
         scored = docs.withColumn("score", computed_once(self._score(text_col)))
         return scored.withColumn("keep", F.col("score") >= threshold)

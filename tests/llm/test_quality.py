@@ -1,10 +1,18 @@
 from __future__ import annotations
 
+import base64
+import math
+import random
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pixelkin.llm import queries
-from pixelkin.llm.quality import QualityClassifier
+from pixelkin.llm.arrays import scramble
+from pixelkin.llm.quality import LABELLERS, QualityClassifier, WordFacts
+from pixelkin.llm.words import split_words
 from tests.llm.corpora import SYLLABLES, documents, prose
 from tests.support import physical_plan, rows_of, stored_rows
 
@@ -34,6 +42,54 @@ def test_unseen_and_awkward_rows(spark, classifier):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_text_without_spaces(spark, classifier, data_root):
+    bad = [base64.b64encode(random.Random(0).randbytes(3_000)).decode(), "#$%^&*" * 500, "spam" * 2_000]
+    good = ["清晨的小镇十分安静，街道两旁的店铺还没有开门。老人们在公园里散步，孩子们背着书包走向学校，远处传来火车经过的声音。"]
+    docs = queries.read_table(spark, str(data_root / "sf0.01"), "documents")
+    for model in (classifier, QualityClassifier.train(docs)):
+        assert [row.text for row in model.keep_good(documents(spark, enumerate(bad + good))).collect()] == good
+    linked = f"{prose('link')} https://example.org/{'a-long-path/' * 8}"
+    assert classifier.keep_good(documents(spark, [(1, linked), (2, "垃圾" * 2_000)])).select("text").collect() == [(linked,)]
+
+
+def plain_facts(text: str) -> list[dict]:
+    """What is asked of each word of an ASCII text without overlong words."""
+    words, facts = text.split(), []
+    phrases = list(zip(words, words[1:], words[2:]))
+    for place, word in enumerate(words):
+        kinds = [1 if c.islower() else 2 if c.isupper() else 4 if c.isdigit() else 8 if c in ".!" else 16 for c in word]
+        mark = ord(word[-1]) * (kinds[-1] >= 8)
+        fact = {"word": word, "kinds": sum(set(kinds)), "mark": mark, "double": mark > 0 and word[-2:] == word[-1] * 2}
+        fact["again"], fact["count"] = place > 0 and word == words[place - 1], words.count(word)
+        facts.append(fact | {"phrase": place > 1 and phrases[place - 2] in phrases[: place - 2]})
+    return facts
+
+
+def test_measures_and_scores_against_a_word_by_word_restatement(spark, classifier):
+    texts, scores = [prose("plain", 30), "one", "A1 b2 b2", *(junk(seed, 20) for seed in range(4))], []
+    for text in texts:
+        facts, size = plain_facts(text), len(text.split())
+        flags = [
+            (k & 16 > 0, k & 3 == 0, k & 21 != 1, k & 3 == 2, f["mark"] == 33, f["double"], f["again"], f["phrase"])
+            for f, k in ((fact, fact["kinds"]) for fact in facts)
+        ]
+        equal = sum(fact["count"] - 1 for fact in facts) / size / max(size - 1, 1)
+        wanted = [*np.mean(flags, axis=0), equal, math.sqrt(size) / len(set(text.split())), 0]
+        assert [labeller.measure(WordFacts(pa.array([text])))[0] for labeller in LABELLERS] == pytest.approx(wanted)
+
+        features, previous = Counter(), 0
+        for fact in facts:
+            shape = fact["kinds"] | fact["mark"] << 8 | fact["double"] << 16
+            repetition = fact["again"] | fact["phrase"] << 1 | (fact["count"] > max(3, size / 4)) << 2
+            word, sized = int(split_words(pa.array([fact["word"]])).hashes[0]), len(fact["word"]).bit_length() << 8
+            values, previous = (word, shape, fact["kinds"] | sized, shape | previous << 24, repetition), shape
+            features.update((value + (family << 56)) % 2**64 for family, value in enumerate(values))
+        weights = classifier.scorer.weights[scramble(np.array(list(features), np.uint64)) % 2**16]
+        scores.append(1 / (1 + math.exp(-classifier.scorer.bias - weights @ list(features.values()) / (size + 8))))
+    found = classifier.score(documents(spark, enumerate(texts))).collect()
+    assert [row.score for row in found] == pytest.approx(scores)
+
+
 def test_labellers_are_found_to_see_only_their_own_kind_of_junk(classifier):
     assert classifier.accuracies["capitals"] == pytest.approx((0.25, 1), abs=0.05)
     assert classifier.accuracies["symbols"] == pytest.approx((0.5, 1), abs=0.05)
