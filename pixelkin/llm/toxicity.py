@@ -44,9 +44,6 @@ MAX_MINED_LABELS = 25_000
 # Bounds the table of vote patterns at 2 ** 16 rows for each kind of human label.
 MAX_VOTERS = 16
 
-# The most words and stems that are considered for a lexicon, or weighted by the classifier.
-MAX_CUES = 4_000
-
 _STEM_BYTES = (4, 5, 6, 7)
 _MIN_SUPPORT = 1.5
 
@@ -118,7 +115,7 @@ def _word_keys(words: str) -> np.ndarray:
 
 
 def _telling_cues(sample: DataFrame, label: Callable[[pa.RecordBatch, Cues], np.ndarray], precision: float) -> pa.Table:
-    """``(key, toxic, clean)`` for the commonest words and stems whose density lies mostly in toxic texts."""
+    """``(key, toxic, clean)`` for every word and stem of a bounded sample that lies mostly in toxic texts."""
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         cues = Cues(batch["text"])
@@ -132,7 +129,7 @@ def _telling_cues(sample: DataFrame, label: Callable[[pa.RecordBatch, Cues], np.
     tallies = summarise_texts(sample, tally, "key bigint, toxic bigint, clean bigint")
     totals = tallies.groupBy("key").agg(*((F.sum(side) / 1000).alias(side) for side in ("toxic", "clean")))
     telling = totals.where(f"toxic >= {_MIN_SUPPORT} AND toxic >= {precision} * (toxic + clean)")
-    return telling.orderBy(F.desc("toxic"), "key").limit(MAX_CUES).toArrow()
+    return telling.toArrow().sort_by([("toxic", "descending"), ("key", "ascending")])
 
 
 def _cover(toxic: SparseRows, costs: np.ndarray) -> list[int]:
@@ -257,7 +254,8 @@ class ToxicityClassifier:
         """Add ``score``, the probability that a text is toxic, and ``predicted``: 1 from ``threshold`` on, else 0.
 
         A score depends on the whole text and on nothing else. Null and empty texts get the score of a text
-        without any hit. Nothing is shuffled.
+        without any hit. Nothing is shuffled, and columns with these two names are replaced. A text of any
+        length is scored whole, with working memory of about forty times its size.
         """
 
         def score(texts: pa.Array) -> pa.Array:
