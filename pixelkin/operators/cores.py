@@ -1,75 +1,134 @@
-"""Exact nearest neighbours in the core of a crowd of near copies, at a cost linear in its size.
+"""Exact nearest neighbours in the core of a crowd of near copies, without comparing all its pairs.
 
-A hash in the core differs from the crowd's centre in a few bits, its *flips*. Two such hashes are as
-far apart as their flips add up to, less twice those they share. So among the hashes that have a given
-subset of an asker's flips, only that with the fewest flips can be its nearest. Every hash is filed under
-each subset of its flips, each subset keeps its best holders, and an asker meets only those.
+A crowd is searched as :mod:`pixelkin.functions.flips` describes: askers meet the holders nearest its centre, and
+all else falls into smaller groups around other centres. Spark takes those steps for as long as a group is too
+large for one task, and tasks take the rest. A group that splitting would not help, because all its flips fall on
+the same few bits, is cut into tiles instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelkin.functions.encoding import HASH_BITS
-from pixelkin.operators.similarity import WORDS, Postings, bits_apart, flip_signs, side_words
+from pixelkin.functions.flips import FlipSearch, worth_splitting
+from pixelkin.operators.similarity import WORDS, MaskJoin, bits_apart, flip_signs, side_words
 from pixelkin.operators.skew import join_lookup
-from pixelkin.runtime import materialize, task_count
+from pixelkin.runtime import materialize, prepare_for_python
 
-# The positions of seven flips fit one bigint, and have 128 subsets.
-CORE_RADIUS = 7
+# A crowd's core takes in every hash of its buckets that is no stranger to its centre.
+CORE_RADIUS = 48
 
-_CENTRE = side_words("centre")
-_FLIP_COUNT = bits_apart(WORDS, _CENTRE)
+CENTRE = side_words("centre")
+_FLIP_COUNT = bits_apart(WORDS, CENTRE)
 
-# SQL: whether a posting that has been joined to its bucket's centre lies in the core.
+# SQL: whether a posting that has been joined to a centre lies in its core.
 IN_CORE = f"{_FLIP_COUNT} <= {CORE_RADIUS}"
 
+# A task searches a group with so many times the askers and holders of a tile in which all pairs are compared.
+_TILES_PER_GROUP = 16
 
-def bucket_centres(postings: DataFrame) -> DataFrame:
+
+def bucket_centres(postings: DataFrame, by: Sequence[str]) -> DataFrame:
     """The bitwise majority of each ``bucket``, of which ``postings`` must hold only a few members."""
 
     def majority(values: str) -> str:
         set_in_most = f"2 * size(filter({values}, word -> bit_get(word, bit_no) = 1)) > size({values})"
         return f"aggregate(sequence(0, 63), 0L, (bits, bit_no) -> bits | shiftleft(bigint({set_in_most}), bit_no))"
 
-    members = postings.groupBy("bucket").agg(*(F.collect_list(word).alias(word) for word in WORDS))
-    return members.selectExpr("bucket", *map(majority, WORDS)).toDF("bucket", *_CENTRE)
+    lists = (F.collect_list(word).alias(word) for word in WORDS)
+    members = postings.groupBy("bucket").agg(*lists, *(F.min(name).alias(name) for name in by))
+    return members.selectExpr("bucket", *by, *map(majority, WORDS)).toDF("bucket", *by, *CENTRE)
+
+
+def _sizes(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr("count_if(asks) AS askers"), F.expr("count_if(NOT asks) AS holders"))
+
+
+def _children(rows: DataFrame) -> DataFrame:
+    """Each row under each of its flips from ``first_bit`` on, in a new group whose centre has that bit flipped."""
+    flipped = f"array({', '.join(f'{word} ^ {centre}' for word, centre in zip(WORDS, CENTRE))})"
+    is_flip = f"bit_no >= first_bit AND bit_get({flipped}[shiftright(bit_no, 6)], bit_no & 63) = 1"
+    flips = rows.withColumn("flip", F.expr(f"explode(filter(sequence(0, {HASH_BITS - 1}), bit_no -> {is_flip}))"))
+    moved = {word: f"{word} ^ shiftleft(bigint(shiftright(flip, 6) = {no}), flip & 63)" for no, word in enumerate(CENTRE)}
+    moved |= {"parent": "group", "group": "xxhash64(group, flip)", "first_bit": "flip + 1"}
+    return flips.withColumns({name: F.expr(value) for name, value in moved.items()}).drop("flip")
+
+
+def _groups_to_split(rows: DataFrame, side: int) -> DataFrame | None:
+    """The groups that are too large on both sides and gain by being split, if any. One long side costs only tiles."""
+    large = materialize(_sizes(rows, "group").where(f"least(askers, holders) > {side}"), "large-groups")
+    if large.isEmpty():
+        return None
+
+    def is_worth(pairs: pa.Array, members: pa.Array, child_pairs: pa.Array, child_members: pa.Array) -> pa.Array:
+        return pa.array(worth_splitting(*(sizes.to_numpy() for sizes in (pairs, members, child_pairs, child_members))))
+
+    pairs, members = F.expr("double(askers) * holders"), F.expr("askers + holders")
+    children = _sizes(_children(join_lookup(rows, large.select("group"), ["group"])), "parent", "group")
+    below = children.groupBy("parent").agg(F.sum(pairs), F.sum(members)).toDF("group", "child_pairs", "child_members")
+    worthwhile = F.arrow_udf(is_worth, "boolean")(pairs, members, "child_pairs", "child_members")
+    chosen = materialize(large.join(below, "group").where(worthwhile).select("group"), "split-groups")
+    return None if chosen.isEmpty() else chosen
+
+
+def _words(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in names]).view(np.uint64)
 
 
-def _under_each_subset(members: DataFrame) -> DataFrame:
-    """A row for each ``subset`` of a member's flips: a one, followed by a byte for each position."""
-    members = materialize(members, "core")
-    spread = members.repartition(task_count(members.sparkSession, members.count() << CORE_RADIUS), *WORDS)
-    flipped = f"array({', '.join(f'{word} ^ {centre}' for word, centre in zip(WORDS, _CENTRE))})"
-    is_flip = f"bit_get({flipped}[shiftright(bit_no, 6)], bit_no & 63) = 1"
-    flips = f"filter(sequence(0, {HASH_BITS - 1}), bit_no -> {is_flip})"
-    with_and_without = "(subsets, flip) -> concat(subsets, transform(subsets, subset -> 256 * subset + flip))"
-    return spread.selectExpr("*", f"explode(aggregate({flips}, array(1L), {with_and_without})) AS subset")
+def _search_tile(tile: pa.Table, join: MaskJoin, ties: Sequence[str], least_distance: int) -> pa.Table:
+    askers, holders = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
+    holders = holders.take(np.lexsort(_words(holders, WORDS).T[::-1]))
+    for name in reversed(ties):
+        holders = holders.take(pc.array_sort_indices(holders[name], null_placement="at_start"))
+    hashes = _words(askers, WORDS), _words(holders, WORDS), _words(tile[:1], CENTRE)[0]
+    search = FlipSearch(*hashes, join.radius, least_distance, tile["first_bit"][0].as_py())
+    found = np.flatnonzero(search.nearest >= 0)
+    asked, held = askers.take(found), holders.take(search.nearest[found])
+    columns = {name: asked[name] for name in join.by} | {f"{name}_a": asked[name] for name in ("node", *WORDS)}
+    columns |= {f"{name}_b": held[name] for name in (*WORDS, *ties)}
+    return pa.table(columns | {"distance": search.distances[found].astype(np.int32)})
 
 
-def core_contenders(asking: Postings, offered: Postings, centres: DataFrame, ties: Sequence[str]) -> DataFrame:
-    """Pairs that include each asker's nearest offered hash of the same core, and its nearest different one.
+def core_contenders(
+    askers: DataFrame, holders: DataFrame, join: MaskJoin, ties: Sequence[str], least_distance: int
+) -> DataFrame:
+    """Pairs that include each asker's nearest holder of the same ``crowd`` within the join's radius.
 
-    There are at most ``MAX_HOT_KEYS`` ``centres`` to broadcast. The result has the join's ``by`` columns,
-    ``distance``, the asker's columns with ``_a``, and the offered words and ``ties`` with ``_b``. Ties go to
-    the least ``ties``, then to the least hash.
+    Both sides have the join's ``by`` columns, the words, and their crowd with its centre. The result has the
+    ``by`` columns, ``distance``, the asker's ``node`` and words with ``_a``, and the holder's words and ``ties``
+    with ``_b``. Ties go to the least ``ties``, then to the least hash.
     """
-    by, keys = offered.join.by, ["crowd", "subset"]
-
-    def core(postings: Postings) -> DataFrame:
-        members = postings.rows.join(F.broadcast(centres), "bucket").where(IN_CORE).drop("bucket")
-        return members.withColumn("crowd", F.xxhash64(*by, *_CENTRE))
-
-    own = [f"{name} AS {name}_a" for name in asking.rows.columns if name not in ("bucket", *by)]
-    askers = _under_each_subset(core(asking).distinct()).selectExpr(*keys, *by, *own)
-    merit = F.min(F.struct(F.expr(f"{_FLIP_COUNT} AS flip_count"), *ties)).alias("merit")
-    holders = _under_each_subset(core(offered).groupBy("crowd", *_CENTRE, *WORDS).agg(merit))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("merit", *map(F.expr, flip_signs(WORDS))))
-    # Two holders are kept because the best may be the asker itself.
-    best = holders.withColumn("rank", rank).where("rank <= 2").select("*", "merit.*")
-    best = best.selectExpr(*keys, *(f"{name} AS {name}_b" for name in (*WORDS, *ties)))
-    distance = F.expr(bits_apart(side_words("a"), side_words("b")))
-    return join_lookup(askers, best, keys).drop(*keys).withColumn("distance", distance)
+    prepare_for_python(askers.sparkSession)
+    side, shared = _TILES_PER_GROUP * join.tile_side, ["crowd", *join.by, *CENTRE, *WORDS]
+    holders = holders.groupBy(shared).agg(F.min(F.struct(F.lit(False).alias("asks"), *ties)).alias("best"))
+    rows = askers.select(*shared, "node", F.lit(True).alias("asks"))
+    rows = rows.unionByName(holders.select(*shared, "best.*"), allowMissingColumns=True)
+    rows = materialize(rows.withColumns({"group": F.xxhash64("crowd", *join.by), "first_bit": F.lit(0)}), "crowds")
+
+    nearest_first = Window.partitionBy("group").orderBy(*map(F.expr, (_FLIP_COUNT, *ties, *flip_signs(WORDS))))
+    settled = []
+    while (split := _groups_to_split(rows, side)) is not None:
+        marked = materialize(join_lookup(rows, split.withColumn("is_split", F.lit(True)), ["group"], "left"), "marked")
+        ranked = marked.where("is_split AND NOT asks").withColumn("rank", F.row_number().over(nearest_first))
+        # Two holders stay because the nearest may be the asker itself.
+        settled += [marked.where("asks OR is_split IS NULL")[rows.columns], ranked.where("rank <= 2")[rows.columns]]
+        rows = materialize(_children(marked.where("is_split"))[rows.columns], "groups")
+
+    rows = reduce(DataFrame.union, settled, rows)
+    sized = join_lookup(rows, _sizes(rows, "group").where("askers > 0 AND holders > 0"), ["group"])
+    for name, is_own, count in (("tile_row", "asks", "askers"), ("tile_column", "NOT asks", "holders")):
+        pieces = f"int(ceil({count} / {side}))"
+        own_piece = f"int(pmod(xxhash64({', '.join(WORDS)}), {pieces}))"
+        sized = sized.withColumn(name, F.expr(f"explode(if({is_own}, array({own_piece}), sequence(0, {pieces} - 1)))"))
+    sides = [f"{name} AS {name}_a" for name in ("node", *WORDS)] + [f"{name} AS {name}_b" for name in (*WORDS, *ties)]
+    schema = rows.selectExpr(*join.by, *sides, "int(NULL) AS distance").schema
+    tiles = sized.groupBy("group", "tile_row", "tile_column")
+    return tiles.applyInArrow(lambda tile: _search_tile(tile, join, ties, least_distance), schema)

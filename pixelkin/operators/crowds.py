@@ -17,15 +17,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelkin.operators.cores import IN_CORE, bucket_centres, core_contenders
+from pixelkin.operators.cores import CENTRE, IN_CORE, bucket_centres, core_contenders
 from pixelkin.operators.graph import connected_components
 from pixelkin.operators.masks import choose_masks
-from pixelkin.operators.similarity import WORDS, MaskJoin, Postings, as_hex, flip_signs, side_words
+from pixelkin.operators.similarity import WORDS, MaskJoin, Postings, as_hex, as_words, flip_signs, side_words
 from pixelkin.operators.skew import with_pieces
 from pixelkin.runtime import materialize
 
 ELDERS_PER_BUCKET = 32
 
+# Hot buckets whose centres lie within so many bits hold the same crowd.
+_SAME_CROWD = 15
+
 
 def number_nodes(hashes: DataFrame) -> DataFrame:
     """Store the rows with a unique ``node`` number, so that graphs carry 8 bytes per hash."""
@@ -105,18 +108,26 @@ def least_neighbours(
     return best(rest, so_far.toDF("node_a", f"{value}_b", "distance"))
 
 
-def _crowded(postings: Postings, centres: DataFrame, condition: str) -> Postings:
-    """The postings of hot buckets that meet a ``condition`` on their bucket's centre."""
-    return postings.filtered(lambda rows: rows.join(F.broadcast(centres), "bucket").where(condition)[rows.columns])
+def _crowds_of_hot_buckets(offered: Postings, elders: Postings) -> tuple[DataFrame, DataFrame]:
+    """Each hot bucket's ``crowd``, and each crowd's centre. Larger crowds have smaller numbers.
+
+    Both have at most ``MAX_HOT_KEYS`` rows, and so come ready to be broadcast.
+    """
+    by = offered.join.by
+    number = f"pmod(xxhash64({', '.join(CENTRE)}), {1 << 40}) - shiftleft(bigint(_pieces), 40) AS crowd"
+    centres = with_pieces(bucket_centres(elders.rows, by), ["bucket"], offered.hot_buckets)
+    centres = materialize(centres.selectExpr("*", "bucket AS node", f"{as_hex(CENTRE)} AS hash", number), "centres")
+    crowds = least_neighbours(centres, centres, "crowd", _SAME_CROWD, by).selectExpr("node AS bucket", "crowd")
+    return F.broadcast(materialize(crowds, "crowds")), F.broadcast(centres.select("crowd", *CENTRE).distinct())
 
 
 def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = (), least_distance: int = 0) -> DataFrame:
     """``(*by, hash, match_hash, distance, *ties)``: the closest offered hash in reach of each different asker.
 
     Of equally close ones, that with the smallest ``ties`` columns wins, then the smallest hash. A
-    ``least_distance`` of 1 leaves out the asker's own hash. Two hashes in the core of a hot bucket never
-    meet there (see :mod:`pixelkin.operators.cores`). The elders bound the answers of those on its fringe,
-    which meet the whole bucket, so that hardly any of their pairs leave the join.
+    ``least_distance`` of 1 leaves out the asker's own hash. Two hashes in the core of one crowd never
+    meet in a bucket (see :mod:`pixelkin.operators.cores`). All other pairs do, but the core or the elders
+    first bound each asker's answer, so that hardly any of those pairs leave the join.
     """
     if least_distance not in (0, 1):
         raise ValueError(f"least_distance must be 0 or 1, not {least_distance}")
@@ -139,15 +150,30 @@ def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = ()
         nearest = best(offers(join.pairs(post(askers, offered), offered)))
     else:
         askers, elders = number_nodes(askers), join.stored(_elders(offered, F.xxhash64(*WORDS)))
-        centres, asking = materialize(bucket_centres(elders.rows), "centres"), post(askers, elders)
-        inside = core_contenders(asking, offered, centres, ties)
-        met = join.pairs(_unsettled(asking, centres, IN_CORE), elders, repeats=True)
+        crowds, centres = _crowds_of_hot_buckets(offered, elders)
+        in_cores = post(askers, elders).rows.join(crowds, "bucket").join(centres, "crowd").where(IN_CORE)
+        homes = in_cores.groupBy("node").agg(F.min("crowd").alias("crowd"))
+        askers = materialize(askers.join(homes, "node", "left"), "homes")
+
+        # Every bucket of a member, hot or not, belongs to the largest crowd that asks in it.
+        members, outsiders = askers.where("crowd IS NOT NULL"), askers.where("crowd IS NULL")
+        claims = F.min("crowd").alias("crowd"), F.expr("min(crowd) < max(crowd) AS is_mixed")
+        claimed = materialize(post(members, elders).rows.groupBy("bucket").agg(*claims), "claimed")
+        around = join.look_up(offered, claimed.drop("is_mixed")).join(centres, "crowd")
+        around = materialize(around.withColumn("bucket", F.expr(f"if({IN_CORE}, NULL, bucket)")).distinct(), "around")
+        cores = as_words(members).join(centres, "crowd"), around.where("bucket IS NULL")
+        inside = core_contenders(*cores, join, ties, least_distance)
+        met = join.pairs(post(outsiders, elders), elders, repeats=True)
         so_far = materialize(best(offers(inside, "node_a"), offers(met, "node_a")), "so-far")
 
         bounded = askers.join(so_far.selectExpr("node_a AS node", "offer.distance AS bound"), "node", "left")
-        asking = post(materialize(bounded.fillna({"bound": join.radius}), "bounded"), offered)
-        to_fringe = join.pairs(_crowded(asking, centres, IN_CORE), _crowded(offered, centres, f"NOT {IN_CORE}"))
-        rest = join.pairs(_unsettled(asking, centres, IN_CORE), offered).unionByName(to_fringe)
+        bounded = materialize(bounded.fillna({"bound": join.radius}), "bounded")
+        members, outsiders = bounded.where("crowd IS NOT NULL"), bounded.where("crowd IS NULL")
+        fringe = join.stored(around.where("bucket IS NOT NULL")[offered.rows.columns])
+        in_mixed = join.look_up(post(members, elders), claimed.where("is_mixed").selectExpr("bucket", "crowd AS owner"))
+        guests = join.stored(materialize(in_mixed.where("crowd != owner").drop("owner"), "guests"))
+        meetings = (post(outsiders, offered), offered), (guests, offered), (post(members, fringe), fringe)
+        rest = reduce(DataFrame.unionByName, (join.pairs(*sides) for sides in meetings))
         nearest = best(offers(rest.where("distance <= bound_a")), so_far.drop("node_a"))
 
     hashes = f"{as_hex(side_words('a'))} AS hash", f"{as_hex(flip_signs(WORDS))} AS match_hash"

@@ -67,7 +67,8 @@ def bucket_range(ranges_per_mask: int) -> Column:
     return F.expr(f"int(shiftright(shiftright(bucket, {_MASK_NO_SHIFT - 30}) * {ranges_per_mask}, 30))")
 
 
-def _parsed(hashes: DataFrame) -> DataFrame:
+def as_words(hashes: DataFrame) -> DataFrame:
+    """The rows that have a ``hash``, with its words in its place."""
     words = {name: F.zeroifnull(word) for name, word in zip(WORDS, hash_words("hash"))}
     return hashes.where("hash IS NOT NULL").withColumns(words).drop("hash")
 
@@ -129,7 +130,7 @@ class MaskJoin:
         The hashes are spread before they multiply, unless they will meet so few ``partners`` that
         those are broadcast to them.
         """
-        parsed, count = _parsed(hashes), rows * len(self.masks)
+        parsed, count = as_words(hashes), rows * len(self.masks)
         if min(rows, rows if partners is None else partners) * len(self.masks) > self.max_broadcast:
             parsed = parsed.repartition(task_count(hashes.sparkSession, count), *parsed.columns)
         elif rows > self.tile_side:
@@ -138,12 +139,22 @@ class MaskJoin:
 
     def buckets(self, hashes: DataFrame) -> DataFrame:
         """The rows of :meth:`post`, made where the hashes lie."""
-        return self._to_buckets(_parsed(hashes))
+        return self._to_buckets(as_words(hashes))
 
     def stored(self, rows: DataFrame) -> Postings:
         """Rows that :meth:`post` made earlier, read back from a table."""
         return Postings(rows, rows.count(), lambda fraction: rows.sample(fraction, seed=0), self)
 
+    def look_up(self, postings: Postings, buckets: DataFrame) -> DataFrame:
+        """The postings that lie in a stored table of different ``buckets``, each with its bucket's other columns."""
+        rows, keys = self._thinned(postings, self.stored(buckets)), ["bucket"]
+        if postings.hot_buckets is not None:
+            rows, buckets = split_hot_keys(rows, buckets, keys, postings.hot_buckets, "_piece")
+            keys = [*keys, "_piece"]
+        # Spark underestimates postings, so it must not be the one to choose a side to broadcast.
+        strategy = "broadcast" if buckets.count() <= self.max_broadcast else "merge"
+        return rows.join(buckets.hint(strategy), keys).drop("_piece")
+
     def pairs(self, left: Postings, right: Postings, ordered: bool = False, repeats: bool = False) -> DataFrame:
         """Each close pair once, or with ``repeats`` once per shared bucket.
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import numpy as np
+import pytest
+
+from pixelkin.functions.flips import FlipSearch
 from pixelkin.operators import cores, crowds
 from pixelkin.operators.similarity import MaskJoin, Postings
 from tests.brute_force import distance
@@ -64,3 +68,44 @@ def test_comparisons_grow_in_step_with_a_crowd(spark):
         return sum(counts)
 
     assert comparisons(1_200) < 2.3 * comparisons(600)
+
+
+def test_a_wide_crowd_is_split_across_tasks_beside_its_neighbours(spark):
+    rng, centre = random.Random(0), random_hash(0)
+
+    def scatter(shift: range, count: int, spreads: range) -> list[str]:
+        return [flip(flip(centre, shift), rng.sample(range(256), rng.choice(spreads))) for _ in range(count)]
+
+    # Two smaller crowds share buckets with the wide one. One straddles the edge of its core, and one lies beyond.
+    hashes = scatter(range(0), 900, range(6, 16)) + scatter(range(46), 150, range(6))
+    hashes += scatter(range(52), 150, range(4)) + [random_hash(seed) for seed in range(1, 20)]
+    rows = [("fast", hash, rng.randrange(2)) for hash in sorted(set(hashes))]
+    with patch.object(cores, "_children", Mock(wraps=cores._children)) as splits:
+        assert_same_rows(search(spark, rows, rows, least_distance=1), nearest(rows, rows, 1))
+    assert splits.call_count >= 2
+
+
+def flips_only(count: int, fewest: int, most: int, bits: int = 256, seed: int = 0) -> np.ndarray:
+    """Different hashes around the centre 0, whose flips fall on the first so many ``bits``."""
+    rng, flipped = np.random.default_rng(seed), np.zeros((count, 256), bool)
+    flipped[:, :bits] = rng.random((count, bits)).argsort(axis=1) < rng.integers(fewest, most + 1, (count, 1))
+    return rng.permutation(np.unique(np.packbits(flipped, axis=1).view(np.uint64), axis=0))
+
+
+@pytest.mark.parametrize(("radius", "least_distance"), [(4, 0), (15, 0), (15, 1), (40, 1)])
+@pytest.mark.parametrize("shape", [(8, 15), (0, 7), (0, 40), (3, 7, 24), (8, 15, 40)])
+def test_a_task_finds_what_all_pairs_would(shape, radius, least_distance):
+    centre = flips_only(1, 128, 128)[0]
+    holders = flips_only(2_500, *shape) ^ centre
+    askers = np.vstack([holders[:500], flips_only(1_000, *shape, seed=1) ^ centre])
+    apart = np.bitwise_count(askers[:, None] ^ holders).sum(axis=2)
+    apart[apart < least_distance] = 256
+    found = FlipSearch(askers, holders, centre, radius, least_distance)
+    np.testing.assert_array_equal(found.nearest, np.where(apart.min(axis=1) <= radius, apart.argmin(axis=1), -1))
+
+
+@pytest.mark.parametrize(("shape", "growth"), [((4, 7), 2.3), ((8, 15), 2.6)])
+def test_a_task_s_work_grows_far_more_slowly_than_the_pairs(shape, growth):
+    few, many = (flips_only(count, *shape) for count in (2_000, 16_000))
+    before, after = (FlipSearch(crowd, crowd, np.zeros(4, np.uint64), 40, 1).work for crowd in (few, many))
+    assert after < before * growth**3
