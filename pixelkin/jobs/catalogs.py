@@ -23,7 +23,7 @@ from pixelkin.sources.stored import StoredTable
 DEFAULT_BATCHES = 3
 
 
-def _pending_batches(table: StoredTable, log: DataFrame, key: str, batches: int) -> Iterator[tuple[DataFrame, dict]]:
+def pending_batches(table: StoredTable, log: DataFrame, key: str, batches: int) -> Iterator[tuple[DataFrame, dict]]:
     """What the table lacks of the log, as batches with the progress to commit for each. A new table gets one."""
     applied = table.progress.get("applied_hours", {})
     for batch, through, hours in unapplied_batches(log, "received_at", key, applied, batches):
@@ -48,7 +48,7 @@ class HashCatalog:
         self.table.add(entries, progress)
 
     def catch_up(self, log: DataFrame, batches: int = DEFAULT_BATCHES) -> HashCatalog:
-        for batch, progress in _pending_batches(self.table, log, "record_id", batches):
+        for batch, progress in pending_batches(self.table, log, "record_id", batches):
             self.upsert(batch, progress)
         return self
 
@@ -77,7 +77,7 @@ class FolderMirror:
         self._add(changed_versions(changes), progress)
 
     def catch_up(self, changes: DataFrame, batches: int = DEFAULT_BATCHES) -> FolderMirror:
-        for batch, progress in _pending_batches(self.table, changes, "change_id", batches):
+        for batch, progress in pending_batches(self.table, changes, "change_id", batches):
             self.merge(batch, progress)
         return self
 

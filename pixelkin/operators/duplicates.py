@@ -6,7 +6,7 @@ copies costs as much as any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelkin.functions.hashing import STANDARD, Hasher, reoriented_hashes
@@ -76,16 +76,37 @@ def first_copies(log: DataFrame, radius: int = COPY_RADIUS) -> DataFrame:
     )
 
 
+def with_cluster_names(hashes: DataFrame, radius: int = COPY_RADIUS, **totals: Column) -> DataFrame:
+    """Add to different ``(profile, hash)`` rows their ``cluster``, and any aggregate ``totals`` over it.
+
+    A cluster is all that steps of up to ``radius`` bits connect, and is named by its smallest hash.
+    """
+    nodes = number_nodes(hashes)
+    members = materialize(with_components(nodes, linking_edges(nodes, radius, ["profile"])).drop("node"), "members")
+    aggregates = (total.alias(name) for name, total in {"cluster": F.min("hash"), **totals}.items())
+    return join_lookup(members, members.groupBy("component").agg(*aggregates), ["component"]).drop("component")
+
+
 def hash_clusters(log: DataFrame, radius: int = COPY_RADIUS) -> DataFrame:
     """Each hash with the cluster that steps of up to ``radius`` bits join it to, named by its smallest hash."""
-    nodes = number_nodes(hash_counts(log))
-    members = materialize(with_components(nodes, linking_edges(nodes, radius, ["profile"])).drop("node"), "members")
-    clusters = members.groupBy("component").agg(
-        F.min("hash").alias("cluster_hash"),
-        F.count("*").alias("cluster_hashes"),
-        F.sum("records").alias("cluster_records"),
-    )
-    return join_lookup(members.drop("records"), clusters, ["component"]).drop("component")
+    named = with_cluster_names(hash_counts(log), radius, cluster_hashes=F.count("*"), cluster_records=F.sum("records"))
+    return named.withColumnRenamed("cluster", "cluster_hash").drop("records")
+
+
+def compare_clusters(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each hash of two ``(profile, hash, cluster, paths)`` states, with its cluster in each and its new ``paths``.
+
+    ``is_merged`` says that its new cluster has hashes of several old ones, and ``is_split`` that the hashes of its
+    old cluster lie in several new ones.
+    """
+    old = old.selectExpr(*PICTURE, "cluster AS old_cluster")
+    both = materialize(old.join(new.withColumnRenamed("cluster", "new_cluster"), PICTURE_KEY, "full"), "both-states")
+    flagged = both
+    for flag, side, other in (("is_merged", "new_cluster", "old_cluster"), ("is_split", "old_cluster", "new_cluster")):
+        mixed = both.groupBy(side, "profile").agg((F.min(other) != F.max(other)).alias(flag)).where(flag)
+        flagged = join_lookup(flagged, mixed, [side, "profile"], "left", sampled=both)
+    filled = flagged.fillna({"paths": 0, "is_merged": False, "is_split": False})
+    return filled.select(*PICTURE, "old_cluster", "new_cluster", "paths", "is_merged", "is_split")
 
 
 def equal_image_groups(images: DataFrame, hasher: Hasher = STANDARD) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelkin.jobs import quality
+from pixelkin.jobs.clusters import LiveClusters
 from pixelkin.jobs.index import HashIndex
 from pixelkin.operators import duplicates, reach, search
 from pixelkin.operators.hashing import hash_images
@@ -66,6 +67,13 @@ def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.hash_clusters(read_log(spark, data_dir))
 
 
+def update_duplicate_clusters(spark: SparkSession, data_dir: str, new_from: str = "2024-03-22") -> DataFrame:
+    """Store the clusters as of ``new_from``, update them with the later records, and say which merged or split."""
+    log, job = read_log(spark, data_dir), LiveClusters(spark, scratch_path(spark, "clusters"))
+    old = job.catch_up(log.where(F.col("received_at") < F.lit(new_from).cast("timestamp_ntz")), batches=1).read()
+    return duplicates.compare_clusters(old, job.catch_up(log).read())
+
+
 def trace_first_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's earliest copy within 15 bits."""
     return duplicates.first_copies(read_log(spark, data_dir))
