@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from pixelkin.functions.hashing import BASELINES, PROFILES, STANDARD, Hasher
+from pixelkin.functions.hashing import ALL_PROFILES, STANDARD, Hasher
 from pixelkin.jobs import folders, quality, verification
 from pixelkin.jobs.backfill import Backfill
 from pixelkin.jobs.catalogs import HashCatalog
+from pixelkin.jobs.clusters import LiveClusters
+from pixelkin.jobs.flat_folders import DEFAULT_RANGES, FlatFolder
 from pixelkin.operators import duplicates
 from pixelkin.operators.partitioning import DEFAULT_PARTITIONS
 from pixelkin.operators.verification import count_statuses
@@ -65,6 +67,27 @@ def _hash_folder(spark: SparkSession, options: Options) -> None:
     _report(StoredTable(spark, f"{options.output}/hashes"), count_statuses(rows))
 
 
+def _hash_camera(spark: SparkSession, options: Options) -> None:
+    """Hash a folder of camera files into a Parquet table, each turned upright by its EXIF orientation."""
+    hasher = _hasher(options)
+    rows = folders.hash_camera_folder(spark, options.folder, options.output, options.pattern, hasher, options.on_error)
+    _report(StoredTable(spark, f"{options.output}/hashes"), count_statuses(rows))
+
+
+def _take_stock(spark: SparkSession, options: Options) -> None:
+    """Store the inventory of a huge flat folder, and divide it into ranges of names with about equal bytes."""
+    job = FlatFolder(spark, options.folder, options.output, options.pattern, options.ranges)
+    job.take_stock(options.inventory).divide()
+    _report(job.ranges)
+
+
+def _hash_ranges(spark: SparkSession, options: Options) -> None:
+    """Hash the pending name ranges of a huge flat folder. It is listed only if take-stock has not been run."""
+    job = FlatFolder(spark, options.folder, options.output, options.pattern, options.ranges, _hasher(options))
+    counts = count_statuses(job.run(options.only))
+    _report(job.hashes, {**counts, "pending ranges": len(job.pending)})
+
+
 def _decode(spark: SparkSession, options: Options) -> None:
     """Decode a folder's files into a Parquet image table."""
     folders.decode_folder(spark, options.folder, options.output, options.pattern)
@@ -113,6 +136,14 @@ def _verify_list(spark: SparkSession, options: Options) -> None:
     result.require_passed()
 
 
+def _verify_legacy(spark: SparkSession, options: Options) -> None:
+    """Check a list of hashes from older tools, tell which tool made each, and fail unless every row matches."""
+    result = verification.verify_legacy_lists(spark, options.folder, [options.list], options.hasher)
+    by_hasher = {f"made by {name}": count for name, count in result.matches_by_hasher.items()}
+    _report(StoredTable(spark, options.output).replace(result.files), result.counts | by_hasher)
+    result.require_passed()
+
+
 def _sample_check(spark: SparkSession, options: Options) -> None:
     """Hash and verify random samples of a folder, timing each sample size."""
     paths = options.folder, options.expected, options.output
@@ -148,6 +179,12 @@ def _cluster(spark: SparkSession, options: Options) -> None:
     _report(StoredTable(spark, options.output, settings={"radius": options.radius}).replace(clusters))
 
 
+def _update_clusters(spark: SparkSession, options: Options) -> None:
+    """Bring the stored clusters of the files' current hashes up to date with a Parquet hash log."""
+    job = LiveClusters(spark, options.output, options.radius).catch_up(spark.read.parquet(options.table), batches=1)
+    _report(job.table.compact() if options.compact else job.table)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pixelkin", description="Perceptual image hashing on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -162,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         if "pattern" in defaults:
             add("--pattern", default=defaults["pattern"], help="file name pattern (default: %(default)s)")
         if "profile" in defaults:
-            add("--profile", choices=PROFILES + BASELINES, default=defaults["profile"], help="default: %(default)s")
+            add("--profile", choices=ALL_PROFILES, default=defaults["profile"], help="default: %(default)s")
             add("--hash-size", type=int, default=STANDARD.hash_size, help="the hash has this many bits squared")
             add("--max-side", type=int, default=STANDARD.max_side, help="resize larger pictures; 0 never does")
         return add
@@ -178,6 +215,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--partitions", type=int, default=DEFAULT_PARTITIONS)
     option = command("hash-folder", _hash_folder, "folder output", pattern=None, profile="standard")
     option("--on-error", choices=("keep", "drop", "fail"), default="keep")
+    option = command("hash-camera", _hash_camera, "folder output", pattern=None, profile="fast")
+    option("--on-error", choices=("keep", "drop", "fail"), default="keep")
+    option = command("take-stock", _take_stock, "folder output", pattern="*.jpg")
+    option("--ranges", type=int, default=DEFAULT_RANGES)
+    option("--inventory", help="CSV or Parquet with the folder's names and sizes, to use instead of listing it")
+    option = command("hash-ranges", _hash_ranges, "folder output", pattern="*.jpg", profile="fast")
+    option("--ranges", type=int, default=DEFAULT_RANGES)
+    option("--only", type=int, nargs="+", help="the ranges to hash, numbered from 0")
     command("decode", _decode, "folder output", pattern=None)
     option = command("backfill", _backfill, "table output", profile="standard")
     option("--commits", type=int, default=16)
@@ -189,6 +234,8 @@ def _parser() -> argparse.ArgumentParser:
     command("store-expected", _store_expected, "folder expected", pattern=None, profile="fast")
     command("verify", _verify, "folder expected output", pattern=None, profile="fast")
     command("verify-list", _verify_list, "folder list output", profile="fast")
+    option = command("verify-legacy", _verify_legacy, "folder list output")
+    option("--hasher", choices=verification.LEGACY_HASHERS, help="the tool that made the list, if known")
     option = command("sample-check", _sample_check, "folder expected output", pattern="*.jpg")
     option("--sizes", type=int, nargs="+", default=verification.SAMPLE_SIZES)
     option("--seed", type=int, default=0)
@@ -200,6 +247,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--compact", action="store_true", help="leave the catalog as one plain Parquet folder")
     option = command("cluster", _cluster, "table output")
     option("--radius", type=int, default=duplicates.COPY_RADIUS, help="most differing bits in one step")
+    option = command("update-clusters", _update_clusters, "table output")
+    option("--radius", type=int, default=duplicates.COPY_RADIUS, help="most differing bits in one step")
+    option("--compact", action="store_true", help="leave the clusters as one plain Parquet folder")
     return parser
 
 

@@ -13,7 +13,7 @@ from pixelkin.functions.hashing import FAST_FILE, STANDARD, Hasher
 from pixelkin.operators.hashing import hash_files
 from pixelkin.operators.versions import changed_versions, keep_latest
 from pixelkin.runtime import materialize
-from pixelkin.sources.folders import list_files, read_files
+from pixelkin.sources.folders import list_files, name_matches, read_files
 from pixelkin.sources.stored import StoredTable
 from pixelkin.streaming.runner import add_once, start_stream
 
@@ -37,13 +37,16 @@ class NewFileHasher:
         self._output, self._hasher = output, hasher
         self.table = StoredTable(spark, f"{output}/hashes", settings=asdict(hasher))
 
-    def follow(self, notices: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-        """Hash the files that a stream with an ``img_path`` column names. Nothing is listed."""
+    def follow(
+        self, notices: DataFrame, folder: str, interval: str | None = None, pattern: str | None = None
+    ) -> StreamingQuery:
+        """Hash the files that a stream with an ``img_path`` column names. Nothing is listed, and idling is free."""
 
         def hash_announced(paths: DataFrame, _: int) -> None:
             self.table.add(self._hash_unseen(paths.distinct(), folder, "true").where("found").drop("found"))
 
-        return start_stream(notices.select("img_path"), f"{self._output}/notices", hash_announced, interval)
+        wanted = notices.select("img_path").where(name_matches("img_path", pattern))
+        return start_stream(wanted, f"{self._output}/notices", hash_announced, interval)
 
     def start(self, folder: str, pattern: str | None = "*.jpg", interval: str | None = None) -> StreamingQuery:
         """Sweep in each micro-batch. Spark's file stream would overlook empty files and names that start with ``_``."""
@@ -52,7 +55,7 @@ class NewFileHasher:
 
     def sweep(self, folder: str, pattern: str | None = "*.jpg") -> None:
         """List the folder, and hash the new files of the subfolders whose listing differs from the saved one."""
-        listed = list_files(self.table.spark, folder, pattern).select("img_path")
+        listed = list_files(self.table.spark, folder, pattern)
         swept, current = self.table.progress.get("swept", {}), _fingerprints(listed)
         changed = [shard for shard, fingerprint in current.items() if swept.get(shard) != fingerprint]
         if changed or not self.table.exists():

@@ -55,6 +55,15 @@ def test_folder_commands(spark, run, folder, tmp_path):
     assert column(spark, run("watch", folder, tmp_path / "watched")[-1], "hash") == [FAST_HASH]
 
 
+def test_camera_range_and_legacy_commands(spark, run, folder, tmp_path):
+    upright = run("hash-camera", folder, tmp_path / "camera", "--profile", "legacy-fast", "--on-error", "drop")[-1]
+    assert column(spark, upright, "orientation") == [1]
+    assert run("verify-legacy", folder, upright, tmp_path / "report")[:2] == ["match: 1", "made by fast: 1"]
+    assert column(spark, run("take-stock", folder, tmp_path / "flat", "--ranges", 2)[-1], "files") == [1, 1]
+    *counts, hashed = run("hash-ranges", folder, tmp_path / "flat", "--ranges", 2, "--only", 0)
+    assert counts == ["ok: 1", "pending ranges: 1"] and column(spark, hashed, "hash") == [FAST_HASH]
+
+
 def test_table_commands(spark, run, folder, tmp_path):
     write_tables(
         tmp_path,
@@ -67,6 +76,7 @@ def test_table_commands(spark, run, folder, tmp_path):
     assert column(spark, run("backfill", images, tmp_path / "all", "--profile", "fast")[-1], "hash") == [FAST_HASH]
     assert column(spark, run("update-catalog", log, tmp_path / "now", "--compact")[-1], "record_id") == [1, 2]
     assert column(spark, run("cluster", log, tmp_path / "clusters")[-1], "cluster_hash") == ["0" * 64] * 2
+    assert column(spark, run("update-clusters", log, tmp_path / "live")[-1], "cluster") == ["0" * 64] * 2
 
 
 def test_verification_sets_the_exit_code(run, folder, tmp_path):
