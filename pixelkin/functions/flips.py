@@ -76,8 +76,9 @@ class _Side:
 class FlipSearch:
     """Each asker's ``nearest`` holder from ``least_distance`` (0 or 1) to ``radius`` bits away, or -1.
 
-    Holders must differ, and the first of equally near ones wins. Pairs that share a flip before ``first_bit``
-    are another search's. ``work`` counts the comparisons made, and the filings at their cost.
+    The first of equally near holders wins, and for a ``least_distance`` of 1 they must differ. Pairs that share a
+    flip before ``first_bit`` are another search's. With ``turns``, ranks of the askers and of the holders, an asker
+    sees only the holders before it, at any distance from 0. ``work`` counts the comparisons, and filings at their cost.
     """
 
     def __init__(
@@ -88,17 +89,19 @@ class FlipSearch:
         radius: int,
         least_distance: int = 0,
         first_bit: int = 0,
+        turns: tuple[np.ndarray, np.ndarray] | None = None,
     ):
         self._askers, self._holders = _Side(askers, centre, first_bit), _Side(holders, centre, first_bit)
         # An offer has the distance in its high half and the holder in its low half.
         self._offers = np.full(len(askers), (radius + 1 << 32) - 1)
-        self._least_distance, self.work = least_distance, 0
+        self._least_distance, self._turns, self.work = least_distance, turns, 0
         if len(askers) and len(holders):
             asking, holding = (
                 _Rows(np.zeros_like(side.flip_counts), np.arange(len(side.flip_counts)), side.flip_counts)
                 for side in (self._askers, self._holders)
             )
-            self._search(asking, holding.take(np.argsort(self._holders.to_centre, stable=True)), depth=0)
+            order = np.argsort(self._holders.to_centre if turns is None else turns[1], stable=True)
+            self._search(asking, holding.take(order), depth=0)
         self.nearest, self.distances = self._offers.astype(np.int32), self._offers >> 32
 
     def _compare(self, askers: np.ndarray, holders: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
@@ -113,23 +116,35 @@ class FlipSearch:
             np.minimum.at(self._offers, askers[part], offers)
             self.work += len(met)
 
+    def _meet_leaders(self, asking: _Rows, holding: _Rows, starts: np.ndarray, counts: np.ndarray) -> tuple:
+        """Offer each asker the holders nearest its group's centre. Returns the start and count of those it has left."""
+        if self._turns is None:
+            # Two are offered because the nearest may be the asker itself.
+            self._compare(asking.member, holding.member, starts, np.minimum(counts, 2))
+            return starts + 2, np.maximum(counts - 2, 0)
+        asked, held = (rows.group << 32 | turns[rows.member] for rows, turns in zip((asking, holding), self._turns))
+        merits = (self._holders.to_centre[holding.member] << 32 | holding.member) - (holding.group << 41)
+        leaders_so_far, ends = np.minimum.accumulate(merits) % 2**32, np.searchsorted(held, asked)
+        self._compare(asking.member, leaders_so_far, ends - 1, np.minimum(ends - starts, 1))
+        return starts, ends - starts
+
     def _search(self, asking: _Rows, holding: _Rows, depth: int) -> None:
-        """Settle groups whose members share ``depth`` flips. Each has both sides, its holders nearest first."""
+        """Settle groups whose members share ``depth`` flips. Each has both sides, with its holders in order."""
         askers, holders = np.bincount(asking.group), np.bincount(holding.group)
         asker_starts, holder_starts = np.cumsum(askers) - askers, np.cumsum(holders) - holders
-        # Two holders are offered because the nearest may be the asker itself.
-        self._compare(asking.member, holding.member, holder_starts[asking.group], np.minimum(holders, 2)[asking.group])
+        unmet_starts, unmet = self._meet_leaders(asking, holding, holder_starts[asking.group], holders[asking.group])
 
         # To beat an asker's offer, a pair must share so many more flips, which rules out the last few as the first.
         slack = (self._offers[asking.member] >> 32) - self._askers.to_centre[asking.member]
         remoteness = self._holders.to_centre[holding.member]
         needs = (
-            np.maximum((remoteness[holder_starts][asking.group] - slack + 1) // 2, -slack),
+            np.maximum((np.minimum.reduceat(remoteness, holder_starts)[asking.group] - slack + 1) // 2, -slack),
             (remoteness - np.maximum.reduceat(slack, asker_starts)[holding.group] + 1) // 2,
         )
         sides = (self._askers, asking, asker_starts, askers), (self._holders, holding, holder_starts, holders)
         branches = [np.clip(rows.left + depth + 1 - need, 0, rows.left) for rows, need in zip((asking, holding), needs)]
-        pairs = np.bincount(asking.group, branches[0] > 0) * np.maximum(holders - 2, 0)
+        unmet *= branches[0] > 0
+        pairs = np.bincount(asking.group, unmet)
         child_rows = np.bincount(asking.group, branches[0]) + np.bincount(holding.group, branches[1])
 
         is_split = np.zeros(len(pairs), bool)
@@ -146,8 +161,7 @@ class FlipSearch:
             if (lives := (child_pairs > 0) & np.repeat(is_split[groups], HASH_BITS)).any():
                 self._search(*(_living(rows, lives) for rows in children), depth + 1)
 
-        rest = np.maximum(holders - 2, 0)[asking.group] * ((branches[0] > 0) & ~is_split[asking.group])
-        self._compare(asking.member, holding.member, holder_starts[asking.group] + 2, rest)
+        self._compare(asking.member, holding.member, unmet_starts, unmet * ~is_split[asking.group])
 
 
 def _living(rows: _Rows, lives: np.ndarray) -> _Rows:

@@ -14,11 +14,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pixelkin.functions.encoding import HASH_BITS
 from pixelkin.functions.flips import FlipSearch, worth_splitting
+from pixelkin.operators.ordering import with_least_before
 from pixelkin.operators.similarity import WORDS, MaskJoin, bits_apart, flip_signs, side_words
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize, prepare_for_python
@@ -83,52 +84,78 @@ def _words(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in names]).view(np.uint64)
 
 
-def _search_tile(tile: pa.Table, join: MaskJoin, ties: Sequence[str], least_distance: int) -> pa.Table:
-    askers, holders = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
-    holders = holders.take(np.lexsort(_words(holders, WORDS).T[::-1]))
+def _search_tile(
+    tile: pa.Table, join: MaskJoin, ties: Sequence[str], least_distance: int, turn: Sequence[str]
+) -> pa.Table:
+    tile = tile.take(np.lexsort(_words(tile, WORDS).T[::-1]))
     for name in reversed(ties):
-        holders = holders.take(pc.array_sort_indices(holders[name], null_placement="at_start"))
-    hashes = _words(askers, WORDS), _words(holders, WORDS), _words(tile[:1], CENTRE)[0]
-    search = FlipSearch(*hashes, join.radius, least_distance, tile["first_bit"][0].as_py())
+        tile = tile.take(pc.array_sort_indices(tile[name], null_placement="at_start"))
+    words, asks, turns = _words(tile, WORDS), tile["asks"].to_numpy(), None
+    if turn:
+        ranks = np.lexsort([tile[name].to_numpy() for name in reversed(turn)]).argsort()
+        turns = ranks[asks], ranks[~asks]
+    centre, first_bit = _words(tile[:1], CENTRE)[0], tile["first_bit"][0].as_py()
+    search = FlipSearch(words[asks], words[~asks], centre, join.radius, least_distance, first_bit, turns)
     found = np.flatnonzero(search.nearest >= 0)
-    asked, held = askers.take(found), holders.take(search.nearest[found])
+    asked, held = tile.filter(asks).take(found), tile.filter(~asks).take(search.nearest[found])
     columns = {name: asked[name] for name in join.by} | {f"{name}_a": asked[name] for name in ("node", *WORDS)}
-    columns |= {f"{name}_b": held[name] for name in (*WORDS, *ties)}
-    return pa.table(columns | {"distance": search.distances[found].astype(np.int32)})
+    return pa.table(columns | {f"{name}_b": held[name] for name in (*WORDS, *ties)})
+
+
+def _in_tiles(rows: DataFrame, side: int) -> GroupedData:
+    """Each group with both sides, in tiles of about ``side`` askers and holders at most."""
+    sized = join_lookup(rows, _sizes(rows, "group").where("askers > 0 AND holders > 0"), ["group"])
+    for name, is_own, count in (("tile_row", F.col("asks"), "askers"), ("tile_column", ~F.col("asks"), "holders")):
+        pieces = F.ceil(F.col(count) / side)
+        own, every = F.array(F.pmod(F.xxhash64(*rows.columns), pieces)), F.sequence(F.lit(0), pieces - 1)
+        sized = sized.withColumn(name, F.explode(F.when(is_own, own).otherwise(every)))
+    return sized.groupBy("group", "tile_row", "tile_column")
 
 
 def core_contenders(
-    askers: DataFrame, holders: DataFrame, join: MaskJoin, ties: Sequence[str], least_distance: int
+    askers: DataFrame,
+    holders: DataFrame,
+    join: MaskJoin,
+    ties: Sequence[str],
+    least_distance: int = 0,
+    turn: Sequence[str] = (),
 ) -> DataFrame:
     """Pairs that include each asker's nearest holder of the same ``crowd`` within the join's radius.
 
     Both sides have the join's ``by`` columns, the words, and their crowd with its centre. The result has the
     ``by`` columns, ``distance``, the asker's ``node`` and words with ``_a``, and the holder's words and ``ties``
     with ``_b``. Ties go to the least ``ties``, then to the least hash.
+
+    If both sides have whole-number ``turn`` columns, in which no asker equals a holder, an asker sees only the
+    holders that come before it. Those include any with its own hash.
     """
     prepare_for_python(askers.sparkSession)
-    side, shared = _TILES_PER_GROUP * join.tile_side, ["crowd", *join.by, *CENTRE, *WORDS]
+    side, shared = _TILES_PER_GROUP * join.tile_side, ["crowd", *join.by, *CENTRE, *WORDS, *turn]
     holders = holders.groupBy(shared).agg(F.min(F.struct(F.lit(False).alias("asks"), *ties)).alias("best"))
     rows = askers.select(*shared, "node", F.lit(True).alias("asks"))
     rows = rows.unionByName(holders.select(*shared, "best.*"), allowMissingColumns=True)
     rows = materialize(rows.withColumns({"group": F.xxhash64("crowd", *join.by), "first_bit": F.lit(0)}), "crowds")
 
-    nearest_first = Window.partitionBy("group").orderBy(*map(F.expr, (_FLIP_COUNT, *ties, *flip_signs(WORDS))))
-    settled = []
+    def as_pairs(met: DataFrame, holder: str) -> DataFrame:
+        own = (f"{name} AS {name}_a" for name in ("node", *WORDS))
+        return met.selectExpr(*join.by, *own, *(f"{holder}{name} AS {name}_b" for name in (*WORDS, *ties)))
+
+    merit, settled, found = list(map(F.expr, (_FLIP_COUNT, *ties, *flip_signs(WORDS)))), [], []
     while (split := _groups_to_split(rows, side)) is not None:
         marked = materialize(join_lookup(rows, split.withColumn("is_split", F.lit(True)), ["group"], "left"), "marked")
-        ranked = marked.where("is_split AND NOT asks").withColumn("rank", F.row_number().over(nearest_first))
-        # Two holders stay because the nearest may be the asker itself.
-        settled += [marked.where("asks OR is_split IS NULL")[rows.columns], ranked.where("rank <= 2")[rows.columns]]
-        rows = materialize(_children(marked.where("is_split"))[rows.columns], "groups")
-
-    rows = reduce(DataFrame.union, settled, rows)
-    sized = join_lookup(rows, _sizes(rows, "group").where("askers > 0 AND holders > 0"), ["group"])
-    for name, is_own, count in (("tile_row", "asks", "askers"), ("tile_column", "NOT asks", "holders")):
-        pieces = f"int(ceil({count} / {side}))"
-        own_piece = f"int(pmod(xxhash64({', '.join(WORDS)}), {pieces}))"
-        sized = sized.withColumn(name, F.expr(f"explode(if({is_own}, array({own_piece}), sequence(0, {pieces} - 1)))"))
-    sides = [f"{name} AS {name}_a" for name in ("node", *WORDS)] + [f"{name} AS {name}_b" for name in (*WORDS, *ties)]
-    schema = rows.selectExpr(*join.by, *sides, "int(NULL) AS distance").schema
-    tiles = sized.groupBy("group", "tile_row", "tile_column")
-    return tiles.applyInArrow(lambda tile: _search_tile(tile, join, ties, least_distance), schema)
+        parents = marked.where("is_split")[rows.columns]
+        settled.append(marked.where("is_split IS NULL")[rows.columns])
+        if turn:
+            led = with_least_before(parents, ["group"], turn, F.when(~F.col("asks"), F.struct(*merit, *WORDS)), "leader")
+            found.append(as_pairs(led.where("asks"), "leader."))
+        else:
+            # Two holders stay because the nearest may be the asker itself.
+            rank = F.row_number().over(Window.partitionBy("group").orderBy(*merit))
+            settled += [parents.where("asks"), parents.where("NOT asks").withColumn("_no", rank).where("_no <= 2")]
+        rows = materialize(_children(parents)[rows.columns], "groups")
+
+    tiles = _in_tiles(reduce(DataFrame.union, (part[rows.columns] for part in settled), rows), side)
+    schema = as_pairs(rows, "").schema
+    searched = tiles.applyInArrow(lambda tile: _search_tile(tile, join, ties, least_distance, turn), schema)
+    distance = F.expr(bits_apart(side_words("a"), side_words("b")))
+    return reduce(DataFrame.union, found, searched).withColumn("distance", distance).where(distance <= join.radius)

@@ -108,17 +108,54 @@ def least_neighbours(
     return best(rest, so_far.toDF("node_a", f"{value}_b", "distance"))
 
 
-def _crowds_of_hot_buckets(offered: Postings, elders: Postings) -> tuple[DataFrame, DataFrame]:
-    """Each hot bucket's ``crowd``, and each crowd's centre. Larger crowds have smaller numbers.
+class Crowds:
+    """Divides a join whose ``offered`` side has hot buckets into the cores of crowds and all other pairs.
 
-    Both have at most ``MAX_HOT_KEYS`` rows, and so come ready to be broadcast.
+    ``askers`` gain a ``node`` number and their ``crowd``, which is null outside any core. Every bucket in which a
+    member asks, hot or not, belongs to the largest crowd that asks there. ``holders`` are the offered rows in the
+    core of the crowd that one of their buckets belongs to.
     """
-    by = offered.join.by
-    number = f"pmod(xxhash64({', '.join(CENTRE)}), {1 << 40}) - shiftleft(bigint(_pieces), 40) AS crowd"
-    centres = with_pieces(bucket_centres(elders.rows, by), ["bucket"], offered.hot_buckets)
-    centres = materialize(centres.selectExpr("*", "bucket AS node", f"{as_hex(CENTRE)} AS hash", number), "centres")
-    crowds = least_neighbours(centres, centres, "crowd", _SAME_CROWD, by).selectExpr("node AS bucket", "crowd")
-    return F.broadcast(materialize(crowds, "crowds")), F.broadcast(centres.select("crowd", *CENTRE).distinct())
+
+    def __init__(self, askers: DataFrame, offered: Postings):
+        join, askers = offered.join, number_nodes(askers)
+        self._offered, self._join, self._asker_count = offered, join, askers.count()
+        self.elders = join.stored(_elders(offered, F.xxhash64(*WORDS)))
+        crowds, self._centres = self._crowds_of_hot_buckets()
+        in_cores = self.post(askers, self.elders).rows.join(crowds, "bucket").join(self._centres, "crowd").where(IN_CORE)
+        homes = in_cores.groupBy("node").agg(F.min("crowd").alias("crowd"))
+        self.askers = materialize(askers.join(homes, "node", "left"), "homes")
+        self.members = as_words(self.askers).join(self._centres, "crowd")
+
+        visits = self.post(self.askers.where("crowd IS NOT NULL"), self.elders).rows
+        owners = visits.groupBy("bucket").agg(F.min("crowd").alias("owner"), F.expr("min(crowd) < max(crowd) AS mixed"))
+        self._owners = materialize(owners, "owners")
+        around = join.look_up(offered, self._owners.selectExpr("bucket", "owner AS crowd")).join(self._centres, "crowd")
+        around = materialize(around.withColumn("bucket", F.expr(f"if({IN_CORE}, NULL, bucket)")).distinct(), "around")
+        self.holders = around.where("bucket IS NULL").drop("bucket")
+        self._fringe = join.stored(around.where("bucket IS NOT NULL")[offered.rows.columns])
+
+    def _crowds_of_hot_buckets(self) -> tuple[DataFrame, DataFrame]:
+        """Each hot bucket's ``crowd``, and each crowd's centre. Larger crowds have smaller numbers.
+
+        Both have at most ``MAX_HOT_KEYS`` rows, and so come ready to be broadcast.
+        """
+        number = f"pmod(xxhash64({', '.join(CENTRE)}), {1 << 40}) - shiftleft(bigint(_pieces), 40) AS crowd"
+        centres = with_pieces(bucket_centres(self.elders.rows, self._join.by), ["bucket"], self._offered.hot_buckets)
+        centres = materialize(centres.selectExpr("*", "bucket AS node", f"{as_hex(CENTRE)} AS hash", number), "centres")
+        crowds = least_neighbours(centres, centres, "crowd", _SAME_CROWD, self._join.by)
+        crowds = materialize(crowds.selectExpr("node AS bucket", "crowd"), "crowds")
+        return F.broadcast(crowds), F.broadcast(centres.select("crowd", *CENTRE).distinct())
+
+    def post(self, askers: DataFrame, among: Postings) -> Postings:
+        return self._join.post(askers, self._asker_count, among.count // len(self._join.masks))
+
+    def other_pairs(self, askers: DataFrame) -> DataFrame:
+        """The join's pairs but for most between a member and a holder of its crowd. ``askers`` may gain columns."""
+        join, members, outsiders = self._join, askers.where("crowd IS NOT NULL"), askers.where("crowd IS NULL")
+        in_mixed = join.look_up(self.post(members, self.elders), self._owners.where("mixed").drop("mixed"))
+        guests = join.stored(materialize(in_mixed.where("crowd != owner").drop("owner"), "guests"))
+        with_all = (join.pairs(side, self._offered) for side in (self.post(outsiders, self._offered), guests))
+        return reduce(DataFrame.unionByName, with_all, join.pairs(self.post(members, self._fringe), self._fringe))
 
 
 def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = (), least_distance: int = 0) -> DataFrame:
@@ -131,13 +168,10 @@ def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = ()
     """
     if least_distance not in (0, 1):
         raise ValueError(f"least_distance must be 0 or 1, not {least_distance}")
-    join, rows = offered.join, askers.count()
+    join = offered.join
     match = [f"{word} AS {name}" for word, name in zip(flip_signs(side_words("b")), WORDS)]
     ranking = ", ".join(["distance", *(f"{name}_b AS {name}" for name in ties), *match])
 
-    def post(asking: DataFrame, among: Postings) -> Postings:
-        return join.post(asking, rows, among.count // len(join.masks))
-
     def offers(pairs: DataFrame, *carried: str) -> DataFrame:
         in_reach = pairs.where(F.col("distance").between(least_distance, join.radius))
         return in_reach.selectExpr(*side_words("a"), *join.by, *carried, f"struct({ranking}) AS offer")
@@ -147,33 +181,15 @@ def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = ()
         return every.groupBy(every.drop("offer").columns).agg(F.min("offer").alias("offer"))
 
     if offered.hot_buckets is None:
-        nearest = best(offers(join.pairs(post(askers, offered), offered)))
+        asking = join.post(askers, askers.count(), offered.count // len(join.masks))
+        nearest = best(offers(join.pairs(asking, offered)))
     else:
-        askers, elders = number_nodes(askers), join.stored(_elders(offered, F.xxhash64(*WORDS)))
-        crowds, centres = _crowds_of_hot_buckets(offered, elders)
-        in_cores = post(askers, elders).rows.join(crowds, "bucket").join(centres, "crowd").where(IN_CORE)
-        homes = in_cores.groupBy("node").agg(F.min("crowd").alias("crowd"))
-        askers = materialize(askers.join(homes, "node", "left"), "homes")
-
-        # Every bucket of a member, hot or not, belongs to the largest crowd that asks in it.
-        members, outsiders = askers.where("crowd IS NOT NULL"), askers.where("crowd IS NULL")
-        claims = F.min("crowd").alias("crowd"), F.expr("min(crowd) < max(crowd) AS is_mixed")
-        claimed = materialize(post(members, elders).rows.groupBy("bucket").agg(*claims), "claimed")
-        around = join.look_up(offered, claimed.drop("is_mixed")).join(centres, "crowd")
-        around = materialize(around.withColumn("bucket", F.expr(f"if({IN_CORE}, NULL, bucket)")).distinct(), "around")
-        cores = as_words(members).join(centres, "crowd"), around.where("bucket IS NULL")
-        inside = core_contenders(*cores, join, ties, least_distance)
-        met = join.pairs(post(outsiders, elders), elders, repeats=True)
+        crowds = Crowds(askers, offered)
+        inside = core_contenders(crowds.members, crowds.holders, join, ties, least_distance)
+        met = join.pairs(crowds.post(crowds.askers.where("crowd IS NULL"), crowds.elders), crowds.elders, repeats=True)
         so_far = materialize(best(offers(inside, "node_a"), offers(met, "node_a")), "so-far")
-
-        bounded = askers.join(so_far.selectExpr("node_a AS node", "offer.distance AS bound"), "node", "left")
-        bounded = materialize(bounded.fillna({"bound": join.radius}), "bounded")
-        members, outsiders = bounded.where("crowd IS NOT NULL"), bounded.where("crowd IS NULL")
-        fringe = join.stored(around.where("bucket IS NOT NULL")[offered.rows.columns])
-        in_mixed = join.look_up(post(members, elders), claimed.where("is_mixed").selectExpr("bucket", "crowd AS owner"))
-        guests = join.stored(materialize(in_mixed.where("crowd != owner").drop("owner"), "guests"))
-        meetings = (post(outsiders, offered), offered), (guests, offered), (post(members, fringe), fringe)
-        rest = reduce(DataFrame.unionByName, (join.pairs(*sides) for sides in meetings))
+        bounded = crowds.askers.join(so_far.selectExpr("node_a AS node", "offer.distance AS bound"), "node", "left")
+        rest = crowds.other_pairs(materialize(bounded.fillna({"bound": join.radius}), "bounded"))
         nearest = best(offers(rest.where("distance <= bound_a")), so_far.drop("node_a"))
 
     hashes = f"{as_hex(side_words('a'))} AS hash", f"{as_hex(flip_signs(WORDS))} AS match_hash"

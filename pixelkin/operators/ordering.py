@@ -78,6 +78,20 @@ def with_previous(
     )
 
 
+def with_least_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    rows_per_piece: int = ROWS_PER_PIECE,
+) -> DataFrame:
+    """Add the least non-null ``value`` of the rows before each row in its group."""
+    return _over_earlier_rows(
+        rows, keys, order, name, rows_per_piece, value=value, running=F.min, slice_summary=F.min(value), combine=F.least
+    )
+
+
 def with_total_before(
     rows: DataFrame,
     keys: Sequence[str],

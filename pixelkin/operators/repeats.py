@@ -2,44 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelkin.operators.cores import core_contenders
+from pixelkin.operators.crowds import Crowds
 from pixelkin.operators.duplicates import COPY_RADIUS
+from pixelkin.operators.masks import choose_masks
 from pixelkin.operators.ordering import with_previous
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER
-from pixelkin.operators.similarity import near_join
-from pixelkin.operators.skew import ROWS_PER_PIECE
+from pixelkin.operators.similarity import WORDS, MaskJoin, as_hex, as_words, side_words
+from pixelkin.operators.skew import ROWS_PER_PIECE, join_lookup
 from pixelkin.runtime import materialize
 
 _SIGHTING = "struct(hashed_at, record_id, is_new)"
+_MATCH_HASH = as_hex(side_words("b"))
 
 
-def _close_spans(askers: DataFrame, records: DataFrame, radius: int, hours: int) -> DataFrame:
-    """Each asker with the ``first`` and ``last`` record in a period of each close hash that it may repeat.
+def _microseconds(time: str) -> str:
+    return f"bigint(CAST({time} - TIMESTAMP_NTZ'0001-01-01' AS DECIMAL(18, 6)) * 1000000)"
 
-    Periods last ``hours`` and are part of the join key, so an asker meets only its own and the one before.
-    An old asker meets only the hashes that have a new record there.
+
+def _period(time: str, hours: int) -> Column:
+    return F.expr(f"bigint({time} - TIMESTAMP_NTZ'0001-01-01') div {3600 * hours}")
+
+
+def _questions_in_cores(crowds: Crowds, records: DataFrame, join: MaskJoin, hours: int) -> DataFrame:
+    """Each member of a crowd under the hashes of its nearest records in that crowd's core.
+
+    In its own period an asker sees the records before it. In the period before, it sees those from ``hours``
+    earlier on, which is the same search with time running backwards.
     """
-    period = F.expr(f"bigint(hashed_at - TIMESTAMP_NTZ'0001-01-01') div {3600 * hours}")
-    sighting = F.expr(_SIGHTING)
+
+    def with_turn(rows: DataFrame, time: str, record_id: str, asks: bool) -> DataFrame:
+        reach = 3_600_000_000 * hours * asks
+        turn = {
+            "crowd": "xxhash64(crowd, backwards)",
+            "moment": f"if(backwards, {reach} - {_microseconds(time)}, {_microseconds(time)})",
+            "number": f"if(backwards, {int(asks)}, {record_id})",
+            "holds": f"{int(not asks)}",
+        }
+        return rows.withColumns({name: F.expr(value) for name, value in turn.items()})
+
+    members = crowds.members.withColumn("backwards", F.col("period") < _period("sighting.hashed_at", hours))
+    dated = as_words(records.select(*PICTURE, *TIME_ORDER, _period("hashed_at", hours).alias("period")))
+    holders = join_lookup(dated, crowds.holders, [*WORDS, "profile", "period"]).selectExpr(
+        "*", "explode(array(false, true)) AS backwards", f"-{_microseconds('hashed_at')} AS age", "~record_id AS rank"
+    )
+    sides = with_turn(members, "sighting.hashed_at", "sighting.record_id", True), with_turn(holders, *TIME_ORDER, False)
+    nearest = core_contenders(*sides, join, ["age", "rank"], turn=["moment", "number", "holds"])
+    asked = nearest.join(crowds.askers.selectExpr("node AS node_a", "sighting"), "node_a")
+    return asked.selectExpr("profile", f"{_MATCH_HASH} AS hash", "sighting.*", "distance")
+
+
+def _close_questions(askers: DataFrame, records: DataFrame, radius: int, hours: int, **limits) -> DataFrame:
+    """Each asker under the close hashes that may hold its best candidate.
+
+    A *span* is the ``first`` and ``last`` record of a hash in a period. Periods last ``hours`` and are part of the
+    join key, so an asker meets only its own and the one before. An old asker meets only the spans with a new record.
+    """
+    period, sighting = _period("hashed_at", hours), F.expr(_SIGHTING)
     spans = records.groupBy(*PICTURE_KEY, period.alias("period")).agg(
         F.min(sighting).alias("first"), F.max(sighting).alias("last"), F.max("is_new").alias("is_new")
     )
     audiences = F.expr("explode(if(is_new, array(true, false), array(true)))")
-    offered = materialize(spans, "spans").withColumn("is_new", audiences)
+    spans = materialize(spans, "spans").withColumn("is_new", audiences)
     periods = F.explode(F.array(period - 1, period)).alias("period")
-    asking = askers.select(*PICTURE, "is_new", periods, sighting.alias("sighting"))
+    askers = askers.select(*PICTURE, "is_new", periods, sighting.alias("sighting"))
+
+    sizes = askers.count(), spans.count()
+    join = MaskJoin(choose_masks(radius, *sizes), radius, ["profile", "period", "is_new"], **limits)
+    offered = join.post(spans, *reversed(sizes))
     in_time = f"first_b < sighting_a AND last_b.hashed_at >= sighting_a.hashed_at - INTERVAL {hours} HOURS"
-    return near_join(asking, offered, radius, ["profile", "period", "is_new"]).where(f"distance > 0 AND {in_time}")
+    if offered.hot_buckets is None:
+        return _questions(join.pairs(join.post(askers, *sizes), offered).where(in_time))
+    crowds = Crowds(askers, offered)
+    outside = _questions(crowds.other_pairs(crowds.askers).where(in_time))
+    return outside.union(_questions_in_cores(crowds, records, join, hours))
 
 
 def _questions(spans: DataFrame) -> DataFrame:
-    """Each asker under the hashes that may hold its best candidate.
+    """Of the pairs of an asker and a close span, those that may hold its best candidate.
 
     Of the spans that end before the asker, only the best leaves a task. A span that goes on past the
     asker does not tell which of its records came last before it, so each of those remains a question.
     """
+    spans = spans.where("distance > 0").withColumn("hash_b", F.expr(_MATCH_HASH))
     ongoing = F.expr("if(last_b > sighting_a, hash_b, NULL)")
     ranking = F.expr("max(struct(-distance AS closeness, last_b, hash_b)) AS best")
     best = spans.groupBy("profile", "sighting_a", ongoing).agg(ranking)
@@ -54,7 +102,7 @@ def best_earlier_copies(candidates: DataFrame) -> DataFrame:
 
 
 def earlier_copies(
-    records: DataFrame, radius: int = COPY_RADIUS, hours: int = 24, rows_per_piece: int = ROWS_PER_PIECE
+    records: DataFrame, radius: int = COPY_RADIUS, hours: int = 24, rows_per_piece: int = ROWS_PER_PIECE, **limits
 ) -> DataFrame:
     """Candidates for :func:`best_earlier_copies`: records that each record repeats within ``hours``.
 
@@ -62,7 +110,7 @@ def earlier_copies(
 
     Records are never paired with each other. Most find their answer in the previous record of their
     own hash. At most one record per hash and period does not, and only those ask the best of the close
-    hashes for their latest record before them.
+    hashes for their latest record before them. ``limits`` are those of a ``MaskJoin``.
     """
     if hours < 1:
         raise ValueError("Copies must be looked for over at least one hour")
@@ -75,7 +123,7 @@ def earlier_copies(
 
     records = records.select(*PICTURE, *TIME_ORDER, "is_new", F.lit(0).alias("distance"))
     exact = materialize(look_back(records, "true"), "repeats")
-    questions = _questions(_close_spans(exact.where("earlier IS NULL"), exact, radius, hours))
+    questions = _close_questions(exact.where("earlier IS NULL"), exact, radius, hours, **limits)
     near = look_back(materialize(records.unionByName(questions), "timeline"), "distance = 0").where("distance > 0")
     found = exact.unionByName(near).where("earlier IS NOT NULL AND (is_new OR earlier.is_new)")
     return found.selectExpr(

@@ -103,6 +103,12 @@ def test_a_task_finds_what_all_pairs_would(shape, radius, least_distance):
     found = FlipSearch(askers, holders, centre, radius, least_distance)
     np.testing.assert_array_equal(found.nearest, np.where(apart.min(axis=1) <= radius, apart.argmin(axis=1), -1))
 
+    if not least_distance:
+        turns = np.split(np.random.default_rng(0).permutation(len(askers) + len(holders)), [len(askers)])
+        apart[turns[0][:, None] < turns[1]] = 256
+        found = FlipSearch(askers, holders, centre, radius, turns=turns)
+        np.testing.assert_array_equal(found.nearest, np.where(apart.min(axis=1) <= radius, apart.argmin(axis=1), -1))
+
 
 @pytest.mark.parametrize(("shape", "growth"), [((4, 7), 2.3), ((8, 15), 2.6)])
 def test_a_task_s_work_grows_far_more_slowly_than_the_pairs(shape, growth):

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
+from pixelkin.operators import cores, repeats
 from pixelkin.operators.repeats import best_earlier_copies, earlier_copies
 from tests.brute_force import distance
 from tests.support import assert_same_rows, flip, frame, random_hash
@@ -20,9 +22,9 @@ def crowd(size: int, spreads: list[int]) -> list[str]:
     return [flip(random_hash(0), rng.sample(range(256), rng.choice(spreads))) for _ in range(size)]
 
 
-def candidates(spark, records: list[tuple], is_new: str = "true", hours: int = 24):
+def candidates(spark, records: list[tuple], is_new: str = "true", hours: int = 24, **limits):
     table = frame(spark, records, SCHEMA).selectExpr("*", "'fast' AS profile", f"{is_new} AS is_new")
-    return earlier_copies(table, hours=hours)
+    return earlier_copies(table, hours=hours, **limits)
 
 
 def best_by_all_pairs(records: list[tuple], hours: int) -> list[tuple]:
@@ -51,6 +53,20 @@ def test_a_crowd_of_near_copies_gives_one_candidate_for_each_record(spark):
     assert candidates(spark, records).count() == len(records) - 1
 
 
+def test_a_hot_crowd_is_searched_in_time_order_without_its_pairs(spark, monkeypatch):
+    rng, hashes = random.Random(2), crowd(1_500, [3, 5, 8, 11]) + [random_hash(seed) for seed in range(1, 30)]
+    # Whole hours make many ties, also right at the edge of the day. One day is busy enough to be split by Spark.
+    hours = [rng.randrange(24) for _ in range(1_000)] + [rng.randrange(60) for _ in range(400)]
+    records = [(number, START + timedelta(hours=hour), rng.choice(hashes)) for number, hour in enumerate(hours)]
+    on_time = candidates(spark, records[::5])
+
+    monkeypatch.setattr(repeats, "_questions", outside := Mock(wraps=repeats._questions))
+    monkeypatch.setattr(cores, "with_least_before", splits := Mock(wraps=cores.with_least_before))
+    late = candidates(spark, records, "record_id % 5 > 0", tile_side=30)
+    assert_same_rows(best_earlier_copies(on_time.union(late)).drop("earlier_hashed_at"), best_by_all_pairs(records, 24))
+    assert splits.called and outside.call_args.args[0].count() < len(records)
+
+
 def test_the_period_must_last_an_hour(spark):
     with pytest.raises(ValueError, match="at least one hour"):
         candidates(spark, [], hours=0)
