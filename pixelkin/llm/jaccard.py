@@ -8,11 +8,14 @@ only those that have so many matches are verified on their whole sets.
 
 Equal texts are joined once. Groups are found without listing the pairs in a crowd of near copies:
 texts are first compared with the most typical holder of each prefix shingle, and then only with
-texts that this has not yet connected them to.
+texts that this has not yet connected them to. Pages made from one template share their prefixes
+without being linked. Their long lists are cut into tiles, and only the pairs that pass a bound on
+their number of matches ever leave a tile (see :mod:`pixelkin.llm.sketches`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import cached_property, partial
 
@@ -25,13 +28,18 @@ from pixelkin.functions.columns import computed_once
 from pixelkin.llm.arrays import as_lists, bounds_of
 from pixelkin.llm.frames import releasing_shuffles, spare_name
 from pixelkin.llm.shingles import CHUNK_BYTES, SharedShingles, describe_shingle_sets, text_digest
+from pixelkin.llm.sketches import MEETING_COLUMNS, screen_tile, sketch_sets
 from pixelkin.operators.graph import connected_components
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize
 
 MAX_MATCHES = 32
 
-_SETS_SCHEMA = "digest binary, size bigint, shingles array<bigint>, matches bigint, typicality double"
+# The most postings on one side of a tile. It has fewer if their sets have over ``_TILE_SHINGLES`` together.
+TILE_SIDE = 4_096
+_TILE_SHINGLES = 1 << 25
+
+_SETS_SCHEMA = "digest binary, size bigint, shingles array<bigint>, sketch binary, matches bigint, typicality double"
 
 
 def required_matches(sets: SharedShingles, prefix_lengths: np.ndarray) -> np.ndarray:
@@ -60,6 +68,7 @@ def _describe(sets: SharedShingles, threshold: Fraction) -> pa.RecordBatch:
         "digest": sets.digests,
         "size": sets.sizes,
         "shingles": as_lists(sets.rows[kept], count, sets.hashes[kept]),
+        "sketch": sketch_sets(sets.rows[kept], sets.hashes[kept], sets.sizes * (prefix_lengths > 0)),
         "matches": required_matches(sets, prefix_lengths) * (prefix_lengths > 0) * (sets.sizes > 0),
         "typicality": np.bincount(sets.rows, np.log(sets.frequencies), count) / np.maximum(sets.sizes, 1),
     }
@@ -85,7 +94,7 @@ def _postings(sets: DataFrame, least_share: Fraction) -> DataFrame:
     """A row for each ``shingle`` of the one-match prefix, with the number ``remaining`` from it on."""
     prefix = F.posexplode(F.slice("shingles", 1, F.greatest(_spare(least_share) + 1, F.lit(0))))
     postings = sets.withColumn("shared", F.size("shingles")).select("*", prefix.alias("position", "shingle"))
-    return postings.withColumn("remaining", F.expr("bigint(shared - position)")).drop("shingles", "shared", "position")
+    return postings.withColumn("remaining", F.expr("bigint(shared - position)")).drop("shingles", "sketch", "position")
 
 
 class JaccardJoin:
@@ -94,7 +103,8 @@ class JaccardJoin:
     Words are the runs between ASCII white space, with A to Z in lower case. A text of fewer than
     ``shingle_words`` words is one shingle. A null or wordless text has none and is linked with nothing.
     Ids may be null or repeated, columns other than the id and the text are ignored, and an empty table
-    gives empty results. Creating the join reads ``docs`` and stores their sets.
+    gives empty results. Creating the join reads ``docs`` and stores their sets. A text of any length is
+    taken whole, with working memory of about thirty times its size.
     """
 
     def __init__(
@@ -106,10 +116,11 @@ class JaccardJoin:
         id_col: str = "doc_id",
         text_col: str = "text",
         chunk_bytes: int = CHUNK_BYTES,
+        tile_side: int = TILE_SIDE,
     ):
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
-        self._docs, self._id_col, self._text_col = docs, id_col, text_col
+        self._docs, self._id_col, self._text_col, self._tile_side = docs, id_col, text_col, tile_side
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         rows = texts.select("id", text_digest("text").alias("digest"), F.octet_length("text").alias("bytes"))
@@ -150,18 +161,66 @@ class JaccardJoin:
         leaders = probes.groupBy("shingle").agg(F.max(holder).alias("leader")).select("shingle", "leader.*")
         return self._verified(join_lookup(probes, _as_other(leaders), ["shingle"]).where("node != other_node"))
 
+    def _lists(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The probing and the indexed postings, each with the ``list`` in which they may find a link between groups.
+
+        A shingle has two lists: of its ``main`` group, which that group's own probes pass over, and of all the rest.
+        """
+        # Of a pair, the larger set probes. The smaller shares more of itself, and so needs a shorter prefix.
+        is_indexed = self._suffices("remaining", other_size="size")
+        postings = _postings(sets, self._threshold).select("shingle", "node", "group", "size", "shared", "remaining")
+        groups = postings.groupBy("shingle", "group").agg(F.count_if(is_indexed).alias("entries"))
+        mixed = groups.groupBy("shingle").agg(F.expr("max(struct(entries, group)) AS main"), F.count("*").alias("n"))
+        mixed = mixed.where("n > 1 AND main.entries > 0").selectExpr("shingle", "main.group AS main")
+        postings = materialize(join_lookup(postings, mixed, ["shingle"], rows_per_piece=TILE_SIDE), "postings")
+
+        indexed = postings.where(is_indexed).withColumn("list", F.expr("struct(shingle, group = main AS is_main)"))
+        bounds = indexed.groupBy("list").agg(F.min("size").alias("smallest"), F.max("remaining").alias("longest"))
+        probes = postings.withColumn("is_main", F.expr("explode(IF(group = main, array(false), array(false, true)))"))
+        probes = probes.withColumn("list", F.struct("shingle", "is_main"))
+        hopeful = self._suffices("least(remaining, longest)", other_size="smallest") & F.expr("smallest <= size")
+        probes = join_lookup(probes, bounds, ["list"], rows_per_piece=TILE_SIDE).where(hopeful)
+        columns = "list", "node", "group", "size", "shared", "remaining"
+        return materialize(probes.select(*columns), "probes"), indexed.select(*columns)
+
+    def _tiles(self, probes: DataFrame, indexed: DataFrame) -> DataFrame:
+        """How many ``rows`` and ``columns`` of tiles each list has, and whether it is ``screened``.
+
+        It is if its pairs would take more bytes than sending each posting with its sketch does.
+        """
+        visits = probes.groupBy("list").agg(F.count("*").alias("probes"), F.max("size").alias("largest"))
+        entries = indexed.groupBy("list").agg(F.count("*").alias("entries"), F.max("size").alias("other_largest"))
+        size = "greatest(largest, other_largest)"
+        side = f"greatest(1, least({self._tile_side}, {_TILE_SHINGLES} div {size}))"
+        screened = f"16D * probes * entries > (probes + entries) * (100 + {size} / 2) AS screened"
+        shape = f"int(ceil(probes / {side})) AS rows", f"int(ceil(entries / {side})) AS columns"
+        return materialize(visits.join(entries, "list").selectExpr("list", screened, *shape), "tiles")
+
     def _links_between(self, sets: DataFrame) -> DataFrame:
         """Every link between two sets that differ in ``group``, once."""
-        # Of a pair, the larger set probes. The smaller shares more of itself, and so needs a shorter prefix.
-        probes = _postings(sets, self._threshold)
-        indexed = _as_other(_postings(sets, 2 * self._threshold / (1 + self._threshold)))
-        # Probes meet one row for each group under a shingle, so that their own group costs them one row.
-        bounds = F.min("other_size").alias("smallest"), F.max("other_remaining").alias("most_remaining")
-        visits = join_lookup(probes, indexed.groupBy("shingle", "other_group").agg(*bounds), ["shingle"])
-        hopeful = self._suffices("least(remaining, most_remaining)", other_size="smallest")
-        visits = visits.where("group != other_group AND smallest <= size").where(hopeful)
-        meetings = visits.join(indexed, ["shingle", "other_group"])
-        return self._verified(meetings.where("other_size < size OR other_size = size AND other_node < node"))
+        probes, indexed = self._lists(sets)
+        tiles, sketches = self._tiles(probes, indexed), self._linkable.select("node", "sketch")
+
+        def dealt(screened: bool) -> Iterator[DataFrame]:
+            """A probe goes to all tiles of one row of its list, and an entry to all of one column."""
+            for postings, own, other in ((probes, "row", "column"), (indexed, "column", "row")):
+                chosen = tiles.where(F.col("screened") == screened)
+                placed = join_lookup(postings, chosen, ["list"], rows_per_piece=TILE_SIDE)
+                placed = placed.join(sketches, "node") if screened else placed
+                placed = placed.withColumn(own, F.expr(f"int(pmod(xxhash64(node), {own}s))"))
+                placed = placed.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+                yield placed.withColumn("tile", F.struct("list", "row", "column")).drop(*tiles.columns, "row", "column")
+
+        left, right = dealt(screened=False)
+        meetings = left.join(_as_other(right), F.col("tile") == F.col("other_tile")).where("group != other_group")
+        meetings = meetings.where("other_size < size OR other_size = size AND other_node < node")[MEETING_COLUMNS]
+        if not tiles.where("screened").isEmpty():
+            # Both sides come from the same tables, and Spark needs each to have columns of its own.
+            left, right = (side.toDF(*side.columns).groupBy("tile") for side in dealt(screened=True))
+            threshold = self._threshold
+            passed = left.cogroup(right).applyInArrow(lambda a, b: screen_tile(a, b, threshold), meetings.schema)
+            meetings = meetings.union(passed)
+        return self._verified(meetings)
 
     @cached_property
     def _texts(self) -> DataFrame:

@@ -3,7 +3,7 @@
 The different texts are dealt into chunks of a few megabytes. A chunk reports each of its shingles
 once, with a count, to the bucket that the shingle's hash names, and gets the corpus-wide counts back
 in the same order. Only packed arrays travel, and a shingle that is in every text costs its bucket
-one entry per chunk.
+one entry per chunk. Where even that is too much for a task, reports are merged by shelves of chunks first.
 """
 
 from __future__ import annotations
@@ -25,6 +25,12 @@ from pixelkin.runtime import default_settings, materialize, prepare_for_python,
 CHUNK_BYTES = 3 << 20
 _CHUNKS_PER_TASK = 8
 
+# The most reports that one group adds up.
+_CHUNKS_PER_SHELF = 1 << 16
+
+_REPORT_SCHEMA = "bucket bigint, chunk bigint, codes binary, counts binary"
+_REPLY_SCHEMA = "bucket bigint, chunk bigint, totals binary"
+
 
 def text_digest(text: Column | str) -> Column:
     """The SHA-256 by which texts are told apart. Null has that of the empty text."""
@@ -83,12 +89,33 @@ def _report(chunk: int, texts: pa.Array, size: int, bucket_count: int) -> pa.Rec
     return pa.record_batch(addresses | {"codes": _packed(hashes[firsts], bounds), "counts": _packed(counts, bounds)})
 
 
-def _add_up(reports: pa.Table) -> pa.Table:
-    """Replace the counts in one bucket's reports by their totals."""
-    same = np.unique(_unpacked(reports["codes"]), return_inverse=True)[1]
-    totals = np.minimum(np.bincount(same, _unpacked(reports["counts"])), 2**32 - 1)[same]
+def _sums(reports: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different codes of some reports in order, the total count of each, and which of them each entry has."""
+    codes, same = np.unique(_unpacked(reports["codes"]), return_inverse=True)
+    return codes, np.minimum(np.bincount(same, _unpacked(reports["counts"])), 2**32 - 1), same
+
+
+def _reply(reports: pa.Table, from_above: pa.Table | None) -> pa.Table:
+    """Replace the counts in a bucket's reports by their totals, or by those in the reply to their merged report."""
+    _, totals, same = _sums(reports)
+    totals = totals if from_above is None else _unpacked(from_above["totals"])
     bounds = bounds_of(pc.binary_length(reports["codes"]).to_numpy() // 4)
-    return reports.select(["bucket", "chunk"]).append_column("totals", _packed(totals, bounds))
+    return reports.select(["bucket", "chunk"]).append_column("totals", _packed(totals[same], bounds))
+
+
+def _merge(reports: pa.Table) -> pa.Table:
+    """The one report that a shelf would make if it were a chunk."""
+    codes, counts = (_packed(values, np.array([0, len(values)])) for values in _sums(reports)[:2])
+    return pa.table({"bucket": reports["bucket"][:1], "chunk": reports["shelf"][:1], "codes": codes, "counts": counts})
+
+
+def _replies(reports: DataFrame, chunk_count: int) -> DataFrame:
+    if chunk_count <= _CHUNKS_PER_SHELF:
+        return reports.groupBy("bucket").applyInArrow(lambda bucket: _reply(bucket, None), _REPLY_SCHEMA)
+    shelved = materialize(reports.withColumn("shelf", F.expr(f"chunk div {_CHUNKS_PER_SHELF}")), "reports")
+    merged = materialize(shelved.groupBy("bucket", "shelf").applyInArrow(_merge, _REPORT_SCHEMA), "merged-reports")
+    from_above = _replies(merged, -(-chunk_count // _CHUNKS_PER_SHELF)).groupBy("bucket", "chunk")
+    return shelved.groupBy("bucket", "shelf").cogroup(from_above).applyInArrow(_reply, _REPLY_SCHEMA)
 
 
 def _shared(texts: pa.Array, totals: np.ndarray, size: int) -> SharedShingles:
@@ -129,8 +156,7 @@ def describe_shingle_sets(
 
     text = F.coalesce("text", F.lit(""))
     chunks = texts.groupBy(F.pmod(F.xxhash64(text), chunk_count).alias("chunk")).agg(F.collect_set(text).alias("texts"))
-    reports = chunks.mapInArrow(report, "bucket bigint, chunk bigint, codes binary, counts binary")
-    replies = reports.groupBy("bucket").applyInArrow(_add_up, "bucket bigint, chunk bigint, totals binary")
+    replies = _replies(chunks.mapInArrow(report, _REPORT_SCHEMA), chunk_count)
     replies = replies.groupBy("chunk").agg(F.expr("sort_array(collect_list(struct(bucket, totals))).totals AS totals"))
     answered = chunks.join(replies.hint("merge"), "chunk", "left").selectExpr("texts", "nvl(totals, array()) AS totals")
 
