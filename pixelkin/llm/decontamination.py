@@ -167,7 +167,8 @@ class Decontaminator:
     def _search(self, index: Broadcast, text_col: str) -> Column:
         id_type, limits = self.items.schema["item_id"].dataType.simpleString(), (self.min_score, self.min_overlap)
         leaks_type = f"array<struct<item_id:{id_type},question_overlap:double,answer_overlap:double>>"
-        return computed_once(map_texts("find_leaks", text_col, lambda texts: index.value.find(texts, *limits), leaks_type))
+        leaks = map_texts("find_leaks", text_col, lambda texts: index.value.find(texts, *limits), leaks_type)
+        return computed_once(leaks)
 
     def with_leaks(self, docs: DataFrame, text_col: str = "text", name: str = "leaks") -> DataFrame:
         """Add a sorted array of ``(item_id, question_overlap, answer_overlap)``, with every item that has leaked.
@@ -198,8 +199,9 @@ class Decontaminator:
             index.destroy()
         leaks = F.col(found)
         if earlier:
-            by_text = reduce(DataFrame.union, earlier).groupBy(digest).agg(F.flatten(F.collect_list(found)).alias(stored))
-            docs = join_lookup(keyed, materialize(by_text, "all-leaks"), [digest], "left")
+            by_text = reduce(DataFrame.union, earlier).groupBy(digest)
+            gathered = materialize(by_text.agg(F.flatten(F.collect_list(found)).alias(stored)), "all-leaks")
+            docs = join_lookup(keyed, gathered, [digest], "left")
             leaks = F.concat(leaks, F.coalesce(stored, F.array()))
         searched = docs.withColumn(found, self._search(index_of(0), text_col))
         return searched.withColumn(name, F.sort_array(leaks)).drop(found, stored, digest)

@@ -263,7 +263,7 @@ class LicenseClassifier:
         repeated, other columns are ignored, and an empty table gives an empty result.
         """
         standing = (F.col("family") != UNKNOWN).alias("confirmed"), (F.col("family") != RESERVED).alias("grants")
-        merit = F.struct(*standing, "evidence", F.negate("paragraph").alias("early"), "family", "probability", "similarity")
+        merit = F.struct(*standing, "evidence", F.expr("-paragraph AS early"), "family", "probability", "similarity")
         by_document = self._statements(docs, id_col, text_col).groupBy("document")
         summaries = by_document.agg(F.max(merit).alias("best"), F.sort_array(F.collect_set("family")).alias("families"))
         return (

@@ -66,7 +66,8 @@ def test_long_words_are_summed_whole():
 
 
 def test_training_and_prediction_against_listing_all_segmentations(spark):
-    rows = [(1, "abab aba, ab", "x"), (2, "Ab ba", "x"), (3, "bbbb bbbbb a", "y"), (4, "ba abba", None), (5, "qq", None)]
+    rows = [(1, "abab aba, ab", "x"), (2, "Ab ba", "x"), (3, "bbbb bbbbb a", "y")]
+    rows += [(4, "ba abba", None), (5, "qq", None)]
     models = {language: np.full(len(PIECES), 1 / len(PIECES)) for language in ("x", "y", "unlearned")}
     for language in "xyxyxy":
         counts = np.full(len(PIECES), 1 / len(PIECES))

@@ -43,13 +43,15 @@ def test_unseen_and_awkward_rows(spark, classifier):
 
 
 def test_text_without_spaces(spark, classifier, data_root):
+    # Made-up junk, and made-up Chinese prose.
     bad = [base64.b64encode(random.Random(0).randbytes(3_000)).decode(), "#$%^&*" * 500, "spam" * 2_000]
     good = ["清晨的小镇十分安静，街道两旁的店铺还没有开门。老人们在公园里散步，孩子们背着书包走向学校，远处传来火车经过的声音。"]
     docs = queries.read_table(spark, str(data_root / "sf0.01"), "documents")
     for model in (classifier, QualityClassifier.train(docs)):
         assert [row.text for row in model.keep_good(documents(spark, enumerate(bad + good))).collect()] == good
     linked = f"{prose('link')} https://example.org/{'a-long-path/' * 8}"
-    assert classifier.keep_good(documents(spark, [(1, linked), (2, "垃圾" * 2_000)])).select("text").collect() == [(linked,)]
+    kept = classifier.keep_good(documents(spark, [(1, linked), (2, "垃圾" * 2_000)]))
+    assert rows_of(kept.select("text")) == [(linked,)]
 
 
 def plain_facts(text: str) -> list[dict]:

@@ -58,7 +58,8 @@ def test_each_window_is_in_one_excerpt_and_has_one_anchor(texts, anchor_words):
 
 def test_awkward_rows_equal_brute_force(spark):
     shared, words = prose("shared", 120), prose("edge", 50).split()
-    texts = [None, "", " \n", shared, shared.replace(" ", "\t\r\n"), shared.upper(), "ha " * 300, "ha " * 50, "ha " * 49]
+    texts = [None, "", " \n", shared, shared.replace(" ", "\t\r\n"), shared.upper()]
+    texts += ["ha " * 300, "ha " * 50, "ha " * 49]
     texts += [" ".join(words), " ".join(words[:49]), f"before {' '.join(words)} after", f"{prose(7, 60)} " * 2]
     texts += [edited(shared, 2, seed) for seed in range(20)] + [f"{prose(1, 70)} {shared} {prose(1, 70, 'east')}"]
     rows = [*enumerate(texts), (3, shared), (4, shared), (4, prose(9)), (None, prose(8)), (99, prose(8))]
