@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and
 learns whatever it needs from its own input. The first four return some of their rows unchanged.
-An empty table passes through all stages, and extra columns are carried along.
+An empty table passes through all stages, and extra columns are carried along whatever their names.
+Every stage takes a text of any length whole, with working memory of some tens of times its size.
 
     spark-submit corpus_pipeline.py <folder of tables> <new output folder>
 """
@@ -22,28 +23,43 @@ from pixelkin.runtime import materialize
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language more probably than not.
 
-    The languages are learned from the rows whose ``lang`` is not null.
+    The languages are learned from the rows whose ``lang`` is not null. Gibberish and scripts that those rows lack
+    are in none of them. A score of exactly one half stays. Long texts are judged whole, and repeated rows alike.
     """
     return queries.language_identifier(docs).keep_identified(docs, min_score=0.5)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no word, or are more probably junk than not."""
+    """Drop texts that are null, have no word, or are more probably junk than not.
+
+    A score of exactly one half stays. Long texts are judged whole, and repeated rows alike.
+    """
     return QualityClassifier.train(docs).keep_good(docs, threshold=0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of copies and near copies. Wordless texts are in no group."""
+    """Keep the row with the smallest id of each group of copies and near copies. Wordless texts are in no group.
+
+    Null ids come last, and of equal ids the text with the smaller digest stays. Long texts are compared whole, and
+    repeated rows count once.
+    """
     return JaccardJoin(docs, threshold=0.75, shingle_words=5).deduplicated()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that repeat an item of the benchmark table. Null and empty texts stay."""
+    """Drop texts that repeat an item of the benchmark table. Null and empty texts stay.
+
+    An item is found anywhere in a text of any length, and repeated rows stay or go together.
+    """
     return queries.decontaminator(spark, sf_dir).keep_clean(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows until each source, null included, has its share. Adds ``epoch`` and ``n_words``."""
+    """Repeat or leave out rows until each source, null included, has its share. Adds ``epoch`` and ``n_words``.
+
+    One text of each source, however long, is cut short to meet the share to the word. Wordless texts go, repeated
+    rows count each time, and columns that already have one of the two names are replaced.
+    """
     return queries.rebalancing_mix(docs).apply(docs)
 
 
