@@ -59,12 +59,18 @@ class FlatFolder:
         self.hashes = StoredTable(spark, f"{output}/hashes", settings=asdict(hasher))
 
     def take_stock(self, inventory: DataFrame | str | None = None) -> FlatFolder:
-        """List the folder, or adopt an ``inventory`` made elsewhere. All ranges are then pending again."""
+        """List the folder, or adopt an ``inventory`` made elsewhere. All ranges are then pending again.
+
+        Adopting the same names and sizes once more changes nothing, so every run of a range may be given them.
+        """
+        adopted = None
         if inventory is None:
             stock = list_files(self._spark, self._folder, subfolders=False).toDF("file_name", "size_bytes")
         else:
             stock = materialize(read_inventory(self._spark, inventory, self._folder), "inventory")
-        self.inventory.replace(stock.orderBy("file_name"))
+            adopted = list(stock.selectExpr("count(*)", "bit_xor(xxhash64(file_name, size_bytes))").first())
+        if adopted is None or adopted != self.inventory.progress.get("adopted"):
+            self.inventory.replace(stock.orderBy("file_name"), {"adopted": adopted})
         return self
 
     @property

@@ -145,13 +145,15 @@ def test_with_an_inventory_nothing_is_listed_and_only_own_files_are_opened(spark
     assert_same_rows(reads.call_args.args[0].select("img_path"), [row[:1] for row in wanted])
 
     gone = stored.read().union(frame(spark, [("~gone.jpg", 0)], SIZES))
-    found = hash_flat_folder(spark, folder, output, inventory=gone)
+    for numbers in (range(4), range(4, 8)):
+        found = hash_flat_folder(spark, folder, output, inventory=gone, range_numbers=numbers)
     assert_same_rows(found, [*expected(), ("~gone.jpg", 0, 7, "missing", None)])
 
 
 def test_inventories_made_elsewhere(spark, folder, tmp_path):
-    lines = [("Key", "Size"), (f"{folder[1:]}/a.jpg", 1), (f"file://{folder}/b, c.jpg", 2), ("./d.jpg", 3), ("d.jpg", 4)]
-    lines += [("e.jpg", "unknown"), ("", 5), (f"{folder}/", 0), ("other/f.jpg", 6), (f"{folder}/below/g.jpg", 7)]
+    lines = [("Key", "Size"), (f"{folder[1:]}/a.jpg", 1), (f"file://{folder}/b, c.jpg", 2)]
+    lines += [("./d.jpg", 3), ("d.jpg", 4), ("e.jpg", "unknown")]
+    lines += [("", 5), (f"{folder}/", 0), ("other/f.jpg", 6), (f"{folder}/below/g.jpg", 7)]
     Path(tmp_path, "inventory.csv").write_text("".join(f"{json.dumps(name)},{size}\n" for name, size in lines))
     found = read_inventory(spark, str(tmp_path / "inventory.csv"), folder)
     assert_same_rows(found, [("a.jpg", 1), ("b, c.jpg", 2), ("d.jpg", 4), ("e.jpg", 0)])
