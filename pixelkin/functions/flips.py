@@ -154,7 +154,8 @@ class FlipSearch:
                 places, renumbered = _ranges(starts[groups], counts[groups]), np.arange(len(groups))
                 parents = rows.take(places)._replace(group=np.repeat(renumbered, counts[groups]))
                 children.append(side.children(parents, own_branches[places]))
-            child_pairs = np.multiply(*(np.bincount(rows.group, minlength=len(groups) * HASH_BITS) for rows in children))
+            child_sizes = (np.bincount(rows.group, minlength=len(groups) * HASH_BITS) for rows in children)
+            child_pairs = np.multiply(*child_sizes)
             sizes = pairs[groups], (askers + holders)[groups], child_pairs.reshape(len(groups), -1).sum(axis=1)
             is_split[groups] = worth_splitting(*sizes, child_rows[groups])
             self.work += FILING_COST * int(child_rows[groups].sum())

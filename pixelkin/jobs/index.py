@@ -7,7 +7,6 @@ a lookup knows beforehand which shards can hold its matches, and Spark opens the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixelkin.functions.encoding import words_to_hash
 from pixelkin.operators.crowds import nearest_among
@@ -84,7 +83,8 @@ class HashIndex:
         # Most lookups repeat an indexed hash, which one equi-join settles without comparing anything.
         known = self._hashes_in(postings).selectExpr("*", "hash AS match_hash", "0 AS distance")
         asked = materialize(hashes.join(known, PICTURE_KEY, "left"), "asked")
-        near = nearest_among(asked.where("distance IS NULL").select(*PICTURE), self._join.stored(postings.drop("shard")))
+        unknown = asked.where("distance IS NULL").select(*PICTURE)
+        near = nearest_among(unknown, self._join.stored(postings.drop("shard")))
         best = near.unionByName(asked.where("distance = 0"))
         status = "CASE WHEN distance IS NULL THEN 'new' WHEN distance = 0 THEN 'known' ELSE 'near' END AS status"
         answered = join_lookup(records, best, PICTURE_KEY, "left")

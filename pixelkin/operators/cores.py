@@ -58,7 +58,7 @@ def _children(rows: DataFrame) -> DataFrame:
     flipped = f"array({', '.join(f'{word} ^ {centre}' for word, centre in zip(WORDS, CENTRE))})"
     is_flip = f"bit_no >= first_bit AND bit_get({flipped}[shiftright(bit_no, 6)], bit_no & 63) = 1"
     flips = rows.withColumn("flip", F.expr(f"explode(filter(sequence(0, {HASH_BITS - 1}), bit_no -> {is_flip}))"))
-    moved = {word: f"{word} ^ shiftleft(bigint(shiftright(flip, 6) = {no}), flip & 63)" for no, word in enumerate(CENTRE)}
+    moved = {word: f"{word} ^ shiftleft(bigint(flip div 64 = {no}), flip & 63)" for no, word in enumerate(CENTRE)}
     moved |= {"parent": "group", "group": "xxhash64(group, flip)", "first_bit": "flip + 1"}
     return flips.withColumns({name: F.expr(value) for name, value in moved.items()}).drop("flip")
 
@@ -146,7 +146,8 @@ def core_contenders(
         parents = marked.where("is_split")[rows.columns]
         settled.append(marked.where("is_split IS NULL")[rows.columns])
         if turn:
-            led = with_least_before(parents, ["group"], turn, F.when(~F.col("asks"), F.struct(*merit, *WORDS)), "leader")
+            offer = F.when(~F.col("asks"), F.struct(*merit, *WORDS))
+            led = with_least_before(parents, ["group"], turn, offer, "leader")
             found.append(as_pairs(led.where("asks"), "leader."))
         else:
             # Two holders stay because the nearest may be the asker itself.

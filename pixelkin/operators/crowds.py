@@ -121,8 +121,8 @@ class Crowds:
         self._offered, self._join, self._asker_count = offered, join, askers.count()
         self.elders = join.stored(_elders(offered, F.xxhash64(*WORDS)))
         crowds, self._centres = self._crowds_of_hot_buckets()
-        in_cores = self.post(askers, self.elders).rows.join(crowds, "bucket").join(self._centres, "crowd").where(IN_CORE)
-        homes = in_cores.groupBy("node").agg(F.min("crowd").alias("crowd"))
+        crowded = self.post(askers, self.elders).rows.join(crowds, "bucket").join(self._centres, "crowd")
+        homes = crowded.where(IN_CORE).groupBy("node").agg(F.min("crowd").alias("crowd"))
         self.askers = materialize(askers.join(homes, "node", "left"), "homes")
         self.members = as_words(self.askers).join(self._centres, "crowd")
 

@@ -163,7 +163,8 @@ def predict_families(prototypes: DataFrame, hashed: DataFrame, quantiser: Coarse
     """
     ranked, ties = prototypes.selectExpr("hash", "-support AS weakness", "family_id"), ["weakness", "family_id"]
     hashes = materialize(hashed.select("hash").distinct(), "hashes")
-    near = materialize(nearest_neighbours(hashes, ranked, FAMILY_RADIUS, ties=ties, miss_rate=_FAMILY_MISS_RATE), "near")
+    near = nearest_neighbours(hashes, ranked, FAMILY_RADIUS, ties=ties, miss_rate=_FAMILY_MISS_RATE)
+    near = materialize(near, "near")
     unanswered = materialize(hashes.join(near, "hash", "left_anti"), "unanswered")
     far = (quantiser or CoarseQuantiser.fit(prototypes)).nearest(unanswered, ranked, ties)
     families = near.unionByName(far).selectExpr("hash", "family_id AS predicted_family")

@@ -67,7 +67,7 @@ def with_byte_ranges(files: DataFrame, range_count: int, rows_per_piece: int = R
 
 
 def describe_ranges(files: DataFrame, range_count: int) -> DataFrame:
-    """``(range_no, first_name, last_name, files, size_bytes)`` of :func:`with_byte_ranges`. Empty ones have no names."""
+    """``(range_no, first_name, last_name, files, size_bytes)`` of every range. An empty one has no names."""
     filled = files.groupBy("range_no").agg(
         F.min("file_name").alias("first_name"),
         F.max("file_name").alias("last_name"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 50_000
 
-# Bounds the broadcast list of hot keys, at 12 bytes each. Keys beyond it are joined in one piece.
+# Bounds the broadcast list of the hottest keys, at 12 bytes each. Any other key has fewer rows than each of
+# them, and so under a hundred-thousandth of all rows, and is joined in one piece.
 MAX_HOT_KEYS = 100_000
 
 _SAMPLES_PER_PIECE = 40

@@ -22,6 +22,8 @@ named AS (
     GROUP BY ALL
 )
 SELECT *,
-       new_cluster IS NOT NULL AND count(DISTINCT old_cluster) OVER (PARTITION BY profile, new_cluster) > 1 AS is_merged,
-       old_cluster IS NOT NULL AND count(DISTINCT new_cluster) OVER (PARTITION BY profile, old_cluster) > 1 AS is_split
+       new_cluster IS NOT NULL
+           AND count(DISTINCT old_cluster) OVER (PARTITION BY profile, new_cluster) > 1 AS is_merged,
+       old_cluster IS NOT NULL
+           AND count(DISTINCT new_cluster) OVER (PARTITION BY profile, old_cluster) > 1 AS is_split
 FROM named

@@ -41,7 +41,7 @@ def read_inventory(spark: SparkSession, source: DataFrame | str, folder: str) ->
 
 
 def matching_files(inventory: DataFrame, pattern: str | None) -> DataFrame:
-    """The rows whose ``file_name`` fits ``pattern``. Its literal start reaches the scan, to skip a sorted table's rest."""
+    """The rows whose ``file_name`` fits ``pattern``. Its literal start is pushed down to the scan."""
     start = re.split(r"[*?]", pattern or "")[0]
     narrowed = inventory.where(F.col("file_name").startswith(start)) if start else inventory
     return narrowed.where(name_matches("file_name", pattern))

@@ -162,7 +162,7 @@ def cmyk_jpeg(spark, inks: np.ndarray) -> bytes:
 
 def exif(orientation: int, order: str = "<") -> bytes:
     """A made-up TIFF block with a camera's make and an orientation, in the byte order that ``struct`` calls so."""
-    entries = struct.pack(f"{order}HHI4s", 0x010F, 2, 4, b"Cam") + struct.pack(f"{order}HHIH2x", 0x0112, 3, 1, orientation)
+    entries = struct.pack(f"{order}HHI4s HHIH2x", 0x010F, 2, 4, b"Cam", 0x0112, 3, 1, orientation)
     return {"<": b"II", ">": b"MM"}[order] + struct.pack(f"{order}HIH", 42, 8, 2) + entries + bytes(4)
 
 

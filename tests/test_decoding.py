@@ -116,7 +116,7 @@ def test_the_band_size_does_not_affect_a_result(spark, hasher):
     contents = [png(picture, eXIf=exif(value)) for picture in pictures for value in range(1, 9)]
     contents += [as_jpeg(spark, picture) for picture in pictures]
     contents += [content[: len(content) * 9 // 10] for content in (contents[0], contents[-3])]
-    files = frame(spark, [(str(number), file) for number, file in enumerate(contents)], "img_path string, content binary")
+    files = frame(spark, [(str(n), file) for n, file in enumerate(contents)], "img_path string, content binary")
     whole = rows_of(hash_files(files, hasher, upright=True))
     assert rows_of(hash_files(files, hasher, upright=True, band_pixels=9_000)) == whole
     assert [row[1] for row in whole] == ["ok"] * 27 + ["unreadable"] * 2

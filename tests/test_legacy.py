@@ -170,7 +170,10 @@ def test_each_old_hash_is_credited_to_the_hasher_that_reproduces_it(spark, old_l
 
 @pytest.mark.parametrize(
     ("hasher", "statuses"),
-    [(LEGACY_COMPILED, "match mismatch match mismatch unsupported"), (LEGACY_FAST, "mismatch match match" + 2 * " mismatch")],
+    [
+        (LEGACY_COMPILED, "match mismatch match mismatch unsupported"),
+        (LEGACY_FAST, "mismatch match match mismatch mismatch"),
+    ],
 )
 def test_lists_are_verified_with_either_legacy_profile(spark, old_list, hasher, statuses):
     found = verify_lists(spark, *old_list, hasher).files.orderBy("number").collect()
