@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelkin.jobs.catalogs import DEFAULT_BATCHES, pending_batches
-from pixelkin.operators.crowds import least_neighbours, number_nodes
+from pixelkin.operators.crowds import least_neighbours
 from pixelkin.operators.duplicates import COPY_RADIUS, with_cluster_names
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, sound_deliveries
 from pixelkin.operators.skew import join_lookup
@@ -115,7 +115,8 @@ class LiveClusters:
 
     def _touched_clusters(self, born: DataFrame, retired: DataFrame) -> DataFrame:
         """The clusters that lose a hash, or have one in reach of a new hash."""
-        known = number_nodes(self._versions().select(*PICTURE))
+        # Numbering by digest spares a copy of the table. A collision would only link one more cluster again.
+        known = self._versions().select(*PICTURE, F.xxhash64(*PICTURE).alias("node"))
         newcomers = born.select(*PICTURE, F.xxhash64("hash").alias("newcomer"))
         reached = least_neighbours(known, newcomers, "newcomer", self._radius, ["profile"])
         neighbours = self._stored(materialize(known.join(reached, "node", "left_semi"), "neighbours"))

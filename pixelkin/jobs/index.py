@@ -69,8 +69,7 @@ class HashIndex:
             new = materialize(new.join(self._hashes_in(self.postings_for(new)), PICTURE_KEY, "left_anti"), "new-hashes")
         count = new.count()
         if count or not exists:
-            # Rebalancing gives each shard one file, but several tasks and files if a crowd makes it large.
-            self.table.add(self._with_shard(self._join.post(new, count).rows).hint("rebalance", "shard"))
+            self.table.add(self._with_shard(self._join.post(new, count).rows))
         return count
 
     def look_up(self, records: DataFrame) -> DataFrame:

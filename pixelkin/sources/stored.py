@@ -144,6 +144,9 @@ class StoredTable:
             raise ValueError(f"Rows of type {rows.schema.simpleString()} do not fit the table in {self.folder}")
         version = self._version + 1
         part = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
+        if self._partition_by:
+            # This gives each partition one file, also when parts are folded, and a large one several tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
         rows.write.save(f"{self.folder}/{part}", self._format, partitionBy=self._partition_by, **self._options)
         settings = self._commit["settings"] if kept or self._settings is None else self._settings
         commit = {"parts": [*kept, part], "schema": rows.schema.jsonValue(), "settings": settings, "progress": progress}

@@ -26,10 +26,15 @@ _STATE_ON_DISK = {
 }
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files with rows of one of the input tables, as they appear at any depth below ``inbox``."""
-    # By default Spark silently skips a file that is a week older than the newest, as a copied one may be.
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
+def read_arrivals(
+    spark: SparkSession, inbox: str, table: str, max_files_per_batch: int | None = None, max_file_age: str = "36500d"
+) -> DataFrame:
+    """Parquet files with rows of one of the input tables, as they appear at any depth below ``inbox``.
+
+    Spark's driver remembers the name of every file for ``max_file_age``, and silently skips a file that is so much
+    older than the newest, as a copied one may be. So none is forgotten by default; for millions of files, set an age.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=max_file_age)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)
