@@ -20,6 +20,9 @@ from pixelkin.runtime import materialize, task_count
 DIGIT_BITS = 16
 BLOCK_ROWS = 1_000_000
 
+# The rows of a block that have the same digit go to one task, so even a small table is cut into so many blocks.
+_FEWEST_BLOCKS = 1_024
+
 
 def _unsigned_fields(keyed: DataFrame, names: Sequence[str]) -> Iterator[tuple[Column, int]]:
     """The keys as unsigned numbers of so many bits, the least significant first. Constant bits are left out."""
@@ -81,7 +84,8 @@ def with_radix_rank(
     named = {f"key_{number}": key.cast("bigint") for number, key in enumerate(keys)}
     placed = rows.select(F.struct("*"), F.monotonically_increasing_id(), *named.values())
     placed = materialize(placed.toDF("row", "position", *named), "radix-input")
-    tasks = task_count(rows.sparkSession, placed.count())
+    count = placed.count()
+    tasks, block_rows = task_count(rows.sparkSession, count), min(block_rows, count // _FEWEST_BLOCKS + 1)
     with releasing_shuffles(rows.sparkSession):
         for digit in _digits(_unsigned_fields(placed, list(named)), digit_bits):
             placed = materialize(_counting_sort(placed, digit, block_rows, tasks), "radix-pass")
