@@ -10,17 +10,13 @@ travel to Python. All are compiled on first use by the compiler that ships with
 from __future__ import annotations
 
 from collections.abc import Sequence
-from importlib import resources
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pixelkin.functions.batches import IMAGE_TYPE
-from pixelkin.runtime import once_per_application, write_archive
-
-# Each source may use those before it.
-_SOURCES = ("DecodeImage.java", "DecodeResized.java", "ReadHeader.java")
+from pixelkin.runtime import compile_java, once_per_application
 
 # The SQL functions, with their classes and result types.
 _FUNCTIONS = {
@@ -36,16 +32,7 @@ _REGISTERED = "pixelkin.decoder.registered"
 
 @once_per_application
 def _class_loader(spark: SparkSession) -> JavaObject:
-    loader, classes = None, []
-    for source in _SOURCES:
-        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-        if loader is not None:
-            compiler.setParentClassLoader(loader)
-        compiler.cook(resources.files(__package__).joinpath(source).read_text())
-        classes += [(f"{name.replace('.', '/')}.class", bytes(code)) for name, code in compiler.getBytecodes().items()]
-        loader = compiler.getClassLoader()
-    spark._jsc.addJar(write_archive(spark, "jar", classes))
-    return loader
+    return compile_java(spark, __package__, ["DecodeImage.java", "DecodeResized.java", "ReadHeader.java"])
 
 
 def register_decoder(spark: SparkSession) -> None:

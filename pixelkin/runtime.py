@@ -17,6 +17,7 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelkin.filesystem import Location
@@ -142,6 +143,23 @@ def write_archive(spark: SparkSession, extension: str, members: Iterable[tuple[s
     return location.uri
 
 
+def compile_java(spark: SparkSession, package: str, sources: Iterable[str]) -> JavaObject:
+    """Compile some of a package's files with Spark's own compiler, ship the classes, and return their loader.
+
+    Each source may use those before it. That compiler knows neither generics nor lambdas.
+    """
+    loader, classes = None, []
+    for source in sources:
+        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        if loader is not None:
+            compiler.setParentClassLoader(loader)
+        compiler.cook(resources.files(package).joinpath(source).read_text())
+        classes += [(f"{name.replace('.', '/')}.class", bytes(code)) for name, code in compiler.getBytecodes().items()]
+        loader = compiler.getClassLoader()
+    spark._jsc.addJar(write_archive(spark, "jar", classes))
+    return loader
+
+
 def _modules(name: str, entry: Traversable) -> Iterator[tuple[str, bytes]]:
     if entry.is_dir():
         for child in entry.iterdir():

@@ -25,13 +25,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from pixelkin.filesystem import Location
-from pixelkin.runtime import materialize, ship_package, task_count, use_all_cores
+from pixelkin.runtime import compile_java, materialize, once_per_application, ship_package, task_count, use_all_cores
 from pixelkin.sources.packing import FILES_PER_TASK, pack_by_bytes
 
 # A mounted folder with more matching names than this is listed by several tasks.
@@ -115,22 +116,21 @@ def _is_folder(entry: os.DirEntry) -> bool:
 
 @dataclass(frozen=True)
 class Lister:
-    """What a task does to list folders below ``uri``.
+    """What a task does to list folders below ``root``, a path that every executor has mounted.
 
-    On a mounted file system names come as a cheap stream, and each size costs a request. So names are tested against
-    ``pattern`` first, and a large folder is dealt into ``shares`` by a hash of its names, for as many tasks to list.
-    Arrow's other file systems give a folder in one piece; for a huge one, use the store's inventory instead.
+    Names come as a cheap stream, and each size costs a request. So names are tested against ``pattern`` first,
+    and a large folder is dealt into ``shares`` by a hash of its names, for as many tasks to list.
     """
 
-    uri: str
+    root: str
     pattern: str | None = None
     subfolders: bool = True
     shares: int = 1
     names_per_task: int = NAMES_PER_TASK
 
-    def _mounted(self, root: str, folder: Entry) -> Iterator[Entry]:
+    def _children(self, folder: Entry) -> Iterator[Entry]:
         fits = re.compile(_name_regex(self.pattern)).fullmatch
-        with os.scandir(posixpath.join(root, folder.img_path)) as names:
+        with os.scandir(posixpath.join(self.root, folder.img_path)) as names:
             if folder.share is not None:
                 names = (entry for entry in names if zlib.crc32(os.fsencode(entry.name)) % self.shares == folder.share)
             wanted = (entry for entry in names if fits(entry.name) or self.subfolders and _is_folder(entry))
@@ -147,22 +147,14 @@ class Lister:
                     elif self.subfolders and _is_folder(entry):
                         yield Entry(path)
 
-    def _remote(self, system: fs.FileSystem, root: str, folder: Entry) -> Iterator[Entry]:
-        fits = re.compile(_name_regex(self.pattern)).fullmatch
-        for info in system.get_file_info(fs.FileSelector(posixpath.join(root, folder.img_path))):
-            if fits(info.base_name) if info.is_file else self.subfolders:
-                yield Entry(posixpath.join(folder.img_path, info.base_name), info.size if info.is_file else None)
-
     def entries(self, folders: Iterable[Entry], descend: bool) -> Iterator[Entry]:
         """The files in ``folders``, the shares of large ones, and their subfolders unless those are walked too."""
-        system, root = connect(self.uri)
-        children = self._mounted if isinstance(system, fs.LocalFileSystem) else partial(self._remote, system)
         pending = list(folders)
         while pending:
             folder = pending.pop()
             # A subfolder may be removed while the tree is being listed, but the root must exist.
             with suppress(FileNotFoundError) if folder.img_path else nullcontext():
-                for entry in children(root, folder):
+                for entry in self._children(folder):
                     shown, is_subfolder = _printable(entry.img_path), entry == Entry(entry.img_path)
                     if is_subfolder and (descend or shown != entry.img_path):
                         pending.append(entry)
@@ -187,6 +179,32 @@ class Lister:
         return entries.mapInArrow(step, _ENTRY_SCHEMA)
 
 
+@once_per_application
+def _paged_lister(spark: SparkSession) -> JavaObject:
+    return compile_java(spark, __package__, ["ListFolder.java"]).loadClass("pixelkin.ListFolder")
+
+
+@dataclass(frozen=True)
+class PagedLister:
+    """Lists folders below ``uri`` on HDFS or an object store, page by page and with the session's Hadoop settings.
+
+    Sizes come with the names there, and Hadoop cannot start a listing midway. So a folder takes one task, though in
+    bounded memory; a store's own inventory is faster (see :mod:`pixelkin.sources.inventories`).
+    """
+
+    uri: str
+    pattern: str | None = None
+    subfolders: bool = True
+
+    def open_folders(self, entries: DataFrame, descend: bool) -> DataFrame:
+        """As :meth:`Lister.open_folders`. It never descends, since requests are slow enough to deal out every level."""
+        spark = entries.sparkSession
+        settings = spark._jvm.org.apache.spark.util.SerializableConfiguration(spark._jsc.hadoopConfiguration())
+        step = _paged_lister(spark).newInstance().of(settings, self.uri, _name_regex(self.pattern), self.subfolders)
+        schema = spark._jvm.org.apache.spark.sql.types.StructType.fromDDL(_ENTRY_SCHEMA)
+        return DataFrame(entries._jdf.flatMap(step, spark._jvm.org.apache.spark.sql.Encoders.row(schema)), spark)
+
+
 def list_files(
     spark: SparkSession,
     folder: str,
@@ -200,13 +218,16 @@ def list_files(
 
     ``pattern`` is as in :func:`name_matches`. The folders of the first ``spread_levels`` levels are dealt out over
     all tasks, each of which walks the rest of its subtrees alone; raise it for trees that only branch out far below
-    their root. A folder of over ``names_per_task`` names is shared out again at any depth (see :class:`Lister`).
+    their root. A mounted folder of over ``names_per_task`` names is shared out again at any depth.
     """
     ship_package(spark)
     root, tasks = Location(spark, folder), spark.sparkContext.defaultParallelism
     if not root.exists():
         raise FileNotFoundError(f"There is no folder {root}")
-    lister = Lister(str(root), pattern, subfolders, min(tasks, MAX_SHARES), names_per_task)
+    if str(root).startswith("file:"):
+        lister = Lister(root.path, pattern, subfolders, min(tasks, MAX_SHARES), names_per_task)
+    else:
+        lister = PagedLister(str(root), pattern, subfolders)
     task = F.expr(f"int(pmod(bigint(hash(img_path)) + nvl(share, 0), {tasks}))")
     start = spark.sql("SELECT '' AS img_path, bigint(NULL) AS size_bytes, int(NULL) AS share")
     entries, parts = lister.open_folders(start, descend=False), []

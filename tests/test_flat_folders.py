@@ -78,7 +78,7 @@ def test_a_pattern_spares_the_sizes_of_other_files(folder):
         return mock.MagicMock(__enter__=lambda _: iter(entries), __exit__=lambda *_: False)
 
     with mock.patch("os.scandir", watched):
-        found = list(Lister(f"file:{folder}", "103*.jpg", subfolders=False).entries([Entry("")], descend=True))
+        found = list(Lister(folder, "103*.jpg", subfolders=False).entries([Entry("")], descend=True))
     wanted = {name for name in FILES if name.startswith("103")}
     assert {entry.img_path for entry in found} == {entry.name for entry in asked if entry.stat.called} == wanted
 

@@ -69,12 +69,12 @@ def test_listing(spark, folder, pattern, names):
     assert_same_rows(list_files(spark, folder, pattern), [(name, len(FILES[name])) for name in names])
 
 
-def test_other_file_systems_are_listed_and_read_through_arrow(folder, monkeypatch):
+def test_other_file_systems_are_read_through_arrow(folder, monkeypatch):
     remote = fs.SubTreeFileSystem(str(Path(folder).parent), fs.LocalFileSystem())
     monkeypatch.setattr(folder_source, "connect", lambda uri: (remote, Path(folder).name))
     monkeypatch.setattr(folder_source, "_PARALLEL_READS", 5)
     monkeypatch.setattr(folder_source, "_BYTES_PER_BATCH", 1)
-    listed = Lister("").batches([Entry("")], descend=True)
+    listed = Lister(folder).batches([Entry("")], descend=True)
     batches = list(folder_source._read_contents((batch.drop_columns("share") for batch in listed), ""))
     assert [len(batch) for batch in batches] == [5, 5, 2]
     assert_same_rows(pa.Table.from_batches(batches), [(name, len(body), body) for name, body in FILES.items()])

@@ -1,28 +1,35 @@
-"""Listing and reading through Arrow's general file system interface, as on HDFS or an object store."""
+"""Listing through Hadoop's and reading through Arrow's general file system interface, as on HDFS or an object store."""
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 import pytest
 from pyarrow import fs
 
 from pixelkin.sources import folders
-from tests.support import write_folder
+from tests.support import assert_same_rows, write_folder
 
-# Made-up files: more than one batch of names in a single folder, an empty file and a subfolder.
+# Made-up files: more than one batch of names in a single folder, an empty file and subfolders.
 FILES = {f"{number}.jpg": b"%d" % number for number in range(12_000)} | {"_empty": b"", "below/last.jpg": b"last"}
+FILES["below/a b/é%20/[c]/999.jpg"] = b"deep"
 
 
 @pytest.fixture
-def store(tmp_path, monkeypatch) -> str:
-    write_folder(tmp_path / "bucket", FILES)
+def store(spark, tmp_path, monkeypatch) -> str:
+    folder, name = write_folder(tmp_path / "bucket", FILES), f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./bucket", f"file://{folder}")
     system = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(folders, "connect", lambda uri: (system, "bucket"))
-    return "store://bucket"
+    return f"viewfs://{name}/bucket"
 
 
-def test_a_large_flat_folder_is_listed_whole_in_batches_and_read_in_order(store):
-    batches = [batch.drop_columns("share") for batch in folders.Lister(store).batches([folders.Entry("")], True)]
+def test_a_large_flat_folder_is_listed_whole_and_read_in_order(spark, store):
+    batches = folders.list_files(spark, store, spread_levels=1).toArrow().to_batches(5_000)
     assert len(batches) > 1
     found = pa.Table.from_batches(folders._read_contents(iter(batches), store)).to_pydict()
     assert sorted(zip(*found.values())) == sorted((name, len(content), content) for name, content in FILES.items())
+
+    matching = folders.list_files(spark, store, "*999*.jpg", subfolders=False)
+    assert_same_rows(matching, [(f"{name}.jpg", len(name)) for name in map(str, range(12_000)) if "999" in name])

@@ -189,9 +189,15 @@ def test_a_vanished_file_is_hashed_when_it_returns_and_idle_sweeps_read_no_histo
 
 def test_announced_files_are_hashed_without_a_listing(spark, output, tmp_path):
     folder, job = write_folder(tmp_path / "watched", {"a.jpg": b"", "other.jpg": b""}), NewFileHasher(spark, output)
-    frame(spark, zip(["a.jpg", "a.jpg", "gone.jpg"]), "img_path string").write.parquet(str(tmp_path / "notices"))
-    job.follow(spark.readStream.schema("img_path string").parquet(str(tmp_path / "notices")), folder).awaitTermination()
+    write_folder(tmp_path / "watched", {"note.txt": b""})
+    announced = frame(spark, zip(["a.jpg", "a.jpg", "gone.jpg", "note.txt"]), "img_path string")
+    announced.write.parquet(str(tmp_path / "notices"))
+    notices = spark.readStream.schema("img_path string").parquet(str(tmp_path / "notices"))
+    with mock.patch("pixelkin.streaming.files.list_files", None):
+        for _ in ("with notices", "idle"):
+            job.follow(notices, folder, pattern="*.jpg").awaitTermination()
     assert_same_rows(job.read(), [("a.jpg", "unreadable", None)])
+    assert job.table.version == 1
 
 
 def test_scratch_space_stays_flat_over_many_batches(spark, output, tmp_path):
