@@ -2,7 +2,8 @@
 
 Stuck generators, tiled menus and padding all leave such *runs*. Every run ends in a branching square, which the
 text's enhanced suffix array reveals. Rotating that square to the left for as long as it stays a square gives the
-whole run. Each text is searched where it is read, so nothing is shuffled.
+whole run. Passages that a text has only once can be in no run, and enter the array as one symbol each. Each text
+is searched where it is read, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -10,19 +11,21 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelkin.llm.arrays import as_lists, as_struct, bounds_of, expand, starts_run
+from pixelkin.llm.arrays import as_lists, as_struct, covered, expand, scramble, starts_run
 from pixelkin.llm.frames import map_texts, with_fields, words_sha256
 from pixelkin.llm.suffix_arrays import SuffixArray
-from pixelkin.llm.words import cut_spans, split_words
+from pixelkin.llm.words import Words, cut_spans, ngram_hashes, split_words
 
 MIN_RUN_WORDS = 12
 
-# Suffix sorting jumps around its arrays, and is fastest while they fit the processor's cache.
-_SLICE_BYTES = 1 << 18
+# Longer phrases than this rule out hardly any further words.
+_MAX_PHRASE_WORDS = 8
+
 _RESULT_TYPE = "struct<n_words:bigint,runs:array<struct<start:bigint,length:bigint,period:bigint>>,collapsed:string>"
 
 
@@ -59,16 +62,36 @@ def maximal_runs(symbols: np.ndarray) -> np.ndarray:
     return runs[:, np.lexsort(runs[[2, 0]])]
 
 
+def _echoed(words: Words, min_words: int) -> np.ndarray:
+    """The words that can be in a run: those of a phrase, half as long as the shortest run, that their text has twice.
+
+    A run without its first period equals the run without its last, and each of the two is at least half of it.
+    """
+    size = min(max((min_words + 1) // 2, 1), _MAX_PHRASE_WORDS)
+    starts = np.flatnonzero(words.positions + size <= words.counts[words.rows])
+    phrases = pd.Series(ngram_hashes(words.hashes, size)[starts] + scramble(words.rows[starts]))
+    starts = starts[phrases.duplicated(keep=False).to_numpy()]
+    return np.flatnonzero(covered(starts, starts + size, len(words.starts)))
+
+
+def _as_symbols(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A symbol for each chosen word and a unique one after each stretch of them, and the word behind each symbol.
+
+    Each text gets symbols of its own, so that one array serves many texts.
+    """
+    rows = words.rows[chosen]
+    numbers = Words(words.data, words.starts[chosen], words.lengths[chosen], np.bincount(rows)).numbered()
+    breaks = np.append(np.flatnonzero(np.diff(chosen + rows) > 1) + 1, len(chosen))
+    return np.insert(rows * len(rows) + numbers, breaks, -1 - np.arange(len(breaks))), np.insert(chosen, breaks, -1)
+
+
 def _describe(texts: pa.Array, min_words: int) -> pa.StructArray:
-    # One array serves many texts, because each gets symbols of its own and is closed by a unique one.
     words = split_words(texts)
-    text_bounds, closers = bounds_of(words.counts), np.arange(len(texts))
-    symbols = np.insert(words.rows * len(words.rows) + words.numbered(), text_bounds[1:], -1 - closers)
+    symbols, word_at = _as_symbols(words, _echoed(words, min_words))
     runs = maximal_runs(symbols)
     starts, ends, periods = runs[:, runs[1] - runs[0] >= min_words]
-    rows = np.searchsorted(text_bounds[1:] + closers, starts)
-    starts, ends = starts - rows, ends - rows
-    described = as_struct(start=starts - text_bounds[rows], length=ends - starts, period=periods)
+    starts, ends = word_at[starts], word_at[ends - 1] + 1
+    rows, described = words.rows[starts], as_struct(start=words.positions[starts], length=ends - starts, period=periods)
     collapsed = cut_spans(texts, words, starts + periods, ends)
     return as_struct(n_words=words.counts, runs=as_lists(rows, len(texts), described), collapsed=collapsed)
 
@@ -83,10 +106,10 @@ def with_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, text_col: str = "
 
     A null text counts as empty: no words, no runs and an empty ``collapsed``. Every row, repeated or not, is
     judged alone, and an empty table stays empty. Other columns are kept, unless they have one of the three names.
-    A text of any length is searched whole, with about 300 bytes of working memory for each of its words.
+    A text of any length is searched whole, with about 100 bytes of working memory a word, or 300 if all repeat.
     """
     describe = partial(_describe, min_words=min_words)
-    return with_fields(docs, map_texts("periodic_runs", text_col, describe, _RESULT_TYPE, _SLICE_BYTES))
+    return with_fields(docs, map_texts("periodic_runs", text_col, describe, _RESULT_TYPE))
 
 
 def run_report(
