@@ -33,6 +33,10 @@ WINDOW_WORDS = 50
 SHARD_WORDS = 50_000
 
 _WORDS_PER_TASK = 4_000_000
+
+# Boilerplate makes many anchors hot at once, and several may meet in a task, so their places are cut finely.
+_PLACES_PER_PIECE = 2_000
+
 _REMOVAL_TYPE = "struct<n_words:bigint,n_removed:bigint,kept_text:string>"
 
 
@@ -91,7 +95,8 @@ def _locate(texts: DataFrame, window: int, anchor_words: int, shard_words: int)
     places = texts.select("key", "first_id", "copies", F.inline(map_texts("find_excerpts", "text", cut, EXCERPTS_TYPE)))
     places = materialize(places, "places")
     recurring = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-    places = join_lookup(places, recurring, ["anchor"]).withColumn("excerpt", F.struct("anchor", "fingerprint"))
+    look_up = partial(join_lookup, rows_per_piece=_PLACES_PER_PIECE)
+    places = look_up(places, recurring, ["anchor"]).withColumn("excerpt", F.struct("anchor", "fingerprint"))
     places = materialize(places.drop("anchor", "fingerprint"), "candidates")
     excerpts = materialize(_different_excerpts(texts, places), "excerpts")
 
@@ -104,7 +109,7 @@ def _locate(texts: DataFrame, window: int, anchor_words: int, shard_words: int)
         found = found.union(_locate(excerpts.where("crowd IS NOT NULL"), window, window, shard_words))
 
     places = places.selectExpr("key", "excerpt", "start AS offset")
-    located = join_lookup(places, found.withColumnRenamed("key", "excerpt").hint("merge"), ["excerpt"])
+    located = look_up(places, found.withColumnRenamed("key", "excerpt").hint("merge"), ["excerpt"])
     return materialize(located.selectExpr("key", "offset + start AS start", "length", "first_id", "copies"), "matches")
 
 
