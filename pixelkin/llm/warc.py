@@ -1,8 +1,10 @@
 """Writing web archives in which each payload is stored once, and reading them back.
 
 A *capture* is a row ``(page_id, url, date, http_head, payload)``. Only the captures' small headers
-are shuffled by payload digest to decide which is stored as a response and which revisit it. Reading
-joins the revisits to their responses again, and so gives captures that can be archived anew.
+are shuffled by payload digest to decide which is stored as a response and which revisit it. Each
+decision is filed under the *address* of its row in the input files, where the task that reads the row
+finds it, so payloads go straight from the scan to the archive. Reading joins the revisits to their
+responses again, and so gives captures that can be archived anew.
 """
 
 from __future__ import annotations
@@ -14,11 +16,15 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,8 +32,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pixelkin.filesystem import Location
 from pixelkin.llm.frames import clean_text
 from pixelkin.llm.warc_format import HEADERS, labelled_digest, parse_records, render_record
+from pixelkin.operators.ordering import with_row_number
 from pixelkin.operators.skew import join_lookup
-from pixelkin.runtime import materialize, prepare_for_python, task_count
+from pixelkin.runtime import materialize, prepare_for_python, scratch_path, task_count
 from pixelkin.sources.folders import connect, list_files
 
 # An archive is closed once it has this many bytes.
@@ -35,6 +42,12 @@ ARCHIVE_BYTES = 1 << 30
 
 CAPTURE_COLUMNS = ("page_id", "url", "date", "http_head", "payload")
 
+# The date of captures whose time is not known. A fixed one lets reruns give the same records.
+UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
+
+# An address is a row's number in its file, and its *home*: so many consecutive rows, whose decisions lie together.
+_ADDRESS, _ROWS_PER_HOME = ["home", "row"], 1 << 16
+
 _RECORD_SCHEMA = pa.schema(dict.fromkeys(HEADERS, pa.string()) | {"http_head": pa.binary(), "payload": pa.binary()})
 _BYTES_PER_BATCH = 8 << 20
 _BYTES_PER_TASK = 256 << 20
@@ -49,29 +62,61 @@ WINDOW copies AS (PARTITION BY payload ORDER BY page_id NULLS LAST)
 """
 
 
-def pages_as_captures(pages: DataFrame, captured_at: datetime | None = None) -> DataFrame:
-    """Captures of ``(page_id, url, html)`` rows, made now by default. Null html is empty, a null url about:blank."""
+def pages_as_captures(pages: DataFrame, captured_at: datetime = UNKNOWN_DATE) -> DataFrame:
+    """Captures of ``(page_id, url, html)`` rows. Null html is empty, and a null url is about:blank."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
     return pages.select(
         F.col("page_id").cast("bigint"),
         F.coalesce(F.nullif(clean_text("url"), F.lit("")), F.lit("about:blank")).alias("url"),
-        F.lit(f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
+        F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
         F.format_string(head, F.length(payload)).cast("binary").alias("http_head"),
         payload.alias("payload"),
     )
 
 
-def _exceptions(headers: DataFrame, min_payload_bytes: int) -> DataFrame:
-    """The records of the captures that are not simply one response: revisits, and copies of repeated rows."""
-    counted = materialize(headers.groupBy(*headers.columns).agg(F.count("*").alias("copies")), "headers")
-    earliest = F.min(F.struct(F.isnull("page_id"), "page_id", "date", "url", "capture")).alias("original")
-    groups = counted.where(F.col("size") >= min_payload_bytes).groupBy("sha1").agg(earliest, F.sum("copies").alias("n"))
-    joined = join_lookup(counted, groups.where("n > 1").drop("n"), ["sha1"], "left")
-    joined = joined.where("copies > 1 OR capture != original.capture")
-    records = joined.withColumn("copy", F.expr("explode(sequence(0, copies - 1))")).drop("copies")
-    revisited = F.expr("IF(copy > 0 OR capture != original.capture, original, NULL)")
-    return materialize(records.withColumn("original", revisited), "revisits")
+def _addressed(rows: DataFrame) -> DataFrame:
+    """Add each row's address, which no retry changes. Rows that are not those of Parquet files are first stored."""
+
+    def with_address(scan: DataFrame) -> DataFrame:
+        file = scan.metadataColumn("_metadata")
+        home = F.md5(F.concat_ws("/", file["file_path"], F.floor(file["row_index"] / _ROWS_PER_HOME)))
+        return scan.select("*", home.alias("home"), file["row_index"].alias("row"))
+
+    with suppress(AnalysisException):
+        if with_address(rows).groupBy(_ADDRESS).count().where("count > 1 OR row IS NULL").isEmpty():
+            return with_address(rows)
+    return with_address(materialize(rows, "captures"))
+
+
+def _decisions(headers: DataFrame, min_payload_bytes: int) -> DataFrame:
+    """The addresses of revisits, with their ``original``, and of repeated rows, with their ``copy`` number."""
+    may_revisit = F.col("size") >= min_payload_bytes
+    group = F.when(may_revisit, F.col("sha1")).otherwise(F.col("capture"))
+    headers = materialize(headers.withColumn("group", group).drop("sha1"), "headers")
+    earliest = F.min(F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "date", "url", "capture"))
+    groups = headers.groupBy("group").agg(earliest.alias("original"), F.count("*").alias("n")).where("n > 1")
+    members = materialize(join_lookup(headers.drop("page_id", "date", "url"), groups, ["group"]), "members")
+    numbered = with_row_number(members, ["capture"], _ADDRESS, "copy").withColumn("copy", F.col("copy") - 1)
+    later = numbered.where("copy > 0 OR capture != original.capture")
+    return later.select(*_ADDRESS, "copy", F.when(may_revisit, F.col("original")).alias("original"))
+
+
+def _with_decisions(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[dict]:
+    """Each row with the decision that is filed under its address below ``uri``. Without one, it is a first response."""
+    system, root = connect(uri)
+
+    @lru_cache(maxsize=2)
+    def filed_under(home: str) -> dict[int, dict]:
+        folder = posixpath.join(root, f"home={home}")
+        if system.get_file_info(folder).type == fs.FileType.NotFound:
+            return {}
+        return {decision["row"]: decision for decision in pq.read_table(folder, filesystem=system).to_pylist()}
+
+    if system.get_file_info(root).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"This executor cannot reach {uri}")
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        yield row | filed_under(row["home"]).get(row["row"], {"copy": 0, "original": None})
 
 
 def _record_id(capture: bytes, copy: int) -> str:
@@ -82,7 +127,8 @@ def _with_fresh_headers(row: dict) -> dict:
     original = row["original"]
     return row | {
         "record_type": "revisit" if original else "response",
-        "record_id": _record_id(row["capture"], row["copy"] or 0),
+        "record_id": _record_id(row["capture"], row["copy"]),
+        "payload": None if original else row["payload"],
         "payload_digest": f"sha1:{base64.b32encode(row['sha1']).decode()}",
         "refers_to_record": original and _record_id(original["capture"], 0),
         "refers_to_url": original and original["url"],
@@ -90,10 +136,12 @@ def _with_fresh_headers(row: dict) -> dict:
     }
 
 
-def _write_task(batches: Iterator[pa.RecordBatch], uri: str, archive_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_task(
+    batches: Iterator[pa.RecordBatch], uri: str, decisions_uri: str, archive_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Write hidden drafts, and name them in the result. A lost attempt's drafts are never published."""
     system, root = connect(uri)
-    members = (render_record(_with_fresh_headers(row)) for batch in batches for row in batch.to_pylist())
+    members = (render_record(_with_fresh_headers(row)) for row in _with_decisions(batches, decisions_uri))
     for member in members:
         archive, records = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz", 0
         with system.open_output_stream(posixpath.join(root, f".{archive}"), compression=None) as file:
@@ -120,28 +168,25 @@ def write_deduplicated(
 
     Of captures with equal payloads of at least ``min_payload_bytes``, the one with the smallest page_id is a
     response, and the others revisit it. Null ids come last, and ties go to the earlier date. A repeated
-    row revisits its own first copy. Other columns are ignored, and no captures give no archives.
+    row revisits its own first copy. Other columns are ignored, and no captures give no archives. A payload
+    of any size that Spark can hold is written whole, with a few copies of it in memory. ``captures`` is read twice.
     """
     spark = captures.sparkSession
     prepare_for_python(spark)
     root = Location(spark, folder)
     root.create_folder()
-    rows = captures.select(*CAPTURE_COLUMNS)
+    rows = _addressed(captures.select(*CAPTURE_COLUMNS))
     rows = rows.withColumns({part: F.coalesce(part, F.lit(b"")) for part in ("http_head", "payload")})
     rows = rows.withColumns({"sha1": F.unhex(F.sha1("payload")), "size": F.length("payload")})
     identity = F.to_json(F.struct("page_id", "url", "date", "http_head", "sha1"))
     rows = rows.withColumn("capture", F.unhex(F.sha1(identity)))
 
-    exceptions = _exceptions(rows.drop("payload"), min_payload_bytes)
-    single = rows.join(exceptions.select("capture").distinct(), "capture", "left_anti")
-    repeated = exceptions.where("original IS NULL").select("capture", "copy")
-    records = single.unionByName(exceptions.where("original IS NOT NULL"), allowMissingColumns=True)
-    if not repeated.isEmpty():
-        stored = rows.join(repeated, "capture", "left_semi").dropDuplicates(["capture"]).join(repeated, "capture")
-        records = records.unionByName(stored, allowMissingColumns=True)
+    filed = str(Location(spark, scratch_path(spark, "decisions")))
+    decisions = _decisions(rows.drop("http_head", "payload"), min_payload_bytes)
+    decisions.repartition("home").write.partitionBy("home").parquet(filed)
 
-    write = partial(_write_task, uri=str(root), archive_bytes=archive_bytes)
-    drafts = materialize(records.mapInArrow(write, "archive string, records bigint, size_bytes bigint"), "drafts")
+    write = partial(_write_task, uri=str(root), decisions_uri=filed, archive_bytes=archive_bytes)
+    drafts = materialize(rows.mapInArrow(write, "archive string, records bigint, size_bytes bigint"), "drafts")
     return materialize(drafts.mapInArrow(partial(_publish_task, uri=str(root)), drafts.schema), "archives")
 
 

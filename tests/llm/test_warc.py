@@ -8,11 +8,13 @@ import hashlib
 import re
 import zlib
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
 
 from pixelkin.llm import queries, warc
+from pixelkin.runtime import default_settings
 from tests.llm.corpora import prose, run_sql, with_clashes
 from tests.support import assert_same_rows, frame, stored_rows, write_folder
 
@@ -69,6 +71,35 @@ def test_each_record_is_a_gzip_member_with_true_headers(spark, tmp_path):
     assert records["revisit"]["WARC-Refers-To-Date"] == "2024-03-01T00:00:00Z"
 
 
+def shuffled_columns(plan) -> set[str]:
+    """The names of all columns that pass through a shuffle or a broadcast."""
+    plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    own = set(plan.schema().fieldNames()) if "Exchange" in plan.nodeName() else set()
+    return own.union(*(shuffled_columns(plan.children().apply(n)) for n in range(plan.children().size())))
+
+
+def test_payloads_are_never_shuffled_and_reruns_agree(spark, tmp_path, monkeypatch):
+    pages = [(number, f"http://a.example/{number}", prose(number % 3 and number)) for number in range(300)]
+    frame(spark, pages + pages[:5], SCHEMA).write.parquet(str(tmp_path / "pages"))
+    captures = warc.pages_as_captures(spark.read.parquet(str(tmp_path / "pages")))
+    monkeypatch.setattr(warc, "materialize", stored := Mock(wraps=warc.materialize))
+    monkeypatch.setattr(warc, "_ROWS_PER_HOME", 16)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warc.write_deduplicated(captures, str(tmp_path / "first"))
+        plans = [call.args[0]._jdf.queryExecution().executedPlan() for call in stored.call_args_list]
+    moved = set().union(*map(shuffled_columns, plans), *(call.args[0].columns for call in stored.call_args_list))
+    assert "capture" in moved and not moved & {"payload", "html"}
+
+    # Rows that a generator has multiplied share their place in the file, and must get addresses of their own.
+    once = spark.read.parquet(str(tmp_path / "pages")).distinct()
+    once.write.parquet(str(tmp_path / "once"))
+    again = spark.read.parquet(str(tmp_path / "once")).selectExpr("*", "explode(sequence(0, int(page_id < 5)))")
+    warc.write_deduplicated(warc.pages_as_captures(again), str(tmp_path / "second"))
+    first, second = (warc.read_archives(spark, str(tmp_path / name)) for name in ("first", "second"))
+    assert_same_rows(first, second)
+    assert dict(first.groupBy("record_type").count().collect()) == {"response": 201, "revisit": 104}
+
+
 def foreign_record(kind: str, block: str, headers: str = "") -> bytes:
     return f"WARC/1.0\r\nwarc-type: {kind}\r\n{headers}content-length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
 
