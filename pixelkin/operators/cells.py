@@ -137,20 +137,24 @@ class CoarseQuantiser:
 
     @classmethod
     def fit(cls, known: DataFrame, recall: float = 0.99, steps: int = 3) -> CoarseQuantiser:
-        """Learn cells for a scan of ``hash`` rows, and probes that find that share of even the farthest neighbours.
+        """Learn cells for some ``hash`` rows, and probes that find that share of even the farthest neighbours.
 
         No asker is looked at, so an answer never depends on what else is asked. An empty table gives one cell.
         """
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
         prepare_for_python(known.sparkSession)
-        hashes = known.select(F.unhex("hash").alias("hash")).dropna()
+        hashes = materialize(known.select(F.unhex("hash").alias("hash")).dropna().distinct(), "hashes")
         count, lot = hashes.count(), F.xxhash64("hash")
         if not count:
             return cls(np.zeros((1, HASH_BITS), np.float32), 1)
-        fetched = _signs(hashes.orderBy(lot).limit(_FETCHED_HASHES).toArrow()["hash"])
+
+        def about(size: int) -> DataFrame:
+            return hashes.where(lot % math.ceil(count / size) == 0)
+
+        fetched = _signs(about(4 * _FETCHED_HASHES).orderBy(lot).limit(_FETCHED_HASHES).toArrow()["hash"])
         centroids = _as_centroids(fetched[-min(math.isqrt(count), MAX_CELLS) :])
-        sample = hashes.where(lot % math.ceil(count / (SAMPLE_PER_CELL * len(centroids))) == 0)
+        sample = about(SAMPLE_PER_CELL * len(centroids))
         for _ in range(steps):
             centroids = _recentred(sample, centroids)
         probes = len(centroids) if recall == 1 else _probes_needed(fetched, centroids, chance_distance(count), recall)
