@@ -120,7 +120,7 @@ def core_contenders(
     least_distance: int = 0,
     turn: Sequence[str] = (),
 ) -> DataFrame:
-    """Pairs that include each asker's nearest holder of the same ``crowd`` within the join's radius.
+    """Each asker with its nearest holder of the same ``crowd``, if one lies within the join's radius.
 
     Both sides have the join's ``by`` columns, the words, and their crowd with its centre. The result has the
     ``by`` columns, ``distance``, the asker's ``node`` and words with ``_a``, and the holder's words and ``ties``
@@ -159,4 +159,7 @@ def core_contenders(
     schema = as_pairs(rows, "").schema
     searched = tiles.applyInArrow(lambda tile: _search_tile(tile, join, ties, least_distance, turn), schema)
     distance = F.expr(bits_apart(side_words("a"), side_words("b")))
-    return reduce(DataFrame.union, found, searched).withColumn("distance", distance).where(distance <= join.radius)
+    pairs = reduce(DataFrame.union, found, searched).withColumn("distance", distance).where(distance <= join.radius)
+    ranking, held = ["distance", *(f"{name}_b" for name in ties)], side_words("b")
+    asker, best = [*join.by, "node_a", *side_words("a")], F.struct(*ranking, *map(F.expr, flip_signs(held)), *held)
+    return pairs.groupBy(asker).agg(F.min(best).alias("best")).select(*asker, "best.*")[asker + ranking + held]

@@ -120,10 +120,7 @@ class Crowds:
         join, askers = offered.join, number_nodes(askers)
         self._offered, self._join, self._asker_count = offered, join, askers.count()
         self.elders = join.stored(_elders(offered, F.xxhash64(*WORDS)))
-        crowds, self._centres = self._crowds_of_hot_buckets()
-        crowded = self.post(askers, self.elders).rows.join(crowds, "bucket").join(self._centres, "crowd")
-        homes = crowded.where(IN_CORE).groupBy("node").agg(F.min("crowd").alias("crowd"))
-        self.askers = materialize(askers.join(homes, "node", "left"), "homes")
+        self.askers, self._centres = self._with_crowds(askers)
         self.members = as_words(self.askers).join(self._centres, "crowd")
 
         visits = self.post(self.askers.where("crowd IS NOT NULL"), self.elders).rows
@@ -134,17 +131,26 @@ class Crowds:
         self.holders = around.where("bucket IS NULL").drop("bucket")
         self._fringe = join.stored(around.where("bucket IS NOT NULL")[offered.rows.columns])
 
-    def _crowds_of_hot_buckets(self) -> tuple[DataFrame, DataFrame]:
-        """Each hot bucket's ``crowd``, and each crowd's centre. Larger crowds have smaller numbers.
+    def _with_crowds(self, askers: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The askers with their ``crowd``, and each crowd's centre. Larger crowds have smaller numbers.
 
-        Both have at most ``MAX_HOT_KEYS`` rows, and so come ready to be broadcast.
+        An asker goes by the centre of its hottest bucket, and such centres that lie close together are one
+        crowd. There are at most ``MAX_HOT_KEYS`` of them to broadcast.
         """
-        number = f"pmod(xxhash64({', '.join(CENTRE)}), {1 << 40}) - shiftleft(bigint(_pieces), 40) AS crowd"
-        centres = with_pieces(bucket_centres(self.elders.rows, self._join.by), ["bucket"], self._offered.hot_buckets)
-        centres = materialize(centres.selectExpr("*", "bucket AS node", f"{as_hex(CENTRE)} AS hash", number), "centres")
-        crowds = least_neighbours(centres, centres, "crowd", _SAME_CROWD, self._join.by)
-        crowds = materialize(crowds.selectExpr("node AS bucket", "crowd"), "crowds")
-        return F.broadcast(crowds), F.broadcast(centres.select("crowd", *CENTRE).distinct())
+        by, home = self._join.by, F.xxhash64(*self._join.by, *CENTRE)
+        centres = with_pieces(bucket_centres(self.elders.rows, by), ["bucket"], self._offered.hot_buckets)
+        number = F.pmod(home, F.lit(1 << 40)) - F.shiftleft(F.col("_pieces").cast("bigint"), 40)
+        centres = materialize(centres.withColumns({"home": home, "crowd": number}), "centres")
+        crowded = self.post(askers, self.elders).rows.join(F.broadcast(centres.drop(*by)), "bucket").where(IN_CORE)
+        homes = crowded.groupBy("node").agg(F.min_by("home", "crowd").alias("home"))
+        housed = materialize(askers.join(homes, "node", "left"), "homes")
+
+        in_use = centres.join(housed.select("home").distinct(), "home", "left_semi")
+        in_use = in_use.groupBy(F.col("home").alias("node"), *by, F.expr(as_hex(CENTRE)).alias("hash"))
+        in_use = materialize(in_use.agg(F.min("crowd").alias("crowd")), "used-centres")
+        crowds = least_neighbours(in_use, in_use, "crowd", _SAME_CROWD, by).selectExpr("node AS home", "crowd")
+        placed = housed.join(F.broadcast(materialize(crowds, "crowds")), "home", "left").drop("home")
+        return placed, F.broadcast(centres.select("crowd", *CENTRE).distinct())
 
     def post(self, askers: DataFrame, among: Postings) -> Postings:
         return self._join.post(askers, self._asker_count, among.count // len(self._join.masks))
