@@ -34,7 +34,7 @@ CLASSES = [ORDINARY, UNKNOWN, *FAMILIES]
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\p{L}\p{N}\n]*+\n))"
 
 _SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
-_NEXT_LICENSE = r"\s+(?:or|and|OR|AND)\s+(?=(?:under|the|an?)\s|\p{Lu})|,\s+(?=the\s+\p{Lu})"
+_NEXT_LICENSE = r"(?<!\s)\s++(?:or|and|OR|AND)\s+(?=(?:under|the|an?)\s|\p{Lu})|,\s+(?=the\s+\p{Lu})"
 
 _GRANTING_WORDS = r"under|unter|sous|bajo|subject\s+to|(?:governed|covered)\s+by|licen[sc]ed|uses"
 _GRANT = rf"(?i)\b(?:{_GRANTING_WORDS})\b|licen[sc]e(?:-identifier)?\W?\s?[:=]"

@@ -53,7 +53,7 @@ def test_unseen_statements(spark, classifier):
 
 def test_awkward_rows(spark, classifier):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
-    long = "\n".join([*(prose(seed, 50) for seed in range(2_000)), mit])
+    long = "\n".join([*(prose(seed, 50) for seed in range(2_000)), mit.replace(" ", " " * 200_000, 1)])
     rows = [(1, None), (2, ""), (None, mit), (None, mit), (3, apache), (3, prose(0))]
     rows += [(4, f"{mit}\r\n{apache}"), (5, long)]
     families = [[], [], ["mit"], ["mit"], ["apache"], [], ["apache", "mit"], ["mit"]]
