@@ -39,7 +39,8 @@ def _on_sphere(vectors: np.ndarray, radius: float, is_query: np.ndarray) -> np.n
 
     ``radius`` is the largest norm of any indexed vector (Neyshabur and Srebro, 2015).
     """
-    scaled = vectors / np.where(is_query, np.hypot.reduce(vectors, axis=1, initial=0), radius)[:, None]
+    lengths = np.hypot.reduce(vectors, axis=1, initial=np.finfo(float).tiny)
+    scaled = vectors / np.where(is_query, lengths, radius)[:, None]
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0)) * ~is_query])
 
 

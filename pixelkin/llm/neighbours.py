@@ -43,21 +43,28 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """The vectors as rows of doubles, padded with zeros."""
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)
+    """The vectors as rows of so many doubles, cut short or padded with zeros."""
+    lengths, matrix = pc.list_value_length(vectors).to_numpy(), np.zeros((len(vectors), dimensions))
+    fitting = vectors if lengths.max(initial=0) <= dimensions else pc.list_slice(vectors, 0, dimensions)
+    matrix[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(fitting)
     return matrix
 
 
+def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
+    """Matrices with just the components that both sides have. All others add nothing to an inner product."""
+    dimensions = min(pc.max(pc.list_value_length(side)).as_py() or 1 for side in sides)
+    return [_matrix(side, dimensions) for side in sides]
+
+
 def _best_of_each(matches: pa.Table, k: int) -> pa.Table:
     ordered = matches.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
     queries = ordered["query_id"].to_numpy()
     return ordered.filter(np.arange(len(queries)) - np.searchsorted(queries, queries) < k)
 
 
-def _compare(queries: pa.Table, candidates: pa.Table, k: int, dimensions: int) -> pa.Table:
+def _compare(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best among the candidates, of which there is at least one."""
-    asked, held = _matrix(queries["vector"], dimensions), _matrix(candidates["vector"], dimensions)
+    asked, held = _matrices(queries["vector"], candidates["vector"])
     query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
     rounding = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(held).max()
     pairs, step = [np.empty((0, 2), np.int64)], max(_SCORES_PER_STEP // len(held), 1)
@@ -105,7 +112,8 @@ class CurveSearch:
 
     Creating a search indexes all vectors and queries, and measures ``window``. A row takes no part if its
     id is null, or if its vector is null, zero, or has a null or non-finite component. Shorter vectors are
-    padded with zeros, repeated rows count once, and other columns are ignored.
+    padded with zeros, repeated rows count once, and other columns are ignored. The curves have as many dimensions
+    as nearly all vectors do. A rare longer one is placed by that many components, but scored by all.
     """
 
     def __init__(
@@ -132,7 +140,7 @@ class CurveSearch:
         entries = materialize(entries.withColumn("entry", F.monotonically_increasing_id()), "vectors")
 
         norm = "aggregate(vector, 0D, (norm, x) -> hypot(norm, x))"
-        sizes = entries.selectExpr("count_if(asks = 0)", "max(size(vector))", f"max(IF(asks = 0, {norm}, 0))")
+        sizes = entries.where("asks = 0").selectExpr("count(*)", "int(percentile(size(vector), 0.99))", f"max({norm})")
         self._count, self._dimensions, radius = sizes.first()
         self.window = KeyWindow(k + 1, 1, 1.0)
         if self._count:
@@ -162,13 +170,13 @@ class CurveSearch:
         return materialize(entries.join(ranks, "entry"), "curve-index")
 
     def _calibrate(self, recall: float) -> KeyWindow:
-        k, dimensions, held = self._k, self._dimensions, self._index.where("asks = 0")
+        k, held = self._k, self._index.where("asks = 0")
         probes = self._sample(self._index.where("asks = 1"), CALIBRATION_QUERIES)
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = []
             for batch in batches:
-                best = [_best_of_each(pa.concat_tables([*best, _compare(probes, pa.table(batch), k, dimensions)]), k)]
+                best = [_best_of_each(pa.concat_tables([*best, _compare(probes, pa.table(batch), k)]), k)]
             for table in best:
                 yield from table.to_batches()
 
@@ -185,7 +193,7 @@ class CurveSearch:
         """
         if not self._count:
             return self._spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-        k, dimensions, reach = self._k, self._dimensions, self.window.reach
+        k, reach = self._k, self.window.reach
         placed = self._index.select("id", "entry", "vector", "asks", F.posexplode("ranks").alias("curve", "rank"))
         placed = placed.withColumn("block", F.expr(f"rank div {self.window.block_rows}")).drop("rank")
         last = (self._count - 1) // self.window.block_rows
@@ -197,8 +205,8 @@ class CurveSearch:
         if (crowded := hot_keys(asked, keys, _QUERIES_PER_GROUP)) is not None:
             asked, held = split_hot_keys(asked, held, keys, crowded, "piece")
             keys = [*keys, "piece"]
-        tasks = task_count(self._spark, self._count * self._curve_count * dimensions, _COMPONENTS_PER_TASK)
+        tasks = task_count(self._spark, self._count * self._curve_count * self._dimensions, _COMPONENTS_PER_TASK)
         # Both sides come from one table. Without columns of their own, Spark would prune the second side's.
         asked, held = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (asked, held))
-        matches = asked.cogroup(held).applyInArrow(lambda one, two: _compare(one, two, k, dimensions), _MATCH_SCHEMA)
+        matches = asked.cogroup(held).applyInArrow(lambda one, two: _compare(one, two, k), _MATCH_SCHEMA)
         return _ranked(matches, k).select("query_id", "rank", "vec_id", "score").distinct()

@@ -44,6 +44,17 @@ def test_awkward_rows(spark):
     assert sorted(rows_of(CurveSearch(vectors, vectors, k=8).neighbours())) == sorted(brute_force(usable, usable, 8))
 
 
+def test_one_long_vector_inflates_nothing(spark):
+    # These point nearly the same way, and their lengths differ by six orders of magnitude.
+    rng = np.random.default_rng(0)
+    points = (rng.standard_normal(8) + 1e-5 * rng.standard_normal((300, 8))) * rng.choice([1e-3, 1, 1e3], (300, 1))
+    usable = dict(enumerate(points.tolist()))
+    vectors = frame(spark, (usable | {7: usable[7] + [1e-9] * 200_000}).items(), SCHEMA)
+    search = CurveSearch(vectors, vectors.where("vec_id % 10 = 0"), k=5, curves=3, recall=1)
+    assert search._dimensions == 8
+    assert sorted(rows_of(search.neighbours())) == sorted(brute_force(usable, range(0, 300, 10), 5))
+
+
 def test_empty_tables(spark):
     some, none = frame(spark, [(1, [1.0]), (2, [2.0])], SCHEMA), frame(spark, [], SCHEMA)
     assert CurveSearch(none, some).neighbours().collect() == CurveSearch(some, none).neighbours().collect() == []
