@@ -4,15 +4,17 @@ Every vector gets a key on each of several curves. A range-partitioned sort turn
 ranks, and so cuts each curve into blocks of equal size. A query is compared exactly with the vectors
 in its own and the neighbouring blocks, and the best from all curves are merged.
 
-How wide a window has to be depends on the data, so it is measured: a few queries are answered by
-brute force, and the narrowest window is taken that would have found enough of their neighbours.
+How many curves are needed, and how wide a window, depends on the data, so both are measured: a few queries
+are answered by brute force, and the cheapest choice is taken that would have found enough of their neighbours.
+The curves are searched two at a time, so the disk that shuffled vectors take does not grow with their number.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelkin.llm.frames import releasing_shuffles
 from pixelkin.llm.hilbert import Curves
 from pixelkin.llm.prefix_sums import with_prefix_sums
 from pixelkin.operators.skew import hot_keys, split_hot_keys
-from pixelkin.runtime import materialize, prepare_for_python, task_count
+from pixelkin.runtime import materialize, prepare_for_python, scratch_path, scratch_scope, task_count
 
 # The curves are scaled to so many vectors, and the window is measured on so many queries.
 FITTING_VECTORS = 4_096
 CALIBRATION_QUERIES = 256
 
+# Ranking a vector on a curve and shuffling it to its block takes about as long as so many inner products.
+_COMPARISONS_PER_MOVE = 500
+
+# Bounds the broadcast list of the blocks that queries enter on one curve, at 12 bytes each.
+_MAX_LISTED_VISITS = 250_000
+
+_MIN_CURVES = 4
+_CURVES_PER_PASS = 2
 _MAX_BLOCK_ROWS = 8_192
 _QUERIES_PER_GROUP = 4_096
 _SCORES_PER_STEP = 1 << 21
@@ -88,10 +99,50 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _key_matrix(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A row for each curve and a column for each entry, of which there is at least one."""
+    return pc.list_flatten(keys).to_numpy().reshape(len(keys), -1).T
+
+
+def count_preceding(held: DataFrame, marks: pa.Table) -> np.ndarray:
+    """For each of a few ``marks`` and each curve, how many rows of ``held`` come before it by key and then by id.
+
+    Both have the columns ``id`` and ``keys``. Nothing is sorted: one scan counts the rows between adjacent marks.
+    """
+    mark_keys, mark_ids = _key_matrix(marks["keys"]), marks["id"].to_numpy()
+    known_keys, known_ids = np.sort(mark_keys), np.sort(mark_ids)
+
+    def places(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """One number for a key and an id, which compares with those of the marks as the pair does."""
+        slots = np.array([np.searchsorted(known, own) for known, own in zip(known_keys, keys)])
+        tied = np.take_along_axis(known_keys, np.minimum(slots, len(known_ids) - 1), axis=1) == keys
+        return slots * (len(known_ids) + 1) + tied * np.searchsorted(known_ids, ids, "right")
+
+    marked = places(mark_keys, mark_ids)
+    bounds, shape = np.sort(marked), (len(marked), len(known_ids) + 1)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gaps = np.zeros(shape, np.int64)
+        for batch in filter(len, batches):
+            for curve, placed in enumerate(places(_key_matrix(batch["keys"]), batch["id"].to_numpy())):
+                gaps[curve] += np.bincount(np.searchsorted(bounds[curve], placed, "right"), minlength=shape[1])
+        yield pa.record_batch({"gap": np.flatnonzero(gaps), "rows": gaps[gaps > 0]})
+
+    tallies = held.select("id", "keys").mapInArrow(tally, "gap bigint, rows bigint")
+    totals, gaps = tallies.groupBy("gap").agg(F.sum("rows").alias("rows")).toArrow(), np.zeros(shape, np.int64)
+    gaps.flat[totals["gap"].to_numpy()] = totals["rows"].to_numpy()
+    own_gaps = np.array([np.searchsorted(known, own) for known, own in zip(bounds, marked)])
+    return np.take_along_axis(gaps.cumsum(axis=1), own_gaps, axis=1).T
+
+
 @dataclass(frozen=True)
 class KeyWindow:
-    """A query sees its block of ``block_rows`` ranks and ``reach`` blocks to each side, for a measured ``recall``."""
+    """On so many ``curves``, a query sees its block of ``block_rows`` ranks and ``reach`` blocks to each side.
+
+    ``recall`` is the share of true neighbours that such windows held when they were measured.
+    """
 
+    curves: int
     block_rows: int
     reach: int
     recall: float
@@ -103,17 +154,27 @@ class KeyWindow:
         while True:
             seen = (np.abs(query_ranks // rows - neighbour_ranks // rows) <= reach).any(axis=1)
             if seen.sum() >= recall * len(seen):
-                return cls(rows, reach, seen.mean() if len(seen) else 1.0)
+                return cls(query_ranks.shape[1], rows, reach, seen.mean() if len(seen) else 1.0)
             rows, reach = (math.ceil(1.05 * rows), 1) if rows < _MAX_BLOCK_ROWS else (rows, math.ceil(1.05 * reach))
 
+    def visits(self, queries: int) -> int:
+        """How many blocks so many queries enter on one curve, counting repeats."""
+        return queries * (2 * self.reach + 1)
+
+    def cost(self, vectors: int, queries: int) -> int:
+        """The work of a search, in comparisons. More curves allow narrower windows, but each moves all vectors."""
+        visits = self.visits(queries)
+        return self.curves * (_COMPARISONS_PER_MOVE * (vectors + visits) + visits * self.block_rows)
+
 
 class CurveSearch:
     """The ``k`` vectors with the largest inner product for each query, other than those with the query's own id.
 
-    Creating a search indexes all vectors and queries, and measures ``window``. A row takes no part if its
-    id is null, or if its vector is null, zero, or has a null or non-finite component. Shorter vectors are
-    padded with zeros, repeated rows count once, and other columns are ignored. The curves have as many dimensions
-    as nearly all vectors do. A rare longer one is placed by that many components, but scored by all.
+    Creating a search measures ``window``, which uses at most ``curves`` curves, and indexes all vectors and queries.
+    A row takes no part if its id is null, or if its vector is null, zero, or has a null or non-finite component.
+    Shorter vectors are padded with zeros, repeated rows count once, and other columns are ignored. The curves have
+    as many dimensions as nearly all vectors do. A rare longer one is placed by that many components, but scored by
+    all. Without vectors or without queries there are no neighbours.
     """
 
     def __init__(
@@ -128,32 +189,41 @@ class CurveSearch:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ):
-        if not 0 <= recall <= 1 or k < 1:
-            raise ValueError("The recall must be between 0 and 1, and k at least 1")
-        self._spark, self._k, self._curve_count = vectors.sparkSession, k, curves
+        if not 0 <= recall <= 1 or min(k, curves) < 1:
+            raise ValueError("The recall must be between 0 and 1, and k and the number of curves at least 1")
+        self._spark, self._k = vectors.sparkSession, k
         prepare_for_python(self._spark)
         # Ties go to smaller ids, so of many equal vectors only the first k + 1 can be in any answer.
         copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
         held = _usable(vectors, id_col, vector_col).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
         asked = _usable(queries, id_col, vector_col)
         entries = held.distinct().selectExpr("*", "0L AS asks").union(asked.distinct().selectExpr("*", "1L AS asks"))
-        entries = materialize(entries.withColumn("entry", F.monotonically_increasing_id()), "vectors")
 
-        norm = "aggregate(vector, 0D, (norm, x) -> hypot(norm, x))"
-        sizes = entries.where("asks = 0").selectExpr("count(*)", "int(percentile(size(vector), 0.99))", f"max({norm})")
-        self._count, self._dimensions, radius = sizes.first()
-        self.window = KeyWindow(k + 1, 1, 1.0)
-        if self._count:
-            sample = _matrix(self._sample(entries.where("asks = 0"), FITTING_VECTORS)["vector"], self._dimensions)
-            self._index = self._with_ranks(entries, Curves.fit(sample, radius, curves, seed))
-            self.window = self._calibrate(recall)
+        index_path = scratch_path(self._spark, "curve-index")
+        with scratch_scope(self._spark), releasing_shuffles(self._spark):
+            entries = materialize(entries.withColumn("entry", F.monotonically_increasing_id()), "vectors")
+            self._count, self._query_count, self._dimensions, radius = entries.selectExpr(
+                "count_if(asks = 0)",
+                "count_if(asks = 1)",
+                "int(percentile(size(vector), 0.99) FILTER (WHERE asks = 0))",
+                "max(aggregate(vector, 0D, (norm, x) -> hypot(norm, x))) FILTER (WHERE asks = 0)",
+            ).first()
+            self.window = KeyWindow(0, k + 1, 1, 1.0)
+            if self._count and self._query_count:
+                sample = _matrix(self._sample(entries.where("asks = 0"), FITTING_VECTORS)["vector"], self._dimensions)
+                keyed = self._curve_keys(entries, Curves.fit(sample, radius, curves, seed))
+                self.window = self._calibrate(entries, keyed, curves, recall)
+                index = entries.join(self._ranks(keyed), "entry")
+                index.write.parquet(index_path)
+                self._index = self._spark.read.schema(index.schema).parquet(index_path)
 
     @staticmethod
     def _sample(entries: DataFrame, size: int) -> pa.Table:
         return entries.orderBy(F.xxhash64("id", "vector")).limit(size).toArrow()
 
-    def _with_ranks(self, entries: DataFrame, curves: Curves) -> DataFrame:
-        """Add ``ranks``: on each curve, the number of indexed vectors that come before the entry."""
+    @staticmethod
+    def _curve_keys(entries: DataFrame, curves: Curves) -> DataFrame:
+        """Replace each entry's vector by ``keys``, its position along every curve."""
 
         @F.arrow_udf("array<bigint>")
         def curve_keys(vectors: pa.Array, asks: pa.Array) -> pa.Array:
@@ -162,16 +232,11 @@ class CurveSearch:
             keys = np.concatenate([curves.keys(matrix[rows], is_query[rows]) for rows in steps])
             return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], np.int32), keys.ravel())
 
-        keys = F.posexplode(curve_keys("vector", "asks")).alias("curve", "key")
-        keyed = materialize(entries.select("entry", "id", F.expr("1 - asks AS indexed"), keys), "curve-keys")
-        placed = with_prefix_sums(keyed, ["curve", "key", "id", "indexed"], {"before": "indexed"})
-        rank = F.struct("curve", (F.col("before") - F.col("curve").cast("bigint") * self._count).alias("rank"))
-        ranks = placed.groupBy("entry").agg(F.sort_array(F.collect_list(rank))["rank"].alias("ranks"))
-        return materialize(entries.join(ranks, "entry"), "curve-index")
+        return materialize(entries.withColumn("keys", curve_keys("vector", "asks")).drop("vector"), "curve-keys")
 
-    def _calibrate(self, recall: float) -> KeyWindow:
-        k, held = self._k, self._index.where("asks = 0")
-        probes = self._sample(self._index.where("asks = 1"), CALIBRATION_QUERIES)
+    def _calibrate(self, entries: DataFrame, keyed: DataFrame, curves: int, recall: float) -> KeyWindow:
+        """The cheapest number of curves and width of window that reach ``recall`` on a few queries."""
+        k, probes = self._k, self._sample(entries.where("asks = 1"), CALIBRATION_QUERIES)
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = []
@@ -180,33 +245,58 @@ class CurveSearch:
             for table in best:
                 yield from table.to_batches()
 
-        truth = _ranked(held.drop("ranks").mapInArrow(brute_force, _MATCH_SCHEMA), k)
-        pairs = held.join(F.broadcast(truth), "entry").select("query_id", "ranks").toArrow()
-        query_ranks = probes["ranks"].take(pc.index_in(pairs["query_id"], probes["id"]))
-        ranks = (_matrix(side, self._curve_count) for side in (query_ranks, pairs["ranks"]))
-        return KeyWindow.narrowest(*ranks, k + 1, recall)
-
-    def neighbours(self) -> DataFrame:
-        """``(query_id, rank, vec_id, score)``: ``k`` rows for each query, or as many as there are other vectors.
+        truth = _ranked(entries.where("asks = 0").mapInArrow(brute_force, _MATCH_SCHEMA), k).toArrow()
+        wanted = self._spark.createDataFrame(pa.table({"entry": np.union1d(probes["entry"], truth["entry"])}))
+        marks = keyed.join(F.broadcast(wanted), "entry").toArrow()
+        ranks = count_preceding(keyed.where("asks = 0"), marks)
+        sides = probes["entry"].take(pc.index_in(truth["query_id"], probes["id"])), truth["entry"]
+        asking, found = (ranks[pc.index_in(side, marks["entry"]).to_numpy()] for side in sides)
+        counts = range(min(_MIN_CURVES, curves), curves + 1)
+        windows = (KeyWindow.narrowest(asking[:, :count], found[:, :count], k + 1, recall) for count in counts)
+        return min(windows, key=lambda window: window.cost(self._count, self._query_count))
+
+    def _ranks(self, keyed: DataFrame) -> DataFrame:
+        """``(entry, ranks)``: on each curve in use, the number of indexed vectors that come before the entry."""
+        keys = F.posexplode(F.slice("keys", 1, self.window.curves)).alias("curve", "key")
+        points = keyed.select("entry", "id", F.expr("1 - asks AS indexed"), keys)
+        placed = with_prefix_sums(points, ["curve", "key", "id", "indexed"], {"before": "indexed"})
+        rank = F.struct("curve", (F.col("before") - F.col("curve").cast("bigint") * self._count).alias("rank"))
+        return placed.groupBy("entry").agg(F.sort_array(F.collect_list(rank))["rank"].alias("ranks"))
 
-        ``score`` is the exact inner product in double precision. Ranks start at 1, and ties go to the smaller id.
-        """
-        if not self._count:
-            return self._spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-        k, reach = self._k, self.window.reach
-        placed = self._index.select("id", "entry", "vector", "asks", F.posexplode("ranks").alias("curve", "rank"))
-        placed = placed.withColumn("block", F.expr(f"rank div {self.window.block_rows}")).drop("rank")
-        last = (self._count - 1) // self.window.block_rows
+    def _blocks(self, curves: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        """The queries in every ``(curve, block)`` of their windows, and the vectors in their own."""
+        reach, last = self.window.reach, (self._count - 1) // self.window.block_rows
+        placed = self._index.withColumn("curve", F.explode(F.lit(list(curves))))
+        placed = placed.withColumn("block", F.expr(f"ranks[curve] div {self.window.block_rows}")).drop("ranks")
         window = F.expr(f"explode(sequence(greatest(block - {reach}, 0), least(block + {reach}, {last})))")
-        held, asked = placed.where("asks = 0"), placed.where("asks = 1").withColumn("block", window)
-
+        asked, held = placed.where("asks = 1").withColumn("block", window), placed.where("asks = 0")
+        if self.window.visits(self._query_count) <= min(last, _MAX_LISTED_VISITS):
+            # Too few queries to enter every block. The vectors of the other blocks need not move.
+            held = held.join(F.broadcast(asked.select("curve", "block")), ["curve", "block"], "left_semi")
+        return asked, held
+
+    def _search(self, curves: Sequence[int]) -> DataFrame:
+        """Each query's best matches within its windows on some of the curves, as a stored table."""
+        k, keys, (asked, held) = self._k, ["curve", "block"], self._blocks(curves)
         # Blocks hold equally many vectors, but any number of queries may land in one.
-        keys = ["curve", "block"]
         if (crowded := hot_keys(asked, keys, _QUERIES_PER_GROUP)) is not None:
             asked, held = split_hot_keys(asked, held, keys, crowded, "piece")
             keys = [*keys, "piece"]
-        tasks = task_count(self._spark, self._count * self._curve_count * self._dimensions, _COMPONENTS_PER_TASK)
+        tasks = task_count(self._spark, self._count * len(curves) * self._dimensions, _COMPONENTS_PER_TASK)
         # Both sides come from one table. Without columns of their own, Spark would prune the second side's.
         asked, held = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (asked, held))
         matches = asked.cogroup(held).applyInArrow(lambda one, two: _compare(one, two, k), _MATCH_SCHEMA)
-        return _ranked(matches, k).select("query_id", "rank", "vec_id", "score").distinct()
+        return materialize(_ranked(matches, k).select("query_id", "vec_id", "score").distinct(), "matches")
+
+    def neighbours(self) -> DataFrame:
+        """``(query_id, rank, vec_id, score)``: ``k`` rows for each query, or as many as there are other vectors.
+
+        ``score`` is the exact inner product in double precision. Ranks start at 1, and ties go to the smaller id.
+        """
+        if not self.window.curves:
+            return self._spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+        curves = range(self.window.curves)
+        with releasing_shuffles(self._spark):
+            passes = [self._search(curves[first : first + _CURVES_PER_PASS]) for first in curves[::_CURVES_PER_PASS]]
+        merged = _ranked(reduce(DataFrame.union, passes), self._k)
+        return merged.select("query_id", "rank", "vec_id", "score").distinct()

@@ -3,11 +3,12 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pixelkin.llm import queries
 from pixelkin.llm.hilbert import hilbert_keys
-from pixelkin.llm.neighbours import CurveSearch
+from pixelkin.llm.neighbours import CurveSearch, KeyWindow, count_preceding
 from tests.llm.corpora import with_clashes
 from tests.support import frame, rows_of, stored_rows
 
@@ -36,6 +37,40 @@ def test_the_curve_visits_every_cell_in_steps_of_one(axes, bits):
     assert (np.abs(np.diff(cells[keys.argsort()], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_counted_ranks_equal_those_of_a_sort(spark):
+    rng = np.random.default_rng(0)
+    rows = list(zip(rng.integers(-40, 40, 300).tolist(), (rng.integers(0, 12, (300, 3)) + (1 << 59)).tolist()))
+    marks = [*rows[:8], rows[0], (-99, [0, 0, 0]), (99, [1 << 60, 0, rows[1][1][2]])]
+    held = frame(spark, rows, "id bigint, keys array<bigint>")
+    counted = count_preceding(held, pa.table(list(map(list, zip(*marks))), ["id", "keys"]))
+    for found, (mark, own) in zip(counted.tolist(), marks, strict=True):
+        assert found == [sum((keys[curve], other) < (own[curve], mark) for other, keys in rows) for curve in range(3)]
+
+
+def test_more_curves_pay_only_where_they_save_many_comparisons():
+    def cost(curves: int, block_rows: int, reach: int) -> int:
+        return KeyWindow(curves, block_rows, reach, 0.95).cost(vectors=10**8, queries=10**7)
+
+    assert cost(4, 400, 1) < cost(24, 21, 1)
+    assert cost(4, 8_192, 30) > cost(24, 8_192, 1)
+
+
+def test_blocks_that_no_query_enters_stay_behind(spark):
+    rng = np.random.default_rng(1)
+    points = rng.standard_normal((150, 16)).repeat(20, axis=0) + 0.02 * rng.standard_normal((3_000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = frame(spark, enumerate(points.tolist()), SCHEMA)
+    search = CurveSearch(vectors, vectors.where("vec_id % 1000 = 0"), k=5, recall=1)
+    _, moved = search._blocks(range(search.window.curves))
+    assert moved.count() < len(points) / 2
+    assert sorted(rows_of(search.neighbours())) == brute_force(dict(enumerate(points)), range(0, 3_000, 1_000), 5)
+
+
+def test_a_lone_vector_has_no_neighbour(spark):
+    lone = frame(spark, [(1, [1.0, 2.0])], SCHEMA)
+    assert CurveSearch(lone, lone).neighbours().collect() == []
+
+
 def test_awkward_rows(spark):
     usable = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [2.0, -1.0], 3: [-1.0, 0.0], -4: [2.0, 1.0], 5: [3.0, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
