@@ -80,18 +80,38 @@ class DependencyModel:
     def fit(
         cls, fired: np.ndarray, counts: np.ndarray, known: np.ndarray, prior_rates: tuple[float, float] = (0.001, 0.3)
     ) -> DependencyModel:
-        """``known`` is a pattern's class where people labelled its documents, and NaN elsewhere."""
+        """``known`` is a pattern's class where people labelled its documents, and NaN elsewhere.
+
+        Voters that always fire together may all have seen a yes, or may echo each other on a no, and their votes
+        alone cannot tell which. So the forest is fitted twice: freely, and to the verdicts of independent voters.
+        The second fit, in which agreement speaks for yes, stands unless the first explains the votes clearly better.
+        """
         unknown = np.isnan(known)
-        belief = np.where(unknown, 1 - 0.1 ** fired.sum(axis=1), known)
-        for _ in range(_MAX_STEPS):
-            model = cls._most_likely(fired, np.array([1 - belief, belief]) * counts, np.array(prior_rates))
-            belief, before = np.where(unknown, model.posterior(fired), known), belief
-            if np.abs(belief - before).max(initial=0) < _SETTLED:
-                break
-        return model
+
+        def fitted_to(belief: np.ndarray, dependent: bool) -> DependencyModel:
+            return cls._most_likely(fired, np.array([1 - belief, belief]) * counts, np.array(prior_rates), dependent)
+
+        def settled_belief(dependent: bool) -> np.ndarray:
+            belief = np.where(unknown, 1 - 0.1 ** fired.sum(axis=1), known)
+            for _ in range(_MAX_STEPS):
+                belief, before = np.where(unknown, fitted_to(belief, dependent).posterior(fired), known), belief
+                if np.abs(belief - before).max(initial=0) < _SETTLED:
+                    break
+            return belief
+
+        def log_likelihood(model: DependencyModel) -> float:
+            no, yes = model._log_joint(fired)
+            return counts @ np.where(unknown, np.logaddexp(no, yes), (1 - known) * no + known * yes)
+
+        free, agreed = (fitted_to(settled_belief(dependent), dependent=True) for dependent in (True, False))
+        # The imagined documents alone can shift the likelihood by about one bit for each of their votes.
+        margin = _PRIOR_DOCUMENTS * fired.shape[1] * np.log(2)
+        return free if log_likelihood(free) > log_likelihood(agreed) + margin else agreed
 
     @classmethod
-    def _most_likely(cls, fired: np.ndarray, weights: np.ndarray, prior_rates: np.ndarray) -> DependencyModel:
+    def _most_likely(
+        cls, fired: np.ndarray, weights: np.ndarray, prior_rates: np.ndarray, dependent: bool
+    ) -> DependencyModel:
         sizes = weights.sum(axis=1) + _PRIOR_DOCUMENTS
         states = np.stack([~fired, fired], axis=-1).astype(float)
         prior = np.stack([1 - prior_rates, prior_rates], axis=-1)
@@ -102,16 +122,21 @@ class DependencyModel:
         if_independent = np.einsum("yia,yjb->yijab", single, single)
         information = np.einsum("y,yijab->ij", sizes, joint * np.log(joint / if_independent))
         # An edge adds two parameters, so the Bayesian information criterion asks it to gain log(documents).
-        edges = _strongest_forest(information, np.log(sizes.sum()))
+        edges = _strongest_forest(information, np.log(sizes.sum())) if dependent else []
         return cls(sizes[1] / sizes.sum(), single[..., 1], joint, edges)
 
-    def posterior(self, fired: np.ndarray) -> np.ndarray:
+    def _log_joint(self, fired: np.ndarray) -> np.ndarray:
+        """A row for each class: the log probability of that class together with each pattern."""
         states = fired.astype(np.intp)
         alone = np.log(np.where(fired, self.rates[:, None], 1 - self.rates[:, None]))
         likelihood = alone.sum(axis=-1)
         for i, j in self.edges:
             likelihood += np.log(self.joint[:, i, j, states[:, i], states[:, j]]) - alone[..., i] - alone[..., j]
-        return sigmoid(np.log(self.prevalence / (1 - self.prevalence)) + likelihood[1] - likelihood[0])
+        return likelihood + np.log([[1 - self.prevalence], [self.prevalence]])
+
+    def posterior(self, fired: np.ndarray) -> np.ndarray:
+        no, yes = self._log_joint(fired)
+        return sigmoid(yes - no)
 
     @property
     def accuracies(self) -> np.ndarray:

@@ -36,6 +36,22 @@ def test_a_voter_that_echoes_another_is_not_counted_twice():
     assert model.posterior(only_the_pair)[0] == pytest.approx(truth[(fired == only_the_pair).all(1)].mean(), abs=0.02)
 
 
+@pytest.mark.parametrize("agreeing", [2, 3, 4])
+@pytest.mark.parametrize("counts", [(900, 300), (900, 30), (90_000, 30_000)])
+def test_voters_that_always_agree_speak_for_yes_unless_people_say_otherwise(agreeing, counts):
+    fired = np.arange(12) < np.array([[0], [agreeing]])
+    silent, agreed = DependencyModel.fit(fired, np.array(counts), np.full(2, np.nan)).posterior(fired)
+    assert silent < 0.05 and agreed > 0.95
+    assert DependencyModel.fit(fired, np.array(counts), np.array([np.nan, 0])).posterior(fired).max() < 0.05
+
+
+def test_stray_votes_in_a_clean_corpus_stay_clean():
+    fired = np.random.default_rng(3).random((20_000, 12)) < 0.004
+    patterns, counts = np.unique(fired, axis=0, return_counts=True)
+    model = DependencyModel.fit(patterns, counts, np.full(len(counts), np.nan))
+    assert model.posterior(np.eye(12, dtype=bool)).max() < 0.1
+
+
 def test_soft_labels_give_back_the_weights_that_made_them():
     dense = np.random.default_rng(2).standard_normal((500, 3))
     features = SparseRows(*np.nonzero(dense), dense.ravel(), len(dense))
