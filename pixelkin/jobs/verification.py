@@ -22,10 +22,9 @@ from pixelkin.operators.verification import (
     count_statuses,
     judge_claims,
 )
-from pixelkin.runtime import materialize, task_count
+from pixelkin.runtime import materialize
 from pixelkin.sources.exports import read_any_table
 from pixelkin.sources.folders import list_files, read_files, read_folder, relative_path
-from pixelkin.sources.packing import FILES_PER_TASK
 from pixelkin.sources.stored import StoredTable
 
 SAMPLE_SIZES = (12, 24, 50, 100, 200, 500, 1000)
@@ -173,12 +172,12 @@ def run_sample_checks(
     cores. Raises if any hash does not match.
     """
     expected_hashes, hasher = read_expected_hashes(spark, folder, expected)
-    paths = list_files(spark, folder, pattern).select("img_path")
+    paths = list_files(spark, folder, pattern)
     population, samples, seconds = paths.count(), [], {}
     for size in dict.fromkeys(sample_sizes):
         started = time.perf_counter()
         drawn = sample_exact(paths, size, f"{seed}/{size}", population=population)
-        files = read_files(drawn, folder, tasks or task_count(spark, size, FILES_PER_TASK))
+        files = read_files(drawn, folder, tasks)
         hashed = hash_files(files, hasher).selectExpr(f"{size} AS sample_size", "draw_no", "img_path", "hash")
         samples.append(materialize(hashed, "sample"))
         seconds[size] = time.perf_counter() - started

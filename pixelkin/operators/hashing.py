@@ -218,7 +218,7 @@ def describe_named_files(
     Only the named files are opened, each once however often it is named, and the folder is never listed.
     """
     keyed = names.withColumn("_path", relative_path(names.sparkSession, column, folder, absolute))
-    wanted = materialize(keyed.selectExpr("_path AS img_path").dropna().distinct(), "names")
+    wanted = keyed.selectExpr("_path AS img_path").dropna().distinct()
     found = read_files(wanted, folder).where("content IS NOT NULL")
     described = materialize(describe(found).withColumnRenamed("img_path", "_path"), "described")
     return join_lookup(keyed, described, ["_path"], "left").drop("_path").fillna({"status": "missing"})

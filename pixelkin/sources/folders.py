@@ -14,9 +14,9 @@ import os
 import posixpath
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext, suppress
+from contextlib import contextmanager, nullcontext, suppress
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain, islice
@@ -27,13 +27,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from pixelkin.filesystem import Location
-from pixelkin.runtime import compile_java, materialize, once_per_application, ship_package, task_count, use_all_cores
-from pixelkin.sources.packing import FILES_PER_TASK, pack_by_bytes
+from pixelkin.runtime import compile_java, materialize, once_per_application, ship_package, use_all_cores
+from pixelkin.sources.packing import pack_by_bytes
 
 # A mounted folder with more matching names than this is listed by several tasks.
 NAMES_PER_TASK = 10_000
@@ -233,11 +233,51 @@ def list_files(
     entries, parts = lister.open_folders(start, descend=False), []
     for _ in range(spread_levels - 1 if subfolders else 0):
         entries = lister.open_folders(entries.repartitionById(tasks, task), descend=False)
-    while not parts or entries.count():
-        listed = materialize(lister.open_folders(entries.repartitionById(tasks, task), descend=True), "listing")
+    while True:
+        opened, left = lister.open_folders(entries.repartitionById(tasks, task), descend=True), Observation()
+        listed = materialize(opened.observe(left, F.expr("count_if(size_bytes IS NULL) AS folders")), "listing")
         parts.append(listed.where("size_bytes IS NOT NULL").drop("share"))
+        if not left.get["folders"]:
+            return reduce(DataFrame.union, parts)
         entries = listed.where("size_bytes IS NULL")
-    return reduce(DataFrame.union, parts)
+
+
+@contextmanager
+def _requests(system: fs.FileSystem) -> Iterator[Callable]:
+    """A ``map`` for requests. Overlapping them hides the latency of remote stores, but only slows a local disk."""
+    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+        yield map if isinstance(system, fs.LocalFileSystem) else pool.map
+
+
+def _file_size(system: fs.FileSystem, root: str, img_path: str | None) -> int | None:
+    if not _stays_inside(img_path):
+        return None
+    try:
+        return system.get_file_info(posixpath.join(root, img_path)).size
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            return None
+        raise
+
+
+def _look_up_sizes(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    system, root = connect(uri)
+    with _requests(system) as ask_all:
+        for batch in batches:
+            sizes = list(ask_all(partial(_file_size, system, root), batch["img_path"].to_pylist()))
+            yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+
+def with_sizes(paths: DataFrame, folder: str) -> DataFrame:
+    """Add ``size_bytes`` unless it is there: null if ``folder`` has no file ``img_path``. Nothing is listed or read."""
+    if "size_bytes" in paths.columns:
+        return paths
+    spark = paths.sparkSession
+    ship_package(spark)
+    # Names are so short that Spark would leave millions of requests to one task.
+    spread = paths.repartition(spark.sparkContext.defaultParallelism, "img_path")
+    schema = StructType(list(paths.schema)).add("size_bytes", LongType())
+    return spread.mapInArrow(partial(_look_up_sizes, uri=str(Location(spark, folder))), schema)
 
 
 def _read_file(system: fs.FileSystem, root: str, img_path: str | None) -> bytes | None:
@@ -257,9 +297,7 @@ def _read_file(system: fs.FileSystem, root: str, img_path: str | None) -> bytes
 def _read_contents(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     system, root = connect(uri)
     read = partial(_read_file, system, root)
-    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
-        # Overlapping requests hides the latency of remote stores, but only slows a local disk.
-        read_all = map if isinstance(system, fs.LocalFileSystem) else pool.map
+    with _requests(system) as read_all:
         for batch in batches:
             paths, contents, sent, held = batch["img_path"].to_pylist(), [], 0, 0
             for start in range(0, len(paths), _PARALLEL_READS):
@@ -275,15 +313,15 @@ def read_files(paths: DataFrame, folder: str, partitions: int | None = None) ->
     """Add ``content``, the bytes of each row's ``img_path``; null if ``folder`` has no such file.
 
     Names that would lead out of the folder count as missing. Only paths are shuffled, never bytes.
-    Rows that have ``size_bytes`` are packed into tasks by it, and others by their number. ``paths`` may be
-    read twice, and so should be a scan.
+    Files are packed into tasks by ``size_bytes``, which is looked up if the rows lack it. Rows that have it
+    are read more than once, and so should be a scan.
     """
     spark = paths.sparkSession
     ship_package(spark)
     if "size_bytes" in paths.columns:
         spread = pack_by_bytes(paths, partitions)
     else:
-        spread = paths.repartition(partitions or task_count(spark, paths.count(), FILES_PER_TASK), "img_path")
+        spread = pack_by_bytes(materialize(with_sizes(paths, folder), "sizes"), partitions).drop("size_bytes")
     schema = StructType(list(paths.schema)).add("content", BinaryType())
     return spread.mapInArrow(partial(_read_contents, uri=str(Location(spark, folder))), schema)
 

@@ -57,7 +57,12 @@ def pack_by_bytes(files: DataFrame, tasks: int | None = None) -> DataFrame:
         lot_lengths = np.append(share * lots.counts[:_LOTS], (lots.sizes + overhead * lots.counts)[_LOTS:])
 
     *starts, line = accumulate(lot_lengths.tolist(), initial=0)
-    so_far = Window.partitionBy(lot).orderBy("img_path").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    middle = F.get(F.expr(constant(starts, "array<bigint>")), lot) + F.sum(length).over(so_far) - length / 2
-    placed = files.withColumn("_task", (middle / share).cast("int"))
-    return placed.repartitionById(max(1, math.ceil(line / share)), "_task").drop("_task")
+    if 2 * lot_lengths.max() <= share:
+        # Lots as short as the files allowed on the line can stay whole, which spares a shuffle.
+        lot_tasks = (np.array(starts[:_LOTS]) + lot_lengths[:_LOTS] // 2) // share
+        task = F.get(F.expr(constant(lot_tasks.tolist(), "array<int>")), lot)
+    else:
+        so_far = Window.partitionBy(lot).orderBy("img_path").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        middle = F.get(F.expr(constant(starts, "array<bigint>")), lot) + F.sum(length).over(so_far) - length / 2
+        task = (middle / share).cast("int")
+    return files.withColumn("_task", task).repartitionById(max(1, math.ceil(line / share)), "_task").drop("_task")

@@ -13,7 +13,7 @@ from pixelkin.functions.hashing import FAST_FILE, STANDARD, Hasher
 from pixelkin.operators.hashing import hash_files
 from pixelkin.operators.versions import changed_versions, keep_latest
 from pixelkin.runtime import materialize
-from pixelkin.sources.folders import list_files, name_matches, read_files
+from pixelkin.sources.folders import list_files, name_matches, read_files, with_sizes
 from pixelkin.sources.stored import StoredTable
 from pixelkin.streaming.runner import add_once, start_stream
 
@@ -72,7 +72,8 @@ class NewFileHasher:
     def _hash_unseen(self, paths: DataFrame, folder: str, might_match: str) -> DataFrame:
         if self.table.exists():
             paths = paths.join(self.read().where(might_match), "img_path", "left_anti")
-        files = read_files(materialize(paths, "new-files"), folder).withColumn("found", F.isnotnull("content"))
+        unseen = materialize(with_sizes(paths, folder), "new-files")
+        files = read_files(unseen, folder).withColumn("found", F.isnotnull("content"))
         return hash_files(files, self._hasher).select("img_path", "status", "hash", "found")
 
 

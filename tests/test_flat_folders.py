@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pixelkin.functions.hashing import STANDARD
 from pixelkin.jobs import flat_folders
 from pixelkin.jobs.flat_folders import FlatFolder, hash_flat_folder
+from pixelkin.operators.hashing import describe_named_files
 from pixelkin.operators.partitioning import with_byte_ranges
-from pixelkin.sources.folders import Entry, Lister, list_files, read_files, read_folder
+from pixelkin.sources.folders import Entry, Lister, list_files, read_files, read_folder, with_sizes
 from pixelkin.sources.inventories import matching_files, read_inventory
 from pixelkin.sources.packing import BYTES_PER_TASK, pack_by_bytes
 from tests import brute_force as slow
@@ -92,6 +93,37 @@ def test_no_task_reads_twice_the_median_bytes(spark, tmp_path):
     assert_same_rows(read_folder(spark, folder), files.items())
 
 
+def test_a_table_of_bare_names_is_packed_by_bytes_too(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    files = {f"{number}": bytes(1_000) for number in range(200 * tasks)} | {"huge": bytes(330_000)}
+    names = frame(spark, [(name,) for name in (*files, "huge", "absent", None)], "img_names string")
+
+    def describe(found):
+        assert found.columns == ["img_path", "content"]
+        return found.selectExpr("img_path", "'ok' AS status", "length(content) AS size", "spark_partition_id() AS task")
+
+    described = describe_named_files(names, write_folder(tmp_path, files), describe)
+    loads = [load for _, load in described.where("status = 'ok'").distinct().groupBy("task").sum("size").collect()]
+    assert sum(loads) == sum(map(len, files.values())) and max(loads) <= 2 * median(loads)
+    assert_same_rows(described.where("status = 'missing'").select("img_names"), [("absent",), (None,)])
+
+
+def test_only_files_inside_the_folder_have_a_size(spark, tmp_path):
+    write_folder(tmp_path, {"outside": b"12", "inner/empty": b"", "inner/a b/é": b"123"})
+    lacking = [None, "", "a b", "absent", "empty/below", "../outside", "nul\0", "long" * 2_000]
+    wanted = [("empty", 0), ("a b/é", 3), *((name, None) for name in lacking)]
+    paths = frame(spark, [row[:1] for row in wanted], "img_path string")
+    assert_same_rows(with_sizes(paths, str(tmp_path / "inner")), wanted)
+
+
+def test_many_small_files_are_packed_in_one_shuffle(spark):
+    sizes = spark.range(20_000).selectExpr("string(id) AS img_path", "id * id % 9973 AS size_bytes")
+    packed = pack_by_bytes(sizes, tasks=10)
+    assert "Window" not in physical_plan(packed)
+    loads = [load for _, load in packed.groupBy(F.spark_partition_id()).sum("size_bytes").collect()]
+    assert len(loads) == 10 and max(loads) < 1.1 * min(loads)
+
+
 @pytest.mark.parametrize("sizes", [[], [0] * 400, [None, -1, 5, 5], [2**32] * 3 + [2**20] * 9_000])
 def test_packing_keeps_every_row_and_bounds_each_task(spark, sizes):
     rows = [(f"{number // 2}", size) for number, size in enumerate(sizes)]
