@@ -23,6 +23,19 @@ PLANE_TYPE = "struct<height:int,width:int,luma:array<double>>"
 IMAGE_MODES = {1: 0, 3: 16, 4: 24}
 
 
+def in_tables(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive batches, gathered until they have ``size`` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def _fields(structs: pa.StructArray, *names: str) -> list[pa.Array]:
     fields = {field.name.lower(): values for field, values in zip(structs.type, structs.flatten())}
     return [fields[name] for name in names]

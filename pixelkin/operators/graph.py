@@ -13,24 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelkin.functions.batches import in_tables
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize, ship_package
 
 EDGES_PER_TASK = 2_000_000
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= size:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
-
-
 def _smallest_members(edges: pa.Table) -> pa.RecordBatch:
     """Each node of the edges with the smallest node that they connect it to."""
     nodes, ends = np.unique([edges[name].to_numpy() for name in ("node_a", "node_b")], return_inverse=True)
@@ -48,7 +37,7 @@ def _as_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Replace each task's share of the edges by stars with the same connections, one row per node."""
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_smallest_members, _chunks(batches, edges_per_task))
+        return map(_smallest_members, in_tables(batches, edges_per_task))
 
     return edges.select("node_a", "node_b").mapInArrow(shrink, "node bigint, root bigint")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,13 +74,19 @@ def _close_questions(askers: DataFrame, records: DataFrame, radius: int, hours:
 
     sizes = askers.count(), spans.count()
     join = MaskJoin(choose_masks(radius, *sizes), radius, ["profile", "period", "is_new"], **limits)
-    offered = join.post(spans, *reversed(sizes))
     in_time = f"first_b < sighting_a AND last_b.hashed_at >= sighting_a.hashed_at - INTERVAL {hours} HOURS"
-    if offered.hot_buckets is None:
-        return _questions(join.pairs(join.post(askers, *sizes), offered).where(in_time))
-    crowds = Crowds(askers, offered)
-    outside = _questions(crowds.other_pairs(crowds.askers).where(in_time))
-    return outside.union(_questions_in_cores(crowds, records, join, hours))
+
+    def from_pairs(pairs: DataFrame) -> DataFrame:
+        return _questions(pairs.where(in_time))
+
+    def by_posting(askers: DataFrame, spans: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        offered = join.post(spans, *reversed(sizes))
+        if offered.hot_buckets is None:
+            return from_pairs(join.pairs(join.post(askers, *sizes), offered))
+        crowds = Crowds(askers, offered)
+        return from_pairs(crowds.other_pairs(crowds.askers)).union(_questions_in_cores(crowds, records, join, hours))
+
+    return join.search(askers, spans, sizes, from_pairs, by_posting)
 
 
 def _questions(spans: DataFrame) -> DataFrame:
@@ -124,7 +132,8 @@ def earlier_copies(
     records = records.select(*PICTURE, *TIME_ORDER, "is_new", F.lit(0).alias("distance"))
     exact = materialize(look_back(records, "true"), "repeats")
     questions = _close_questions(exact.where("earlier IS NULL"), exact, radius, hours, **limits)
-    near = look_back(materialize(records.unionByName(questions), "timeline"), "distance = 0").where("distance > 0")
+    timeline = exact.drop("earlier").unionByName(materialize(questions, "questions"))
+    near = look_back(timeline, "distance = 0").where("distance > 0")
     found = exact.unionByName(near).where("earlier IS NOT NULL AND (is_new OR earlier.is_new)")
     return found.selectExpr(
         "record_id", "earlier.record_id AS earlier_record_id", "distance", "earlier.hashed_at AS earlier_hashed_at"

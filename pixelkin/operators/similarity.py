@@ -3,6 +3,7 @@
 Each hash is *posted* once per mask (see :mod:`pixelkin.operators.masks`) to a bucket named by its
 masked bits. Postings that share a bucket are compared in the join condition. A close pair shares
 many buckets, and only the one of its first shared mask reports it, so no ``distinct`` is needed.
+Of large tables only the crowds are posted, and all else is joined by :mod:`pixelkin.operators.bulk`.
 
 Inputs have a ``hash`` column in the stored form. Collapse equal hashes first, and pass scans rather
 than long computations, since the inputs are counted and sampled. Results have the ``by`` columns,
@@ -20,15 +21,17 @@ from pyspark.sql import functions as F
 
 from pixelkin.functions.columns import constant
 from pixelkin.functions.encoding import WORD_COUNT, hash_words
+from pixelkin.operators.bulk import ROWS_PER_CELL, WORDS, bulk_pairs
 from pixelkin.operators.masks import choose_masks
-from pixelkin.operators.skew import hot_keys_in_sample, split_hot_keys
-from pixelkin.runtime import task_count, use_all_cores
-
-WORDS = [f"w{index}" for index in range(WORD_COUNT)]
+from pixelkin.operators.skew import hot_keys_in_sample, split_hot_keys, with_pieces
+from pixelkin.runtime import materialize, task_count, use_all_cores
 
 # A side with at most this many postings, of around 100 bytes each, is broadcast instead of shuffled.
 MAX_BROADCAST_POSTINGS = 200_000
 
+# Sides with more postings than this between them are joined in bulk. Fewer would not repay starting Python.
+MAX_SHUFFLED_POSTINGS = 2_000_000
+
 # The 64-bit words of a bitmap are far smaller than postings, so this many times more of them can be broadcast.
 _BITMAP_WORDS_PER_POSTING = 20
 
@@ -123,6 +126,48 @@ class MaskJoin:
     by: Sequence[str] = ()
     tile_side: int = TILE_SIDE
     max_broadcast: int = MAX_BROADCAST_POSTINGS
+    max_shuffled: int = MAX_SHUFFLED_POSTINGS
+    rows_per_cell: int = ROWS_PER_CELL
+
+    def search(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        sizes: Sequence[int],
+        from_pairs: Callable[[DataFrame], DataFrame],
+        by_posting: Callable[[DataFrame, DataFrame, Sequence[int]], DataFrame],
+        ordered: bool = False,
+        miss_rate: float = 0.0,
+    ) -> DataFrame:
+        """The findings of a search over two tables of these ``sizes``, or over one that is passed as both.
+
+        ``by_posting(left, right, sizes)`` searches tables of which few postings would be shuffled. Of larger ones it
+        gets only the hashes that lie in a hot bucket of ``right``. All other pairs are found in bulk, missing at most
+        ``miss_rate``, and go to ``from_pairs`` as :meth:`pairs` would give them. Both must return the same columns.
+        """
+        if min(sizes) * len(self.masks) <= self.max_broadcast or sum(sizes) * len(self.masks) <= self.max_shuffled:
+            return by_posting(left, right, sizes)
+        tables, hot = [left] if left is right else [left, right], self.post(right, sizes[1]).hot_buckets
+        sides = [self._with_crowded(table, hot) for table in tables]
+        pairs = bulk_pairs(sides, sum(sizes[: len(sides)]), self.radius, self.by, miss_rate, self.rows_per_cell)
+        if left is right:
+            shared = {"distance": "0"} | {name: name for name in self.by}
+            with_itself = sides[0].selectExpr(*(f"{shared.get(name, name[:-2])} AS {name}" for name in pairs.columns))
+            pairs = both_ways(pairs) if ordered else both_ways(pairs).union(with_itself)
+        found = from_pairs(pairs.where(_a_before_b()) if ordered else pairs)
+        if hot is None:
+            return found
+        crowds = [side.where("_crowded").withColumn("hash", F.expr(as_hex(WORDS))) for side in sides]
+        crowds = [materialize(crowd.select(table.columns), "crowded") for crowd, table in zip(crowds, tables)]
+        return found.union(by_posting(crowds[0], crowds[-1], (crowds[0].count(), crowds[-1].count())))
+
+    def _with_crowded(self, hashes: DataFrame, hot: DataFrame | None) -> DataFrame:
+        """The rows as words, with whether they are ``_crowded`` in one of the ``hot`` buckets."""
+        if hot is None:
+            return as_words(hashes).withColumn("_crowded", F.lit(False))
+        crowded = with_pieces(self.buckets(hashes), ["bucket"], hot).where("_pieces IS NOT NULL")
+        marks = crowded.selectExpr(*WORDS, "true AS _crowded").distinct().hint("merge")
+        return materialize(as_words(hashes).join(marks, WORDS, "left").fillna({"_crowded": False}), "marked")
 
     def post(self, hashes: DataFrame, rows: int, partners: int | None = None) -> Postings:
         """A row for each of that many hashes and each mask, with a ``bucket`` and the words in place of ``hash``.

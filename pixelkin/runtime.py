@@ -114,10 +114,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     The result has no lineage, survives the loss of any executor, is counted from Parquet footers
-    and shows the optimizer its true size.
+    and shows the optimizer its true size. Zstandard halves hex digits, which Spark's default codec leaves as they are.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
