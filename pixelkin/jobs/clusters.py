@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelkin.jobs.catalogs import DEFAULT_BATCHES, pending_batches
+from pixelkin.operators.batching import near_keys_of
 from pixelkin.operators.crowds import least_neighbours
 from pixelkin.operators.duplicates import COPY_RADIUS, with_cluster_names
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, TIME_ORDER, sound_deliveries
@@ -40,8 +41,9 @@ class LiveClusters:
 
     def __init__(self, spark: SparkSession, output: str, radius: int = COPY_RADIUS):
         self._spark, self._radius = spark, radius
-        self.paths = StoredTable(spark, f"{output}/paths", merge=_latest_of_path)
-        self.table = StoredTable(spark, f"{output}/clusters", merge=_latest_of_hash, settings={"radius": radius})
+        stored = partial(StoredTable, spark, options={"compression": "zstd"})
+        self.paths = stored(f"{output}/paths", merge=_latest_of_path)
+        self.table = stored(f"{output}/clusters", merge=_latest_of_hash, settings={"radius": radius})
         self.table.check_settings()
 
     def read(self) -> DataFrame:
@@ -53,8 +55,8 @@ class LiveClusters:
         self._finish_step()
         step = self.paths.progress.get("step", 0) + 1
         with scratch_scope(self._spark):
-            moves = materialize(self._moves(batch).withColumn("step", F.lit(step)), "moves")
-            if progress or moves.count() or not self.paths.exists():
+            moves = self._moves(batch).withColumn("step", F.lit(step))
+            if progress or not self.paths.exists() or (moves := materialize(moves, "moves")).count():
                 self.paths.add(moves, {**(progress or {}), "step": step})
         self._finish_step()
         return self
@@ -72,7 +74,8 @@ class LiveClusters:
         if not self.paths.exists():
             return offered.withColumn("left_hash", F.lit(None).cast("string"))
         offered = materialize(offered, "offered")
-        held = _latest_of_path(self.paths.read(merged=False).join(offered, _PATH, "left_semi"))
+        versions = near_keys_of(self.paths.read(merged=False), offered, _PATH)
+        held = _latest_of_path(versions.join(offered, _PATH, "left_semi"))
         both = offered.join(held.select(*_PATH, F.struct(*TIME_ORDER, "hash").alias("held")), _PATH, "left")
         newer = both.where(F.isnull("held") | (F.struct(*TIME_ORDER, "hash") > F.col("held")))
         return newer.select(*offered.columns, F.col("held.hash").alias("left_hash"))
@@ -110,8 +113,8 @@ class LiveClusters:
 
     def _stored(self, hashes: DataFrame) -> DataFrame:
         """The current rows of the live ones among ``hashes``. The rest of the table is never merged."""
-        versions = self.table.read(merged=False).join(hashes, PICTURE_KEY, "left_semi")
-        return _latest_of_hash(versions).where("paths > 0")
+        versions = near_keys_of(self.table.read(merged=False), hashes, PICTURE_KEY)
+        return _latest_of_hash(versions.join(hashes, PICTURE_KEY, "left_semi")).where("paths > 0")
 
     def _touched_clusters(self, born: DataFrame, retired: DataFrame) -> DataFrame:
         """The clusters that lose a hash, or have one in reach of a new hash."""
@@ -119,9 +122,12 @@ class LiveClusters:
         known = self._versions().select(*PICTURE, F.xxhash64(*PICTURE).alias("node"))
         newcomers = born.select(*PICTURE, F.xxhash64("hash").alias("newcomer"))
         reached = least_neighbours(known, newcomers, "newcomer", self._radius, ["profile"])
-        neighbours = self._stored(materialize(known.join(reached, "node", "left_semi"), "neighbours"))
+        reached = materialize(reached.select("node"), "reached")
+        neighbours = near_keys_of(known, reached, ["node"]).join(reached, "node", "left_semi")
+        neighbours = self._stored(materialize(neighbours.drop("node"), "neighbours"))
         return materialize(neighbours.select(*_CLUSTER).union(retired.select(*_CLUSTER)).distinct(), "touched")
 
     def _members(self, clusters: DataFrame) -> DataFrame:
-        sometime = materialize(join_lookup(self._versions(), clusters, _CLUSTER), "sometime-members")
+        versions = near_keys_of(self._versions(), clusters, _CLUSTER)
+        sometime = materialize(join_lookup(versions, clusters, _CLUSTER, sampled=self._versions()), "sometime-members")
         return sometime.join(self._stored(sometime), [*PICTURE_KEY, "step"], "left_semi")

@@ -13,6 +13,13 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _HOUR = 3_600_000_000
 _MAX_DAYS_IN_FILTER = 200
 
+# Spark broadcasts a table of up to so many keys by itself, and then shuffles nothing.
+MAX_UNFILTERED_KEYS = 10_000
+
+# A Bloom filter has a 64-bit word for so many keys, which lets about 4% of all other keys through.
+_KEYS_PER_WORD = 8
+_MAX_FILTER_WORDS = 2_000_000
+
 
 def _is_time(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, TimestampNTZType)
@@ -87,3 +94,20 @@ def on_days_of(stored: DataFrame, batch: DataFrame, column: str, margin_days: in
         for (day,) in days
     ]
     return stored.where(" OR ".join(spans) or "false")
+
+
+def near_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Narrow ``stored`` to little more than the rows whose ``keys`` are in the scan ``batch``, ahead of a join with it.
+
+    The keys are broadcast as a Bloom filter of bounded size, so that the join shuffles in step with the batch and
+    not with the table. A batch that overfills the filter only lets more rows through.
+    """
+    count = batch.count()
+    if count <= MAX_UNFILTERED_KEYS:
+        return stored
+    digest, words = f"xxhash64({', '.join(keys)})", min(math.ceil(count / _KEYS_PER_WORD), _MAX_FILTER_WORDS)
+    word_no = F.expr(f"shiftrightunsigned({digest}, 18) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12)))
+    bloom = batch.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+    passes = (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.col("_word")) == bits)
+    return stored.join(F.broadcast(bloom), passes, "left_semi")

@@ -12,7 +12,8 @@ Inputs are as for :mod:`pixelkin.operators.similarity`, and numbered by :func:`n
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +57,12 @@ def linking_edges(nodes: DataFrame, radius: int, by: Sequence[str] = (), **limit
     """``(node_a, node_b)`` edges that connect exactly what all pairs within ``radius`` bits would."""
     nodes, rows = nodes.select(*by, "hash", "node"), nodes.count()
     join = MaskJoin(choose_masks(radius, rows, rows), radius, by, **limits)
-    postings = join.post(nodes, rows)
+    as_edges, by_posting = methodcaller("select", "node_a", "node_b"), partial(_posted_edges, join)
+    return join.search(nodes, nodes, (rows, rows), as_edges, by_posting, ordered=True)
+
+
+def _posted_edges(join: MaskJoin, nodes: DataFrame, _: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    postings = join.post(nodes, *sizes)
     if postings.hot_buckets is None:
         return join.pairs(postings, postings, ordered=True).select("node_a", "node_b")
 
@@ -65,7 +71,7 @@ def linking_edges(nodes: DataFrame, radius: int, by: Sequence[str] = (), **limit
     merged = materialize(merged, "merged")
     # Two hashes that are both in a bucket's main component have nothing to learn from each other.
     main = elders.join(merged.select("node", "component"), "node").groupBy("bucket").agg(F.mode("component", True))
-    postings = join.post(merged.drop("node"), rows)
+    postings = join.post(merged.drop("node"), *sizes)
     outsiders = _unsettled(postings, materialize(main.toDF("bucket", "main"), "main"), "component = main")
     bridges = join.pairs(outsiders, postings).selectExpr("component_a AS node_a", "component_b AS node_b")
     return bridges.union(merged.select("node", "component")).where("node_a != node_b")
@@ -84,28 +90,31 @@ def least_neighbours(
 
     ``distance`` is that of a row with this value.
     """
-    left_rows, right_rows = left.count(), right.count()
-    join = MaskJoin(choose_masks(radius, left_rows, right_rows), radius, by, **limits)
-    askers = left.select(*by, "hash", "node")
-    asking = join.post(askers, left_rows, right_rows)
-    offered = join.post(right.select(*by, "hash", value), right_rows, left_rows)
-
-    def best(*pair_tables: DataFrame) -> DataFrame:
-        offers = [pairs.selectExpr("node_a AS node", f"{value}_b AS {value}", "distance") for pairs in pair_tables]
-        least = reduce(DataFrame.union, offers).groupBy("node").agg(F.min(F.struct(value, "distance")).alias("best"))
-        return least.select("node", "best.*")
-
-    if offered.hot_buckets is None:
-        return best(join.pairs(asking, offered))
-
-    elders = _elders(offered, value)
-    so_far = materialize(best(join.pairs(asking, join.stored(elders), repeats=True)), "so-far")
-    # No other posting of a bucket has a smaller value than its last elder.
-    floors = elders.groupBy("bucket").agg(F.max(value).alias("floor"))
-    askers = materialize(askers.join(so_far.drop("distance"), "node", "left"), "askers")
-    asking = join.post(askers, left_rows, right_rows)
-    rest = join.pairs(_unsettled(asking, floors, f"{value} <= floor"), offered)
-    return best(rest, so_far.toDF("node_a", f"{value}_b", "distance"))
+    sizes = left.count(), right.count()
+    join = MaskJoin(choose_masks(radius, *sizes), radius, by, **limits)
+
+    def offers(pairs: DataFrame) -> DataFrame:
+        return pairs.selectExpr("node_a AS node", f"{value}_b AS {value}", "distance")
+
+    def best(offered: DataFrame) -> DataFrame:
+        return offered.groupBy("node").agg(F.min(F.struct(value, "distance")).alias("best")).select("node", "best.*")
+
+    def by_posting(left: DataFrame, right: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        askers = left.select(*by, "hash", "node")
+        asking, offered = join.post(askers, *sizes), join.post(right.select(*by, "hash", value), *reversed(sizes))
+        if offered.hot_buckets is None:
+            return offers(join.pairs(asking, offered))
+
+        elders = _elders(offered, value)
+        so_far = materialize(best(offers(join.pairs(asking, join.stored(elders), repeats=True))), "so-far")
+        # No other posting of a bucket has a smaller value than its last elder.
+        floors = elders.groupBy("bucket").agg(F.max(value).alias("floor"))
+        askers = materialize(askers.join(so_far.drop("distance"), "node", "left"), "askers")
+        rest = join.pairs(_unsettled(join.post(askers, *sizes), floors, f"{value} <= floor"), offered)
+        return offers(rest).union(so_far)
+
+    sides = left.select(*by, "hash", "node"), right.select(*by, "hash", value)
+    return best(join.search(*sides, sizes, offers, by_posting))
 
 
 class Crowds:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pixelkin.functions.hashing import STANDARD, Hasher, reoriented_hashes
 from pixelkin.functions.images import is_valid_image
+from pixelkin.operators.batching import near_keys_of
 from pixelkin.operators.crowds import least_neighbours, linking_edges, number_nodes, with_components
 from pixelkin.operators.hashing import hash_images
 from pixelkin.operators.records import PICTURE, PICTURE_KEY, earliest, hash_counts, sound_deliveries, sound_records
@@ -103,8 +104,10 @@ def compare_clusters(old: DataFrame, new: DataFrame) -> DataFrame:
     both = materialize(old.join(new.withColumnRenamed("cluster", "new_cluster"), PICTURE_KEY, "full"), "both-states")
     flagged = both
     for flag, side, other in (("is_merged", "new_cluster", "old_cluster"), ("is_split", "old_cluster", "new_cluster")):
-        mixed = both.groupBy(side, "profile").agg((F.min(other) != F.max(other)).alias(flag)).where(flag)
-        flagged = join_lookup(flagged, mixed, [side, "profile"], "left", sampled=both)
+        # A cluster can only be mixed if one of its hashes was renamed.
+        suspects = near_keys_of(both, both.where("old_cluster != new_cluster"), [side])
+        mixed = suspects.groupBy(side, "profile").agg((F.min(other) != F.max(other)).alias(flag)).where(flag)
+        flagged = join_lookup(flagged, materialize(mixed, "mixed"), [side, "profile"], "left", sampled=both)
     filled = flagged.fillna({"paths": 0, "is_merged": False, "is_split": False})
     return filled.select(*PICTURE, "old_cluster", "new_cluster", "paths", "is_merged", "is_split")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pixelkin.operators.batching import batch_ends, in_batches, on_days_of
+from pixelkin.operators.batching import batch_ends, in_batches, near_keys_of, on_days_of
 from tests.support import at, frame, physical_plan, rows_of
 
 
@@ -40,3 +40,10 @@ def test_a_very_late_row_adds_only_its_own_days(spark, tmp_path):
     assert on_days_of(stored, stored.limit(0), "time").count() == 0
     assert on_days_of(stored, stored.orderBy("time").limit(400), "time").count() == 400
     assert on_days_of(stored, stored, "time").count() == len(hours)
+
+
+def test_little_more_than_the_keys_of_a_batch_is_left_to_shuffle(spark):
+    stored = spark.range(400_000).selectExpr("id", "string(id) AS img_path", "'fast' AS profile")
+    kept = near_keys_of(stored, stored.where("id % 20 = 0"), ["img_path", "profile"])
+    assert kept.columns == stored.columns and kept.where("id % 20 = 0").count() == 20_000
+    assert kept.count() < 40_000

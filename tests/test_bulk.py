@@ -8,11 +8,11 @@ from unittest.mock import patch
 
 import pytest
 
-from pixelkin.operators import bulk
+from pixelkin.operators import bulk, crowds
 from pixelkin.operators.repeats import best_earlier_copies
 from pixelkin.operators.similarity import MaskJoin, as_words
-from tests.brute_force import distance
-from tests.support import assert_same_rows, at, flip, frame, physical_plan, random_hash
+from tests.brute_force import components, distance
+from tests.support import assert_same_rows, at, flip, frame, physical_plan, random_hash, rows_of
 from tests.test_repeats import best_by_all_pairs, candidates
 
 SCHEMA = "profile string, hash string, node bigint"
@@ -70,3 +70,18 @@ def test_earlier_copies_post_only_crowds(spark, rows, posted, limits):
     found = best_earlier_copies(candidates(spark, records, **limits))
     assert_same_rows(found.drop("earlier_hashed_at"), best_by_all_pairs(records, 24))
     assert posted.called == (limits is WITH_CROWDS)
+
+
+@pytest.mark.parametrize("limits", [IN_BULK, WITH_CROWDS])
+def test_linking_edges_post_only_crowds(spark, rows, posted, limits):
+    edges = rows_of(crowds.linking_edges(frame(spark, rows, SCHEMA), 15, ["profile"], **limits))
+    assert components(edges) == components((a[2], b[2]) for a, b, _ in within(15, combinations(rows, 2)))
+    assert posted.called == (limits is WITH_CROWDS)
+
+
+def test_a_table_is_not_posted_to_meet_a_batch(spark, rows, posted):
+    table, batch = frame(spark, rows, SCHEMA), frame(spark, rows[::9], SCHEMA).withColumnRenamed("node", "age")
+    offers = sorted(((a[2], b[2], apart) for a, b, apart in within(15, product(rows, rows[::9]))), reverse=True)
+    found = crowds.least_neighbours(table, batch, "age", 15, ["profile"], **IN_BULK)
+    assert_same_rows(found, {offer[0]: offer for offer in offers}.values())
+    assert not posted.called

@@ -10,6 +10,7 @@ import pytest
 
 from pixelkin.jobs import clusters
 from pixelkin.jobs.clusters import LiveClusters
+from pixelkin.operators import batching
 from pixelkin.operators.duplicates import compare_clusters, with_cluster_names
 from tests.brute_force import distance
 from tests.support import Stopped, assert_same_rows, flip, frame, random_hash, record, rows_of, stop_before_commit
@@ -85,3 +86,8 @@ def test_catching_up_twice_applies_nothing(spark, tmp_path, monkeypatch):
     job = LiveClusters(spark, str(tmp_path)).catch_up(log, batches=1)
     monkeypatch.setattr(job, "update", update := Mock())
     assert job.catch_up(log).read().count() == 3 and not update.called
+
+
+def test_filtering_the_stored_rows_by_the_keys_of_a_large_batch_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batching, "MAX_UNFILTERED_KEYS", 0)
+    test_merges_splits_and_untouched_clusters(spark, tmp_path, monkeypatch)
