@@ -11,7 +11,7 @@ Inputs are as for :mod:`pixelkin.operators.similarity`, and numbered by :func:`n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import methodcaller
 
@@ -173,42 +173,53 @@ class Crowds:
         return reduce(DataFrame.unionByName, with_all, join.pairs(self.post(members, self._fringe), self._fringe))
 
 
-def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = (), least_distance: int = 0) -> DataFrame:
-    """``(*by, hash, match_hash, distance, *ties)``: the closest offered hash in reach of each different asker.
+def _offers(pairs: DataFrame, *carried: str, join: MaskJoin, ties: Sequence[str], least_distance: int) -> DataFrame:
+    """Each pair in reach as its asker and an ``offer``, of which the least is the best."""
+    match = [f"{word} AS {name}" for word, name in zip(flip_signs(side_words("b")), WORDS)]
+    ranking = ", ".join(["distance", *(f"{name}_b AS {name}" for name in ties), *match])
+    in_reach = pairs.where(F.col("distance").between(least_distance, join.radius))
+    return in_reach.selectExpr(*side_words("a"), *join.by, *carried, f"struct({ranking}) AS offer")
 
-    Of equally close ones, that with the smallest ``ties`` columns wins, then the smallest hash. A
-    ``least_distance`` of 1 leaves out the asker's own hash. Two hashes in the core of one crowd never
-    meet in a bucket (see :mod:`pixelkin.operators.cores`). All other pairs do, but the core or the elders
-    first bound each asker's answer, so that hardly any of those pairs leave the join.
-    """
+
+def _offers_of(join: MaskJoin, ties: Sequence[str], least_distance: int) -> Callable[..., DataFrame]:
     if least_distance not in (0, 1):
         raise ValueError(f"least_distance must be 0 or 1, not {least_distance}")
-    join = offered.join
-    match = [f"{word} AS {name}" for word, name in zip(flip_signs(side_words("b")), WORDS)]
-    ranking = ", ".join(["distance", *(f"{name}_b AS {name}" for name in ties), *match])
+    return partial(_offers, join=join, ties=ties, least_distance=least_distance)
 
-    def offers(pairs: DataFrame, *carried: str) -> DataFrame:
-        in_reach = pairs.where(F.col("distance").between(least_distance, join.radius))
-        return in_reach.selectExpr(*side_words("a"), *join.by, *carried, f"struct({ranking}) AS offer")
 
-    def best(*offer_tables: DataFrame) -> DataFrame:
-        every = reduce(DataFrame.union, offer_tables)
-        return every.groupBy(every.drop("offer").columns).agg(F.min("offer").alias("offer"))
+def _best_offers(offers: DataFrame) -> DataFrame:
+    return offers.groupBy(offers.drop("offer").columns).agg(F.min("offer").alias("offer"))
 
-    if offered.hot_buckets is None:
-        asking = join.post(askers, askers.count(), offered.count // len(join.masks))
-        nearest = best(offers(join.pairs(asking, offered)))
-    else:
-        crowds = Crowds(askers, offered)
-        inside = core_contenders(crowds.members, crowds.holders, join, ties, least_distance)
-        met = join.pairs(crowds.post(crowds.askers.where("crowd IS NULL"), crowds.elders), crowds.elders, repeats=True)
-        so_far = materialize(best(offers(inside, "node_a"), offers(met, "node_a")), "so-far")
-        bounded = crowds.askers.join(so_far.selectExpr("node_a AS node", "offer.distance AS bound"), "node", "left")
-        rest = crowds.other_pairs(materialize(bounded.fillna({"bound": join.radius}), "bounded"))
-        nearest = best(offers(rest.where("distance <= bound_a")), so_far.drop("node_a"))
 
+def _as_matches(offers: DataFrame, by: Sequence[str], ties: Sequence[str]) -> DataFrame:
     hashes = f"{as_hex(side_words('a'))} AS hash", f"{as_hex(flip_signs(WORDS))} AS match_hash"
-    return nearest.select("*", "offer.*").selectExpr(*join.by, *hashes, "distance", *ties)
+    return _best_offers(offers).select("*", "offer.*").selectExpr(*by, *hashes, "distance", *ties)
+
+
+def _posted_offers(askers: DataFrame, offered: Postings, ties: Sequence[str], least_distance: int) -> DataFrame:
+    """Offers among which is each asker's best."""
+    join, offers = offered.join, _offers_of(offered.join, ties, least_distance)
+    if offered.hot_buckets is None:
+        return offers(join.pairs(join.post(askers, askers.count(), offered.count // len(join.masks)), offered))
+
+    crowds = Crowds(askers, offered)
+    inside = core_contenders(crowds.members, crowds.holders, join, ties, least_distance)
+    met = join.pairs(crowds.post(crowds.askers.where("crowd IS NULL"), crowds.elders), crowds.elders, repeats=True)
+    so_far = materialize(_best_offers(offers(inside, "node_a").union(offers(met, "node_a"))), "so-far")
+    bounded = crowds.askers.join(so_far.selectExpr("node_a AS node", "offer.distance AS bound"), "node", "left")
+    rest = crowds.other_pairs(materialize(bounded.fillna({"bound": join.radius}), "bounded"))
+    return offers(rest.where("distance <= bound_a")).union(so_far.drop("node_a"))
+
+
+def nearest_among(askers: DataFrame, offered: Postings, ties: Sequence[str] = (), least_distance: int = 0) -> DataFrame:
+    """``(*by, hash, match_hash, distance, *ties)``: the closest offered hash in reach of each different asker.
+
+    Of equally close ones, that with the smallest ``ties`` columns wins, then the smallest hash. A
+    ``least_distance`` of 1 leaves out the asker's own hash. Two hashes in the core of one crowd never
+    meet in a bucket (see :mod:`pixelkin.operators.cores`). All other pairs do, but the core or the elders
+    first bound each asker's answer, so that hardly any of those pairs leave the join.
+    """
+    return _as_matches(_posted_offers(askers, offered, ties, least_distance), offered.join.by, ties)
 
 
 def nearest_neighbours(
@@ -223,6 +234,11 @@ def nearest_neighbours(
     **limits,
 ) -> DataFrame:
     """:func:`nearest_among` the rows of ``right`` that lie within ``radius`` bits."""
-    right_rows = right.count()
-    join = MaskJoin(choose_masks(radius, askers.count(), right_rows, miss_rate), radius, by, **limits)
-    return nearest_among(askers, join.post(right, right_rows), ties, least_distance)
+    sizes = askers.count(), right.count()
+    join = MaskJoin(choose_masks(radius, *sizes, miss_rate), radius, by, **limits)
+    offers = _offers_of(join, ties, least_distance)
+
+    def by_posting(askers: DataFrame, right: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        return _posted_offers(askers, join.post(right, sizes[1]), ties, least_distance)
+
+    return _as_matches(join.search(askers, right, sizes, offers, by_posting, miss_rate=miss_rate), by, ties)

@@ -85,3 +85,12 @@ def test_a_table_is_not_posted_to_meet_a_batch(spark, rows, posted):
     found = crowds.least_neighbours(table, batch, "age", 15, ["profile"], **IN_BULK)
     assert_same_rows(found, {offer[0]: offer for offer in offers}.values())
     assert not posted.called
+
+
+@pytest.mark.parametrize("limits", [IN_BULK, WITH_CROWDS])
+def test_nearest_neighbours_post_only_crowds(spark, rows, posted, limits):
+    table = frame(spark, rows, SCHEMA).drop("node")
+    offers = sorted(((*a[:2], apart, b[1]) for a, b, apart in within(15, product(rows, rows)) if apart), reverse=True)
+    found = crowds.nearest_neighbours(table, table, 15, ["profile"], least_distance=1, **limits)
+    assert_same_rows(found["profile", "hash", "distance", "match_hash"], {row[:2]: row for row in offers}.values())
+    assert posted.called == (limits is WITH_CROWDS)
