@@ -88,7 +88,7 @@ def least_neighbours(
 ) -> DataFrame:
     """``(node, <value>, distance)``: for each ``left`` node, the least ``value`` of a ``right`` row in reach.
 
-    ``distance`` is that of a row with this value.
+    ``distance`` is that of a row with this value. A large table that is passed as both sides is shuffled only once.
     """
     sizes = left.count(), right.count()
     join = MaskJoin(choose_masks(radius, *sizes), radius, by, **limits)
@@ -114,6 +114,8 @@ def least_neighbours(
         return offers(rest).union(so_far)
 
     sides = left.select(*by, "hash", "node"), right.select(*by, "hash", value)
+    if left is right:
+        sides = [left.select(*by, "hash", *dict.fromkeys(["node", value]))] * 2
     return best(join.search(*sides, sizes, offers, by_posting))
 
 

@@ -94,3 +94,12 @@ def test_nearest_neighbours_post_only_crowds(spark, rows, posted, limits):
     found = crowds.nearest_neighbours(table, table, 15, ["profile"], least_distance=1, **limits)
     assert_same_rows(found["profile", "hash", "distance", "match_hash"], {row[:2]: row for row in offers}.values())
     assert posted.called == (limits is WITH_CROWDS)
+
+
+@pytest.mark.parametrize("limits", [IN_BULK, WITH_CROWDS])
+def test_a_table_searched_for_its_own_least_neighbours_travels_once(spark, rows, limits):
+    table = frame(spark, rows, SCHEMA).selectExpr("*", "struct(-node AS age, string(NULL) AS feed) AS first")
+    offers = sorted(((a[2], -b[2], apart) for a, b, apart in within(15, product(rows, rows))), reverse=True)
+    found = crowds.least_neighbours(table, table, "first", 15, ["profile"], **limits)
+    assert_same_rows(found.select("node", "first.age", "distance"), {offer[0]: offer for offer in offers}.values())
+    assert physical_plan(found).count("MapInArrow") == 1
