@@ -286,8 +286,13 @@ def near_pairs(hashes: DataFrame, radius: int, by: Sequence[str] = (), miss_rate
     """
     rows = hashes.count()
     join = MaskJoin(choose_masks(radius, rows, rows, miss_rate), radius, by, **limits)
-    postings = join.post(hashes, rows)
-    return _with_hex(join.pairs(postings, postings, ordered=True), by)
+
+    def by_posting(hashes: DataFrame, _: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        postings = join.post(hashes, sizes[0])
+        return join.pairs(postings, postings, ordered=True)
+
+    found = join.search(hashes, hashes, (rows, rows), lambda pairs: pairs, by_posting, True, miss_rate)
+    return _with_hex(found, by)
 
 
 def near_join(
@@ -305,7 +310,11 @@ def near_join(
     """
     sizes = left.count() if max_left_rows is None else max_left_rows, right.count()
     join = MaskJoin(choose_masks(radius, *sizes, miss_rate), radius, by, **limits)
-    return _with_hex(join.pairs(join.post(left, *sizes), join.post(right, *reversed(sizes))), by)
+
+    def by_posting(left: DataFrame, right: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        return join.pairs(join.post(left, *sizes), join.post(right, *reversed(sizes)))
+
+    return _with_hex(join.search(left, right, sizes, lambda pairs: pairs, by_posting, miss_rate=miss_rate), by)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

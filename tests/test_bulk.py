@@ -10,7 +10,7 @@ import pytest
 
 from pixelkin.operators import bulk, crowds
 from pixelkin.operators.repeats import best_earlier_copies
-from pixelkin.operators.similarity import MaskJoin, as_words
+from pixelkin.operators.similarity import MaskJoin, as_words, near_join, near_pairs
 from tests.brute_force import components, distance
 from tests.support import assert_same_rows, at, flip, frame, physical_plan, random_hash, rows_of
 from tests.test_repeats import best_by_all_pairs, candidates
@@ -103,3 +103,20 @@ def test_a_table_searched_for_its_own_least_neighbours_travels_once(spark, rows,
     found = crowds.least_neighbours(table, table, "first", 15, ["profile"], **limits)
     assert_same_rows(found.select("node", "first.age", "distance"), {offer[0]: offer for offer in offers}.values())
     assert physical_plan(found).count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("limits", [IN_BULK, WITH_CROWDS])
+def test_approximate_pairs_are_the_same_in_bulk(spark, rows, posted, limits):
+    table = frame(spark, rows, SCHEMA)
+    found = near_pairs(table, 31, ["profile"], 0.02, **limits)
+    assert posted.called == (limits is WITH_CROWDS)
+    assert_same_rows(found, near_pairs(table, 31, ["profile"], 0.02))
+
+
+@pytest.mark.parametrize("with_itself", [False, True])
+def test_a_join_is_the_same_in_bulk(spark, rows, posted, with_itself):
+    left = frame(spark, rows + rows[:9] + [(None, None, -1)], SCHEMA)
+    right = left if with_itself else left.where("node % 4 = 0").selectExpr("hash", "string(node) AS node")
+    found = near_join(left, right, 15, **IN_BULK)
+    assert not posted.called
+    assert_same_rows(found, near_join(left, right, 15))
