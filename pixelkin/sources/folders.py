@@ -32,7 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from pixelkin.filesystem import Location
-from pixelkin.runtime import compile_java, materialize, once_per_application, ship_package, use_all_cores
+from pixelkin.runtime import (
+    compile_java,
+    materialize,
+    once_per_application,
+    prepare_for_python,
+    ship_package,
+    use_all_cores,
+)
 from pixelkin.sources.packing import pack_by_bytes
 
 # A mounted folder with more matching names than this is listed by several tasks.
@@ -44,9 +51,11 @@ MAX_SHARES = 64
 _ENTRY_SCHEMA = "img_path string, size_bytes bigint, share int"
 _ENTRY_FIELDS = pa.schema({"img_path": pa.string(), "size_bytes": pa.int64(), "share": pa.int32()})
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 32 << 20
 _PARALLEL_READS = 16
 
+# A batch of contents is held about four times over on its way out, and the worker keeps that memory afterwards.
+_BYTES_PER_BATCH = 2 << 20
+
 # Hadoop's names for file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -354,7 +363,7 @@ def write_files(files: DataFrame, folder: str, add: bool = False) -> int:
     writes the same bytes again.
     """
     spark = files.sparkSession
-    ship_package(spark)
+    prepare_for_python(spark)
     root = Location(spark, folder)
     if not (add and root.exists()):
         root.create_folder()
