@@ -25,7 +25,7 @@ from pixelkin.functions.hashing import (
 from pixelkin.functions.images import image_status, is_valid_image, mean_level, thumbnail, thumbnail_side, turn_upright
 from pixelkin.functions.legacy import REDUCED_JPEG_SIDE, legacy_hashes, legacy_standard_hash
 from pixelkin.operators.skew import join_lookup
-from pixelkin.runtime import materialize
+from pixelkin.runtime import materialize, prepare_for_python
 from pixelkin.sources.folders import read_files, relative_path
 
 # What to do with a row that cannot be hashed: keep it with a null hash, drop it, or fail the job.
@@ -145,6 +145,8 @@ def hash_files(
     The ``legacy-fast`` profile always turns pictures, and ``legacy-compiled`` finds some files ``unsupported``.
     """
     spark, turned = files.sparkSession, upright or hasher == LEGACY_FAST
+    # Inside a stream, the session that runs these rows need not be the active one.
+    prepare_for_python(spark)
     oriented = files.withColumn("_orientation", exif_orientation("content", spark) if turned else F.lit(1))
     decoded, readable = _decode_for_hashing(oriented, hasher, on_error, band_pixels), F.isnotnull("image")
     hash, status = image_hash(turn_upright("image", "_orientation") if turned else "image", hasher), F.lit("ok")

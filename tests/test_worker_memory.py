@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from pixelkin.operators.hashing import hash_files
 from pixelkin.sources import folders
 from tests.support import frame, write_folder
 
@@ -31,3 +32,10 @@ def test_a_task_s_files_are_read_a_few_megabytes_at_a_time(tmp_path):
 def test_files_are_written_in_small_batches(session, tmp_path):
     assert folders.write_files(frame(session, [("a.jpg", b"a")], FILES), str(tmp_path / "files")) == 1
     assert session.conf.get(BATCH_BYTES, None) == "8m"
+
+
+def test_pixels_come_in_small_batches_in_a_session_that_is_not_the_active_one(spark, session, monkeypatch):
+    files = frame(session, [], FILES)
+    monkeypatch.setattr(SparkSession, "active", lambda: spark)
+    hash_files(files)
+    assert session.conf.get(BATCH_BYTES, None) == "8m"
