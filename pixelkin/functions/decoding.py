@@ -23,9 +23,12 @@ _FUNCTIONS = {
     "decode_image": ("DecodeImage", IMAGE_TYPE),
     "decode_image_within": ("DecodeImage$Within", IMAGE_TYPE),
     "decode_image_resized": ("DecodeResized", IMAGE_TYPE),
+    "decode_image_capped": ("DecodeResized$Capped", f"struct<height:int,width:int,image:{IMAGE_TYPE}>"),
     "image_header": ("ReadHeader", "struct<format:string,colours:string,orientation:int>"),
 }
 
+_LONGEST_SIDE = 2**31 - 1
+
 # Settings are copied to a cloned session just as functions are, and reading one does not start a metastore.
 _REGISTERED = "pixelkin.decoder.registered"
 
@@ -83,6 +86,24 @@ def decode_resized(
     return _call("decode_image_resized", spark, content, F.struct(*size), F.struct(*new_size), *options)
 
 
+def decode_capped(
+    content: Column | str,
+    max_side: int | None,
+    *,
+    squared: bool,
+    sideways: Column,
+    band_pixels: int,
+    spark: SparkSession | None = None,
+) -> Column:
+    """``struct<height, width, image>``: the stored sizes of a picture, and its image as for :func:`decode_image`.
+
+    One of over ``band_pixels`` is resized as by :func:`decode_resized`: to a thumbnail within ``max_side`` or, if
+    ``squared``, to a square of that side if it is taller. One that is stored ``sideways`` is as tall as its width.
+    """
+    cap = F.lit(min(max_side or _LONGEST_SIDE, _LONGEST_SIDE))
+    return _call("decode_image_capped", spark, content, F.lit(band_pixels).cast("long"), cap, F.lit(squared), sideways)
+
+
 def image_header(content: Column | str, spark: SparkSession | None = None) -> Column:
     """``struct<format, colours, orientation>`` of a ``jpeg`` or ``png`` file, else null. No pixel is decoded.
 

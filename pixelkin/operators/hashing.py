@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from pixelkin.functions.columns import computed_once
-from pixelkin.functions.decoding import decode_image, decode_resized, decode_within, exif_orientation, image_header
+from pixelkin.functions.decoding import decode_capped, decode_image, exif_orientation, image_header
 from pixelkin.functions.encoding import hash_distance
 from pixelkin.functions.hashing import (
     FAST_FILE,
@@ -22,7 +22,7 @@ from pixelkin.functions.hashing import (
     image_hash,
     image_hashes,
 )
-from pixelkin.functions.images import image_status, is_valid_image, mean_level, thumbnail, thumbnail_side, turn_upright
+from pixelkin.functions.images import image_status, is_valid_image, mean_level, thumbnail, turn_upright
 from pixelkin.functions.legacy import REDUCED_JPEG_SIDE, legacy_hashes, legacy_standard_hash
 from pixelkin.operators.skew import join_lookup
 from pixelkin.runtime import materialize, prepare_for_python
@@ -103,17 +103,12 @@ def _decode_for_hashing(files: DataFrame, hasher: Hasher, on_error: OnError, ban
 
     A picture of more than one band arrives already resized as ``hasher`` would resize it, which commutes with turning.
     """
-    spark = files.sparkSession
-    measured = files.withColumn("_whole", computed_once(decode_within("content", band_pixels, spark)))
+    cap, sideways = None if hasher.profile in LEGACY_PROFILES else hasher.max_side, F.col("_orientation") > 4
+    options = {"squared": hasher.profile == "fast", "band_pixels": band_pixels, "spark": files.sparkSession}
+    measured = files.withColumn("_whole", computed_once(decode_capped("content", cap, sideways=sideways, **options)))
     size = F.col("_whole.height"), F.col("_whole.width")
-    sides = F.when(F.col("_orientation") > 4, F.array(*reversed(size))).otherwise(F.array(*size))
-    image = F.when(F.expr("_whole IS NULL OR _whole.nchannels IS NOT NULL"), F.col("_whole"))
-    if hasher.max_side is not None and hasher.profile not in LEGACY_PROFILES:
-        cap, longest, squared = F.lit(hasher.max_side), F.greatest(*size), hasher.profile == "fast"
-        new_size = [cap if squared else thumbnail_side(side, longest, cap) for side in size]
-        resized = decode_resized("content", size, new_size, bicubic=not squared, band_pixels=band_pixels, spark=spark)
-        image = image.when((sides[0] if squared else longest) > cap, resized)
-    decoded = _with_decoded(measured, image.otherwise(decode_image("content", spark)), on_error)
+    sides = F.when(sideways, F.array(*reversed(size))).otherwise(F.array(*size))
+    decoded = _with_decoded(measured, F.col("_whole.image"), on_error)
     return decoded.withColumn("_sides", F.when(F.isnotnull("image"), sides)).drop("_whole")
 
 
